@@ -1,0 +1,169 @@
+"""The command line: one subcommand per job, for a scheduler or an operator to call."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from ledgermart import schemas
+from ledgermart.jobs import account_marts, clients, loads, loans, reports, restatements
+from ledgermart.periods import Period
+from ledgermart.session import build_session
+from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.warehouse import Warehouse
+from ledgermart.streaming import dimensions, ledger, monitor
+from ledgermart.streaming.feeds import drain, read_feed
+from ledgermart.streaming.loans import maintain_loan_mart
+
+
+def build_marts(warehouse: Warehouse, first_day: date, last_day: date, resume: bool = False) -> None:
+    """Store turnover and balances for a range of days; with --resume, from the first incomplete one."""
+    job = account_marts.resume_account_marts if resume else account_marts.build_account_marts
+    job(warehouse, Period(first_day, last_day))
+
+
+def recompute_turnover(warehouse: Warehouse, *days: date) -> None:
+    """Recompute the turnover of the named days."""
+    account_marts.store_turnover(warehouse, days)
+
+
+def show(warehouse: Warehouse, table: str) -> DataFrame:
+    """Read a table."""
+    return warehouse.read(schemas.TABLES[table])
+
+
+def stream_turnover(warehouse: Warehouse, postings_dir: str) -> None:
+    """Bring the turnover mart up to date with the posting files that have arrived."""
+    drain(ledger.maintain_turnover(warehouse, _feed(warehouse, postings_dir, schemas.POSTINGS)))
+
+
+def stream_balances(warehouse: Warehouse, postings_dir: str, first_day: date, last_day: date) -> None:
+    """Bring the balances at the end of a period up to date with the posting files that have arrived."""
+    postings = _feed(warehouse, postings_dir, schemas.POSTINGS)
+    drain(ledger.maintain_closing_balances(warehouse, postings, Period(first_day, last_day)))
+
+
+def stream_form_101(warehouse: Warehouse, postings_dir: str, first_day: date, last_day: date) -> None:
+    """Bring the reports of a period's months up to date with the posting files that have arrived."""
+    postings = _feed(warehouse, postings_dir, schemas.POSTINGS)
+    drain(ledger.maintain_form_101(warehouse, postings, Period(first_day, last_day).months()))
+
+
+def stream_deliveries(warehouse: Warehouse, lines_dir: str, table: str) -> None:
+    """Load the deliveries to a table whose lines have arrived."""
+    lines = _feed(warehouse, lines_dir, schemas.EXTRACT_LINES)
+    drain(dimensions.load_continuously(warehouse, lines, schemas.TABLES[table]))
+
+
+def stream_clients(warehouse: Warehouse, clients_dir: str) -> None:
+    """Merge the client rows that have arrived into the table without duplicates."""
+    drain(dimensions.maintain_unique_clients(warehouse, _feed(warehouse, clients_dir, schemas.CLIENTS)))
+
+
+def stream_loan_mart(warehouse: Warehouse, deals_dir: str, holidays_dir: str) -> None:
+    """Bring the loan-holiday mart up to date with the deals and holidays that have arrived."""
+    deals, holidays = _feed(warehouse, deals_dir, schemas.DEALS), _feed(warehouse, holidays_dir, schemas.HOLIDAYS)
+    drain(maintain_loan_mart(warehouse, deals, holidays))
+
+
+def stream_run_log(warehouse: Warehouse) -> None:
+    """Bring the hourly counts up to date with the warehouse's own run log."""
+    warehouse.prepare(schemas.RUN_LOG)
+    log = _feed(warehouse, warehouse.location(schemas.RUN_LOG), schemas.RUN_LOG)
+    drain(monitor.maintain_hourly_runs(warehouse, log))
+
+
+COMMANDS: dict[str, Callable] = {
+    "load-detail": loads.load_detail_layer,
+    "build-marts": build_marts,
+    "advance": account_marts.advance_to,
+    "recompute-turnover": recompute_turnover,
+    "restate-late-postings": restatements.restate_late_postings,
+    "restate-rates": restatements.restate_corrected_rates,
+    "build-form-101": reports.build_form_101,
+    "export-form-101": reports.export_form_101,
+    "import-form-101": loads.import_form_101,
+    "close-month": reports.close_month,
+    "reload-loans": loads.reload_loan_sources,
+    "refresh-loan-mart": loans.refresh_loan_holiday_info,
+    "repair-loan-mart": loans.repair_loan_mart,
+    "dedup-clients": clients.remove_duplicate_clients,
+    "repair-client-history": clients.repair_client_history,
+    "stream-turnover": stream_turnover,
+    "stream-balances": stream_balances,
+    "stream-form-101": stream_form_101,
+    "stream-deliveries": stream_deliveries,
+    "stream-clients": stream_clients,
+    "stream-loan-mart": stream_loan_mart,
+    "stream-run-log": stream_run_log,
+    "show": show,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if a delivery was rejected and not to be skipped."""
+    options = _parser().parse_args(arguments)
+    spark = build_session(options.master)
+    warehouse = Warehouse(spark, options.warehouse, Snapshot(spark, options.snapshot) if options.snapshot else None)
+    job, values = COMMANDS[options.command], []
+    for parameter in _parameters(job):
+        value = getattr(options, parameter.name)
+        values += value if parameter.kind is parameter.VAR_POSITIONAL else [value]
+    try:
+        result = job(warehouse, *values)
+    except loads.DeliveriesRejected as rejection:
+        _print_outcomes(rejection.outcomes)
+        return 1
+    if isinstance(result, list):
+        _print_outcomes(result)
+    elif result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(truncate=False)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    """A job's parameters become its arguments, and those with defaults its options."""
+    parser = argparse.ArgumentParser(prog="ledgermart", description="Run a job on a ledger warehouse.")
+    parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.add_argument("--snapshot", help="a read-only folder of <table>.parquet for tables the warehouse lacks")
+    parser.add_argument("--output", help="a new folder for the job's whole result; without it the first rows are shown")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, job in COMMANDS.items():
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        for parameter in _parameters(job):
+            convert = date.fromisoformat if parameter.annotation is date else str
+            option = f"--{parameter.name.replace('_', '-')}"
+            if parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
+            elif parameter.default is not parameter.empty:
+                command.add_argument(option, type=convert, default=parameter.default)
+            else:
+                repeats = "*" if parameter.kind is parameter.VAR_POSITIONAL else None
+                command.add_argument(parameter.name, type=convert, nargs=repeats)
+    return parser
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
+
+
+def _feed(warehouse: Warehouse, folder: str, table: schemas.Table) -> DataFrame:
+    return read_feed(warehouse.spark, folder, table.schema)
+
+
+def _print_outcomes(outcomes: Sequence[loads.Outcome]) -> None:
+    for outcome in outcomes:
+        summary = f"{outcome.table_name} delivery {outcome.batch_no}: {outcome.status}, {outcome.rows_processed} records"
+        if outcome.error:
+            print(f"{summary}; {outcome.error}", file=sys.stderr)
+        else:
+            print(summary)

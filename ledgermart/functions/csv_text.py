@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from string import ascii_lowercase, ascii_uppercase
 
 from ledgermart.functions.sql import literal
 
@@ -11,7 +12,9 @@ BOM = f"X'{codecs.BOM_UTF8.hex()}'"
 NOT_CP1251 = "X'98'"
 
 _HIGH_BYTES = bytes(range(0x80, 0x100))
-_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"?'
+# A doubled quote reads as the end of one quoted run and the start of the next, whose opening quote is kept.
+_QUOTED_RUN = '"[^"]*+"?'
+_QUOTES = r'(?:(?<![^\n])"|\G("))([^"\n]*+)"?'
 
 
 def without_bom(line: str) -> str:
@@ -36,16 +39,22 @@ def decoded(line: str, encoding: str) -> str:
     END"""
 
 
-def split_fields(text: str, separator: str) -> str:
+def split_line(text: str, separator: str) -> str:
     """The fields of a line, empty ones as empty text.
 
     A field that opens with a quote runs to its closing quote or the end of the line; inside, two
-    quotes mean one. Lines without any quote, the usual case, take a plain split.
+    quotes mean one. Such a line is put on one row per field, which is safe because it holds no line
+    feed, and unquoted in one go. Lines without any quote, the usual case, take a plain split.
     """
-    tokens = f"regexp_extract_all('{separator}' || {text}, r'{separator}((?:{_QUOTED})?[^{separator}]*+)', 1)"
-    inside, after = (f"regexp_extract(token, r'(?s)^{_QUOTED}(.*)', {group})" for group in (1, 2))
-    unquoted = f"""if(startswith(token, '"'), replace({inside}, '""', '"') || {after}, token)"""
-    return f"""if(contains({text}, '"'), transform({tokens}, token -> {unquoted}), split({text}, '{separator}', -1))"""
+    written = f"regexp_extract_all('{separator}' || {text}, r'{separator}((?:{_QUOTED_RUN})*+[^{separator}]*+)', 1)"
+    unquoted = rf"split(regexp_replace(array_join({written}, '\n'), r'{_QUOTES}', '$1$2'), '\n', -1)"
+    return f"""if(contains({text}, '"'), {unquoted}, split({text}, '{separator}', -1))"""
+
+
+def lower_case(text: str) -> str:
+    """Plain ``lower`` spends seconds on loading Unicode tables, which ASCII text does not need."""
+    by_table = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if(length({text}) = octet_length({text}), {by_table}, lower({text}))"
 
 
 def quoted(text: str) -> str:

@@ -11,8 +11,8 @@ WIDE_MONEY = "DECIMAL(38,8)"
 # The widest amounts of which three can be added without losing a decimal place.
 ADDABLE_MONEY = "DECIMAL(36,8)"
 
-_ORDINARY_RATE = "DECIMAL(14,8)"
-_ORDINARY_RATE_LIMIT = 1_000_000
+# ``MONEY`` times this type is a DECIMAL(38,8): the exact product, rounded once.
+_NARROW_FACTOR = "DECIMAL(22,8)"
 
 
 def from_double(value: str) -> str:
@@ -20,6 +20,22 @@ def from_double(value: str) -> str:
     return f"try_cast({value} AS {MONEY})"
 
 
+def to_integers(double: str) -> tuple[str, str]:
+    """``from_double`` as two integers, hundredths and the rest, which add up much faster than a wide decimal."""
+    hundredths, exact = f"rint({double} * 100)", from_double(double)
+    # With at most 15 digits, a decimal that gives this double back is its shortest form.
+    is_ordinary = f"abs({double}) < 1e13 AND {hundredths} / 100 = {double}"
+    return (
+        f"if({is_ordinary}, bigint({hundredths}), bigint({exact} * 100))",
+        f"if({is_ordinary}, 0L, bigint({exact} % 0.01 * 100000000))",
+    )
+
+
+def from_integers(hundredths: str, rest: str) -> str:
+    """The amount that sums of ``to_integers`` stand for."""
+    return f"if({rest} = 0, {hundredths} * 0.01, {hundredths} * 0.01 + {rest} * 0.00000001)"
+
+
 def money(value: str, result: str = MONEY) -> str:
     """``value`` rounded to eight places. A value too large for ``result`` fails the job."""
     return f"CAST({value} AS {result})"
@@ -44,13 +60,20 @@ def product(amount: str, factor: str) -> str:
     return money(" + ".join(money(part, ADDABLE_MONEY) for part in parts), ADDABLE_MONEY)
 
 
+def repeated(amount: str, count: str) -> str:
+    """``amount`` of up to 28 integer digits times a whole number."""
+    amount = money(amount, ADDABLE_MONEY)
+    parts = (f"floor({amount}) * {count}", f"CAST({amount} - floor({amount}) AS DECIMAL(8,8)) * {count}")
+    return money(" + ".join(money(part, ADDABLE_MONEY) for part in parts), ADDABLE_MONEY)
+
+
 def converted(amount: str, rate: str) -> str:
-    """A ``MONEY`` amount times a ``MONEY`` exchange rate; null if either is."""
-    return f"""CASE
-        WHEN {rate} = 1 THEN {amount}
-        WHEN abs({rate}) < {_ORDINARY_RATE_LIMIT} THEN {money(f"{amount} * CAST({rate} AS {_ORDINARY_RATE})")}
-        ELSE {money(product(amount, rate))}
-    END"""
+    """A ``MONEY`` amount times a ``MONEY`` exchange rate; null if either is.
+
+    If the product fits ``MONEY`` at all, at least one of the two fits the narrow type.
+    """
+    exact = f"coalesce({amount} * try_cast({rate} AS {_NARROW_FACTOR}), {rate} * CAST({amount} AS {_NARROW_FACTOR}))"
+    return f"if({rate} = 1, {amount}, {money(exact)})"
 
 
 def mean(amount_sum: str, count: str) -> str:

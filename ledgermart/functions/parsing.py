@@ -10,6 +10,9 @@ _YEAR = r"((?!0000)\d{4})"
 _DATE = rf"r'^{_BLANKS}(?:(\d\d)([-.])(\d\d)\2{_YEAR}|{_YEAR}-(\d\d)-(\d\d)){_BLANKS}\z'"
 _ISO_ORDER = "'$4$5-$3$6-$1$7'"
 _NUMBER = r"r'^[ \t]*+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?[ \t]*+\z'"
+_WHOLE = "DECIMAL(20,0)"
+# The digits that always fit an integer type.
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
 
 
 def parse_date(text: str) -> str:
@@ -22,23 +25,29 @@ def is_number(text: str) -> str:
     return f"({text} RLIKE {_NUMBER})"
 
 
-def to_number(text: str, sql_type: str) -> str:
-    """The value of a ``text`` that passes ``is_number``; null if it does not fit ``sql_type``."""
+def fits(text: str, sql_type: str) -> str:
+    """Whether a ``text`` that passes ``is_number`` is within ``sql_type``, and whole if that is an integer type."""
+    size = f"abs(try_cast({text} AS DOUBLE))"
     if sql_type == "double":
-        value = f"try_cast({text} AS DOUBLE)"
-        return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
+        return f"({size} < double('Infinity'))"
+    # Extreme exponents are settled by size, because a decimal cast would spell out all their zeros.
     if sql_type.upper() == MONEY:
-        return _to_decimal(text, MONEY)
-    whole = _to_decimal(text, "DECIMAL(20,0)")
+        return f"({size} < 1e14 OR {size} < 1e16 AND try_cast({text} AS {MONEY}) IS NOT NULL)"
     # Rounding changes the significant digits of every number that is not whole.
-    is_whole = f"{_significant_digits(text)} = {_significant_digits(f'string({whole})')}"
-    return f"coalesce(try_cast({text} AS {sql_type}), if({is_whole}, try_cast({whole} AS {sql_type}), NULL))"
+    rounded = f"string(try_cast(try_cast({text} AS {_WHOLE}) AS {sql_type}))"
+    return f"""CASE
+        WHEN {text} RLIKE '^[0-9]{{1,{_SAFE_DIGITS[sql_type]}}}([.]0*)?$' THEN true
+        WHEN {size} >= 1 AND {size} < 1e20 THEN {_significant_digits(text)} <=> {_significant_digits(rounded)}
+        ELSE {_significant_digits(text)} = ''
+    END"""
 
 
-def _to_decimal(text: str, sql_type: str) -> str:
-    """Extreme exponents are settled by size, because a decimal cast would spell out all their zeros."""
-    size = f"abs(try_cast({text} AS DOUBLE))"
-    return f"CASE WHEN {size} < 1e-9 THEN CAST(0 AS {sql_type}) WHEN {size} < 1e20 THEN try_cast({text} AS {sql_type}) END"
+def to_number(text: str, sql_type: str) -> str:
+    """The value of a ``text`` that ``fits``: the nearest double, or rounded to the places of a decimal."""
+    if sql_type == "double":
+        return f"try_cast({text} AS DOUBLE)"
+    exact = MONEY if sql_type.upper() == MONEY else _WHOLE
+    return f"try_cast(if(abs(try_cast({text} AS DOUBLE)) < 1e-9, 0, try_cast({text} AS {exact})) AS {sql_type})"
 
 
 def _significant_digits(text: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgermart.functions.parsing import parse_date, to_number
 from ledgermart.functions.sql import columns, literal, one_of
 from ledgermart.ingest.records import DELIVERY, FILE, LINE, split_records
-from ledgermart.ingest.validation import checked_headers, judged_headers, judged_records
+from ledgermart.ingest.validation import checked_headers, judged_fields, judged_headers, reason
 from ledgermart.schemas import DATE, TEXT, Field, Table
 from ledgermart.sources.scratch import materialize
 
@@ -41,26 +41,28 @@ class Deliveries:
 
     def faulty_lines(self) -> DataFrame:
         """Every line that makes its delivery fail, with the first ``reason`` that applies."""
-        judged = judged_headers(self._files).unionByName(judged_records(self._lines, self._files))
-        return judged.where("reason IS NOT NULL")
+        fields = judged_fields(self._lines, self._files).drop("position")
+        faults = fields.unionByName(judged_headers(self._files)).where("fault IS NOT NULL")
+        return faults.groupBy(*LINE).agg(*columns(f"{reason('min(fault)')} AS reason"))
 
     @cached_property
     def verdicts(self) -> list[Verdict]:
         """One verdict per delivery, in order of table and batch."""
-        per_file = judged_records(self._lines, self._files).groupBy(*FILE, "reason").agg(
-            *columns("min(line_no) AS line_no", "count(*) AS lines", "count(*) AS records")
+        per_file = (
+            judged_fields(self._lines, self._files)
+            .where("position = 0 OR fault IS NOT NULL")
+            .groupBy(*FILE, "fault")
+            .agg(*columns("min(line_no) AS line_no", "count(fault) AS faults", "count_if(position = 0) AS records"))
         )
-        headers = judged_headers(self._files).selectExpr("*", "1 AS lines", "0 AS records")
-        summaries = per_file.unionByName(headers).groupBy(*DELIVERY).agg(
-            *columns(
-                "sum(records) AS records",
-                "sum(if(reason IS NULL, 0, lines)) AS faults",
-                "min(if(reason IS NULL, NULL, struct(file_no, line_no, reason))) AS first",
-            )
+        headers = judged_headers(self._files).selectExpr("*", "int(fault IS NOT NULL) AS faults", "0 AS records")
+        first_fault = "min(if(fault IS NULL, NULL, struct(file_no, line_no, fault))) AS first"
+        summaries = (
+            per_file.unionByName(headers)
+            .groupBy(*DELIVERY)
+            .agg(*columns("sum(records) AS records", "sum(faults) AS faults", first_fault))
         )
-        error = """if(faults > 0, format_string(
-            '%d faulty line(s), the first being line %d of file %d: %s', faults, first.line_no, first.file_no, first.reason
-        ), NULL)"""
+        error = f"""concat(faults, ' fault(s), the first in line ', first.line_no, ' of file ', first.file_no, ': ',
+            {reason("first.fault")})"""
         return sorted(Verdict(*row) for row in summaries.selectExpr(*DELIVERY, "records", error).collect())
 
     def accepted(self, table: Table) -> list[Verdict]:
@@ -70,12 +72,12 @@ class Deliveries:
         """The records of accepted deliveries in ``table``'s types, with their position and ``given`` flags."""
         chosen = f"table_name = {literal(table.name)} AND {one_of('batch_no', [v.batch_no for v in verdicts])}"
         files = self._files.where(chosen).selectExpr(
-            *FILE, "encoding", "header_no", *(f"int(array_position(names, '{n}')) AS at_{n}" for n in table.columns)
+            *FILE, "encoding", "header_no", *(f"int(array_position(names, '{n}')) - 1 AS at_{n}" for n in table.columns)
         )
         texts = split_records(self._lines.where(chosen), files).selectExpr(
             *LINE[1:],
-            *(f"if(get(texts, at_{n} - 1) <> '', get(texts, at_{n} - 1), NULL) AS {n}" for n in table.columns),
-            *(f"at_{name} > 0 AS {given(name)}" for name in table.columns),
+            *(f"nullif(get(texts, at_{name}), '') AS {name}" for name in table.columns),
+            *(f"at_{name} >= 0 AS {given(name)}" for name in table.columns),
         )
         return texts.selectExpr(
             *LINE[1:], *(f"{_typed(field)} AS {field.name}" for field in table.fields), *map(given, table.columns)

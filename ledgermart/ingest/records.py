@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.csv_text import BOM, NOT_CP1251, decoded, split_fields, without_bom, without_carriage_return
+from ledgermart.functions.csv_text import BOM, NOT_CP1251, decoded, lower_case, split_line, without_bom, without_carriage_return
 from ledgermart.functions.parsing import parse_date
 from ledgermart.functions.sql import columns
 from ledgermart.operators.joins import lookup
@@ -46,11 +46,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     header = "least(first_text, if(first_lone_mark.line_no > first_no, first_lone_mark, NULL)) AS header"
     content = f"if(header.line_no = first_no, {without_bom('header.content')}, header.content) AS content"
     headers = files.selectExpr("*", header).selectExpr(*FILE, "encoding", "header.line_no AS header_no", content)
-    return _split(headers).selectExpr(*FILE, "encoding", "header_no", "transform(texts, name -> lower(name)) AS names")
+    names = f"transform(texts, name -> {lower_case('name')}) AS names"
+    return _split(headers).selectExpr(*FILE, "encoding", "header_no", names)
 
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``files`` with their raw ``texts``, and whatever else ``files`` says about each file.
+    """The records of ``files`` with their fields in ``texts``, and whatever else ``files`` says about each file.
 
     ``files`` needs ``encoding`` and ``header_no``, and should be materialized so that its size is known.
     """
@@ -62,7 +63,8 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def text_records(lines: DataFrame) -> DataFrame:
     """Each record with its header's ``names`` and one of ``fields`` per name, null where empty or missing."""
-    fields = "transform(names, (name, i) -> if(get(texts, i) <> '', get(texts, i), NULL)) AS fields"
+    complete = "size(texts) = size(names) AND NOT array_contains(texts, '')"
+    fields = f"if({complete}, texts, transform(names, (name, i) -> if(get(texts, i) <> '', get(texts, i), NULL))) AS fields"
     records = split_records(lines, materialize(file_headers(lines)))
     return records.selectExpr(*LINE, "names", fields, "size(texts) > size(names) AS surplus")
 
@@ -84,5 +86,5 @@ def normalized_dates(lines: DataFrame) -> DataFrame:
 def _split(rows: DataFrame) -> DataFrame:
     """Replace the bytes in ``content`` by their fields in ``texts``."""
     semicolons = " OR ".join(f"startswith(table_name, '{prefix}')" for prefix in _SEMICOLON_PREFIXES)
-    texts = f"if({semicolons}, {split_fields('text', ';')}, {split_fields('text', ',')}) AS texts"
+    texts = f"if({semicolons}, {split_line('text', ';')}, {split_line('text', ',')}) AS texts"
     return rows.selectExpr("*", f"{decoded('content', 'encoding')} AS text").selectExpr("* EXCEPT (content, text)", texts)

@@ -9,13 +9,15 @@ import json
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.parsing import is_number, parse_date, to_number
+from ledgermart.functions.parsing import fits, is_number, parse_date
 from ledgermart.functions.sql import array_of, literal
 from ledgermart.ingest.records import FILE, LINE, file_headers, split_records
 from ledgermart.schemas import AMOUNT, BIGINT, DELIVERED_TABLES, DOUBLE, INT
 
-# The faults of a field, in the order in which they are reported.
-_FIELD_FAULTS = ("bad_number", "missing_value", "too_long")
+# What can be wrong with a line. Of several, the first is reported.
+REASONS = ("bad_header", "surplus_fields", "bad_number", "missing_value", "too_long")
+
+_NUMBER_TYPES = [number.simpleString() for number in (BIGINT, DOUBLE, INT, AMOUNT)]
 _RULES_TYPE = "map<string, map<string, struct<type: string, required: boolean, max_length: int>>>"
 
 
@@ -48,32 +50,36 @@ def checked_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every record with the ``reason`` why it is faulty, or null. Records under a bad header go unjudged."""
-    reason = f"""CASE
-        WHEN bad_header THEN NULL
-        WHEN size(texts) > size(rules) THEN 'surplus_fields'
-        ELSE get({array_of(_FIELD_FAULTS)}, array_min(zip_with(texts, rules, (text, rule) -> {_field_fault()})))
-    END"""
-    # As a generator's output, the verdict is computed once even if the caller filters on it.
-    return split_records(lines, files.drop("names")).selectExpr(*LINE, f"explode(array({reason})) AS reason")
+def judged_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """A row for each record and ``position`` in its header, with the ``fault`` there or null.
+
+    A fault is a position in ``REASONS``. Records under a bad header go unjudged.
+    """
+    fields = (
+        split_records(lines, files.drop("names"))
+        .selectExpr("*", "posexplode(rules) AS (position, rule)")
+        .selectExpr("*", "nullif(get(texts, position), '') AS text")
+    )
+    # As a generator's output, the fault is computed once even if the caller filters on it.
+    return fields.selectExpr(*LINE, "position", f"explode(array({_field_fault()})) AS fault")
 
 
 def judged_headers(files: DataFrame) -> DataFrame:
-    return files.selectExpr(*FILE, "header_no AS line_no", "if(bad_header, 'bad_header', NULL) AS reason")
+    return files.selectExpr(*FILE, "header_no AS line_no", f"if(bad_header, {REASONS.index('bad_header')}, NULL) AS fault")
+
+
+def reason(fault: str) -> str:
+    return f"get({array_of(REASONS)}, {fault})"
 
 
 def _field_fault() -> str:
-    """The position in ``_FIELD_FAULTS`` of what is wrong with ``text`` under ``rule``."""
-    bad_number, missing_value, too_long = range(len(_FIELD_FAULTS))
-    out_of_range = " ".join(
-        f"WHEN rule.type = '{name}' THEN if({to_number('text', name)} IS NULL, {bad_number}, NULL)"
-        for name in (number.simpleString() for number in (BIGINT, DOUBLE, INT, AMOUNT))
-    )
+    _, surplus_fields, bad_number, missing_value, too_long = range(len(REASONS))
     return f"""CASE
-        WHEN text IS NULL OR text = '' THEN if(rule.required, {missing_value}, NULL)
+        WHEN bad_header THEN NULL
+        WHEN size(texts) > size(rules) THEN {surplus_fields}
+        WHEN text IS NULL THEN if(rule.required, {missing_value}, NULL)
         WHEN rule.type = 'string' THEN if(length(text) > rule.max_length, {too_long}, NULL)
-        WHEN rule.type = 'date' THEN if(rule.required AND {parse_date('text')} IS NULL, {missing_value}, NULL)
-        WHEN NOT {is_number('text')} THEN {bad_number}
-        {out_of_range}
+        WHEN rule.type = 'date' THEN if(rule.required AND {parse_date("text")} IS NULL, {missing_value}, NULL)
+        WHEN NOT {is_number("text")} THEN {bad_number}
+        {" ".join(f"WHEN rule.type = '{t}' AND NOT {fits('text', t)} THEN {bad_number}" for t in _NUMBER_TYPES)}
     END"""

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.sql import literal, one_of
+from ledgermart.functions.sql import one_of
 from ledgermart.marts.balances import daily_balances, with_turnover
 from ledgermart.marts.ledger import Ledger
 from ledgermart.marts.turnover import account_turnover
 from ledgermart.periods import Period
 from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER, Table
+from ledgermart.session import side_by_side
 from ledgermart.sources.run_log import BALANCE_TASK, OPENING_TASK, TURNOVER_TASK, logged
 from ledgermart.sources.warehouse import Warehouse
 
@@ -29,12 +31,19 @@ def build_account_marts(warehouse: Warehouse, period: Period, postings: DataFram
     """
     warehouse.prepare(TURNOVER, BALANCES)
     run_no = next_run_no(warehouse)
+    inputs = [partial(store_turnover, warehouse, period.days(), postings)]
     if all(day >= period.eve for day in stored_days(warehouse, BALANCES)):
-        store_opening_balances(warehouse, period.eve, run_no)
-    store_turnover(warehouse, period.days(), postings)
+        inputs.append(partial(store_opening_balances, warehouse, period.eve, run_no))
+    for stored in side_by_side(warehouse.spark, inputs):
+        stored.result()
     store_balances(warehouse, period, run_no)
 
 
+def advance_to(warehouse: Warehouse, day: date) -> None:
+    """The nightly run: store one day's turnover, and its balances from the stored day before."""
+    build_account_marts(warehouse, Period.of_day(day))
+
+
 def resume_account_marts(warehouse: Warehouse, period: Period) -> date | None:
     """Finish an interrupted build of ``period``. Returns the first day built, or None if all were complete."""
     complete = set(stored_days(warehouse, TURNOVER)) & set(stored_days(warehouse, BALANCES))
@@ -73,8 +82,7 @@ def store_balances(warehouse: Warehouse, period: Period, run_no: int | None = No
     with logged(warehouse, *map(BALANCE_TASK.format, period.days())) as run:
         require_days(warehouse, BALANCES, [period.eve])
         require_days(warehouse, TURNOVER, period.days())
-        opening = warehouse.read(BALANCES).where(f"on_date = {literal(period.eve)}")
-        balances = daily_balances(warehouse.read(ACCOUNTS), opening, warehouse.read(TURNOVER), period)
+        balances = daily_balances(*map(warehouse.read, (ACCOUNTS, BALANCES, TURNOVER)), period)
         stamped = balances.selectExpr("*", f"{run_no or next_run_no(warehouse)} AS run_no")
         run.rows_processed = warehouse.replace_partitions(BALANCES, stamped, [(day,) for day in period.days()])
 

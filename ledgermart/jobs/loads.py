@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.ingest.changes import change_to
 from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.operators.frames import constant_rows
 from ledgermart.schemas import DETAIL_TABLES, FORM_101_COPY, LOAN_SOURCES, RUN_LOG, Table
+from ledgermart.session import side_by_side
 from ledgermart.sources import run_log
 from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.warehouse import Warehouse
@@ -83,13 +83,8 @@ def load_tables(
         run_log.record(warehouse, failures)
         raise
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        loads = {
-            table.name: pool.submit(
-                inheritable_thread_target(warehouse.spark)(load_table), warehouse, deliveries, table, count_rows
-            )
-            for table in tables
-        }
+    work = {table.name: partial(load_table, warehouse, deliveries, table, count_rows) for table in tables}
+    loads = dict(zip(work, side_by_side(warehouse.spark, list(work.values()))))
     outcomes = [outcome for load in loads.values() if not load.exception() for outcome in load.result()]
     broken = {name: load.exception() for name, load in loads.items() if load.exception()}
     failures = [

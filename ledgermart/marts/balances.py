@@ -2,8 +2,14 @@
 
 The rule is a recurrence: today's balance is yesterday's plus today's net movement, a missing or null
 balance counting 0. It is solved here as a running sum over the sparse turnover rows, which yields
-*steps*: stretches of days with one balance. Only the last operator spreads steps into days, so the
-dense mart is never shuffled, and reports that need month ends or intervals never build it at all.
+*steps*: stretches of days with one balance. Only ``every_day`` spreads steps into the dense mart;
+reports that need month ends or intervals never build it. An account has at most a few events per
+day, so the calendar bounds every window in this module.
+
+A step runs ``from_date`` to ``to_date`` and holds ``balance_out``, ``balance_out_rub`` and the account
+version's attributes. If it is ``active``, the turnover amounts are those of its first day. Validity
+has run unbroken since ``valid_since`` and the balance since ``carried_since``. The opening balances
+are steps too, of the one day before the period.
 """
 
 from __future__ import annotations
@@ -13,18 +19,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.money import ADDABLE_MONEY, MONEY, converted, from_double, money
+from ledgermart.functions.money import MONEY, from_double, money
 from ledgermart.functions.sql import array_of, literal, one_of, over, so_far, within
-from ledgermart.marts.dimensions import (
-    ACCOUNT_VERSIONS,
-    ASSET,
-    LIABILITY,
-    account_timeline,
-    net_movement,
-    with_rate,
-)
+from ledgermart.marts.dimensions import ASSET, LIABILITY, account_timeline, in_both_units, net_movement, with_rate
+from ledgermart.marts.turnover import daily_sums
 from ledgermart.operators.frames import constant_rows, union_all
-from ledgermart.operators.temporal import in_force_on
 from ledgermart.periods import Period
 from ledgermart.schemas import BALANCES, TURNOVER_AMOUNTS
 
@@ -32,80 +31,52 @@ BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
 _VERSION_ATTRIBUTES = ("ledger_account", "char_type", "currency_rk", "currency_code")
 _ACCOUNT = ["account_rk"]
+_EVENT_ORDER = "on_date, active NULLS FIRST"
 
 
 def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The balances reported for ``day``, converted at that day's rate of the account's own currency."""
-    snapshot = reported.where(f"on_date = {literal(day)}").selectExpr(
-        "on_date", "account_rk", f"{from_double('balance_out')} AS balance_out"
-    )
-    currencies = in_force_on(accounts, ACCOUNT_VERSIONS, day).selectExpr("account_rk", "currency_rk")
-    return with_rate(snapshot.join(currencies, "account_rk", "left"), rates, "on_date", Period.of_day(day)).selectExpr(
-        "on_date", "account_rk", "balance_out", f"{converted('balance_out', 'rate')} AS balance_out_rub"
-    )
+    period = Period.of_day(day)
+    currencies = account_timeline(accounts, period, "currency_rk").selectExpr("account_rk", "currency_rk")
+    rated = with_rate(_reported_on(reported, day).join(currencies, "account_rk", "left"), rates, "on_date", period)
+    return rated.selectExpr("on_date", "account_rk", *in_both_units("balance_out"))
 
 
 def balance_steps(
-    accounts: DataFrame,
-    opening: DataFrame | None,
-    turnover: DataFrame,
-    period: Period,
-    amount_type: str = MONEY,
+    accounts: DataFrame, opening: DataFrame | None, turnover: DataFrame, period: Period, amount_type: str = MONEY
 ) -> DataFrame:
-    """Cut each account's valid days in ``period`` wherever it has turnover or a new version.
-
-    A step runs ``from_date`` to ``to_date`` and holds ``balance_out``, ``balance_out_rub`` and the
-    version's attributes. If it is ``active``, the turnover amounts are those of its first day.
-    Validity has run unbroken since ``valid_since`` and the balance since ``carried_since``. ``opening``
-    holds the balances of the day before the period, one per account; without it all start from 0.
-    """
-    versions = carrying_versions(accounts, period)
-    movements = turnover.where(within("on_date", period))
+    """The steps of ``period`` from the turnover mart and the balances of the day before, or from 0 without those."""
     if opening is None:
         opening = constant_rows(accounts.sparkSession, BALANCES.schema, [])
-    events = union_all(
-        [
-            opening.selectExpr(
-                "account_rk", f"{literal(period.eve)} AS on_date", "balance_out AS opening", "balance_out_rub AS opening_rub"
-            ),
-            versions.selectExpr("*", "valid_from AS on_date", "false AS active"),
-            movements.selectExpr("account_rk", "on_date", "true AS active", *TURNOVER_AMOUNTS),
-        ]
-    )
-    order = "on_date, active"
-    inherited = ("opening", "opening_rub", "valid_to", "valid_since", "carried_since", *_VERSION_ATTRIBUTES)
-    steps = events.selectExpr(
-        "account_rk",
-        "on_date AS from_date",
-        f"date_sub(lead(on_date) {over(_ACCOUNT, order)}, 1) AS until",
-        "active",
-        *TURNOVER_AMOUNTS,
-        *(f"last({name}, true) {so_far(_ACCOUNT, order)} AS {name}" for name in inherited),
-    ).where("from_date <= valid_to AND (until IS NULL OR from_date <= until)")
+    movements = turnover.where(within("on_date", period)).selectExpr("on_date", "account_rk", *TURNOVER_AMOUNTS)
+    return _accumulated(_events(accounts, opening.selectExpr(*BALANCE_COLUMNS), movements, period), period, amount_type)
 
-    def balance(unit: str) -> str:
-        movement = net_movement("char_type", f"debet_amount{unit}", f"credit_amount{unit}")
-        moved = money(f"sum({movement}) {so_far([*_ACCOUNT, 'carried_since'], 'from_date')}", ADDABLE_MONEY)
-        start = f"if(carried_since = {literal(period.first)}, coalesce(opening{unit}, 0), 0)"
-        return f"if({_has_side('char_type')}, {money(f'{start} + {moved}', amount_type)}, NULL) AS balance_out{unit}"
 
-    return steps.selectExpr(
-        "account_rk",
-        "from_date",
-        "least(until, valid_to) AS to_date",
-        balance(""),
-        balance("_rub"),
-        "active",
-        *TURNOVER_AMOUNTS,
-        *_VERSION_ATTRIBUTES,
-        "valid_since",
-        "carried_since",
-    )
+def steps_from_postings(
+    postings: DataFrame, reported: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period
+) -> DataFrame:
+    """The steps of ``period`` straight from the detail tables.
+
+    Ordering an account's events tells each one its version, so unlike ``account_turnover`` and
+    ``opening_balance`` this needs no join with the accounts before converting to roubles.
+    """
+    sums = daily_sums(postings.where(within("oper_date", period))).drop("credit_legs", "debet_legs")
+    events = _events(accounts, _reported_on(reported, period.eve), sums, period)
+    amounts = ("balance_out", "credit_amount", "debet_amount")
+    rated = with_rate(events, rates, "on_date", Period(period.eve, period.last))
+    valued = rated.selectExpr(*(name for name in events.columns if name not in amounts), *in_both_units(*amounts))
+    return _accumulated(valued, period, MONEY)
+
+
+def without_opening(steps: DataFrame, period: Period) -> DataFrame:
+    return steps.where(f"from_date >= {literal(period.first)}")
 
 
 def every_day(steps: DataFrame) -> DataFrame:
     """The dense mart: a balance for each day of each step."""
-    return steps.selectExpr("explode(sequence(from_date, to_date)) AS on_date", *BALANCE_COLUMNS[1:])
+    return steps.selectExpr("explode(sequence(0, datediff(to_date, from_date))) AS days", "*").selectExpr(
+        "date_add(from_date, days) AS on_date", *BALANCE_COLUMNS[1:]
+    )
 
 
 def on_days(steps: DataFrame, days: Iterable[date]) -> DataFrame:
@@ -113,19 +84,14 @@ def on_days(steps: DataFrame, days: Iterable[date]) -> DataFrame:
     return steps.selectExpr(f"explode({array_of(days)}) AS on_date", "*").where("on_date BETWEEN from_date AND to_date")
 
 
-def daily_balances(accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
-    """The closing balance of every valid account on every day of ``period``.
+def daily_balances(accounts: DataFrame, balances: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+    """The closing balance of every valid account on every day of ``period``, from the day before in ``balances``.
 
     The rouble balance accumulates rouble turnover and is never revalued. An account that is neither
     asset nor liability has a null balance. After such a day, or a gap in validity, it restarts from 0.
     """
-    return every_day(balance_steps(accounts, opening, turnover, period))
-
-
-def balance_for_day(accounts: DataFrame, balances: DataFrame, turnover: DataFrame, day: date) -> DataFrame:
-    """One day of ``daily_balances``, from the day before as found in the mart ``balances``."""
-    period = Period.of_day(day)
-    return daily_balances(accounts, balances.where(f"on_date = {literal(period.eve)}"), turnover, period)
+    opening = balances.where(f"on_date = {literal(period.eve)}")
+    return every_day(without_opening(balance_steps(accounts, opening, turnover, period), period))
 
 
 def with_turnover(balances: DataFrame, turnover: DataFrame) -> DataFrame:
@@ -135,10 +101,6 @@ def with_turnover(balances: DataFrame, turnover: DataFrame) -> DataFrame:
     return joined.selectExpr(*BALANCE_COLUMNS, *TURNOVER_AMOUNTS, *others)
 
 
-def _has_side(account_type: str) -> str:
-    return one_of(account_type, (ASSET, LIABILITY))
-
-
 def carrying_versions(accounts: DataFrame, period: Period) -> DataFrame:
     """The account timeline with the days since which validity, and the balance, have run unbroken."""
     in_order, earlier = over(_ACCOUNT, "valid_from"), so_far(_ACCOUNT, "valid_from")
@@ -148,7 +110,66 @@ def carrying_versions(accounts: DataFrame, period: Period) -> DataFrame:
         f"{_has_side(f'lag(char_type) {in_order}')} AS had_balance",
     )
     return linked.selectExpr(
-        "*",
+        "* EXCEPT (adjoins, had_balance)",
         f"max(if(adjoins, NULL, valid_from)) {earlier} AS valid_since",
         f"max(if(adjoins AND had_balance, NULL, valid_from)) {earlier} AS carried_since",
-    ).drop("adjoins", "had_balance")
+    )
+
+
+def _has_side(account_type: str) -> str:
+    return one_of(account_type, (ASSET, LIABILITY))
+
+
+def _reported_on(reported: DataFrame, day: date) -> DataFrame:
+    exact = f"{from_double('balance_out')} AS balance_out"
+    return reported.where(f"on_date = {literal(day)}").selectExpr("on_date", "account_rk", exact)
+
+
+def _events(accounts: DataFrame, opening: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
+    """Version starts (``active`` null), opening balances (false) and turnover (true), each with the version in force.
+
+    An event holds ``until`` the day before the account's next one. Turnover on an invalid day is dropped.
+    """
+    first = literal(period.first)
+    versions = carrying_versions(accounts, Period(period.eve, period.last)).selectExpr(
+        "account_rk",
+        f"explode(if(valid_from < {first} AND valid_to >= {first}, array(valid_from, {first}), array(valid_from))) AS on_date",
+        "valid_to",
+        "valid_since",
+        "carried_since",
+        *_VERSION_ATTRIBUTES,
+    )
+    amounts = union_all([opening.selectExpr("*", "false AS active"), movements.selectExpr("*", "true AS active")])
+    ordered = union_all([versions, amounts]).selectExpr(
+        *amounts.columns,
+        f"date_sub(lead(on_date) {over(_ACCOUNT, _EVENT_ORDER)}, 1) AS until",
+        *(f"last({name}, true) {so_far(_ACCOUNT, _EVENT_ORDER)} AS {name}" for name in versions.columns[2:]),
+    )
+    return ordered.where(f"if(on_date < {first}, NOT active, on_date <= valid_to)").selectExpr(
+        *amounts.columns,
+        f"if(on_date < {first}, on_date, least(until, valid_to)) AS until",
+        *(f"greatest({name}, {first}) AS {name}" for name in ("valid_since", "carried_since")),
+        *(f"if(on_date <= valid_to, {name}, NULL) AS {name}" for name in _VERSION_ATTRIBUTES),
+    )
+
+
+def _accumulated(events: DataFrame, period: Period, amount_type: str) -> DataFrame:
+    is_opening = f"on_date < {literal(period.first)}"
+
+    def balance(unit: str) -> str:
+        movement = net_movement("char_type", f"debet_amount{unit}", f"credit_amount{unit}")
+        running = f"sum(if({is_opening}, balance_out{unit}, {movement})) {so_far([*_ACCOUNT, 'carried_since'], 'on_date')}"
+        return f"if({is_opening} OR {_has_side('char_type')}, {money(running, amount_type)}, NULL) AS balance_out{unit}"
+
+    return events.where("on_date <= until").selectExpr(
+        "account_rk",
+        "on_date AS from_date",
+        "until AS to_date",
+        balance(""),
+        balance("_rub"),
+        "active IS TRUE AS active",
+        *TURNOVER_AMOUNTS,
+        *_VERSION_ATTRIBUTES,
+        "valid_since",
+        "carried_since",
+    )

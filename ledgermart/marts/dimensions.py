@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.money import MONEY, from_double
+from ledgermart.functions.money import MONEY, converted, from_double, money
 from ledgermart.functions.sql import one_of
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.temporal import Versions, in_force_on, join_dense_timeline, timeline, valid_at
@@ -54,6 +54,15 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period) -> Da
     )
 
 
+def in_both_units(*amounts: str) -> list[str]:
+    """After ``with_rate``: each column of ``amounts`` in account currency, followed by its ``_rub`` twin."""
+    return [
+        column
+        for name in amounts
+        for column in (f"{money(name)} AS {name}", f"{converted(money(name), 'rate')} AS {name}_rub")
+    ]
+
+
 def accounts_valid_at(accounts: DataFrame, currencies: DataFrame, day: date) -> DataFrame:
     """The account versions valid on ``day``, marked ``in_force``, with their currency's letter code."""
     letter_codes = in_force_on(currencies, CURRENCY_VERSIONS, day).selectExpr("currency_rk", "code_iso_char")

@@ -28,21 +28,20 @@ def account_figures(accounts: DataFrame, balances: DataFrame, turnover: DataFram
     An account counts once per month, by its latest version valid in that month. Both marts are reduced
     to one row per account and month before they meet, so neither multiplies the other.
     """
+    openings = balances.where(one_of("on_date", [month.eve for month in months]))
     closings = balances.where(one_of("on_date", [month.last for month in months]))
     movements = turnover.where(" OR ".join(within("on_date", month) for month in months))
     month_start = "trunc(on_date, 'month') AS from_date"
     contributions = [
-        _openings(balances, months),
+        openings.selectExpr("account_rk", "date_add(on_date, 1) AS from_date", "balance_out_rub AS balance_in"),
         movements.selectExpr("account_rk", month_start, "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"),
         closings.selectExpr("account_rk", month_start, "balance_out_rub AS balance_out"),
     ]
     return _per_account(accounts, union_all(contributions), months)
 
 
-def figures_from_steps(
-    accounts: DataFrame, opening: DataFrame | None, steps: DataFrame, months: Sequence[Period]
-) -> DataFrame:
-    """``account_figures`` in one pass over balance steps, for when the marts are not stored."""
+def figures_from_steps(accounts: DataFrame, steps: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """``account_figures`` in one pass over balance steps, opening ones included, for when no mart is stored."""
     bounds = listed(f"struct({literal(m.eve)} AS eve, {literal(m.last)} AS last_day)" for m in sorted(set(months)))
     contributions = (
         steps.selectExpr("*", f"inline(array({bounds}))")
@@ -56,8 +55,6 @@ def figures_from_steps(
             "if(to_date >= last_day, balance_out_rub, NULL) AS balance_out",
         )
     )
-    if opening is not None:
-        contributions = union_all([contributions, _openings(opening, months)])
     return _per_account(accounts, contributions, months)
 
 
@@ -88,12 +85,6 @@ def form_101(
     return in_report_layout(ledger_figures(account_figures(accounts, balances, turnover, months), chart, months))
 
 
-def _openings(balances: DataFrame, months: Sequence[Period]) -> DataFrame:
-    return balances.where(one_of("on_date", [month.eve for month in months])).selectExpr(
-        "account_rk", "date_add(on_date, 1) AS from_date", "balance_out_rub AS balance_in"
-    )
-
-
 def _per_account(accounts: DataFrame, contributions: DataFrame, months: Sequence[Period]) -> DataFrame:
     if any(month != Period.month_of(month.first) for month in months):
         raise ValueError("Form 101 covers whole calendar months")

@@ -62,14 +62,17 @@ class Ledger(DetailLayer):
         return balances.opening_balance(self.reported, self.accounts, self.rates, day)
 
     def steps(self, period: Period) -> DataFrame:
-        return balances.balance_steps(self.accounts, self.opening(period.eve), self.turnover(period), period)
+        return balances.without_opening(self.steps_with_opening(period), period)
+
+    def steps_with_opening(self, period: Period) -> DataFrame:
+        return balances.steps_from_postings(self.postings, self.reported, self.accounts, self.rates, period)
 
     def daily_balances(self, period: Period) -> DataFrame:
         return balances.every_day(self.steps(period))
 
     def account_figures(self, months: Sequence[Period]) -> DataFrame:
         period = Period(min(months).first, max(months).last)
-        return form_101.figures_from_steps(self.accounts, self.opening(period.eve), self.steps(period), months)
+        return form_101.figures_from_steps(self.accounts, self.steps_with_opening(period), months)
 
     def ledger_figures(self, months: Sequence[Period]) -> DataFrame:
         return form_101.ledger_figures(self.account_figures(months), self.chart, months)

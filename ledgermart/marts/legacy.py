@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.money import ADDABLE_MONEY, WIDE_MONEY, converted, from_double, money, product
+from ledgermart.functions.money import ADDABLE_MONEY, WIDE_MONEY, converted, from_double, money, product, repeated
 from ledgermart.functions.sql import columns, literal, one_of, over, so_far, within
 from ledgermart.marts.balances import balance_steps as carried_steps
 from ledgermart.marts.dimensions import IS_ROUBLE, LEDGER_ACCOUNT, with_rate
@@ -34,20 +34,20 @@ def account_turnover(
         postings = postings.where(within("oper_date", period))
     period = period or date_span(postings, "oper_date")
     sums = booked(daily_sums(postings).where("credit_amount > 0 OR debet_amount > 0"), accounts, period, "currency_rk")
-    repeated = join_dense_timeline(sums, _stacked_rates(rates, period), "currency_rk", "on_date", period).selectExpr(
+    inflated = join_dense_timeline(sums, _stacked_rates(rates, period), "currency_rk", "on_date", period).selectExpr(
         "on_date",
         "account_rk",
-        f"{product('credit_amount', 'greatest(debet_legs, 1)')} AS credit",
-        f"{product('debet_amount', 'greatest(credit_legs, 1)')} AS debet",
+        f"{repeated('credit_amount', 'greatest(debet_legs, 1)')} AS credit",
+        f"{repeated('debet_amount', 'greatest(credit_legs, 1)')} AS debet",
         "coalesce(matches, 1) AS matches",
         "coalesce(rate_sum, 1) AS rate_sum",
     )
     amounts = [
-        f"{money(product(side, factor), WIDE_MONEY)} AS {side}_amount{unit}"
+        f"{money(amount, WIDE_MONEY)} AS {side}_amount{unit}"
         for side in ("credit", "debet")
-        for unit, factor in (("", "matches"), ("_rub", "rate_sum"))
+        for unit, amount in (("", repeated(side, "matches")), ("_rub", product(side, "rate_sum")))
     ]
-    return repeated.selectExpr("on_date", "account_rk", *amounts)
+    return inflated.selectExpr("on_date", "account_rk", *amounts)
 
 
 def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
@@ -55,9 +55,9 @@ def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame,
     snapshot = reported.where(f"on_date = {literal(day)}").selectExpr(
         "on_date", "account_rk", f"{from_double('balance_out')} AS balance_out"
     )
-    repeated = snapshot.join(accounts.selectExpr("account_rk", "currency_rk"), "account_rk", "left")
+    copies = snapshot.join(accounts.selectExpr("account_rk", "currency_rk"), "account_rk", "left")
     closed_rates = rates.where("data_actual_end_date IS NOT NULL")
-    return with_rate(repeated, closed_rates, "on_date", Period.of_day(day)).selectExpr(
+    return with_rate(copies, closed_rates, "on_date", Period.of_day(day)).selectExpr(
         "on_date", "account_rk", "balance_out", f"{converted('balance_out', 'rate')} AS balance_out_rub"
     )
 
@@ -75,8 +75,8 @@ def balance_steps(accounts: DataFrame, opening: DataFrame, turnover: DataFrame,
         f" AS balance_out{unit}"
         for unit in ("", "_rub")
     ]
-    repeated = join_where(from_zero, openings, ["account_rk"], "left", f"valid_since = {first}")
-    return repeated.selectExpr("account_rk", "from_date", "to_date", *balances)
+    copies = join_where(from_zero, openings, ["account_rk"], "left", f"valid_since = {first}")
+    return copies.selectExpr("account_rk", "from_date", "to_date", *balances)
 
 
 def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnover: DataFrame, month: Period) -> DataFrame:
@@ -99,10 +99,10 @@ def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnove
         "char_type AS characteristic",
         f"{IS_ROUBLE} AS is_rouble",
         *(
-            f"if(balance_rows IS NULL, 0, {product(name, 'coalesce(turnover_rows, 1)')}) AS {name}"
+            f"if(balance_rows IS NULL, 0, {repeated(name, 'coalesce(turnover_rows, 1)')}) AS {name}"
             for name in ("balance_in", "balance_out")
         ),
-        *(f"{product(name, 'coalesce(balance_rows, 1)')} AS {name}" for name in ("turn_deb", "turn_cre")),
+        *(f"{repeated(name, 'coalesce(balance_rows, 1)')} AS {name}" for name in ("turn_deb", "turn_cre")),
     )
     measures = [
         f"sum(if({covered}, {figure}, 0)) AS {figure}_{ending}"
@@ -117,7 +117,7 @@ def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnove
         "chapter",
         "ledger_account",
         "characteristic",
-        *(f"{money(product(name, 'count'), WIDE_MONEY)} AS {name}" for name in FORM_101_MEASURES),
+        *(f"{money(repeated(name, 'count'), WIDE_MONEY)} AS {name}" for name in FORM_101_MEASURES),
     )
     return in_report_layout(report, WIDE_MONEY)
 

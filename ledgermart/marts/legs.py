@@ -38,17 +38,21 @@ def posting_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) ->
 
 def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per posting with both legs of ``posting_legs``, their columns prefixed ``debet_`` and ``credit_``."""
-    period = date_span(postings, "oper_date")
+    period, valued = date_span(postings, "oper_date"), postings
     for side in SIDES:
-        leg = postings.selectExpr("*", f"{side}_account_rk AS account_rk", f"{from_double(f'{side}_amount')} AS amount")
-        kept = [name for name in postings.columns if name != f"{side}_amount"]
-        postings = _valued(leg, accounts, rates, period).selectExpr(*kept, *(f"{n} AS {side}_{n}" for n in _VALUATION))
-    return postings
+        account = f"{side}_account_rk AS account_rk"
+        kept = [name for name in valued.columns if name != f"{side}_amount"]
+        leg = valued.selectExpr("*", account, f"{from_double(f'{side}_amount')} AS amount")
+        leg = _valued(leg, accounts, rates, period, like=postings.selectExpr(account))
+        valued = leg.selectExpr(*kept, *(f"{name} AS {side}_{name}" for name in _VALUATION))
+    return valued
 
 
-def _valued(legs: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:
+def _valued(
+    legs: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period, like: DataFrame | None = None
+) -> DataFrame:
     versions = account_timeline(accounts, period, "ledger_account", "currency_rk", "currency_code")
-    with_account = lookup(legs, versions, ["account_rk"], "left", covers("oper_date"))
+    with_account = lookup(legs, versions, ["account_rk"], "left", covers("oper_date"), like)
     with_account = with_account.selectExpr("*", "valid_from IS NOT NULL AS booked").drop("valid_from", "valid_to")
     return with_rate(with_account, rates, "oper_date", period).selectExpr(
         "*", f"{converted('amount', 'rate')} AS amount_rub"

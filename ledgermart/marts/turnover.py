@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.money import converted, from_double, money
+from ledgermart.functions.money import from_integers, to_integers
 from ledgermart.functions.sql import columns, within
-from ledgermart.marts.dimensions import account_timeline, with_rate
+from ledgermart.marts.dimensions import account_timeline, in_both_units, with_rate
 from ledgermart.operators.joins import join_where
 from ledgermart.operators.temporal import covers, date_span
 from ledgermart.periods import Period
@@ -18,21 +18,19 @@ def daily_sums(postings: DataFrame) -> DataFrame:
     Summing before any join reduces the busiest account to one row per day on the map side, so
     nothing after this step is skewed by account. A side without amounts is null.
     """
-    legs = postings.selectExpr("*", "explode(array(true, false)) AS is_debit").selectExpr(
+    hundredths, rest = to_integers("amount")
+    legs = postings.selectExpr(
         "oper_date AS on_date",
-        "is_debit",
-        "if(is_debit, debet_account_rk, credit_account_rk) AS account_rk",
-        f"{from_double('if(is_debit, NULL, credit_amount)')} AS credit_amount",
-        f"{from_double('if(is_debit, debet_amount, NULL)')} AS debet_amount",
-    )
-    return legs.groupBy("on_date", "account_rk").agg(
-        *columns(
-            "sum(credit_amount) AS credit_amount",
-            "sum(debet_amount) AS debet_amount",
-            "count_if(NOT is_debit) AS credit_legs",
-            "count_if(is_debit) AS debet_legs",
-        )
-    )
+        "stack(2, true, debet_account_rk, debet_amount, false, credit_account_rk, credit_amount)"
+        " AS (is_debit, account_rk, amount)",
+    ).selectExpr("*", f"{hundredths} AS hundredths", f"{rest} AS rest")
+
+    def side_totals(side: str, on_side: str) -> tuple[str, str]:
+        amount = from_integers(f"sum(if({on_side}, hundredths, NULL))", f"sum(if({on_side}, rest, NULL))")
+        return f"{amount} AS {side}_amount", f"count_if({on_side}) AS {side}_legs"
+
+    totals = (*side_totals("credit", "NOT is_debit"), *side_totals("debet", "is_debit"))
+    return legs.groupBy("on_date", "account_rk").agg(*columns(*totals))
 
 
 def booked(sums: DataFrame, accounts: DataFrame, period: Period, *attributes: str) -> DataFrame:
@@ -43,17 +41,8 @@ def booked(sums: DataFrame, accounts: DataFrame, period: Period, *attributes: st
 
 def valued_turnover(sums: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period) -> DataFrame:
     """Turn daily sums into mart rows. Each sum is converted as a whole, so it is rounded once."""
-    amounts = sums.selectExpr(
-        "on_date", "account_rk", f"{money('credit_amount')} AS credit_amount", f"{money('debet_amount')} AS debet_amount"
-    )
-    return with_rate(booked(amounts, accounts, period, "currency_rk"), rates, "on_date", period).selectExpr(
-        "on_date",
-        "account_rk",
-        "credit_amount",
-        f"{converted('credit_amount', 'rate')} AS credit_amount_rub",
-        "debet_amount",
-        f"{converted('debet_amount', 'rate')} AS debet_amount_rub",
-    )
+    rated = with_rate(booked(sums, accounts, period, "currency_rk"), rates, "on_date", period)
+    return rated.selectExpr("on_date", "account_rk", *in_both_units("credit_amount", "debet_amount"))
 
 
 def account_turnover(

@@ -42,7 +42,7 @@ def posting_anomaly_scores(legs: DataFrame) -> DataFrame:
         pairs.groupBy("debet_account_rk").agg(*columns(*totals, "count_if(postings = 1) AS one_off_payees")), *totals
     )
     judged = lookup(postings, pairs.selectExpr(*pair, "postings AS pair_postings"), pair)
-    surprises = lookup(judged, habits, ["debet_account_rk"]).selectExpr(
+    surprises = lookup(judged, habits, ["debet_account_rk"], like=postings).selectExpr(
         *postings.columns[:5],
         f"{_amount_surprise(bank)} AS amount_surprise",
         f"{_weekday_surprise(bank)} AS weekday_surprise",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns
 from ledgermart.operators.joins import fits_broadcast, lookup
-from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = leaders if labels is None else _relabelled(labels, "leader", leaders)
         if seed and not fits_broadcast(leaders):
             labels = materialize(labels)
-        merged = _relabelled(_relabelled(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges, left = materialize_measured(_distinct_edges(merged), "count(*) AS edges")
+        merged = _relabelled(_relabelled(edges, "a", leaders), "b", leaders, like=edges).where("a <> b")
+        remaining, left = materialize_measured(_distinct_edges(merged), "count(*) AS edges")
+        discard(edges)
+        edges = remaining
         if not left["edges"]:
             break
     summary = materialize(labels.groupBy("leader").agg(*columns("min(node) AS component", "count(*) AS size")))
@@ -44,7 +46,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(*columns(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
 
 
-def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by its leader, if it has one."""
-    joined = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _merged_into"), [column])
+    joined = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _merged_into"), [column], like=like)
     return joined.selectExpr(*(f"coalesce(_merged_into, {n}) AS {n}" if n == column else n for n in rows.columns))

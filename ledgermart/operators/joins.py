@@ -42,11 +42,12 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     condition: str = "true",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with few rows per key: broadcast if it is small, else salted."""
     if fits_broadcast(dimension):
         return join_where(facts, F.broadcast(dimension), keys, how, condition)
-    return salted_join(facts, dimension, keys, how, condition)
+    return salted_join(facts, dimension, keys, how, condition, like)
 
 
 def salted_join(
@@ -55,9 +56,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     condition: str = "true",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads each busy key's facts over tasks and copies its dimension rows to all of them."""
-    busy = _busy_keys(facts, keys)
+    """A shuffle join that spreads each busy key's facts over tasks and copies its dimension rows to all of them.
+
+    Busy keys are looked for in ``like``, if given: rows with the facts' keys that are cheaper to compute.
+    """
+    busy = _busy_keys(facts if like is None else like, keys)
     if busy is None:
         return join_where(facts, dimension, keys, how, condition)
     facts, dimension = _spread(facts, keys, busy, "_salt"), _copied(dimension, keys, busy, "_salt")

@@ -1,26 +1,35 @@
-"""Weighted PageRank with a guaranteed relative error for every node."""
+"""Weighted PageRank with a guaranteed relative error for every node.
+
+A node without outgoing edges passes its score evenly to all. That, like the teleport, adds the same
+``base`` to every node, so the scores are proportional to the solution of
+``score = base + damping * passed`` for any base. If one more step of that rule moves no score by more
+than ``e * base``, every score is within the share ``e`` of the solution; this is the test for stopping.
+"""
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.sql import columns, literal
+from ledgermart.functions.sql import columns, listed, literal
 from ledgermart.operators.frames import shuffle_partitions
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.scratch import materialize_measured
+from ledgermart.sources.scratch import discard, materialize_measured
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CYCLE = 8
+# Later cycles take plain steps only, which are certain to converge.
+_EXTRAPOLATED_CYCLES = 6
 _MIN_LINKS_PER_TASK = 50_000
+_NODE = ("node", "is_sink", "shards")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``score`` of every ``node`` of the edges (``source``, ``target``, positive ``weight``).
 
-    A node without outgoing edges passes its score evenly to all. That, like the teleport, adds the
-    same ``base`` to every node, so the scores are proportional to the solution of
-    ``score = base + damping * passed`` for any base. If one more step of that rule moves no score by
-    more than ``e * base``, every score is within the share ``e`` of the solution; this is the test
-    for stopping. The links are partitioned once, so a step shuffles only partial sums per node.
+    The links are partitioned once, a busy sender's over several tasks, so a step shuffles only partial
+    sums per node. After each cycle of steps the scores are written out and extrapolated.
     """
     weights = edges.groupBy("source", "target").agg(*columns("double(sum(weight)) AS weight"))
     weights, size = materialize_measured(weights, "count(*) AS links")
@@ -28,30 +37,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     nodes, graph = materialize_measured(
         _nodes(weights, links_per_shard=max(_MIN_LINKS_PER_TASK, size["links"] // (2 * tasks))),
         "count(*) AS nodes",
-        "count_if(sent = 0) AS kept",
+        "count_if(is_sink) AS sinks",
         "max(shards) > 1 AS sharded",
     )
-    scores = nodes.selectExpr("node", "sent = 0 AS is_sink", "shards", "1D AS score")
-    if not graph["nodes"]:
+    scores, total, in_sinks = nodes.selectExpr(*_NODE, "1D AS score"), graph["nodes"], graph["sinks"]
+    if not total:
         return scores.selectExpr("node", "score")
 
     key = ["node", "shard"] if graph["sharded"] else ["node"]
-    links = _links(weights, nodes).repartition(tasks, *key).persist()
+    links, trails = _links(weights, nodes).repartition(tasks, *key).persist(), []
     try:
-        totals = {"total": float(graph["nodes"]), "kept": float(graph["kept"])}
-        while True:
-            base = ((1 - damping) * totals["total"] + damping * totals["kept"]) / graph["nodes"]
-            for _ in range(_STEPS_PER_CHECK):
+        for cycle in count():
+            base = ((1 - damping) * total + damping * in_sinks) / graph["nodes"]
+            for _ in range(_STEPS_PER_CYCLE):
                 scores = _step(scores, links, key, base, damping)
-            scores, totals = materialize_measured(
-                scores,
-                "sum(score) AS total",
-                "sum(if(is_sink, score, 0)) AS kept",
-                "greatest(max(score - previous), 0) - least(min(score - previous), 0) AS spread",
-            )
+            trail, scores = _extrapolated(scores, plain=cycle >= _EXTRAPOLATED_CYCLES)
+            discard(*trails)
+            trails = [trail]
             # Dividing by the total can add the largest error in one direction to that in the other.
-            if totals["spread"] <= base * tolerance / (1 + tolerance):
-                return scores.selectExpr("node", f"score / {literal(totals['total'])} AS score")
+            total, in_sinks, error = scores.selectExpr(
+                "sum(score)", "sum(if(is_sink, score, 0))", "greatest(max(move), 0) - least(min(move), 0)"
+            ).first()
+            if error <= base * tolerance / (1 + tolerance):
+                return scores.selectExpr("node", f"score / {literal(total)} AS score")
+            scores = scores.drop("move")
     finally:
         links.unpersist()
 
@@ -60,7 +69,7 @@ def _nodes(weights: DataFrame, links_per_shard: int) -> DataFrame:
     """Each node with what it has ``sent`` and the number of ``shards`` over which its links are spread."""
     ends = weights.selectExpr("stack(2, source, weight, 1, target, 0D, 0) AS (node, sent, links)")
     shards = f"int(sum(links) DIV {links_per_shard}) + 1 AS shards"
-    return ends.groupBy("node").agg(*columns("sum(sent) AS sent", shards))
+    return ends.groupBy("node").agg(*columns("sum(sent) AS sent", "sum(links) = 0 AS is_sink", shards))
 
 
 def _links(weights: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -72,14 +81,39 @@ def _links(weights: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _step(scores: DataFrame, links: DataFrame, key: list[str], base: float, damping: float) -> DataFrame:
-    """One application of the rule. A node's own link carries its attributes along, which saves a join."""
+    """One application of the rule, which adds a column for how far it moved the score.
+
+    A node's own link carries its other columns along, which saves a join.
+    """
+    carried = [name for name in scores.columns if name not in ("node", "score")]
     if "shard" in key:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    score = f"{literal(base)} + {literal(damping)} * sum(score * share)"
     return links.join(scores.hint("shuffle_hash"), key).groupBy(*columns("target AS node")).agg(
         *columns(
-            "bool_or(own AND is_sink) AS is_sink",
-            "max(if(own, shards, 1)) AS shards",
-            "sum(if(own, score, 0)) AS previous",
-            f"{literal(base)} + {literal(damping)} * sum(score * share) AS score",
+            *(f"max(if(own, {name}, NULL)) AS {name}" for name in carried),
+            f"{score} - max(if(own, score, NULL)) AS move_{len(carried)}",
+            f"{score} AS score",
         )
     )
+
+
+def _extrapolated(scores: DataFrame, plain: bool) -> tuple[DataFrame, DataFrame]:
+    """The stored cycle, and the blend of its steps' scores whose blended ``move`` is least.
+
+    This is reduced-rank extrapolation (Eddy, 1979). It about halves the number of steps.
+    """
+    moves = [name for name in scores.columns if name.startswith("move_")]
+    products = listed(f"array({listed(f'sum({min(a, b)} * {max(a, b)})' for b in moves)})" for a in moves)
+    trail, found = materialize_measured(scores, f"array({products}) AS products")
+    products = np.array(found["products"])
+    weights = np.identity(len(moves))[-1]
+    if not plain and products[-1, -1] > 0:
+        weights = np.linalg.solve(products + 1e-12 * np.diag(products.diagonal()), np.ones(len(moves)))
+        weights /= weights.sum()
+
+    def blend(factors: np.ndarray) -> str:
+        return " + ".join(f"{literal(factor)} * {move}" for factor, move in zip(factors.tolist(), moves))
+
+    undone = weights.cumsum() - weights
+    return trail, trail.selectExpr(*_NODE, f"score - ({blend(undone)}) AS score", f"{blend(weights)} AS move")

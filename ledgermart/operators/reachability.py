@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns, literal, over
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
 # Most networks are exhausted within this many passes; longer trails are then followed by doubling.
-_PLAIN_PASSES = 12
+_PLAIN_PASSES = 16
+# By then most edges lead to nodes that were reached sooner, and need not be read again.
+_PASSES_BEFORE_PRUNING = 3
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int = _PLAIN_PASSES) -> DataFrame:
@@ -33,13 +35,15 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int =
         offers = _offers(reached.where("improved"), hops)
         if shortcuts is not None:
             offers = offers.unionByName(_offers(reached, shortcuts))
-        reached, progress = materialize_measured(_accepted(reached, offers), "count_if(improved) AS improved")
+        advanced, progress = materialize_measured(_accepted(reached, offers), "count_if(improved) AS improved")
+        discard(reached)
+        reached = advanced
         if not progress["improved"]:
             return reached.selectExpr("node", "is_origin", "if(is_origin, NULL, arrival) AS arrival")
-        if passes == plain_passes:
-            hops = shortcuts = materialize(_still_useful(hops, reached))
-        if shortcuts is not None:
-            shortcuts = materialize(_doubled(shortcuts))
+        if passes in (_PASSES_BEFORE_PRUNING, plain_passes):
+            hops = materialize(_still_useful(hops, reached))
+        if passes >= plain_passes:
+            shortcuts = materialize(_doubled(hops if shortcuts is None else shortcuts))
 
 
 def _offers(reached: DataFrame, hops: DataFrame) -> DataFrame:

@@ -85,6 +85,9 @@ def timeline(rows: DataFrame, versions: Versions, attributes: Sequence[str], per
     """
     key, start = versions.key, versions.start
     first, last = literal(period.first), literal(period.last)
+    if period.length == 1:
+        in_force = in_force_on(rows.where(f"{key} IS NOT NULL"), versions, period.first)
+        return in_force.selectExpr(key, f"{first} AS valid_from", f"{last} AS valid_to", *attributes)
     in_order = over([key], start)
     clipped = rows.where(f"{key} IS NOT NULL AND {versions.valid_during(period)}").selectExpr(
         key,

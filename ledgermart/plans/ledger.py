@@ -8,7 +8,6 @@ from ledgermart.functions.sql import literal
 from ledgermart.jobs import account_marts, restatements
 from ledgermart.marts import dimensions
 from ledgermart.marts.ledger import Ledger
-from ledgermart.periods import Period
 from ledgermart.plans.dates import JANUARY, JANUARY_REPORT_DATE, QUARTER, YEAR_END
 from ledgermart.schemas import ACCOUNTS, BALANCES, CURRENCIES, POSTINGS
 from ledgermart.sources.snapshot import Snapshot
@@ -44,7 +43,7 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance a mart that holds the year-end balances by one day, and return that day."""
     warehouse = Warehouse.rehearsal(spark, data_dir)
-    account_marts.build_account_marts(warehouse, Period.of_day(QUARTER.first))
+    account_marts.advance_to(warehouse, QUARTER.first)
     return warehouse.read(BALANCES).where(f"on_date = {literal(QUARTER.first)}").drop("run_no")
 
 

@@ -97,8 +97,8 @@ VIEWS = {
         QUALIFY row_number() OVER (PARTITION BY on_date, account_rk ORDER BY data_actual_date DESC) = 1""",
     "balances": balances_of("turnover"),
     "both_marts": """
-        SELECT * FROM (SELECT * FROM opening UNION ALL SELECT * FROM balances)
-        LEFT JOIN turnover USING (on_date, account_rk)""",
+        SELECT * FROM balances LEFT JOIN turnover USING (on_date, account_rk)
+        UNION ALL BY NAME SELECT * FROM opening""",
 }
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermart.marts.ledger import LegacyLedger
+from ledgermart.marts.ledger import Ledger, LegacyLedger
 from ledgermart.plans.dates import JANUARY, YEAR_END
+from ledgermart.quality.balances import compare_with_legacy
 
 
 def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,8 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_101(spark: SparkSession, data_dir: str) -> DataFrame:
     """Its January report."""
     return LegacyLedger.at(spark, data_dir).form_101(JANUARY)
+
+
+def form_101_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each total of its January report departs from the correct one."""
+    return compare_with_legacy(Ledger.at(spark, data_dir).form_101([JANUARY]), form_101(spark, data_dir))

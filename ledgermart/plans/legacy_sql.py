@@ -1,6 +1,6 @@
 """The legacy figures in DuckDB SQL, with every repeated row really built."""
 
-from ledgermart.plans import ledger_sql
+from ledgermart.plans import reports_sql
 from ledgermart.plans.ledger_sql import advanced, exact, in_force, query, times
 from ledgermart.plans.reports_sql import CURRENCY_CLASSES
 
@@ -19,7 +19,7 @@ _MEASURES = ", ".join(
 )
 
 _VIEWS = {
-    **ledger_sql.VIEWS,
+    **reports_sql.VIEWS,
     "sides": """
         SELECT oper_date AS on_date, account_rk, currency_rk,
             sum(amount) FILTER (side = 'credit') AS credit, greatest(count(*) FILTER (side = 'credit'), 1) AS credits,
@@ -63,16 +63,25 @@ _VIEWS = {
     "charted_accounts": """
         SELECT account_rk, currency_code, char_type, chapter, left(account_number, 5) AS ledger_account
         FROM md_account_d JOIN md_ledger_account_s c ON CAST(c.ledger_account AS VARCHAR) = left(account_number, 5)""",
+    "inflated_report": f"""
+        SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, chapter, ledger_account,
+            char_type AS characteristic, {_MEASURES}
+        FROM charted_accounts LEFT JOIN month_ends b USING (account_rk) LEFT JOIN january_turnover t USING (account_rk)
+        GROUP BY chapter, ledger_account, char_type""",
 }
 
 ACCOUNT_TURNOVER = query("SELECT * FROM inflated_turnover", _VIEWS)
 OPENING_BALANCE = query("SELECT * FROM repeated_opening", _VIEWS)
 DAILY_BALANCES = query("SELECT * FROM repeated_balances", _VIEWS)
-FORM_101 = query(
-    f"""
-    SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, chapter, ledger_account,
-        char_type AS characteristic, {_MEASURES}
-    FROM charted_accounts LEFT JOIN month_ends b USING (account_rk) LEFT JOIN january_turnover t USING (account_rk)
-    GROUP BY chapter, ledger_account, char_type""",
+FORM_101 = query("SELECT * FROM inflated_report", _VIEWS)
+FORM_101_DIFFERENCES = query(
+    " UNION ALL ".join(
+        f"""SELECT ledger_account, characteristic, '{figure}' AS figure, {figure}_total AS correct, legacy,
+            coalesce(legacy, 0) - coalesce(correct, 0) AS excess
+        FROM january_report FULL JOIN (
+            SELECT ledger_account, characteristic, sum({figure}_total) AS legacy FROM inflated_report GROUP BY ALL)
+        USING (ledger_account, characteristic)"""
+        for figure in _CONTRIBUTIONS
+    ),
     _VIEWS,
 )

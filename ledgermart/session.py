@@ -1,9 +1,11 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session and sharing it between independent pieces of work."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +24,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ledgermart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Sequence[Callable[[], object]]) -> list[Future]:
+    """Run all of ``work`` at once and wait for it. One failure stops no other; each future holds its own outcome."""
+    with ThreadPoolExecutor(max(len(work), 1)) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(piece)) for piece in work]

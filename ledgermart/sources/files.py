@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +15,7 @@ class Files:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._class("Path")
         self._system = self._path(root).getFileSystem(self._conf)
+        self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, as Spark reports it."""
@@ -55,29 +54,29 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
+        # A local rename replaces its target; other file systems must be told to.
+        if self._system.getUri().getScheme() == "file" and self._system.rename(draft, self._path(path)):
+            return
         rename = self._class("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         self._context().rename(draft, self._path(path), options)
 
-    @contextmanager
-    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
-        """A new folder, removed when the block ends without an error."""
-        folder = self._new_folder(parent, label)
-        yield folder
-        self._system.delete(self._path(folder), True)
-
-    def session_folder(self, parent: str, label: str) -> str:
-        """A new folder, removed when the application ends."""
-        folder = self._new_folder(parent, label)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
-
-    def _new_folder(self, parent: str, label: str) -> str:
+    def new_folder(self, parent: str, label: str, ends_with_application: bool = False) -> str:
+        """A folder with a name of its own, which ``remove`` accepts."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._own_folders.add(folder)
+        if ends_with_application:
+            self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this object's ``new_folder`` made. Any other path is refused."""
+        self._own_folders.remove(folder)
+        self._system.delete(self._path(folder), True)
+        self._system.cancelDeleteOnExit(self._path(folder))
+
     def _class(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgermart.functions.sql import columns
 from ledgermart.sources.files import Files
 
+_folders: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = _checkpoint_root(spark)
-    return Files(spark, root).session_folder(root, f"ledgermart-{label}")
+    return _new_folder(spark, label)[1]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back: the lineage is cut and the optimizer knows their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    files, folder = _new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(f"{folder}/data")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+    _folders[stored] = files, folder
+    return stored
+
+
+def discard(*materialized: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for rows in materialized:
+        files, folder = _folders.pop(rows)
+        files.remove(folder)
 
 
 def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
@@ -35,6 +45,12 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _new_folder(spark: SparkSession, label: str) -> tuple[Files, str]:
+    root = _checkpoint_root(spark)
+    files = Files(spark, root)
+    return files, files.new_folder(root, f"ledgermart-{label}", ends_with_application=True)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -130,9 +130,6 @@ class Warehouse:
         """The partitions written here, including those that were stored without rows."""
         return self._partitions(table, self.location(table))
 
-    def is_written(self, table: Table) -> bool:
-        return self._control(table).written
-
     def has_applied(self, table: Table, batch: StreamBatch) -> bool:
         """Whether ``rewrite`` has already put this micro-batch into ``table``."""
         return self._control(table).streams.get(batch.stream_id, -1) >= batch.batch_id
@@ -171,11 +168,12 @@ class Warehouse:
             _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location(table))
             self._save(table, after)
         else:
-            with self._files.temporary_folder(f"{self.root}/_staging", table.name) as folder:
-                after.staged = f"{folder}/rows"
-                _writer(table, rows).parquet(after.staged)
-                self._save(table, after)
-                self._publish(table, after)
+            folder = self._files.new_folder(f"{self.root}/_staging", table.name)
+            after.staged = f"{folder}/rows"
+            _writer(table, rows).parquet(after.staged)
+            self._save(table, after)
+            self._publish(table, after)
+            self._files.remove(folder)
         return observation.get["rows"]
 
     def _publish(self, table: Table, control: _Control) -> None:
@@ -184,10 +182,11 @@ class Warehouse:
         self._save(table, control)
 
     def _overwrite_partitions(self, table: Table, rows: DataFrame, named: Iterable[Partition]) -> int:
-        rows, observation = _observed(table, _laid_out(table, rows))
+        folders = {_folder(table, partition) for partition in named}
+        rows, observation = _observed(table, _laid_out(table, rows, regroup=len(folders) != 1))
         _overwrite(table, rows, self.location(table))
         written = observation.get
-        for folder in {_folder(table, partition) for partition in named} - set(written["folders"]):
+        for folder in folders - set(written["folders"]):
             self._store_empty(table, f"{self.location(table)}/{folder}")
         self._mark_written(table)
         return written["rows"]
@@ -254,10 +253,10 @@ def _partition_value(folder_name: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
     """The declared columns, grouped into few files per partition; a busy partition is split over tasks."""
     rows = rows.selectExpr(*(f"CAST({column.name} AS {column.sql_type}) AS {column.name}" for column in table.fields))
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by and regroup else rows
 
 
 def _observed(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:

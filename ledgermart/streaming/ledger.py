@@ -60,7 +60,7 @@ def maintain_form_101(warehouse: Warehouse, postings: DataFrame, months: Sequenc
 
     def report(opening: DataFrame | None, turnover: DataFrame) -> DataFrame:
         steps = balance_steps(ledger.accounts, opening, turnover, period)
-        figures = form_101.figures_from_steps(ledger.accounts, opening, steps, months)
+        figures = form_101.figures_from_steps(ledger.accounts, steps, months)
         return form_101.in_report_layout(form_101.ledger_figures(figures, ledger.chart, months))
 
     return _maintain_linear(warehouse, postings, FORM_101, (*FORM_101.key, "chapter"), period, report)

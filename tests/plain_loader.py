@@ -149,4 +149,4 @@ def _reads(line, encoding):
 
 def _split(text, separator):
     """A carriage return inside a line is text, so it is hidden from the csv module."""
-    return [field.replace("￿", "\r") for field in next(csv.reader([text.replace("\r", "￿")], delimiter=separator))]
+    return [field.replace("\uffff", "\r") for field in next(csv.reader([text.replace("\r", "\uffff")], delimiter=separator))]
