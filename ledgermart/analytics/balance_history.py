@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.money import converted, mean, money
-from ledgermart.functions.sql import columns, literal
+from ledgermart.functions.sql import columns, literal, over
 from ledgermart.marts.balances import on_days
 from ledgermart.marts.dimensions import IS_ROUBLE, with_rate
 from ledgermart.marts.turnover import booked, daily_sums
-from ledgermart.operators.temporal import date_span, with_spells
+from ledgermart.operators.temporal import with_spells
 from ledgermart.periods import Period
 
 _SPELL_BOUNDS = ("min(from_date) AS from_date", "max(to_date) AS to_date")
@@ -76,21 +76,24 @@ def currency_revaluation(steps: DataFrame, rates: DataFrame, days: Sequence[date
     return revalued.selectExpr("*", f"{money('revalued_rub - balance_out_rub')} AS difference_rub")
 
 
-def dormant_accounts(steps: DataFrame, postings: DataFrame, accounts: DataFrame, quiet: Period) -> DataFrame:
-    """The accounts open on the last day of ``quiet`` that had no turnover in it, with the money left on them."""
+def dormant_accounts(steps: DataFrame, earlier_postings: DataFrame, accounts: DataFrame, quiet: Period) -> DataFrame:
+    """The accounts open on the last day of ``quiet`` that had no turnover in it, with the money left on them.
+
+    ``earlier_postings`` are those before the steps begin; they date the activity of accounts idle since then.
+    """
     last_day = literal(quiet.last)
-    postings = postings.where(f"oper_date <= {last_day}")
-    active_days = booked(daily_sums(postings), accounts, date_span(postings, "oper_date"))
-    last_activity = active_days.groupBy("account_rk").agg(*columns("max(on_date) AS last_active_date"))
-    return (
-        on_days(steps, [quiet.last])
-        .join(last_activity, "account_rk", "left")
-        .where(f"last_active_date IS NULL OR last_active_date < {literal(quiet.first)}")
-        .selectExpr(
-            "account_rk",
-            "last_active_date",
-            f"datediff({last_day}, last_active_date) AS idle_days",
-            "balance_out",
-            "balance_out_rub",
-        )
+    idle = (
+        steps.where(f"from_date <= {last_day}")
+        .selectExpr("*", f"max(if(active, from_date, NULL)) {over(['account_rk'])} AS recent_activity")
+        .where(f"to_date >= {last_day} AND (recent_activity >= {literal(quiet.first)}) IS NOT TRUE")
+    )
+    earlier_days = booked(daily_sums(earlier_postings), accounts, Period(date.min, quiet.last))
+    earlier = earlier_days.groupBy("account_rk").agg(*columns("max(on_date) AS earlier_activity"))
+    last_active = "coalesce(recent_activity, earlier_activity)"
+    return idle.join(earlier, "account_rk", "left").selectExpr(
+        "account_rk",
+        f"{last_active} AS last_active_date",
+        f"datediff({last_day}, {last_active}) AS idle_days",
+        "balance_out",
+        "balance_out_rub",
     )

@@ -19,8 +19,8 @@ from ledgermart.sources.scratch import materialize_measured
 _HLL_PRECISION = 14
 _QUANTILES = {"p50_rub": 0.5, "p90_rub": 0.9, "p99_rub": 0.99}
 _RANK_ACCURACY = 10_000
-# Below this size an amount with eight places has at most 15 digits and survives the trip through a double.
-_EXACT_AS_DOUBLE = 10_000_000
+# Below this size an amount with eight places survives the trip through a double.
+_EXACT_AS_DOUBLE = 2**25
 _SKETCH_MERGERS = 256
 
 
@@ -74,9 +74,12 @@ def amount_quantiles(legs: DataFrame) -> DataFrame:
             f"percentile_approx(double(amount_rub), {array_of(_QUANTILES.values())}, {_RANK_ACCURACY}) AS estimates",
         )
     )
-    inexact = f"exists(estimates, estimate -> abs(estimate) >= {_EXACT_AS_DOUBLE})"
+    inexact = f"exists(estimates, estimate -> abs(estimate) >= {_EXACT_AS_DOUBLE} AND estimate < double(max_rub))"
     summary, found = materialize_measured(sketched, f"count_if({inexact}) AS inexact")
-    quantiles = {name: money(f"estimates[{position}]") for position, name in enumerate(_QUANTILES)}
+    quantiles = {
+        name: f"if(estimates[{position}] < double(max_rub), {money(f'estimates[{position}]')}, max_rub)"
+        for position, name in enumerate(_QUANTILES)
+    }
     if found["inexact"]:
         candidates = lookup(amounts, summary.where(inexact).selectExpr(*group, "estimates"), group, "inner")
         matching = [
@@ -91,19 +94,19 @@ def amount_quantiles(legs: DataFrame) -> DataFrame:
 def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
     """Every account with at least ``share`` of all legs, and none with less than half of that.
 
-    A frequent-items sketch miscounts by at most a fifth of ``share``. The tasks' sketches are merged in
-    two stages, and no row is shuffled per account.
+    Each task keeps a frequent-items sketch, and a fixed number of mergers reduce those to their leading
+    accounts, so no row is shuffled per account. Sketching and cutting each miscount by at most a
+    tenth of ``share``.
     """
-    tracked = int(20 / share)
-    partial = (
+    leaders = f"approx_top_k(account_rk, {round(10 / share)}, {round(40 / share)}) AS leaders"
+    counts = (
         split_legs(postings)
         .selectExpr("account_rk", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
         .groupBy("merger")
-        .agg(*columns(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch", "count(*) AS legs"))
-    )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(legs) AS total_legs")
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))", "total_legs")
-        .where(f"count >= {0.75 * share} * total_legs")
-        .selectExpr("item AS account_rk", "count AS legs", "total_legs")
+        .agg(*columns(leaders))
+        .selectExpr("inline(leaders)")
+        .groupBy(*columns("item AS account_rk"))
+        .agg(*columns("sum(count) AS legs"))
     )
+    total_legs = postings.selectExpr("2 * count(*)").scalar()
+    return counts.withColumn("total_legs", total_legs).where(f"legs >= {0.75 * share} * total_legs")

@@ -26,12 +26,13 @@ def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFra
     pages' totals are accumulated per account; each page then continues from what is brought forward.
     """
     legs = split_legs(postings.where(within("oper_date", period)))
-    entries = in_pieces(legs, ["account_rk", "oper_date", *_ORDER_IN_DAY]).selectExpr(
+    entries = in_pieces(legs, ["account_rk", "oper_date"], _ORDER_IN_DAY).selectExpr(
         "*", "coalesce(if(side = 'debet', amount, -amount), 0) AS net_debit"
     )
     order = listed(_ORDER_IN_DAY)
     moved = net_movement("char_type", f"sum(net_debit) {so_far(_PAGE, order)}", "0")
-    return entries.join(_brought_forward(entries, accounts, opening, period), _PAGE).selectExpr(
+    # Both sides grow with the postings, and the window needs them partitioned by page anyway.
+    return entries.join(_brought_forward(entries, accounts, opening, period).hint("merge"), _PAGE).selectExpr(
         "account_rk",
         f"entries_before + row_number() {over(_PAGE, order)} AS entry_no",
         "oper_date",
@@ -45,13 +46,11 @@ def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFra
 def _brought_forward(entries: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
     """For each page on a day when its account is valid: the entries and the balance before it."""
     pages = entries.groupBy(*_PAGE).agg(*columns("count(*) AS entries", "sum(net_debit) AS net_debit"))
-    versions = carrying_versions(accounts, period).join(
-        opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left"
-    )
+    booked = join_where(pages, carrying_versions(accounts, period), ["account_rk"], "inner", covers("oper_date"))
     order = "oper_date, piece"
     start = f"if(carried_since = {literal(period.first)}, coalesce(opening, 0), 0)"
     moved = f"sum({net_movement('char_type', 'net_debit', '0')}) {before(['account_rk', 'carried_since'], order)}"
-    return join_where(pages, versions, ["account_rk"], "inner", covers("oper_date")).selectExpr(
+    return booked.join(opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left").selectExpr(
         *_PAGE,
         "char_type",
         f"coalesce(sum(entries) {before(['account_rk'], order)}, 0) AS entries_before",

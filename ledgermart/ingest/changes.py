@@ -43,6 +43,8 @@ class Change(ABC):
 
 
 class Upsert(Change):
+    """Each record adds its key, or overwrites the columns that its file has."""
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         table = self.table
         flags = {name: given(name) for name in table.columns}
@@ -57,10 +59,12 @@ class Upsert(Change):
         return list(accumulate((added.get(v.batch_no, 0) for v in self.accepted), initial=added.get(None, 0)))[1:]
 
     def store(self, warehouse: Warehouse) -> None:
-        stored = warehouse.read(self.table)
-        if self.table.partition_by:
-            stored = stored.where(in_partitions(self.table, partitions_of(self.table, self._records)))
-        warehouse.rewrite(self.table, self.applied_to(stored))
+        table = self.table
+        if warehouse.inherits(table):
+            warehouse.replace(table, self.applied_to(warehouse.read(table)))
+        else:
+            touched = partitions_of(table, self._records) if table.partition_by else None
+            warehouse.rewrite(table, self.applied_to(warehouse.read(table, touched)))
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -68,6 +72,8 @@ class Upsert(Change):
 
 
 class Reload(Change):
+    """Each delivery replaces the whole table, so only the last one is read."""
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         if not self.accepted:
             return stored
@@ -81,9 +87,15 @@ class Reload(Change):
 
 
 class ReplacePartitions(Change):
+    """Each delivery replaces the partitions that occur in it."""
+
+    @property
+    def replaced(self) -> str:
+        """A filter for the stored rows that go."""
+        return in_partitions(self.table, {partition for sizes in self._sizes.values() for partition in sizes})
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
-        replaced = in_partitions(self.table, {partition for sizes in self._sizes.values() for partition in sizes})
-        return stored.where(f"{replaced} IS NOT TRUE").unionByName(self._surviving_records())
+        return stored.where(f"{self.replaced} IS NOT TRUE").unionByName(self._surviving_records())
 
     def row_counts(self, stored: DataFrame) -> list[int]:
         sizes = {tuple(row[:-1]): row[-1] for row in stored.groupBy(*self.table.partition_by).count().collect()}

@@ -30,7 +30,7 @@ def build_account_marts(warehouse: Warehouse, period: Period, postings: DataFram
     new, it is taken from the reported balances. ``postings`` stands in for the stored posting table.
     """
     warehouse.prepare(TURNOVER, BALANCES)
-    run_no = next_run_no(warehouse)
+    run_no = warehouse.next_run_no(BALANCES)
     inputs = [partial(store_turnover, warehouse, period.days(), postings)]
     if all(day >= period.eve for day in stored_days(warehouse, BALANCES)):
         inputs.append(partial(store_opening_balances, warehouse, period.eve, run_no))
@@ -80,10 +80,9 @@ def store_all_turnover(warehouse: Warehouse) -> None:
 def store_balances(warehouse: Warehouse, period: Period, run_no: int | None = None) -> None:
     """Advance the balance mart over ``period`` from the stored day before it and the stored turnover."""
     with logged(warehouse, *map(BALANCE_TASK.format, period.days())) as run:
-        require_days(warehouse, BALANCES, [period.eve])
-        require_days(warehouse, TURNOVER, period.days())
-        balances = daily_balances(*map(warehouse.read, (ACCOUNTS, BALANCES, TURNOVER)), period)
-        stamped = balances.selectExpr("*", f"{run_no or next_run_no(warehouse)} AS run_no")
+        opening, turnover = read_days(warehouse, BALANCES, [period.eve]), read_days(warehouse, TURNOVER, period.days())
+        balances = daily_balances(warehouse.read(ACCOUNTS), opening, turnover, period)
+        stamped = balances.selectExpr("*", f"{run_no or warehouse.next_run_no(BALANCES)} AS run_no")
         run.rows_processed = warehouse.replace_partitions(BALANCES, stamped, [(day,) for day in period.days()])
 
 
@@ -96,14 +95,9 @@ def stored_days(warehouse: Warehouse, mart: Table) -> list[date]:
     return sorted(day for (day,) in warehouse.partitions(mart))
 
 
-def require_days(warehouse: Warehouse, mart: Table, days: Sequence[date]) -> None:
-    """Fail unless ``mart`` holds ``days``: a missing day would silently count as zeros."""
+def read_days(warehouse: Warehouse, mart: Table, days: Sequence[date]) -> DataFrame:
+    """The rows of ``days``. A day that was never stored is an error, because it would silently count as zeros."""
     missing = sorted(set(days) - set(stored_days(warehouse, mart)))
     if missing:
         raise ValueError(f"{mart.name} lacks {len(missing)} needed day(s), the first being {missing[0]}")
-
-
-def next_run_no(warehouse: Warehouse) -> int:
-    if not warehouse.partitions(BALANCES):
-        return 1
-    return warehouse.read(BALANCES).selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
+    return warehouse.read(mart, [(day,) for day in days])

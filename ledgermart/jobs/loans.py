@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgermart.ingest.changes import change_to
+from ledgermart.ingest.changes import ReplacePartitions, change_to
 from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.jobs.loads import load_tables
 from ledgermart.marts.loans import loan_holiday_info
-from ledgermart.quality.loans import compare_periods
+from ledgermart.quality.loans import changed_deal_versions, compare_periods
 from ledgermart.schemas import DEALS, HOLIDAYS, LOAN_MART, LOAN_SOURCES, PRODUCTS
 from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.run_log import logged
@@ -32,6 +32,13 @@ def compare_with_deliveries(tables: TableSource, deliveries: Deliveries) -> Data
     return compare_periods(stored, delivered)
 
 
+def preview_deal_reload(tables: TableSource, deliveries: Deliveries) -> DataFrame:
+    """The deal versions that loading ``deliveries`` would add, remove or change. Only their start dates are read."""
+    reload = ReplacePartitions(deliveries, DEALS)
+    affected = tables.read(DEALS).where(reload.replaced)
+    return changed_deal_versions(affected, reload.applied_to(affected.limit(0)))
+
+
 def repair_loan_mart(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Reload deals and products from ``input_dir`` and rebuild the mart.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgermart.functions.money import from_double
 from ledgermart.functions.sql import literal, one_of
-from ledgermart.jobs.account_marts import store_balances, store_turnover, stored_days
+from ledgermart.jobs.account_marts import read_days, store_balances, store_turnover, stored_days
 from ledgermart.jobs.loads import load_tables
 from ledgermart.marts.dimensions import RATE_VERSIONS
 from ledgermart.marts.legs import split_legs
@@ -37,12 +37,12 @@ def restate_late_postings(warehouse: Warehouse, cut_off: date) -> DataFrame:
     )
     late_days = _distinct_days(late, "oper_date")
     stale_days = [day for day in stored_days(warehouse, BALANCES)[1:] if late_days and day >= late_days[0]]
-    affected = warehouse.read(BALANCES).where(one_of("on_date", stale_days))
+    affected = read_days(warehouse, BALANCES, stale_days)
     old = materialize(affected.join(split_legs(late).select("account_rk").distinct(), "account_rk", "left_semi"))
     store_turnover(warehouse, late_days)
     if stale_days:
         store_balances(warehouse, Period.covering(stale_days))
-    new = warehouse.read(BALANCES).where(one_of("on_date", stale_days))
+    new = read_days(warehouse, BALANCES, stale_days)
     return _differences(old, new, ["balance_out", "balance_out_rub"])
 
 
@@ -55,12 +55,12 @@ def restate_corrected_rates(warehouse: Warehouse, input_dir: str) -> DataFrame:
     load_tables(warehouse, input_dir, [RATES], skip_faulty=True)
     days = _days_with_other_rates(old_rates, warehouse.read(RATES), stored_days(warehouse, TURNOVER))
     amounts = ["credit_amount_rub", "debet_amount_rub"]
-    old = materialize(warehouse.read(TURNOVER).where(one_of("on_date", days)).selectExpr(*TURNOVER.key, *amounts))
+    old = materialize(read_days(warehouse, TURNOVER, days).selectExpr(*TURNOVER.key, *amounts))
     store_turnover(warehouse, days)
     stale_days = [day for day in stored_days(warehouse, BALANCES)[1:] if days and day >= days[0]]
     if stale_days:
         store_balances(warehouse, Period.covering(stale_days))
-    changed = _differences(old, warehouse.read(TURNOVER).where(one_of("on_date", days)), amounts)
+    changed = _differences(old, read_days(warehouse, TURNOVER, days), amounts)
     with_currency = booked(changed, warehouse.read(ACCOUNTS), Period.covering(days or [date.max]), "currency_rk")
     return with_currency.selectExpr(*TURNOVER.key, "currency_rk", *changed.columns[2:])
 

@@ -116,6 +116,14 @@ def carrying_versions(accounts: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def lasting_versions(accounts: DataFrame, period: Period) -> DataFrame:
+    """The account timeline with the last day, ``carried_until``, whose balance a movement in each interval reaches."""
+    last_day = f"max(if({_has_side('char_type')}, valid_to, NULL)) {over([*_ACCOUNT, 'carried_since'])}"
+    return carrying_versions(accounts, period).selectExpr(
+        "account_rk", "valid_from", "valid_to", "char_type", "currency_rk", f"{last_day} AS carried_until"
+    )
+
+
 def _has_side(account_type: str) -> str:
     return one_of(account_type, (ASSET, LIABILITY))
 

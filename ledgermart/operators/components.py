@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns
-from ledgermart.operators.joins import fits_broadcast, lookup
+from ledgermart.operators.joins import lookup
+from ledgermart.operators.sizes import fits_broadcast
 from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
 

@@ -36,7 +36,7 @@ def keep_best(rows: DataFrame, keys: Sequence[str], preference: Sequence[str], s
 
 def number_repeats(rows: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> DataFrame:
     """The rows of every non-null key that repeats, numbered ``dup_num`` from the best one."""
-    pieces = in_pieces(rows.dropna(subset=list(keys)), [*keys, *preference])
+    pieces = in_pieces(rows.dropna(subset=list(keys)), keys, preference)
     piece = [*keys, "piece"]
     offsets = (
         pieces.groupBy(*piece)

@@ -26,8 +26,3 @@ def constant_rows(spark: SparkSession, schema: StructType | str, rows: Sequence[
 
     structs = listed(map(as_struct, rows or [[None] * len(schema)]))
     return spark.range(1 if rows else 0, numPartitions=1).selectExpr(f"inline(array({structs}))")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import listed
-from ledgermart.operators.frames import constant_rows, shuffle_partitions
+from ledgermart.operators.sizes import busy_keys, fits_broadcast
 
-_KEY_SAMPLE = 0.02
-# A key seen less often than this in the sample is too small to be worth splitting.
-_MIN_SAMPLED_ROWS = 20
-
-
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether the estimated size of ``copies`` times ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return copies * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+_EVERY_WAY = "explode(sequence(0, coalesce(_ways, 1) - 1))"
 
 
 def join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str = "true") -> DataFrame:
@@ -62,7 +53,7 @@ def salted_join(
 
     Busy keys are looked for in ``like``, if given: rows with the facts' keys that are cheaper to compute.
     """
-    busy = _busy_keys(facts if like is None else like, keys)
+    busy = busy_keys(facts if like is None else like, keys)
     if busy is None:
         return join_where(facts, dimension, keys, how, condition)
     facts, dimension = _spread(facts, keys, busy, "_salt"), _copied(dimension, keys, busy, "_salt")
@@ -74,43 +65,26 @@ def left_join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     if fits_broadcast(right):
         return join_where(left, F.broadcast(right), keys, "left")
     right = right.dropna(subset=list(keys))
-    busy = _busy_keys(right, keys)
+    busy = busy_keys(right, keys)
     if busy is None:
         return salted_join(left, right, keys)
     right = _spread(right, keys, busy, "_share").selectExpr("*", "true AS _matched")
-    left = _with_ways(left, keys, busy).selectExpr("*", "explode(sequence(0, coalesce(_ways, 1) - 1)) AS _share")
+    left = with_ways(left, keys, busy).selectExpr("*", f"{_EVERY_WAY} AS _share")
     joined = salted_join(left.withColumnRenamed("_ways", "_shares"), right, [*keys, "_share"])
     # A busy key is known to have matches, so a copy that met none of them is not an unmatched row.
     return joined.where("_shares IS NULL OR _matched").drop("_share", "_shares", "_matched")
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill over half a task, with the ``_ways`` to split each; None without any.
-
-    A sample finds them, which only steers the layout of a join and never its result. There are at
-    most two per shuffle partition, so they are safe to collect and to broadcast.
-    """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
-    sampled = rows.selectExpr(*keys).sample(_KEY_SAMPLE, seed=0).selectExpr(f"struct({listed(keys)}) AS key")
-    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(slots + 1).collect()
-    shares = [(key, count * slots / counts[0]["count"]) for key, count in counts[1:] if count >= _MIN_SAMPLED_ROWS]
-    busy = [(*key, 4 * math.ceil(share)) for key, share in shares if share > 1]
-    if not busy:
-        return None
-    schema = listed([*(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys), "_ways int"])
-    return F.broadcast(constant_rows(rows.sparkSession, schema, busy))
-
-
-def _with_ways(rows: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFrame:
-    return join_null_safe(rows, busy, keys, "left")
+def with_ways(rows: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFrame:
+    """``rows`` with the ``_ways`` from ``busy_keys``, null for ordinary keys."""
+    return join_null_safe(rows, F.broadcast(busy), keys, "left")
 
 
 def _spread(rows: DataFrame, keys: Sequence[str], busy: DataFrame, salt: str) -> DataFrame:
-    """Salt by input partition: that also separates identical rows, and a retried task salts the same way."""
-    salted = _with_ways(rows, keys, busy).selectExpr("*", f"spark_partition_id() % coalesce(_ways, 1) AS {salt}")
-    return salted.drop("_ways")
+    """Salt by content and input partition: that separates even identical rows, and a retried task salts alike."""
+    scatter = f"xxhash64(spark_partition_id(), {listed(rows.columns)})"
+    return with_ways(rows, keys, busy).selectExpr(*rows.columns, f"int(pmod({scatter}, coalesce(_ways, 1))) AS {salt}")
 
 
 def _copied(rows: DataFrame, keys: Sequence[str], busy: DataFrame, salt: str) -> DataFrame:
-    copies = _with_ways(rows, keys, busy).selectExpr("*", f"explode(sequence(0, coalesce(_ways, 1) - 1)) AS {salt}")
-    return copies.drop("_ways")
+    return with_ways(rows, keys, busy).selectExpr(*rows.columns, f"{_EVERY_WAY} AS {salt}")

@@ -7,16 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns
+from ledgermart.operators.joins import with_ways
+from ledgermart.operators.sizes import busy_keys, shuffle_partitions
 from ledgermart.sources.scratch import materialize
 
 
-def in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut ``rows``, sorted by the ``order`` expressions, into consecutive pieces of about one task each.
+def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut each busy group, sorted by the ``order`` expressions, into consecutive pieces that fit a task.
 
-    The added ``piece`` never decreases along that order. A window per group and piece, plus the
-    totals of the group's earlier pieces, then equals a window over the whole group. Equal rows are
-    told apart by their input partition, so even a mass of copies is cut. The pieces are written out
-    because Spark draws their bounds anew on every evaluation.
+    The added ``piece`` never decreases along that order and is 0 in ordinary groups. A window per group
+    and piece, plus the totals of the group's earlier pieces, then equals a window over the whole group.
+    Equal rows are told apart by their input partition, so even a mass of copies is cut. The pieces are
+    written out because Spark draws their bounds anew on every evaluation.
     """
-    ranged = rows.selectExpr("*", "spark_partition_id() AS piece").repartitionByRange(*columns(*order, "piece"))
-    return materialize(ranged.selectExpr(*rows.columns, "spark_partition_id() AS piece"))
+    busy = busy_keys(rows, keys)
+    if busy is None:
+        return rows.selectExpr("*", "0 AS piece")
+    marked = with_ways(rows, keys, busy)
+    crowded = marked.where("_ways IS NOT NULL").selectExpr(*rows.columns, "spark_partition_id() AS origin")
+    ranged = crowded.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *columns(*keys, *order, "origin"))
+    pieces = materialize(ranged.selectExpr(*rows.columns, "spark_partition_id() AS piece"))
+    return marked.where("_ways IS NULL").selectExpr(*rows.columns, "0 AS piece").unionByName(pieces)

@@ -14,14 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns, listed, literal
-from ledgermart.operators.frames import shuffle_partitions
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.scratch import discard, materialize_measured
+from ledgermart.operators.sizes import shuffle_partitions
+from ledgermart.session import child_session
+from ledgermart.sources.scratch import discard, materialize_measured, reopen
 
 _STEPS_PER_CYCLE = 8
 # Later cycles take plain steps only, which are certain to converge.
 _EXTRAPOLATED_CYCLES = 6
-_MIN_LINKS_PER_TASK = 50_000
+_MIN_LINKS_PER_TASK = 40_000
 _NODE = ("node", "is_sink", "shards")
 
 
@@ -40,27 +41,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         "count_if(is_sink) AS sinks",
         "max(shards) > 1 AS sharded",
     )
-    scores, total, in_sinks = nodes.selectExpr(*_NODE, "1D AS score"), graph["nodes"], graph["sinks"]
-    if not total:
-        return scores.selectExpr("node", "score")
+    if not graph["nodes"]:
+        return nodes.selectExpr("node", "0D AS score")
 
+    # Every step has the same shape and must keep the links' partitioning, so there is nothing to adapt.
+    session = child_session(edges.sparkSession, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": False})
+    weights, nodes = reopen(weights, session), reopen(nodes, session)
     key = ["node", "shard"] if graph["sharded"] else ["node"]
-    links, trails = _links(weights, nodes).repartition(tasks, *key).persist(), []
+    links = _links(weights, nodes).repartition(*key).persist()
+    scores, total, in_sinks = nodes.selectExpr(*_NODE, "1D AS score"), graph["nodes"], graph["sinks"]
+    stored = []
     try:
         for cycle in count():
             base = ((1 - damping) * total + damping * in_sinks) / graph["nodes"]
+            scores = scores.selectExpr(*_NODE, f"score / {literal(base)} AS score")
             for _ in range(_STEPS_PER_CYCLE):
-                scores = _step(scores, links, key, base, damping)
-            trail, scores = _extrapolated(scores, plain=cycle >= _EXTRAPOLATED_CYCLES)
-            discard(*trails)
-            trails = [trail]
+                scores = _step(scores, links, key, damping)
+            trail, score, move = _extrapolated(scores, plain=cycle >= _EXTRAPOLATED_CYCLES)
+            discard(*stored)
+            stored, scores = [trail], trail.selectExpr(*_NODE, f"{score} AS score", f"{move} AS move")
             # Dividing by the total can add the largest error in one direction to that in the other.
             total, in_sinks, error = scores.selectExpr(
                 "sum(score)", "sum(if(is_sink, score, 0))", "greatest(max(move), 0) - least(min(move), 0)"
             ).first()
-            if error <= base * tolerance / (1 + tolerance):
-                return scores.selectExpr("node", f"score / {literal(total)} AS score")
-            scores = scores.drop("move")
+            if error <= tolerance / (1 + tolerance):
+                return reopen(trail, edges.sparkSession).selectExpr("node", f"({score}) / {literal(total)} AS score")
     finally:
         links.unpersist()
 
@@ -80,15 +85,15 @@ def _links(weights: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.unionByName(nodes.selectExpr("node", "0 AS shard", "node AS target", "0D AS share", "true AS own"))
 
 
-def _step(scores: DataFrame, links: DataFrame, key: list[str], base: float, damping: float) -> DataFrame:
-    """One application of the rule, which adds a column for how far it moved the score.
+def _step(scores: DataFrame, links: DataFrame, key: list[str], damping: float) -> DataFrame:
+    """One application of the rule with base 1, which adds a column for how far it moved the score.
 
     A node's own link carries its other columns along, which saves a join.
     """
     carried = [name for name in scores.columns if name not in ("node", "score")]
     if "shard" in key:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    score = f"{literal(base)} + {literal(damping)} * sum(score * share)"
+    score = f"1 + {literal(damping)} * sum(score * share)"
     return links.join(scores.hint("shuffle_hash"), key).groupBy(*columns("target AS node")).agg(
         *columns(
             *(f"max(if(own, {name}, NULL)) AS {name}" for name in carried),
@@ -98,8 +103,8 @@ def _step(scores: DataFrame, links: DataFrame, key: list[str], base: float, damp
     )
 
 
-def _extrapolated(scores: DataFrame, plain: bool) -> tuple[DataFrame, DataFrame]:
-    """The stored cycle, and the blend of its steps' scores whose blended ``move`` is least.
+def _extrapolated(scores: DataFrame, plain: bool) -> tuple[DataFrame, str, str]:
+    """The stored cycle, with expressions for the blend of its steps' scores that moved least and for that move.
 
     This is reduced-rank extrapolation (Eddy, 1979). It about halves the number of steps.
     """
@@ -116,4 +121,4 @@ def _extrapolated(scores: DataFrame, plain: bool) -> tuple[DataFrame, DataFrame]
         return " + ".join(f"{literal(factor)} * {move}" for factor, move in zip(factors.tolist(), moves))
 
     undone = weights.cumsum() - weights
-    return trail, trail.selectExpr(*_NODE, f"score - ({blend(undone)}) AS score", f"{blend(weights)} AS move")
+    return trail, f"score - ({blend(undone)})", blend(weights)

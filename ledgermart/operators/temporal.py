@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import before, listed, literal, over, so_far
-from ledgermart.operators.joins import fits_broadcast, join_where, salted_join
+from ledgermart.operators.joins import join_where, salted_join
+from ledgermart.operators.sizes import fits_broadcast
 from ledgermart.periods import ALL_TIME, Period
 
 _CALENDAR_SLICES = 128
@@ -134,12 +135,15 @@ def join_dense_timeline(facts: DataFrame, intervals: DataFrame, key: str, day: s
         return f"datediff({value}, {literal(period.first)}) DIV {width}"
 
     facts = facts.selectExpr("*", f"{slice_of(day)} AS _slice")
-    sliced = intervals.selectExpr("*", f"explode(sequence({slice_of('valid_from')}, {slice_of('valid_to')})) AS _slice")
+    sliced = intervals.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"}).selectExpr(
+        "*", f"explode(sequence({slice_of('_from')}, {slice_of('_to')})) AS _slice"
+    )
+    keys, covered = [key, "_slice"], f"{day} >= _from AND {day} <= _to"
     if fits_broadcast(intervals, copies=min(period.length, _CALENDAR_SLICES)):
-        joined = join_where(facts, F.broadcast(sliced), [key, "_slice"], "left", covers(day))
+        joined = join_where(facts, F.broadcast(sliced), keys, "left", covered)
     else:
-        joined = salted_join(facts, sliced, [key, "_slice"], "left", covers(day))
-    return joined.drop("_slice", "valid_from", "valid_to")
+        joined = salted_join(facts, sliced, keys, "left", covered)
+    return joined.drop("_slice", "_from", "_to")
 
 
 def with_spells(intervals: DataFrame, key: str, unchanged: Sequence[str] = ()) -> DataFrame:

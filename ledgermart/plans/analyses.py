@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import balance_history, statements, trial_balance
+from ledgermart.functions.sql import literal
 from ledgermart.marts.ledger import Ledger
 from ledgermart.plans.dates import JANUARY, MARCH, MONTHS, QUARTER, YEAR_END
 
@@ -54,7 +55,8 @@ def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open accounts without postings in March."""
     ledger = Ledger.at(spark, data_dir)
-    return balance_history.dormant_accounts(ledger.steps(QUARTER), ledger.postings, ledger.accounts, MARCH)
+    earlier = ledger.postings.where(f"oper_date < {literal(QUARTER.first)}")
+    return balance_history.dormant_accounts(ledger.steps(QUARTER), earlier, ledger.accounts, MARCH)
 
 
 def balance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

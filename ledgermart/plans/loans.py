@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import loans as studies
-from ledgermart.ingest.changes import change_to
 from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.jobs import loans as jobs
 from ledgermart.marts.loans import loan_holiday_info
@@ -51,9 +50,7 @@ def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal versions that loading the deliveries would add, remove or change."""
-    stored = Snapshot(spark, data_dir).read(DEALS)
-    reload = change_to(DEALS, Deliveries(read_inbox(spark, data_dir, [DEALS])))
-    return controls.changed_deal_versions(stored, reload.applied_to(stored))
+    return jobs.preview_deal_reload(Snapshot(spark, data_dir), Deliveries(read_inbox(spark, data_dir, [DEALS])))
 
 
 def loan_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,13 @@ from ledgermart.plans.clients_sql import CLIENT_DEDUP_KEEP_LATEST
 from ledgermart.plans.ledger_sql import total
 from ledgermart.schemas import HOLIDAYS, LOAN_MART
 
-
-def loan_mart_of(deals: str, products: str) -> str:
-    origins = {name: f"h.{name}" for name in HOLIDAYS.columns[1:]} | {
-        "product_name": "p.product_name",
-        "deal_number": "d.deal_num",
-    }
-    selected = ", ".join(f"{origins.get(name, f'd.{name}')} AS {name}" for name in LOAN_MART.columns[:-1])
-    return f"""
-        SELECT {selected} FROM {deals} d
-        LEFT JOIN {products} p USING (product_rk, effective_from_date)
-        LEFT JOIN rd_loan_holiday h USING (deal_rk, effective_from_date)"""
+_ORIGINS = {name: f"h.{name}" for name in HOLIDAYS.columns if name != "deal_rk"} | {
+    "product_name": "p.product_name",
+    "deal_number": "d.deal_num",
+}
+_MART_COLUMNS = ", ".join(
+    f"{_ORIGINS.get(name, f'd.{name}')} AS {name}" for name in LOAN_MART.columns if name != "deal_from_date"
+)
 
 
 def _missing(needing: str, table: str, key: str) -> str:
@@ -26,7 +22,10 @@ def _missing(needing: str, table: str, key: str) -> str:
         GROUP BY {key}, effective_from_date"""
 
 
-REFRESH_LOAN_HOLIDAY_INFO = loan_mart_of("rd_deal_info", "rd_product")
+REFRESH_LOAN_HOLIDAY_INFO = f"""
+    SELECT {_MART_COLUMNS} FROM rd_deal_info d
+    LEFT JOIN rd_product p USING (product_rk, effective_from_date)
+    LEFT JOIN rd_loan_holiday h USING (deal_rk, effective_from_date)"""
 
 PERIOD_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, effective_from_date, effective_to_date, count(*) AS cnt_rows

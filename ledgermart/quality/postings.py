@@ -9,9 +9,12 @@ from ledgermart.functions.sql import columns, so_far
 from ledgermart.marts.dimensions import IS_ROUBLE, RATE_VERSIONS, account_timeline, with_rate
 from ledgermart.marts.turnover import booked, daily_sums
 from ledgermart.operators.joins import join_where, lookup
+from ledgermart.operators.merge import add_up
 from ledgermart.operators.temporal import covers, date_span, join_dense_timeline, timeline
+from ledgermart.sources.scratch import materialize
 
 _TRANSFER = ["credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
+_BOTH_NEGATIVE = "credit_amount < 0 AND debet_amount < 0"
 
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
@@ -100,31 +103,24 @@ def double_entry_check(valued_postings: DataFrame) -> DataFrame:
 def reversal_matching(postings: DataFrame) -> DataFrame:
     """Each posting with two negative amounts, with the postings up to its day that it could cancel.
 
-    Originals and reversals are counted per transfer and day, and the counts accumulated along the
-    days. No pair of postings is ever formed, however often a transfer repeats.
+    Only transfers that were ever reversed are followed up. Their originals are counted per day and the
+    counts accumulated, so no pair of postings is ever formed, however often a transfer repeats.
     """
-    exact = _with_exact_amounts(postings).selectExpr("oper_date", *_TRANSFER)
-    is_reversal, is_original = "credit_amount < 0 AND debet_amount < 0", "credit_amount > 0 AND debet_amount > 0"
-    transfer_days = (
-        exact.where(f"{is_reversal} OR {is_original}")
-        .selectExpr(
-            "oper_date",
-            "credit_account_rk",
-            "debet_account_rk",
-            "credit_amount > 0 AS is_original",
-            "-abs(credit_amount) AS credit_amount",
-            "-abs(debet_amount) AS debet_amount",
-        )
-        .groupBy("oper_date", *_TRANSFER)
-        .agg(*columns("count_if(is_original) AS originals", "NOT bool_and(is_original) AS reversed"))
+    reversals = _with_exact_amounts(postings.where(_BOTH_NEGATIVE).selectExpr("oper_date", *_TRANSFER))
+    reversals = materialize(reversals.where(_BOTH_NEGATIVE))
+    reversed_days = reversals.distinct().selectExpr("*", "0 AS originals", "1 AS reversed")
+    negated = postings.where("credit_amount > 0 AND debet_amount > 0").selectExpr(
+        "oper_date", *_TRANSFER[:2], *(f"-{name} AS {name}" for name in _TRANSFER[2:])
     )
+    originals = lookup(_with_exact_amounts(negated), reversals.selectExpr(*_TRANSFER).distinct(), _TRANSFER, "inner")
+    days = add_up(reversed_days, originals.selectExpr("*", "1 AS originals", "0 AS reversed"), reversals.columns)
     history = so_far(_TRANSFER, "oper_date")
-    matches = transfer_days.selectExpr(
+    matches = days.selectExpr(
         "*",
         f"sum(originals) {history} AS candidates",
         f"max(if(originals > 0, oper_date, NULL)) {history} AS original_date",
-    ).where("reversed")
-    traced = lookup(exact.where(is_reversal), matches.drop("originals", "reversed"), ["oper_date", *_TRANSFER], "inner")
+    ).where("reversed > 0")
+    traced = lookup(reversals, materialize(matches.drop("originals", "reversed")), reversals.columns, "inner")
     return traced.selectExpr("*", "datediff(oper_date, original_date) AS lag_days")
 
 

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's stages share much generated code, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -26,6 +29,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that tuning one job does not affect the caller's queries."""
+    child = spark.newSession()
+    for name, value in (dict(spark.conf.getAll.items() - child.conf.getAll.items()) | dict(settings)).items():
+        child.conf.set(name, value)
+    return child
+
+
 def side_by_side(spark: SparkSession, work: Sequence[Callable[[], object]]) -> list[Future]:
     """Run all of ``work`` at once and wait for it. One failure stops no other; each future holds its own outcome."""
     with ThreadPoolExecutor(max(len(work), 1)) as pool:

@@ -27,6 +27,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def reopen(materialized: DataFrame, spark: SparkSession) -> DataFrame:
+    """A result of ``materialize`` as a DataFrame of another session."""
+    return spark.read.schema(materialized.schema).parquet(f"{_folders[materialized][1]}/data")
+
+
 def discard(*materialized: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again."""
     for rows in materialized:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -44,6 +44,7 @@ class _Control:
     written: bool = False
     first_write_open: bool = False
     staged: str | None = None
+    runs: int = 0
     streams: dict[str, int] = field(default_factory=dict)
 
 
@@ -112,24 +113,39 @@ class Warehouse:
             )
             self.spark.sql(f"MSCK REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
 
-    def read(self, table: Table) -> DataFrame:
-        control = self._control(table)
-        if control.staged:
-            staged = self._scan(table, control.staged)
-            if not table.partition_by:
-                return staged
-            replaced = in_partitions(table, self._partitions(table, control.staged))
-            return self._scan(table, self.location(table)).where(f"{replaced} IS NOT TRUE").unionByName(staged)
-        if self._inherited(table, control):
-            return self._snapshot.read(table)
-        if control.first_write_open or not self._files.exists(self.location(table)):
+    def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of ``table``. Naming ``partitions`` spares listing the files of all others."""
+        control, folder = self._control(table), self.location(table)
+        partitions = None if partitions is None else set(partitions)
+        if control.staged and table.partition_by:
+            staged = set(self._partitions(table, control.staged))
+            kept = self._scan(table, folder, set(self.partitions(table)) - staged)
+            rows = kept.unionByName(self._scan(table, control.staged))
+        elif control.staged:
+            rows = self._scan(table, control.staged)
+        elif self._inherited(table, control):
+            rows = self._snapshot.read(table)
+        elif control.first_write_open or not self._files.exists(folder):
             return constant_rows(self.spark, table.schema, [])
-        return self._scan(table, self.location(table))
+        else:
+            return self._scan(table, folder, partitions and partitions.intersection(self.partitions(table)))
+        return rows if partitions is None else rows.where(in_partitions(table, partitions))
 
     def partitions(self, table: Table) -> list[Partition]:
         """The partitions written here, including those that were stored without rows."""
         return self._partitions(table, self.location(table))
 
+    def inherits(self, table: Table) -> bool:
+        """Whether ``table`` still reads as the snapshot's."""
+        return self._inherited(table, self._control(table))
+
+    def next_run_no(self, table: Table) -> int:
+        """Count one more run of the job that builds ``table``, from 1."""
+        control = self._control(table)
+        control.runs += 1
+        self._save(table, control)
+        return control.runs
+
     def has_applied(self, table: Table, batch: StreamBatch) -> bool:
         """Whether ``rewrite`` has already put this micro-batch into ``table``."""
         return self._control(table).streams.get(batch.stream_id, -1) >= batch.batch_id
@@ -160,11 +176,12 @@ class Warehouse:
         if table.partition_by:
             self._adopt(table)
         before = self._control(table)
-        after = _Control(before.schema, written=True, streams={**before.streams, **dict([batch] if batch else [])})
+        streams = before.streams | ({batch.stream_id: batch.batch_id} if batch else {})
+        after = replace(before, written=True, first_write_open=False, staged=None, streams=streams)
         rows, observation = _observed(table, _laid_out(table, rows))
-        if before.first_write_open or not self._files.names(self.location(table)):
+        if before.first_write_open or not (before.written or self._files.names(self.location(table))):
             # There are no rows to lose, so it is enough that readers ignore the folder meanwhile.
-            self._save(table, _Control(before.schema, first_write_open=True))
+            self._save(table, replace(before, first_write_open=True))
             _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location(table))
             self._save(table, after)
         else:
@@ -199,14 +216,17 @@ class Warehouse:
 
     def _adopt(self, table: Table) -> None:
         """Copy a table from the snapshot before a part of it changes."""
-        if self._inherited(table, self._control(table)):
+        if self.inherits(table):
             self.replace(table, self._snapshot.read(table))
 
     def _inherited(self, table: Table, control: _Control) -> bool:
         return not control.written and table != RUN_LOG and self._snapshot is not None and self._snapshot.has(table)
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
+    def _scan(self, table: Table, folder: str, partitions: set[Partition] | None = None) -> DataFrame:
+        paths = [folder] if partitions is None else sorted(f"{folder}/{_folder(table, p)}" for p in partitions)
+        if not paths:
+            return constant_rows(self.spark, table.schema, [])
+        return self.spark.read.schema(table.schema).option("basePath", folder).parquet(*paths).selectExpr(*table.columns)
 
     def _partitions(self, table: Table, path: str) -> list[Partition]:
         found: list[tuple[str, Partition]] = [(path, ())]

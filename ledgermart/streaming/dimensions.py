@@ -14,7 +14,7 @@ from ledgermart.marts.clients import LATEST_END_FIRST
 from ledgermart.operators.dedup import keep_best
 from ledgermart.schemas import CURRENT_CLIENTS, RUN_LOG, Table
 from ledgermart.sources import run_log
-from ledgermart.sources.warehouse import StreamBatch, Warehouse, in_partitions, partitions_of
+from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
 from ledgermart.streaming.state import StreamState
 
 
@@ -45,7 +45,7 @@ def maintain_unique_clients(warehouse: Warehouse, clients: DataFrame) -> DataStr
         if warehouse.has_applied(table, batch):
             return
         arrived = rows.selectExpr("*", "1 AS copies", "trunc(effective_from_date, 'quarter') AS from_quarter")
-        stored = warehouse.read(table).where(in_partitions(table, partitions_of(table, arrived)))
+        stored = warehouse.read(table, partitions_of(table, arrived))
         warehouse.rewrite(table, keep_best(stored.unionByName(arrived), table.key, LATEST_END_FIRST, ["copies"]), batch)
 
     return StreamState(warehouse, table.name).writer(clients, apply)

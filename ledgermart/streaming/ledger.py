@@ -1,9 +1,9 @@
 """Turnover, balances and Form 101 from a stream of postings in any order.
 
 Each stream remembers its batches' sums per account and day, because a day's rouble amount is rounded
-once on the whole sum. Balances and reports are linear in turnover, so a batch's effect on them is the
-batch formula applied to the *change* in turnover, added to what is stored. Accounts and rates must not
-change while such a stream is in use; after a correction, start it anew in a fresh warehouse folder.
+once on the whole sum. Balances and reports are linear in turnover, so a batch's effect on them follows
+from the *change* in turnover alone and is added to what is stored. Accounts and rates are static:
+after a correction to either, start the stream anew in a fresh warehouse folder.
 """
 
 from __future__ import annotations
@@ -14,71 +14,80 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgermart.functions.money import converted, money, total
-from ledgermart.functions.sql import columns, one_of, within
+from ledgermart.functions.money import money, total
+from ledgermart.functions.sql import columns, within
 from ledgermart.marts import form_101
-from ledgermart.marts.balances import BALANCE_COLUMNS, balance_steps, on_days
-from ledgermart.marts.dimensions import with_rate
+from ledgermart.marts.balances import BALANCE_COLUMNS, lasting_versions, on_days, steps_from_postings
+from ledgermart.marts.dimensions import in_both_units, net_movement, with_rate
 from ledgermart.marts.ledger import Ledger
 from ledgermart.marts.legs import SIDES
-from ledgermart.marts.turnover import booked, daily_sums, valued_turnover
+from ledgermart.marts.turnover import daily_sums, valued_turnover
 from ledgermart.operators.frames import constant_rows
+from ledgermart.operators.joins import join_where
 from ledgermart.operators.merge import add_up
+from ledgermart.operators.temporal import covers
 from ledgermart.periods import Period
-from ledgermart.schemas import CURRENT_BALANCES, FORM_101, TURNOVER, Table
-from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
+from ledgermart.schemas import CURRENT_BALANCES, FORM_101, POSTINGS, TURNOVER, TURNOVER_AMOUNTS, Table
+from ledgermart.sources.warehouse import StreamBatch, Warehouse
 from ledgermart.streaming.state import StreamState
 
+_AMOUNTS = [f"{side}_amount" for side in SIDES]
+
 
 def maintain_turnover(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
     """Keep the turnover mart current; a batch rewrites only the days that it has postings for."""
-    state, ledger = StreamState(warehouse, "account_turnover"), Ledger(warehouse)
+    state, ledger = StreamState(warehouse, TURNOVER.name), Ledger(warehouse)
     warehouse.prepare(TURNOVER)
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
         history, days = _remember_sums(state, rows, batch)
         if days:
-            sums = history.groupBy(*TURNOVER.key).agg(*columns(*(f"sum({s}_amount) AS {s}_amount" for s in SIDES)))
-            warehouse.replace_partitions(TURNOVER, valued_turnover(sums, ledger.accounts, ledger.rates, Period.covering(days)))
+            sums = history.groupBy(*TURNOVER.key).agg(*columns(*(f"sum({name}) AS {name}" for name in _AMOUNTS)))
+            turnover = valued_turnover(sums, ledger.accounts, ledger.rates, Period.covering(days))
+            warehouse.replace_partitions(TURNOVER, turnover, [(day,) for day in days])
 
     return state.writer(postings, apply)
 
 
 def maintain_closing_balances(warehouse: Warehouse, postings: DataFrame, period: Period) -> DataStreamWriter:
     """Keep every account's balance at the end of ``period`` current, starting from the opening balances."""
-    ledger = Ledger(warehouse)
 
-    def closing(opening: DataFrame | None, turnover: DataFrame) -> DataFrame:
-        return on_days(balance_steps(ledger.accounts, opening, turnover, period), [period.last]).selectExpr(*BALANCE_COLUMNS)
+    def closing(steps: DataFrame) -> DataFrame:
+        return on_days(steps, [period.last]).selectExpr(*BALANCE_COLUMNS)
 
-    return _maintain_linear(warehouse, postings, CURRENT_BALANCES, CURRENT_BALANCES.key, period, closing)
+    return _maintain_sums(warehouse, postings, period, CURRENT_BALANCES, CURRENT_BALANCES.key, closing)
 
 
 def maintain_form_101(warehouse: Warehouse, postings: DataFrame, months: Sequence[Period]) -> DataStreamWriter:
     """Keep the reports of ``months`` current; a back-dated posting corrects the later months too."""
     ledger, period = Ledger(warehouse), Period(min(months).first, max(months).last)
 
-    def report(opening: DataFrame | None, turnover: DataFrame) -> DataFrame:
-        steps = balance_steps(ledger.accounts, opening, turnover, period)
+    def report(steps: DataFrame) -> DataFrame:
         figures = form_101.figures_from_steps(ledger.accounts, steps, months)
         return form_101.in_report_layout(form_101.ledger_figures(figures, ledger.chart, months))
 
-    return _maintain_linear(warehouse, postings, FORM_101, (*FORM_101.key, "chapter"), period, report)
+    return _maintain_sums(warehouse, postings, period, FORM_101, (*FORM_101.key, "chapter"), report)
 
 
-def _maintain_linear(
+def _maintain_sums(
     warehouse: Warehouse,
     postings: DataFrame,
+    period: Period,
     table: Table,
     keys: Sequence[str],
-    period: Period,
-    formula: Callable[[DataFrame | None, DataFrame], DataFrame],
+    from_steps: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Keep ``table`` equal to ``formula(opening, turnover)``, whose columns outside ``keys`` are linear in both."""
+    """Keep ``table`` equal to ``from_steps`` of the period's balance steps; outside ``keys`` it must hold sums."""
     state, ledger = StreamState(warehouse, f"{table.name}_{period.first}_{period.last}"), Ledger(warehouse)
-    no_turnover = constant_rows(warehouse.spark, TURNOVER.schema, [])
+
+    def store_opening_state() -> None:
+        none = constant_rows(warehouse.spark, POSTINGS.schema, [])
+        steps = steps_from_postings(none, ledger.reported, ledger.accounts, ledger.rates, period)
+        warehouse.replace_partitions(table, from_steps(steps))
+
     warehouse.prepare(table)
-    state.initialise(lambda: warehouse.replace_partitions(table, formula(ledger.opening(period.eve), no_turnover)))
+    state.once("opening", store_opening_state)
+    versions = state.static("versions", lasting_versions(ledger.accounts, period))
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
         warehouse.prepare(table)
@@ -86,7 +95,7 @@ def _maintain_linear(
             return
         history, days = _remember_sums(state, rows, batch)
         if days:
-            effect = formula(None, _turnover_change(history, batch, ledger, period))
+            effect = from_steps(_added_steps(history, batch, versions, ledger.rates, period))
             stored = warehouse.read(table).where(within(table.partition_by[0], period))
             warehouse.rewrite(table, add_up(stored, effect, keys), batch)
 
@@ -94,27 +103,32 @@ def _maintain_linear(
 
 
 def _remember_sums(state: StreamState, postings: DataFrame, batch: StreamBatch) -> tuple[DataFrame, list[date]]:
-    """The days that a batch touches, and all batches' sums for those days."""
-    sums = daily_sums(postings).selectExpr(*TURNOVER.key, *(f"{side}_amount" for side in SIDES))
-    history = state.remember("daily_sums", sums, batch, sorted_by="on_date")
-    days = [day for (day,) in partitions_of(TURNOVER, history.where(f"batch_id = {batch.batch_id}"))]
-    return history.where(one_of("on_date", days)), days
+    return state.remember(daily_sums(postings).selectExpr(*TURNOVER.key, *_AMOUNTS), batch, "on_date")
 
 
-def _turnover_change(history: DataFrame, batch: StreamBatch, ledger: Ledger, period: Period) -> DataFrame:
-    """By how much ``batch`` changes each of the four amounts of the account-days that it touches."""
+def _added_steps(
+    history: DataFrame, batch: StreamBatch, versions: DataFrame, rates: DataFrame, period: Period
+) -> DataFrame:
+    """What ``batch`` adds to the turnover of each account-day, as a step for as long as the balance carries it."""
     earlier = f"batch_id < {batch.batch_id}"
     sums = history.groupBy(*TURNOVER.key).agg(
         *columns(
             f"bool_and({earlier}) AS untouched",
-            *(f"{total(f'{side}_amount')} AS new_{side}" for side in SIDES),
-            *(f"{total(f'if({earlier}, {side}_amount, NULL)')} AS old_{side}" for side in SIDES),
+            *(f"{total(name)} AS new_{name}" for name in _AMOUNTS),
+            *(f"{total(f'if({earlier}, {name}, NULL)')} AS old_{name}" for name in _AMOUNTS),
         )
     )
-    touched = booked(sums.where("NOT untouched"), ledger.accounts, period, "currency_rk")
-    changes = {f"{side}_amount": f"new_{side} - old_{side}" for side in SIDES} | {
-        f"{side}_amount_rub": f"{converted(f'new_{side}', 'rate')} - {converted(f'old_{side}', 'rate')}" for side in SIDES
-    }
-    return with_rate(touched, ledger.rates, "on_date", period).selectExpr(
-        *TURNOVER.key, *(f"{money(change)} AS {name}" for name, change in changes.items())
+    touched = join_where(sums.where("NOT untouched"), versions, ["account_rk"], "inner", covers("on_date"))
+    valued = with_rate(touched, rates, "on_date", period).selectExpr(
+        "account_rk",
+        "on_date AS from_date",
+        "greatest(on_date, carried_until) AS to_date",
+        "char_type",
+        *in_both_units(*(f"{age}_{name}" for age in ("new", "old") for name in _AMOUNTS)),
     )
+    changes = valued.selectExpr("*", *(f"{money(f'new_{name} - old_{name}')} AS {name}" for name in TURNOVER_AMOUNTS))
+    balances = [
+        f"{net_movement('char_type', f'debet_amount{unit}', f'credit_amount{unit}')} AS balance_out{unit}"
+        for unit in ("", "_rub")
+    ]
+    return changes.selectExpr("*", *balances)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgermart.marts.loans import loan_holiday_info
 from ledgermart.operators.frames import union_all
 from ledgermart.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
-from ledgermart.sources.warehouse import StreamBatch, Warehouse, in_partitions, partitions_of
+from ledgermart.sources.warehouse import StreamBatch, Warehouse
 from ledgermart.streaming.state import StreamState
 
 
@@ -22,9 +22,7 @@ def maintain_loan_mart(warehouse: Warehouse, deals: DataFrame, holidays: DataFra
     warehouse.prepare(LOAN_MART)
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        history = state.remember("arrivals", rows, batch, sorted_by="effective_from_date")
-        starts = partitions_of(DEALS, history.where(f"batch_id = {batch.batch_id}"))
-        affected = history.where(in_partitions(DEALS, starts))
+        affected, _ = state.remember(rows, batch, "effective_from_date")
         mart = loan_holiday_info(
             affected.where("is_deal").selectExpr(*DEALS.columns),
             affected.where("NOT is_deal").selectExpr(*HOLIDAYS.columns),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgermart.functions.sql import columns, one_of
 from ledgermart.sources.files import Files
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
 
@@ -28,20 +30,29 @@ class StreamState:
 
         return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self._folder}/checkpoint")
 
-    def initialise(self, set_up: Callable[[], object]) -> None:
-        """Run ``set_up`` unless an earlier start of this stream has completed it."""
-        marker = f"{self._folder}/initialised"
+    def once(self, name: str, action: Callable[[], object]) -> None:
+        """Run ``action`` unless an earlier start of this stream has completed it."""
+        marker = f"{self._folder}/done/{name}"
         if not self._files.exists(marker):
-            set_up()
+            action()
             self._files.make_folder(marker)
 
-    def remember(self, name: str, rows: DataFrame, batch: StreamBatch, sorted_by: str) -> DataFrame:
-        """Add a micro-batch's ``rows`` to the history ``name`` and return that history, with a ``batch_id`` column.
+    def static(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were at the stream's first start, so that no batch has to compute them again."""
+        path = f"{self._folder}/{name}"
+        self.once(name, lambda: rows.write.mode("overwrite").parquet(path))
+        return self._spark.read.schema(rows.schema).parquet(path)
 
-        A replayed batch overwrites its own rows. Sorting lets Parquet skip most of the history when
-        it is filtered on ``sorted_by``.
+    def remember(self, rows: DataFrame, batch: StreamBatch, day: str) -> tuple[DataFrame, list[date | None]]:
+        """Add a micro-batch's ``rows`` to the stream's history; a replayed batch overwrites its own.
+
+        Returns the history, with a ``batch_id``, of just the values of ``day`` that occur in the batch,
+        and those values. Files are sorted by day, so Parquet skips most of the rest.
         """
-        history = f"{self._folder}/{name}"
-        rows.sortWithinPartitions(sorted_by).write.mode("overwrite").parquet(f"{history}/batch_id={batch.batch_id}")
-        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
-        return self._spark.read.schema(schema).parquet(history)
+        folder, seen = f"{self._folder}/history", Observation()
+        days_seen = columns(f"collect_set(coalesce(string({day}), '')) AS days")
+        sorted_rows = rows.sortWithinPartitions(day).observe(seen, *days_seen)
+        sorted_rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch.batch_id}")
+        days = [date.fromisoformat(text) if text else None for text in seen.get["days"]]
+        history = self._spark.read.schema(StructType([*rows.schema, StructField("batch_id", LongType())]))
+        return history.parquet(folder).where(one_of(day, days)), days

@@ -1,13 +1,11 @@
-"""The loads equal a line-by-line loader in plain Python."""
-
-from collections import Counter
+"""The loads equal a line-by-line loader in plain Python, and their SQL statements."""
 
 import pytest
 
 from ledgermart import schemas
-from ledgermart.plans import ledger, ledger_sql, loads, loans, loans_sql, reports, reports_sql, streams
+from ledgermart.plans import loads, loads_sql
 from tests import plain_loader
-from tests.helpers import assert_matches_sql, assert_same_rows, read_table, rows_of, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, read_table
 
 LOADED_TABLES = {
     loads.reload_postings: schemas.POSTINGS,
@@ -19,15 +17,11 @@ LOADED_TABLES = {
     loads.reload_products: schemas.PRODUCTS,
     loads.replace_deal_dates: schemas.DEALS,
     loads.import_form_101: schemas.FORM_101_COPY,
-    streams.stream_account_upserts: schemas.ACCOUNTS,
 }
 
 
-@pytest.fixture(scope="module")
-def loaded_dir(odd_dir, tmp_path_factory):
-    """The odd bank after the plain loader has applied all deliveries."""
-    tables = {table: plain_loader.load(odd_dir, table)[0] for table in (*schemas.DELIVERED_TABLES, schemas.HOLIDAYS)}
-    return write_tables(tmp_path_factory.mktemp("loaded"), tables)
+def statement(plan):
+    return getattr(loads_sql, plan.__name__.upper())
 
 
 def expected_outcomes(folder, tables):
@@ -39,14 +33,17 @@ def test_table_after_its_deliveries(spark, odd_dir, plan):
     result = plan(spark, odd_dir)
     expected, _ = plain_loader.load(odd_dir, LOADED_TABLES[plan])
     assert_same_rows(result, [row[: len(result.columns)] for row in expected])
+    assert_matches_sql(result, statement(plan), odd_dir)
 
 
-def test_detail_layer_outcomes(spark, odd_dir):
-    assert_same_rows(loads.load_detail_layer(spark, odd_dir), expected_outcomes(odd_dir, schemas.DETAIL_TABLES))
-
-
-def test_loan_source_outcomes(spark, odd_dir):
-    assert_same_rows(loads.reload_loan_sources(spark, odd_dir), expected_outcomes(odd_dir, schemas.LOAN_SOURCES))
+@pytest.mark.parametrize(
+    ("plan", "tables"),
+    [(loads.load_detail_layer, schemas.DETAIL_TABLES), (loads.reload_loan_sources, schemas.LOAN_SOURCES)],
+    ids=["detail_layer", "loan_sources"],
+)
+def test_outcome_of_each_delivery(spark, odd_dir, plan, tables):
+    outcomes = assert_matches_sql(plan(spark, odd_dir), statement(plan), odd_dir)
+    assert_same_rows(outcomes, expected_outcomes(odd_dir, tables))
 
 
 def test_every_delivery_adds_one_row_to_the_log(spark, odd_dir):
@@ -59,44 +56,3 @@ def test_every_delivery_adds_one_row_to_the_log(spark, odd_dir):
         [(f"load_table_{name}", status, records, status == "FAILED") for name, _, status, records, _ in expected],
     )
     assert all(0 <= (row["end_time"] - row["start_time"]).total_seconds() - row["duration_seconds"] < 1 for row in new)
-
-
-def test_month_close_reports_on_the_loaded_tables(spark, odd_dir, loaded_dir):
-    assert_matches_sql(reports.month_close(spark, odd_dir), reports_sql.BUILD_FORM_101, loaded_dir)
-
-
-def test_repaired_loan_mart_is_built_from_the_loaded_tables(spark, odd_dir, loaded_dir):
-    assert_matches_sql(loans.repair_loan_mart(spark, odd_dir), loans_sql.REFRESH_LOAN_HOLIDAY_INFO, loaded_dir)
-
-
-def test_corrected_rates_restate_exactly_the_changed_rows(spark, odd_dir, loaded_dir):
-    corrected = ledger_sql.turnover_of("ft_posting_f", f"'{loaded_dir}/md_exchange_rate_d.parquet'")
-    sql = f"""
-        SELECT o.on_date, o.account_rk, a.currency_rk, o.credit_amount_rub AS old_credit_amount_rub,
-            o.debet_amount_rub AS old_debet_amount_rub, n.credit_amount_rub, n.debet_amount_rub
-        FROM turnover o JOIN ({corrected}) n USING (on_date, account_rk),
-            {ledger_sql.in_force("md_account_d", "account_rk", "o.account_rk", "o.on_date")} a
-        WHERE o.credit_amount_rub <> n.credit_amount_rub OR o.debet_amount_rub <> n.debet_amount_rub"""
-    assert assert_matches_sql(ledger.restate_corrected_rates(spark, odd_dir), ledger_sql.query(sql), odd_dir)
-
-
-def test_periods_are_compared_with_a_load_into_empty_tables(spark, odd_dir, tmp_path):
-    only_files = write_tables(tmp_path, {schemas.EXTRACT_LINES: read_table(odd_dir, schemas.EXTRACT_LINES)})
-    expected = []
-    for table in schemas.LOAN_SOURCES:
-        stored = Counter(tuple(row.values())[-2:] for row in read_table(odd_dir, table))
-        delivered = Counter(row[-2:] for row in plain_loader.load(only_files, table)[0])
-        for period in stored | delivered:
-            have, got = stored[period], delivered[period]
-            verdicts = {"absent": not have, "undelivered": not got, "short": have < got, "surplus": have > got, "equal": True}
-            expected.append((table.name, *period, have, got, next(name for name, holds in verdicts.items() if holds)))
-    assert_same_rows(loans.compare_periods(spark, odd_dir), expected)
-
-
-def test_deal_preview_lists_the_versions_that_a_load_changes(spark, odd_dir, loaded_dir):
-    before, after = (Counter(tuple(row.values()) for row in read_table(d, schemas.DEALS)) for d in (odd_dir, loaded_dir))
-    expected = []
-    for version in {(row[0], row[-2]) for row in (before - after) | (after - before)}:
-        old, new = (sum(n for row, n in rows.items() if (row[0], row[-2]) == version) for rows in (before, after))
-        expected.append((*version, "added" if not old else "changed" if new else "removed", old, new))
-    assert_same_rows(rows_of(loans.deal_extract_diff(spark, odd_dir)), expected)

@@ -10,8 +10,9 @@ from ledgermart import schemas
 from ledgermart.analytics.statements import account_statement
 from ledgermart.functions.sql import literal
 from ledgermart.operators.dedup import latest_first, number_repeats
-from ledgermart.operators.joins import fits_broadcast, left_join_repeated, lookup
+from ledgermart.operators.joins import left_join_repeated, lookup
 from ledgermart.operators.ordering import in_pieces
+from ledgermart.operators.sizes import fits_broadcast
 from ledgermart.operators.temporal import Versions, timeline
 from ledgermart.periods import Period
 from tests.helpers import assert_same_rows, day, frame, rows_of
@@ -68,13 +69,13 @@ def test_left_join_spreads_keys_that_are_busy_on_either_side(spark, as_if_large)
 
 def test_a_mass_of_copies_is_cut_into_pieces(spark, as_if_large):
     rows = spark.range(8_000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 4000) AS value")
-    pieces = rows_of(in_pieces(rows, ["value"]))
+    pieces = rows_of(in_pieces(rows.selectExpr("*", "1 AS key"), ["key"], ["value"]).drop("key"))
     assert [piece for _, piece in sorted(pieces)] == sorted(piece for _, piece in pieces)
     assert max(Counter(piece for _, piece in pieces).values()) < 0.25 * len(pieces)
 
 
 def test_a_busy_key_is_numbered_across_tasks(spark, as_if_large):
-    rows = spark.range(3_000).selectExpr(
+    rows = spark.range(6_000).selectExpr(
         "id", "if(id % 2 = 0, -1, nullif(id DIV 3, 0)) AS key", "date_add('2018-01-01', int(nullif(id % 7, 3))) AS until"
     )
     ordered = sorted(rows_of(rows), key=lambda row: (row[2] is not None, row[2] and -row[2].toordinal() or 0, row[0]))
@@ -87,7 +88,7 @@ def test_a_busy_key_is_numbered_across_tasks(spark, as_if_large):
 
 
 def test_a_statement_runs_on_through_a_day_of_identical_postings(spark, as_if_large):
-    postings = spark.range(2_000, numPartitions=16).selectExpr(
+    postings = spark.range(4_000, numPartitions=16).selectExpr(
         f"{literal(PERIOD.first)} AS oper_date",
         "1L AS credit_account_rk",
         "2L AS debet_account_rk",
@@ -97,7 +98,7 @@ def test_a_statement_runs_on_through_a_day_of_identical_postings(spark, as_if_la
     accounts = frame(spark, schemas.ACCOUNTS, [(PERIOD.first, PERIOD.last, 1, "4" * 20, "П", 1, "810")])
     opening = frame(spark, schemas.BALANCES, [(PERIOD.eve, 1, 10, 10)])
     statement = account_statement(postings, accounts, opening, PERIOD).select("entry_no", "balance_after")
-    assert_same_rows(statement, [(n, 10 + 3 * n) for n in range(1, 2_001)])
+    assert_same_rows(statement, [(n, 10 + 3 * n) for n in range(1, 4_001)])
 
 
 def test_any_text_survives_as_a_literal(spark):

@@ -13,6 +13,8 @@ from ledgermart.plans import (
     ledger_sql,
     legacy,
     legacy_sql,
+    loads,
+    loads_sql,
     loans,
     loans_sql,
     reports,
@@ -37,7 +39,17 @@ STATEMENTS = {
     for name, sql in vars(statements).items()
     if isinstance(sql, str) and name.isupper() and (plan := getattr(plans, name.lower(), None))
 } | {
+    loads.extract_encodings: loads_sql.EXTRACT_ENCODINGS,
+    loads.extract_records: loads_sql.EXTRACT_RECORDS,
+    loads.normalize_dates: loads_sql.NORMALIZE_DATES,
+    loads.validate_extracts: loads_sql.VALIDATE_EXTRACTS,
+    ledger.restate_corrected_rates: loads_sql.RESTATE_CORRECTED_RATES,
+    loans.repair_loan_mart: loads_sql.REPAIR_LOAN_MART,
+    loans.compare_periods: loads_sql.COMPARE_PERIODS,
+    loans.deal_extract_diff: loads_sql.DEAL_EXTRACT_DIFF,
+    reports.month_close: loads_sql.MONTH_CLOSE,
     reports.form_101: reports_sql.BUILD_FORM_101,
+    streams.stream_account_upserts: loads_sql.UPSERT_ACCOUNTS,
     streams.stream_account_turnover: ledger_sql.ACCOUNT_TURNOVER,
     streams.stream_account_balances: streams_sql.QUARTER_END_BALANCES,
     streams.stream_form_101: reports_sql.BACKFILL_FORM_101,
