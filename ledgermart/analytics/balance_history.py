@@ -40,11 +40,12 @@ def negative_balance_spells(steps: DataFrame) -> DataFrame:
 
 def average_balances(steps: DataFrame) -> DataFrame:
     """The mean, least and greatest daily rouble balance per account and month, over the days it is valid."""
-    month_offsets = "sequence(0, int(months_between(trunc(to_date, 'month'), trunc(from_date, 'month'))))"
+    month_offsets = "sequence(0, 12 * (year(to_date) - year(from_date)) + month(to_date) - month(from_date))"
+    days_in_month = "datediff(least(to_date, last_day(month_start)), greatest(from_date, month_start)) + 1"
     in_month = (
         steps.selectExpr("*", f"explode({month_offsets}) AS month_offset")
         .selectExpr("*", "add_months(trunc(from_date, 'month'), month_offset) AS month_start")
-        .selectExpr("*", "datediff(least(to_date, last_day(month_start)), greatest(from_date, month_start)) + 1 AS days")
+        .selectExpr("*", f"{days_in_month} AS days")
     )
     average = mean("sum(balance_out_rub * days)", "sum(if(balance_out_rub IS NULL, 0, days))")
     return in_month.groupBy("account_rk", "month_start").agg(

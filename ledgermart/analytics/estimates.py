@@ -44,10 +44,11 @@ def active_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Only the daily sketches are built from rows; months and quarters merge them.
     """
+    sketch = f"hll_sketch_agg(account_rk, {_HLL_PRECISION}) AS sketch"
     daily = (
         booked(daily_sums(postings), accounts, date_span(postings, "oper_date"), "ledger_account")
         .groupBy("on_date", "ledger_account")
-        .agg(*columns("sum(debet_legs + credit_legs) AS legs", f"hll_sketch_agg(account_rk, {_HLL_PRECISION}) AS sketch"))
+        .agg(*columns("sum(debet_legs + credit_legs) AS legs", sketch))
     )
     grains = """stack(3, 'day', on_date, 'month', trunc(on_date, 'month'), 'quarter', trunc(on_date, 'quarter'))
         AS (grain, period_start)"""
@@ -88,7 +89,8 @@ def amount_quantiles(legs: DataFrame) -> DataFrame:
         ]
         summary = summary.join(candidates.groupBy(*group).agg(*columns(*matching)), group, "left")
         quantiles = {name: f"coalesce({name}, {estimate})" for name, estimate in quantiles.items()}
-    return summary.selectExpr(*group, "legs", "min_rub", *(f"{q} AS {name}" for name, q in quantiles.items()), "max_rub")
+    named = [f"{quantile} AS {name}" for name, quantile in quantiles.items()]
+    return summary.selectExpr(*group, "legs", "min_rub", *named, "max_rub")
 
 
 def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:

@@ -25,7 +25,8 @@ def deal_client_as_of(deals: DataFrame, clients: DataFrame) -> DataFrame:
     attributes = ["effective_from_date AS client_from_date", *_CLIENT_ATTRIBUTES]
     in_force = timeline(versions, CLIENT_VERSIONS, attributes, date_span(deals, "effective_from_date"))
     borrowed = deals.selectExpr("deal_rk", "effective_from_date", "client_rk", "deal_sum")
-    return lookup(borrowed, in_force, ["client_rk"], "left", covers("effective_from_date")).drop("valid_from", "valid_to")
+    with_client = lookup(borrowed, in_force, ["client_rk"], "left", covers("effective_from_date"))
+    return with_client.drop("valid_from", "valid_to")
 
 
 def holiday_spells(holidays: DataFrame) -> DataFrame:

@@ -162,8 +162,4 @@ def _feed(warehouse: Warehouse, folder: str, table: schemas.Table) -> DataFrame:
 
 def _print_outcomes(outcomes: Sequence[loads.Outcome]) -> None:
     for outcome in outcomes:
-        summary = f"{outcome.table_name} delivery {outcome.batch_no}: {outcome.status}, {outcome.rows_processed} records"
-        if outcome.error:
-            print(f"{summary}; {outcome.error}", file=sys.stderr)
-        else:
-            print(summary)
+        print(outcome, file=sys.stderr if outcome.error else sys.stdout)

@@ -57,14 +57,14 @@ def product(amount: str, factor: str) -> str:
     amount_whole = money(f"{amount} - {amount_fraction}", "DECIMAL(28,0)")
     factor_whole = money(f"{factor} - {factor_fraction}", "DECIMAL(20,0)")
     parts = (f"{amount_whole} * {factor_whole}", f"{amount_whole} * {factor_fraction}", f"{amount_fraction} * {factor}")
-    return money(" + ".join(money(part, ADDABLE_MONEY) for part in parts), ADDABLE_MONEY)
+    return f"if({factor} = 1, {amount}, {_added(parts)})"
 
 
 def repeated(amount: str, count: str) -> str:
     """``amount`` of up to 28 integer digits times a whole number."""
     amount = money(amount, ADDABLE_MONEY)
     parts = (f"floor({amount}) * {count}", f"CAST({amount} - floor({amount}) AS DECIMAL(8,8)) * {count}")
-    return money(" + ".join(money(part, ADDABLE_MONEY) for part in parts), ADDABLE_MONEY)
+    return f"if({count} = 1, {amount}, {_added(parts)})"
 
 
 def converted(amount: str, rate: str) -> str:
@@ -79,3 +79,7 @@ def converted(amount: str, rate: str) -> str:
 def mean(amount_sum: str, count: str) -> str:
     """``amount_sum / count`` rounded once, for counts up to 99,999; null for a count of 0."""
     return money(f"try_divide(CAST({amount_sum} AS DECIMAL(28,8)), CAST({count} AS DECIMAL(5,0)))")
+
+
+def _added(parts: tuple[str, ...]) -> str:
+    return money(" + ".join(money(part, ADDABLE_MONEY) for part in parts), ADDABLE_MONEY)

@@ -118,13 +118,15 @@ class ReplacePartitions(Change):
 
     @cached_property
     def _records(self) -> DataFrame:
-        return materialize(self._deliveries.records(self.table, self.accepted).selectExpr("batch_no", *self.table.columns))
+        records = self._deliveries.records(self.table, self.accepted)
+        return materialize(records.selectExpr("batch_no", *self.table.columns))
 
     @cached_property
     def _sizes(self) -> dict[int, dict[Partition, int]]:
         """Records per delivery and partition."""
         sizes = defaultdict(dict)
-        for batch_no, *partition, count in self._records.groupBy("batch_no", *self.table.partition_by).count().collect():
+        counts = self._records.groupBy("batch_no", *self.table.partition_by).count()
+        for batch_no, *partition, count in counts.collect():
             sizes[batch_no][tuple(partition)] = count
         return sizes
 

@@ -45,9 +45,15 @@ class Deliveries:
         faults = fields.unionByName(judged_headers(self._files)).where("fault IS NOT NULL")
         return faults.groupBy(*LINE).agg(*columns(f"{reason('min(fault)')} AS reason"))
 
+    def verdicts(self, table: Table) -> list[Verdict]:
+        """The verdicts on ``table``'s deliveries, in their order. The first call validates all tables in one scan."""
+        return [verdict for verdict in self._all_verdicts if verdict.table_name == table.name]
+
+    def accepted(self, table: Table) -> list[Verdict]:
+        return [verdict for verdict in self.verdicts(table) if not verdict.error]
+
     @cached_property
-    def verdicts(self) -> list[Verdict]:
-        """One verdict per delivery, in order of table and batch."""
+    def _all_verdicts(self) -> list[Verdict]:
         per_file = (
             judged_fields(self._lines, self._files)
             .where("position = 0 OR fault IS NOT NULL")
@@ -65,9 +71,6 @@ class Deliveries:
             {reason("first.fault")})"""
         return sorted(Verdict(*row) for row in summaries.selectExpr(*DELIVERY, "records", error).collect())
 
-    def accepted(self, table: Table) -> list[Verdict]:
-        return [verdict for verdict in self.verdicts if verdict.table_name == table.name and not verdict.error]
-
     def records(self, table: Table, verdicts: list[Verdict]) -> DataFrame:
         """The records of accepted deliveries in ``table``'s types, with their position and ``given`` flags."""
         chosen = f"table_name = {literal(table.name)} AND {one_of('batch_no', [v.batch_no for v in verdicts])}"

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.csv_text import BOM, NOT_CP1251, decoded, lower_case, split_line, without_bom, without_carriage_return
+from ledgermart.functions.csv_text import (
+    BOM,
+    NOT_CP1251,
+    decoded,
+    lower_case,
+    split_line,
+    without_bom,
+    without_carriage_return,
+)
 from ledgermart.functions.parsing import parse_date
 from ledgermart.functions.sql import columns
 from ledgermart.operators.joins import lookup
@@ -64,7 +72,8 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
 def text_records(lines: DataFrame) -> DataFrame:
     """Each record with its header's ``names`` and one of ``fields`` per name, null where empty or missing."""
     complete = "size(texts) = size(names) AND NOT array_contains(texts, '')"
-    fields = f"if({complete}, texts, transform(names, (name, i) -> if(get(texts, i) <> '', get(texts, i), NULL))) AS fields"
+    padded = "transform(names, (name, i) -> if(get(texts, i) <> '', get(texts, i), NULL))"
+    fields = f"if({complete}, texts, {padded}) AS fields"
     records = split_records(lines, materialize(file_headers(lines)))
     return records.selectExpr(*LINE, "names", fields, "size(texts) > size(names) AS surplus")
 
@@ -87,4 +96,5 @@ def _split(rows: DataFrame) -> DataFrame:
     """Replace the bytes in ``content`` by their fields in ``texts``."""
     semicolons = " OR ".join(f"startswith(table_name, '{prefix}')" for prefix in _SEMICOLON_PREFIXES)
     texts = f"if({semicolons}, {split_line('text', ';')}, {split_line('text', ',')}) AS texts"
-    return rows.selectExpr("*", f"{decoded('content', 'encoding')} AS text").selectExpr("* EXCEPT (content, text)", texts)
+    as_text = rows.selectExpr("*", f"{decoded('content', 'encoding')} AS text")
+    return as_text.selectExpr("* EXCEPT (content, text)", texts)

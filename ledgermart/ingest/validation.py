@@ -65,7 +65,8 @@ def judged_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def judged_headers(files: DataFrame) -> DataFrame:
-    return files.selectExpr(*FILE, "header_no AS line_no", f"if(bad_header, {REASONS.index('bad_header')}, NULL) AS fault")
+    fault = f"if(bad_header, {REASONS.index('bad_header')}, NULL) AS fault"
+    return files.selectExpr(*FILE, "header_no AS line_no", fault)
 
 
 def reason(fault: str) -> str:

@@ -17,23 +17,24 @@ from ledgermart.marts.balances import daily_balances, with_turnover
 from ledgermart.marts.ledger import Ledger
 from ledgermart.marts.turnover import account_turnover
 from ledgermart.periods import Period
-from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER, Table
+from ledgermart.schemas import ACCOUNTS, BALANCES, TURNOVER, Table
 from ledgermart.session import side_by_side
 from ledgermart.sources.run_log import BALANCE_TASK, OPENING_TASK, TURNOVER_TASK, logged
+from ledgermart.sources.snapshot import TableSource
 from ledgermart.sources.warehouse import Warehouse
 
 
-def build_account_marts(warehouse: Warehouse, period: Period, postings: DataFrame | None = None) -> None:
+def build_account_marts(warehouse: Warehouse, period: Period, detail: TableSource | None = None) -> None:
     """Store turnover and balances for every day of ``period``, in place of what those days held.
 
     Balances continue from the stored day before. Where that is the mart's first day, or the mart is
-    new, it is taken from the reported balances. ``postings`` stands in for the stored posting table.
+    new, it is taken from the reported balances. ``detail`` stands in for the stored postings and rates.
     """
     warehouse.prepare(TURNOVER, BALANCES)
     run_no = warehouse.next_run_no(BALANCES)
-    inputs = [partial(store_turnover, warehouse, period.days(), postings)]
+    inputs = [partial(store_turnover, warehouse, period.days(), detail)]
     if all(day >= period.eve for day in stored_days(warehouse, BALANCES)):
-        inputs.append(partial(store_opening_balances, warehouse, period.eve, run_no))
+        inputs.append(partial(store_opening_balances, warehouse, period.eve, run_no, detail))
     for stored in side_by_side(warehouse.spark, inputs):
         stored.result()
     store_balances(warehouse, period, run_no)
@@ -53,22 +54,24 @@ def resume_account_marts(warehouse: Warehouse, period: Period) -> date | None:
     return restart
 
 
-def store_opening_balances(warehouse: Warehouse, day: date, run_no: int) -> None:
+def store_opening_balances(
+    warehouse: Warehouse, day: date, run_no: int | None = None, detail: TableSource | None = None
+) -> None:
+    """Start the balance mart on ``day`` from the balances reported for it."""
     with logged(warehouse, OPENING_TASK) as run:
-        opening = Ledger(warehouse).opening(day).selectExpr("*", f"{run_no} AS run_no")
-        run.rows_processed = warehouse.replace_partitions(BALANCES, opening, [(day,)])
+        opening = Ledger(detail or warehouse).opening(day)
+        run.rows_processed = _replace_days(warehouse, BALANCES, _stamped(warehouse, opening, run_no), [day])
 
 
-def store_turnover(warehouse: Warehouse, days: Sequence[date], postings: DataFrame | None = None) -> None:
+def store_turnover(warehouse: Warehouse, days: Sequence[date], detail: TableSource | None = None) -> None:
     """Recompute the turnover of ``days``; one that no longer has any ends up empty."""
     if not days:
         return
     with logged(warehouse, *map(TURNOVER_TASK.format, days)) as run:
-        postings = warehouse.read(POSTINGS) if postings is None else postings
-        turnover = account_turnover(
-            postings.where(one_of("oper_date", days)), warehouse.read(ACCOUNTS), warehouse.read(RATES), Period.covering(days)
-        )
-        run.rows_processed = warehouse.replace_partitions(TURNOVER, turnover, [(day,) for day in days])
+        ledger = Ledger(detail or warehouse)
+        postings = ledger.postings.where(one_of("oper_date", days))
+        turnover = account_turnover(postings, ledger.accounts, ledger.rates, Period.covering(days))
+        run.rows_processed = _replace_days(warehouse, TURNOVER, turnover, days)
 
 
 def store_all_turnover(warehouse: Warehouse) -> None:
@@ -82,8 +85,7 @@ def store_balances(warehouse: Warehouse, period: Period, run_no: int | None = No
     with logged(warehouse, *map(BALANCE_TASK.format, period.days())) as run:
         opening, turnover = read_days(warehouse, BALANCES, [period.eve]), read_days(warehouse, TURNOVER, period.days())
         balances = daily_balances(warehouse.read(ACCOUNTS), opening, turnover, period)
-        stamped = balances.selectExpr("*", f"{run_no or warehouse.next_run_no(BALANCES)} AS run_no")
-        run.rows_processed = warehouse.replace_partitions(BALANCES, stamped, [(day,) for day in period.days()])
+        run.rows_processed = _replace_days(warehouse, BALANCES, _stamped(warehouse, balances, run_no), period.days())
 
 
 def read_account_marts(warehouse: Warehouse) -> DataFrame:
@@ -101,3 +103,12 @@ def read_days(warehouse: Warehouse, mart: Table, days: Sequence[date]) -> DataFr
     if missing:
         raise ValueError(f"{mart.name} lacks {len(missing)} needed day(s), the first being {missing[0]}")
     return warehouse.read(mart, [(day,) for day in days])
+
+
+def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date]) -> int:
+    return warehouse.replace_partitions(mart, rows, [(day,) for day in days])
+
+
+def _stamped(warehouse: Warehouse, balances: DataFrame, run_no: int | None) -> DataFrame:
+    """``balances`` with the number of the run that stores them, a new one unless given."""
+    return balances.selectExpr("*", f"{run_no or warehouse.next_run_no(BALANCES)} AS run_no")

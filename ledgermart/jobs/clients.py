@@ -16,13 +16,11 @@ def remove_duplicate_clients(warehouse: Warehouse, keep: str = "latest") -> None
     """Leave one row per client version: the physically ``"first"``, or the one with the ``"latest"`` end."""
     survivors = SURVIVOR_RULES[keep]
     with logged(warehouse, f"dedup_client_keep_{keep}") as run:
-        warehouse.prepare(CLIENTS)
         run.rows_processed = warehouse.rewrite(CLIENTS, survivors(warehouse.read(CLIENTS)))
 
 
 def repair_client_history(warehouse: Warehouse) -> DataFrame:
     """Store the clients as a history without duplicates or overlaps, beside the original table, and return it."""
     with logged(warehouse, "repair_client_history") as run:
-        warehouse.prepare(CLIENT_HISTORY)
         run.rows_processed = warehouse.replace(CLIENT_HISTORY, clients.repaired_history(warehouse.read(CLIENTS)))
     return warehouse.read(CLIENT_HISTORY)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.ingest.changes import change_to
 from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.operators.frames import constant_rows
-from ledgermart.schemas import DETAIL_TABLES, FORM_101_COPY, LOAN_SOURCES, RUN_LOG, Table
+from ledgermart.schemas import DETAIL_TABLES, FORM_101_COPY, LOAN_SOURCES, Table
 from ledgermart.session import side_by_side
 from ledgermart.sources import run_log
 from ledgermart.sources.inbox import read_inbox
@@ -27,22 +27,27 @@ class Outcome:
     batch_no: int
     rows_processed: int
     error: str | None
-    rows_after: int | None
-    end_time: datetime
+    rows_after: int | None = None
+    end_time: datetime = field(default_factory=run_log.now)
 
     @property
     def status(self) -> str:
         return run_log.SUCCESS if self.error is None else run_log.FAILED
 
     def as_run(self, start_time: datetime, run_id: int | None = None) -> run_log.Run:
-        return run_log.Run(_task_name(self.table_name), start_time, self.end_time, self.rows_processed, self.error, run_id)
+        task_name = _task_name(self.table_name)
+        return run_log.Run(task_name, start_time, self.end_time, self.rows_processed, self.error, run_id)
+
+    def __str__(self) -> str:
+        summary = f"{self.table_name} delivery {self.batch_no}: {self.status}, {self.rows_processed} records"
+        return f"{summary}, {self.error}" if self.error else summary
 
 
 class DeliveriesRejected(Exception):
     """Some deliveries were faulty. All others have been loaded; ``outcomes`` covers both kinds."""
 
     def __init__(self, outcomes: list[Outcome]) -> None:
-        super().__init__("; ".join(f"{o.table_name} delivery {o.batch_no}: {o.error}" for o in outcomes if o.error))
+        super().__init__("; ".join(str(outcome) for outcome in outcomes if outcome.error))
         self.outcomes = outcomes
 
 
@@ -71,30 +76,32 @@ def load_tables(
     """Validate the deliveries in the folder ``source``, load the sound ones and log every one.
 
     A faulty delivery changes nothing and holds up no other. Unless ``skip_faulty`` is set it raises
-    ``DeliveriesRejected`` once the rest is done. The tables load side by side.
+    ``DeliveriesRejected`` once the rest is done. The tables load side by side; if one cannot be
+    written, its error is raised when the others have finished.
     """
     start_time = run_log.now()
-    warehouse.prepare(RUN_LOG, *tables)
+    warehouse.prepare(*tables)
     try:
         deliveries = Deliveries(read_inbox(warehouse.spark, source, tables)) if isinstance(source, str) else source
-        verdicts = deliveries.verdicts
+        verdicts = {table: deliveries.verdicts(table) for table in tables}
     except Exception as error:
-        failures = [run_log.Run(_task_name(table.name), start_time, error=run_log.describe(error)) for table in tables]
-        run_log.record(warehouse, failures)
+        message = run_log.describe(error)
+        run_log.record(warehouse, [run_log.Run(_task_name(table.name), start_time, error=message) for table in tables])
         raise
 
-    work = {table.name: partial(load_table, warehouse, deliveries, table, count_rows) for table in tables}
-    loads = dict(zip(work, side_by_side(warehouse.spark, list(work.values()))))
-    outcomes = [outcome for load in loads.values() if not load.exception() for outcome in load.result()]
-    broken = {name: load.exception() for name, load in loads.items() if load.exception()}
-    failures = [
-        run_log.Run(_task_name(v.table_name), start_time, None, v.records, v.error or run_log.describe(broken[v.table_name]))
-        for v in verdicts
-        if v.table_name in broken
-    ]
-    run_log.record(warehouse, [*(outcome.as_run(start_time) for outcome in outcomes), *failures])
-    if broken:
-        raise next(iter(broken.values()))
+    work = [partial(load_table, warehouse, deliveries, table, count_rows) for table in tables]
+    loads = side_by_side(warehouse.spark, work)
+    outcomes = []
+    for table, load in zip(tables, loads):
+        if load.exception():
+            message = run_log.describe(load.exception())
+            outcomes += [Outcome(table.name, v.batch_no, v.records, v.error or message) for v in verdicts[table]]
+        else:
+            outcomes += load.result()
+    run_log.record(warehouse, [outcome.as_run(start_time) for outcome in outcomes])
+
+    for load in loads:
+        load.result()
     if not skip_faulty and any(outcome.error for outcome in outcomes):
         raise DeliveriesRejected(outcomes)
     return outcomes
@@ -102,19 +109,18 @@ def load_tables(
 
 def load_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, count_rows: bool = False) -> list[Outcome]:
     """Apply one table's accepted deliveries, without logging."""
-    change = change_to(table, deliveries)
-    verdicts = [verdict for verdict in deliveries.verdicts if verdict.table_name == table.name]
-    rows, counts = None, {}
+    change, verdicts = change_to(table, deliveries), deliveries.verdicts(table)
+    rows, rows_after = None, {}
     if count_rows and verdicts:
         stored = warehouse.read(table)
         rows = stored.count() if verdicts[0].error else None
-        counts = dict(zip(change.accepted, change.row_counts(stored)))
+        rows_after = dict(zip(change.accepted, change.row_counts(stored)))
     if change.accepted:
         change.store(warehouse)
-    end_time, outcomes = run_log.now(), []
+    outcomes = []
     for verdict in verdicts:
-        rows = counts.get(verdict, rows)
-        outcomes.append(Outcome(table.name, verdict.batch_no, verdict.records, verdict.error, rows, end_time))
+        rows = rows_after.get(verdict, rows)
+        outcomes.append(Outcome(table.name, verdict.batch_no, verdict.records, verdict.error, rows))
     return outcomes
 
 

@@ -20,7 +20,6 @@ from ledgermart.sources.warehouse import Warehouse
 def refresh_loan_holiday_info(warehouse: Warehouse) -> None:
     """Rebuild the whole mart from the three stored loan sources."""
     with logged(warehouse, "refresh_loan_holiday_info") as run:
-        warehouse.prepare(LOAN_MART)
         mart = loan_holiday_info(*map(warehouse.read, (DEALS, HOLIDAYS, PRODUCTS)))
         run.rows_processed = warehouse.replace(LOAN_MART, mart)
 

@@ -9,22 +9,29 @@ from pyspark.sql import DataFrame
 
 from ledgermart.functions.money import from_double
 from ledgermart.functions.sql import literal, one_of
-from ledgermart.jobs.account_marts import read_days, store_balances, store_turnover, stored_days
+from ledgermart.ingest.changes import change_to
+from ledgermart.ingest.deliveries import Deliveries
+from ledgermart.jobs.account_marts import read_days, store_balances, store_opening_balances, store_turnover, stored_days
 from ledgermart.jobs.loads import load_tables
 from ledgermart.marts.dimensions import RATE_VERSIONS
 from ledgermart.marts.legs import split_legs
 from ledgermart.marts.turnover import booked
 from ledgermart.operators.merge import add_up
 from ledgermart.operators.temporal import timeline
-from ledgermart.periods import Period
+from ledgermart.periods import ALL_TIME, Period
 from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
+from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.scratch import materialize
+from ledgermart.sources.snapshot import Substituted, TableSource
 from ledgermart.sources.warehouse import Warehouse
 
+_ROUBLE_TURNOVER = ("credit_amount_rub", "debet_amount_rub")
 
-def known_by(postings: DataFrame, cut_off: date) -> DataFrame:
-    """The postings that had arrived by ``cut_off``; those without an arrival day count as early."""
-    return postings.where(f"load_date IS NULL OR load_date <= {literal(cut_off)}")
+
+def known_by(detail: TableSource, cut_off: date) -> TableSource:
+    """``detail`` with only the postings that had arrived by ``cut_off``; those without an arrival day are early."""
+    early = detail.read(POSTINGS).where(f"load_date IS NULL OR load_date <= {literal(cut_off)}")
+    return Substituted(detail, POSTINGS, early)
 
 
 def restate_late_postings(warehouse: Warehouse, cut_off: date) -> DataFrame:
@@ -32,37 +39,50 @@ def restate_late_postings(warehouse: Warehouse, cut_off: date) -> DataFrame:
 
     Turnover is recomputed only for the days that got late postings, balances from the first of them on.
     """
-    late = warehouse.read(POSTINGS).where(
-        f"load_date > {literal(cut_off)} AND {one_of('oper_date', stored_days(warehouse, TURNOVER))}"
-    )
+    on_stored_day = one_of("oper_date", stored_days(warehouse, TURNOVER))
+    late = warehouse.read(POSTINGS).where(f"load_date > {literal(cut_off)} AND {on_stored_day}")
     late_days = _distinct_days(late, "oper_date")
-    stale_days = [day for day in stored_days(warehouse, BALANCES)[1:] if late_days and day >= late_days[0]]
-    affected = read_days(warehouse, BALANCES, stale_days)
-    old = materialize(affected.join(split_legs(late).select("account_rk").distinct(), "account_rk", "left_semi"))
+    stale_days = _balance_days_after(warehouse, late_days)
+    late_accounts = split_legs(late).select("account_rk").distinct()
+    old = materialize(read_days(warehouse, BALANCES, stale_days).join(late_accounts, "account_rk", "left_semi"))
+
     store_turnover(warehouse, late_days)
     if stale_days:
         store_balances(warehouse, Period.covering(stale_days))
-    new = read_days(warehouse, BALANCES, stale_days)
-    return _differences(old, new, ["balance_out", "balance_out_rub"])
+    return _differences(old, read_days(warehouse, BALANCES, stale_days), ["balance_out", "balance_out_rub"])
 
 
 def restate_corrected_rates(warehouse: Warehouse, input_dir: str) -> DataFrame:
-    """Load the rate corrections in ``input_dir`` and reconvert the stored days whose rate they change.
+    """Load the rate corrections in ``input_dir``, reconvert the days they affect and return the changed turnover.
 
-    Returns the turnover rows whose rouble amounts changed. Stored balances follow from the first such day on.
+    Stored balances follow from the first such day on. The rates themselves are stored last, so a run
+    that is repeated after a stop still sees which days they change.
     """
-    old_rates = materialize(warehouse.read(RATES))
-    load_tables(warehouse, input_dir, [RATES], skip_faulty=True)
-    days = _days_with_other_rates(old_rates, warehouse.read(RATES), stored_days(warehouse, TURNOVER))
-    amounts = ["credit_amount_rub", "debet_amount_rub"]
-    old = materialize(read_days(warehouse, TURNOVER, days).selectExpr(*TURNOVER.key, *amounts))
-    store_turnover(warehouse, days)
-    stale_days = [day for day in stored_days(warehouse, BALANCES)[1:] if days and day >= days[0]]
-    if stale_days:
+    deliveries, old_rates = Deliveries(read_inbox(warehouse.spark, input_dir, [RATES])), warehouse.read(RATES)
+    new_rates = materialize(change_to(RATES, deliveries).applied_to(old_rates))
+    corrected = Substituted(warehouse, RATES, new_rates)
+    turnover_days, opening_days = stored_days(warehouse, TURNOVER), stored_days(warehouse, BALANCES)[:1]
+    affected = _days_with_other_rates(old_rates, new_rates, [*opening_days, *turnover_days])
+    days = sorted(set(affected) & set(turnover_days))
+    old = materialize(read_days(warehouse, TURNOVER, days).selectExpr(*TURNOVER.key, *_ROUBLE_TURNOVER))
+
+    store_turnover(warehouse, days, corrected)
+    for opening_day in set(affected) & set(opening_days):
+        store_opening_balances(warehouse, opening_day, detail=corrected)
+    if stale_days := _balance_days_after(warehouse, affected):
         store_balances(warehouse, Period.covering(stale_days))
-    changed = _differences(old, read_days(warehouse, TURNOVER, days), amounts)
-    with_currency = booked(changed, warehouse.read(ACCOUNTS), Period.covering(days or [date.max]), "currency_rk")
-    return with_currency.selectExpr(*TURNOVER.key, "currency_rk", *changed.columns[2:])
+    load_tables(warehouse, deliveries, [RATES], skip_faulty=True)
+
+    changed = _differences(old, read_days(warehouse, TURNOVER, days), _ROUBLE_TURNOVER)
+    amounts = [name for name in changed.columns if name not in TURNOVER.key]
+    with_currency = booked(changed, warehouse.read(ACCOUNTS), ALL_TIME, "currency_rk")
+    return with_currency.selectExpr(*TURNOVER.key, "currency_rk", *amounts)
+
+
+def _balance_days_after(warehouse: Warehouse, changes: Sequence[date]) -> list[date]:
+    """The stored days, but for the opening one, whose balances depend on any day in ``changes``."""
+    first_change = min(changes, default=None)
+    return [day for day in stored_days(warehouse, BALANCES)[1:] if first_change and day >= first_change]
 
 
 def _days_with_other_rates(old: DataFrame, new: DataFrame, days: Sequence[date]) -> list[date]:
@@ -71,15 +91,16 @@ def _days_with_other_rates(old: DataFrame, new: DataFrame, days: Sequence[date])
         return []
 
     def daily_excess(rates: DataFrame, sign: str) -> DataFrame:
-        intervals = timeline(rates, RATE_VERSIONS, [f"{from_double('reduced_cource')} - 1 AS excess"], Period.covering(days))
-        return intervals.selectExpr("currency_rk", "explode(sequence(valid_from, valid_to)) AS day", f"{sign}excess AS excess")
+        excess = f"{sign}({from_double('reduced_cource')} - 1) AS excess"
+        intervals = timeline(rates, RATE_VERSIONS, [excess], Period.covering(days))
+        return intervals.selectExpr("currency_rk", "explode(sequence(valid_from, valid_to)) AS day", "excess")
 
     shifts = add_up(daily_excess(new, "+"), daily_excess(old, "-"), ["currency_rk", "day"])
     return _distinct_days(shifts.where(f"excess <> 0 AND {one_of('day', days)}"), "day")
 
 
 def _distinct_days(rows: DataFrame, day: str) -> list[date]:
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+    return sorted(row[day] for row in rows.select(day).distinct().collect())
 
 
 def _differences(old: DataFrame, new: DataFrame, amounts: Sequence[str]) -> DataFrame:

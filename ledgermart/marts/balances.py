@@ -30,15 +30,22 @@ from ledgermart.schemas import BALANCES, TURNOVER_AMOUNTS
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
 _VERSION_ATTRIBUTES = ("ledger_account", "char_type", "currency_rk", "currency_code")
+_VERSION_COLUMNS = ("valid_to", "valid_since", "carried_since", *_VERSION_ATTRIBUTES)
 _ACCOUNT = ["account_rk"]
 _EVENT_ORDER = "on_date, active NULLS FIRST"
 
 
+def reported_on(reported: DataFrame, day: date) -> DataFrame:
+    """The balances that the source system reports for ``day``, as decimals."""
+    exact = f"{from_double('balance_out')} AS balance_out"
+    return reported.where(f"on_date = {literal(day)}").selectExpr("on_date", "account_rk", exact)
+
+
 def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The balances reported for ``day``, converted at that day's rate of the account's own currency."""
     period = Period.of_day(day)
     currencies = account_timeline(accounts, period, "currency_rk").selectExpr("account_rk", "currency_rk")
-    rated = with_rate(_reported_on(reported, day).join(currencies, "account_rk", "left"), rates, "on_date", period)
+    rated = with_rate(reported_on(reported, day).join(currencies, "account_rk", "left"), rates, "on_date", period)
     return rated.selectExpr("on_date", "account_rk", *in_both_units("balance_out"))
 
 
@@ -61,7 +68,7 @@ def steps_from_postings(
     ``opening_balance`` this needs no join with the accounts before converting to roubles.
     """
     sums = daily_sums(postings.where(within("oper_date", period))).drop("credit_legs", "debet_legs")
-    events = _events(accounts, _reported_on(reported, period.eve), sums, period)
+    events = _events(accounts, reported_on(reported, period.eve), sums, period)
     amounts = ("balance_out", "credit_amount", "debet_amount")
     rated = with_rate(events, rates, "on_date", Period(period.eve, period.last))
     valued = rated.selectExpr(*(name for name in events.columns if name not in amounts), *in_both_units(*amounts))
@@ -128,30 +135,24 @@ def _has_side(account_type: str) -> str:
     return one_of(account_type, (ASSET, LIABILITY))
 
 
-def _reported_on(reported: DataFrame, day: date) -> DataFrame:
-    exact = f"{from_double('balance_out')} AS balance_out"
-    return reported.where(f"on_date = {literal(day)}").selectExpr("on_date", "account_rk", exact)
-
-
 def _events(accounts: DataFrame, opening: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
     """Version starts (``active`` null), opening balances (false) and turnover (true), each with the version in force.
 
     An event holds ``until`` the day before the account's next one. Turnover on an invalid day is dropped.
     """
     first = literal(period.first)
+    # A version that is already valid on the eve starts twice: for the opening balance and for the period.
+    starts = f"if(valid_from < {first} AND valid_to >= {first}, array(valid_from, {first}), array(valid_from))"
     versions = carrying_versions(accounts, Period(period.eve, period.last)).selectExpr(
         "account_rk",
-        f"explode(if(valid_from < {first} AND valid_to >= {first}, array(valid_from, {first}), array(valid_from))) AS on_date",
-        "valid_to",
-        "valid_since",
-        "carried_since",
-        *_VERSION_ATTRIBUTES,
+        f"explode({starts}) AS on_date",
+        *_VERSION_COLUMNS,
     )
     amounts = union_all([opening.selectExpr("*", "false AS active"), movements.selectExpr("*", "true AS active")])
     ordered = union_all([versions, amounts]).selectExpr(
         *amounts.columns,
         f"date_sub(lead(on_date) {over(_ACCOUNT, _EVENT_ORDER)}, 1) AS until",
-        *(f"last({name}, true) {so_far(_ACCOUNT, _EVENT_ORDER)} AS {name}" for name in versions.columns[2:]),
+        *(f"last({name}, true) {so_far(_ACCOUNT, _EVENT_ORDER)} AS {name}" for name in _VERSION_COLUMNS),
     )
     return ordered.where(f"if(on_date < {first}, NOT active, on_date <= valid_to)").selectExpr(
         *amounts.columns,
@@ -163,10 +164,11 @@ def _events(accounts: DataFrame, opening: DataFrame, movements: DataFrame, perio
 
 def _accumulated(events: DataFrame, period: Period, amount_type: str) -> DataFrame:
     is_opening = f"on_date < {literal(period.first)}"
+    since_restart = so_far([*_ACCOUNT, "carried_since"], "on_date")
 
     def balance(unit: str) -> str:
         movement = net_movement("char_type", f"debet_amount{unit}", f"credit_amount{unit}")
-        running = f"sum(if({is_opening}, balance_out{unit}, {movement})) {so_far([*_ACCOUNT, 'carried_since'], 'on_date')}"
+        running = f"sum(if({is_opening}, balance_out{unit}, {movement})) {since_restart}"
         return f"if({is_opening} OR {_has_side('char_type')}, {money(running, amount_type)}, NULL) AS balance_out{unit}"
 
     return events.where("on_date <= until").selectExpr(

@@ -46,7 +46,8 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period) -> Da
     ``has_rate_row`` tells whether any rate is in force, ``quoted_rate`` is its value, and ``rate`` is
     the one to convert with: 1 where there is no quote.
     """
-    quotes = timeline(rates, RATE_VERSIONS, [f"{from_double('reduced_cource')} AS quoted_rate", "true AS _quoted"], period)
+    quote = f"{from_double('reduced_cource')} AS quoted_rate"
+    quotes = timeline(rates, RATE_VERSIONS, [quote, "true AS _quoted"], period)
     return (
         join_dense_timeline(rows, quotes, "currency_rk", day, period)
         .selectExpr("*", "_quoted IS NOT NULL AS has_rate_row", f"coalesce(quoted_rate, CAST(1 AS {MONEY})) AS rate")

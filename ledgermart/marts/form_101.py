@@ -22,7 +22,9 @@ from ledgermart.schemas import FORM_101, FORM_101_FIGURES
 CURRENCY_CLASSES = {"rub": "is_rouble", "val": "NOT is_rouble", "total": "true"}
 
 
-def account_figures(accounts: DataFrame, balances: DataFrame, turnover: DataFrame, months: Sequence[Period]) -> DataFrame:
+def account_figures(
+    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, months: Sequence[Period]
+) -> DataFrame:
     """What each account contributes to each month's report, missing values counting 0.
 
     An account counts once per month, by its latest version valid in that month. Both marts are reduced
@@ -34,7 +36,9 @@ def account_figures(accounts: DataFrame, balances: DataFrame, turnover: DataFram
     month_start = "trunc(on_date, 'month') AS from_date"
     contributions = [
         openings.selectExpr("account_rk", "date_add(on_date, 1) AS from_date", "balance_out_rub AS balance_in"),
-        movements.selectExpr("account_rk", month_start, "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"),
+        movements.selectExpr(
+            "account_rk", month_start, "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre"
+        ),
         closings.selectExpr("account_rk", month_start, "balance_out_rub AS balance_out"),
     ]
     return _per_account(accounts, union_all(contributions), months)

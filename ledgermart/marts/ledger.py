@@ -1,4 +1,4 @@
-"""The chain of ledger marts over one set of detail tables, computed on demand and never stored."""
+"""The chain of ledger marts over one set of detail tables, computed on demand."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.marts import balances, form_101, legacy, legs, turnover
 from ledgermart.periods import Period
 from ledgermart.schemas import ACCOUNTS, CHART, POSTINGS, RATES, REPORTED_BALANCES
+from ledgermart.sources.scratch import materialize
 from ledgermart.sources.snapshot import Snapshot, TableSource
 
 
@@ -97,6 +98,6 @@ class LegacyLedger(DetailLayer):
         return balances.every_day(self.steps(period))
 
     def form_101(self, month: Period) -> DataFrame:
-        closing = balances.on_days(self.steps(month), [month.last]).selectExpr(*balances.BALANCE_COLUMNS)
-        both_ends = self.opening(month.eve).unionByName(closing)
-        return legacy.form_101(self.accounts, self.chart, both_ends, self.turnover(month), month)
+        opening, inflated = self.opening(month.eve), materialize(self.turnover(month))
+        closing = balances.on_days(legacy.balance_steps(self.accounts, opening, inflated, month), [month.last])
+        return legacy.form_101(self.accounts, self.chart, opening, closing, inflated, month)

@@ -11,12 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.money import ADDABLE_MONEY, WIDE_MONEY, converted, from_double, money, product, repeated
-from ledgermart.functions.sql import columns, literal, one_of, over, so_far, within
-from ledgermart.marts.balances import balance_steps as carried_steps
-from ledgermart.marts.dimensions import IS_ROUBLE, LEDGER_ACCOUNT, with_rate
+from ledgermart.functions.money import ADDABLE_MONEY, WIDE_MONEY, from_double, money, product, repeated
+from ledgermart.functions.sql import columns, literal, over, so_far, within
+from ledgermart.marts import balances
+from ledgermart.marts.dimensions import IS_ROUBLE, LEDGER_ACCOUNT, in_both_units, with_rate
 from ledgermart.marts.form_101 import CURRENCY_CLASSES, in_report_layout
 from ledgermart.marts.turnover import booked, daily_sums
+from ledgermart.operators.frames import union_all
 from ledgermart.operators.joins import join_where
 from ledgermart.operators.temporal import date_span, join_dense_timeline
 from ledgermart.periods import Period
@@ -52,57 +53,44 @@ def account_turnover(
 
 def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The reported balances, once per account version of any date. Open-ended rates are not seen."""
-    snapshot = reported.where(f"on_date = {literal(day)}").selectExpr(
-        "on_date", "account_rk", f"{from_double('balance_out')} AS balance_out"
-    )
-    copies = snapshot.join(accounts.selectExpr("account_rk", "currency_rk"), "account_rk", "left")
-    closed_rates = rates.where("data_actual_end_date IS NOT NULL")
-    return with_rate(copies, closed_rates, "on_date", Period.of_day(day)).selectExpr(
-        "on_date", "account_rk", "balance_out", f"{converted('balance_out', 'rate')} AS balance_out_rub"
-    )
+    currencies = accounts.selectExpr("account_rk", "currency_rk")
+    copies = balances.reported_on(reported, day).join(currencies, "account_rk", "left")
+    rated = with_rate(copies, rates.where("data_actual_end_date IS NOT NULL"), "on_date", Period.of_day(day))
+    return rated.selectExpr("on_date", "account_rk", *in_both_units("balance_out"))
 
 
 def balance_steps(accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
     """Balance steps in which every repeated opening row lives on until the account's first invalid day."""
     first = literal(period.first)
+
+    def balance(unit: str) -> str:
+        brought_forward = f"if(carried_since = {first}, coalesce(opening{unit}, 0), 0)"
+        return f"{money(f'{brought_forward} + balance_out{unit}', WIDE_MONEY)} AS balance_out{unit}"
+
     addable = turnover.selectExpr(
         "on_date", "account_rk", *(f"{money(name, ADDABLE_MONEY)} AS {name}" for name in TURNOVER_AMOUNTS)
     )
-    from_zero = carried_steps(accounts, None, addable, period, ADDABLE_MONEY)
+    from_zero = balances.balance_steps(accounts, None, addable, period, ADDABLE_MONEY)
     openings = opening.selectExpr("account_rk", "balance_out AS opening", "balance_out_rub AS opening_rub")
-    balances = [
-        f"{money(f'balance_out{unit} + if(carried_since = {first}, coalesce(opening{unit}, 0), 0)', WIDE_MONEY)}"
-        f" AS balance_out{unit}"
-        for unit in ("", "_rub")
-    ]
     copies = join_where(from_zero, openings, ["account_rk"], "left", f"valid_since = {first}")
-    return copies.selectExpr("account_rk", "from_date", "to_date", *balances)
+    return copies.selectExpr("account_rk", "from_date", "to_date", balance(""), balance("_rub"))
 
 
-def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnover: DataFrame, month: Period) -> DataFrame:
+def form_101(
+    accounts: DataFrame, chart: DataFrame, opening: DataFrame, closing: DataFrame, turnover: DataFrame, month: Period
+) -> DataFrame:
     """The report summed over every combination of account version, chart version, balance and turnover row.
 
     Validity dates play no role, accounts missing from the chart drop out, and a sum of only nulls is null.
     """
-    balance_rows = balances.where(one_of("on_date", (month.eve, month.last))).groupBy("account_rk").agg(
-        *columns(
-            "count(*) AS balance_rows",
-            f"sum(if(on_date = {literal(month.eve)}, balance_out_rub, 0)) AS balance_in",
-            f"sum(if(on_date = {literal(month.last)}, balance_out_rub, 0)) AS balance_out",
-        )
-    )
-    turnover_rows = turnover.where(within("on_date", month)).groupBy("account_rk").agg(
-        *columns("count(*) AS turnover_rows", "sum(debet_amount_rub) AS turn_deb", "sum(credit_amount_rub) AS turn_cre")
-    )
-    per_version = accounts.join(balance_rows, "account_rk", "left").join(turnover_rows, "account_rk", "left").selectExpr(
+    per_version = accounts.join(_inflated_figures(opening, closing, turnover, month), "account_rk", "left").selectExpr(
         f"{LEDGER_ACCOUNT} AS ledger_account",
         "char_type AS characteristic",
         f"{IS_ROUBLE} AS is_rouble",
-        *(
-            f"if(balance_rows IS NULL, 0, {repeated(name, 'coalesce(turnover_rows, 1)')}) AS {name}"
-            for name in ("balance_in", "balance_out")
-        ),
-        *(f"{repeated(name, 'coalesce(balance_rows, 1)')} AS {name}" for name in ("turn_deb", "turn_cre")),
+        "if(has_balances, balance_in, 0) AS balance_in",
+        "turn_deb",
+        "turn_cre",
+        "if(has_balances, balance_out, 0) AS balance_out",
     )
     measures = [
         f"sum(if({covered}, {figure}, 0)) AS {figure}_{ending}"
@@ -110,8 +98,8 @@ def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnove
         for ending, covered in CURRENCY_CLASSES.items()
     ]
     lines = per_version.groupBy("ledger_account", "characteristic").agg(*columns(*measures))
-    chapters = chart.selectExpr("string(ledger_account) AS ledger_account", "chapter").groupBy("ledger_account", "chapter")
-    report = lines.join(chapters.count(), "ledger_account").selectExpr(
+    chapters = chart.groupBy(*columns("string(ledger_account) AS ledger_account", "chapter")).count()
+    report = lines.join(chapters, "ledger_account").selectExpr(
         f"{literal(month.first)} AS from_date",
         f"{literal(month.last)} AS to_date",
         "chapter",
@@ -122,13 +110,31 @@ def form_101(accounts: DataFrame, chart: DataFrame, balances: DataFrame, turnove
     return in_report_layout(report, WIDE_MONEY)
 
 
+def _inflated_figures(opening: DataFrame, closing: DataFrame, turnover: DataFrame, month: Period) -> DataFrame:
+    """Per account: its balances once per turnover row, and its turnover once per balance row."""
+    rows = [
+        opening.selectExpr("account_rk", "balance_out_rub AS balance_in", "0 AS balance_out", "true AS is_balance"),
+        closing.selectExpr("account_rk", "0 AS balance_in", "balance_out_rub AS balance_out", "true AS is_balance"),
+        turnover.where(within("on_date", month)).selectExpr(
+            "account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre", "false AS is_balance"
+        ),
+    ]
+
+    def inflated(figure: str) -> str:
+        other_rows = "count_if(NOT is_balance)" if figure.startswith("balance") else "count_if(is_balance)"
+        return f"{repeated(f'sum({figure})', f'greatest({other_rows}, 1)')} AS {figure}"
+
+    figures = columns("bool_or(is_balance) AS has_balances", *map(inflated, FORM_101_FIGURES))
+    return union_all(rows).groupBy("account_rk").agg(*figures)
+
+
 def _stacked_rates(rates: DataFrame, period: Period) -> DataFrame:
     """A timeline of how many rates match a day (``matches``) and their sum, a null rate counting 1."""
     inner_days = rates.where("data_actual_end_date IS NOT NULL").selectExpr(
         "currency_rk",
         f"greatest(date_add(data_actual_date, 1), {literal(period.first)}) AS first_day",
         f"least(date_sub(data_actual_end_date, 1), {literal(period.last)}) AS last_day",
-        f"{money(f'coalesce({from_double("reduced_cource")}, 1)')} AS rate",
+        f"coalesce({from_double('reduced_cource')}, 1) AS rate",
     )
     edges = inner_days.where("first_day <= last_day").selectExpr(
         "currency_rk", "stack(2, first_day, 1, rate, date_add(last_day, 1), -1, -rate) AS (valid_from, matches, rate)"

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns, listed, literal
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import materialize, materialize_measured
 
-# An account's habits start as the bank's and are worth this many of its own postings.
+# An account's habits start as the bank's, which are worth this many of its own postings.
 _PRIOR_POSTINGS = 5
 # The least variance of log amounts, so that an account with a fixed fee is not alarmed by a kopeck.
 _MIN_VARIANCE = 0.01
 _WEEKDAYS = range(7)
-_MOMENTS = ("postings", "sizes", "size_sum", "size_squares", *(f"on_weekday_{day}" for day in _WEEKDAYS))
-_ASPECTS = ("amount", "weekday", "counterparty")
+# Habits are plain sums, so those of account pairs add up to an account's, and those to the bank's.
+_HABITS = {
+    "postings": "count(*)",
+    "sizes": "count(size)",
+    "size_sum": "sum(size)",
+    "size_squares": "sum(size * size)",
+    **{f"on_weekday_{day}": f"count_if(weekday = {day})" for day in _WEEKDAYS},
+}
+_PAIR = ["debet_account_rk", "credit_account_rk"]
+_POSTING = ["oper_date", *_PAIR, "debet_amount", "amount_rub"]
+# How rarely the account pays someone new (the Good-Turing estimate); it fades as the same payee comes back.
+_COUNTERPARTY_SURPRISE = "ln(postings / greatest(one_off_payees, 1)) / pair_postings"
 
 
 def posting_anomaly_scores(legs: DataFrame) -> DataFrame:
@@ -22,10 +34,10 @@ def posting_anomaly_scores(legs: DataFrame) -> DataFrame:
 
     Each part is a surprise in nats under the debit account's habits: a log-normal amount, a share per
     weekday, and a rate of new counterparties, so that a new payee is no surprise for an account that
-    always has new ones. A posting is left out of the habits it is judged by, so it cannot excuse
-    itself. Habits are sums, built with map-side aggregation and joined back with salting.
+    always has new ones. A posting's amount and day are left out of the habits they are judged by, so
+    it cannot excuse itself.
     """
-    postings = legs.where("side = 'debet'").selectExpr(
+    debits = legs.where("side = 'debet'").selectExpr(
         "oper_date",
         "account_rk AS debet_account_rk",
         "other_account_rk AS credit_account_rk",
@@ -34,49 +46,44 @@ def posting_anomaly_scores(legs: DataFrame) -> DataFrame:
         "log1p(abs(double(amount_rub))) AS size",
         "weekday(oper_date) AS weekday",
     )
-    pair = ["debet_account_rk", "credit_account_rk"]
-    sums = ["count(*)", "count(size)", "sum(size)", "sum(size * size)", *(f"count_if(weekday = {d})" for d in _WEEKDAYS)]
-    pairs = materialize(postings.groupBy(*pair).agg(*columns(*(f"coalesce({s}, 0) AS {n}" for s, n in zip(sums, _MOMENTS)))))
-    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in _MOMENTS]
-    habits, bank = materialize_measured(
-        pairs.groupBy("debet_account_rk").agg(*columns(*totals, "count_if(postings = 1) AS one_off_payees")), *totals
-    )
-    judged = lookup(postings, pairs.selectExpr(*pair, "postings AS pair_postings"), pair)
-    surprises = lookup(judged, habits, ["debet_account_rk"], like=postings).selectExpr(
-        *postings.columns[:5],
-        f"{_amount_surprise(bank)} AS amount_surprise",
-        f"{_weekday_surprise(bank)} AS weekday_surprise",
-        f"{_counterparty_surprise()} AS counterparty_surprise",
+    postings = materialize(debits)
+    pairs = materialize(postings.groupBy(*_PAIR).agg(*columns(*(f"{sql} AS {name}" for name, sql in _HABITS.items()))))
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in _HABITS]
+    per_account = pairs.groupBy("debet_account_rk").agg(*columns(*totals, "count_if(postings = 1) AS one_off_payees"))
+    habits, bank = materialize_measured(per_account, *totals)
+
+    surprises = {
+        "amount": _amount_surprise(bank),
+        "weekday": _weekday_surprise(bank),
+        "counterparty": _COUNTERPARTY_SURPRISE,
+    }
+    with_pair = lookup(postings, pairs.selectExpr(*_PAIR, "postings AS pair_postings"), _PAIR)
+    judged = lookup(with_pair, habits, ["debet_account_rk"], like=postings).selectExpr(
+        *_POSTING, *(f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items())
     )
-    ranked = listed(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in _ASPECTS)
-    score = " + ".join(f"{aspect}_surprise" for aspect in _ASPECTS)
-    return surprises.selectExpr("*", f"{score} AS anomaly_score", f"greatest({ranked}).aspect AS main_reason")
+    score = " + ".join(f"{aspect}_surprise" for aspect in surprises)
+    ranked = listed(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in surprises)
+    return judged.selectExpr("*", f"{score} AS anomaly_score", f"greatest({ranked}).aspect AS main_reason")
 
 
-def _amount_surprise(bank: dict) -> str:
+def _amount_surprise(bank: Mapping[str, float]) -> str:
     """Half the squared z-score of the log amount; 0 without an amount."""
 
-    def expected(moment: str, own: str) -> str:
-        prior = literal(_PRIOR_POSTINGS * bank[moment] / max(bank["sizes"], 1))
-        return f"(({moment} - {own} + {prior}) / (sizes - 1 + {_PRIOR_POSTINGS}))"
+    def expected(habit: str, own: str) -> str:
+        prior = literal(_PRIOR_POSTINGS * bank[habit] / max(bank["sizes"], 1))
+        return f"(({habit} - {own} + {prior}) / (sizes - 1 + {_PRIOR_POSTINGS}))"
 
     mean = expected("size_sum", "size")
     variance = f"greatest({expected('size_squares', 'size * size')} - pow({mean}, 2), {_MIN_VARIANCE})"
     return f"coalesce(pow(size - {mean}, 2) / (2 * {variance}), 0)"
 
 
-def _weekday_surprise(bank: dict) -> str:
+def _weekday_surprise(bank: Mapping[str, float]) -> str:
     """How much rarer the weekday is for the account than its favourite one."""
-    shares = [(bank[f"on_weekday_{day}"] + 1) / (bank["postings"] + len(_WEEKDAYS)) for day in _WEEKDAYS]
-    counts = [
-        f"on_weekday_{day} - int(weekday = {day}) + {literal(_PRIOR_POSTINGS * share)}" for day, share in enumerate(shares)
-    ]
-    return f"ln(greatest({listed(counts)}) / get(array({listed(counts)}), weekday))"
 
+    def expected(day: int) -> str:
+        share = (bank[f"on_weekday_{day}"] + 1) / (bank["postings"] + len(_WEEKDAYS))
+        return f"on_weekday_{day} - int(weekday = {day}) + {literal(_PRIOR_POSTINGS * share)}"
 
-def _counterparty_surprise() -> str:
-    """For a payee seen only here, how rarely the account pays someone new (the Good-Turing estimate).
-
-    The surprise fades as the same payee comes back.
-    """
-    return "ln(postings / greatest(one_off_payees, 1)) / pair_postings"
+    counts = listed(map(expected, _WEEKDAYS))
+    return f"ln(greatest({counts}) / get(array({counts}), weekday))"

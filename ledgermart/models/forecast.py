@@ -23,8 +23,8 @@ def turnover_forecast(legs: DataFrame, history: Period, horizon: Period) -> Data
     """
     days = _daily_values(legs, history, horizon)
     past = days.where(within("on_date", history))
-    bank = past.groupBy("on_date", "weekday").agg(*columns("sum(value) AS value"))
-    bank_factors = _weekday_factors(bank.selectExpr("*", "'' AS ledger_account")).selectExpr("weekday", "factor AS common")
+    bank = past.groupBy("on_date", "weekday").agg(*columns("sum(value) AS value", "'all' AS ledger_account"))
+    bank_factors = _weekday_factors(bank).selectExpr("weekday", "factor AS common")
     own_weight = f"known_legs / (known_legs + {_LEGS_FOR_OWN_PATTERN})"
     seasonal = (
         days.join(_weekday_factors(past), ["ledger_account", "weekday"], "left")

@@ -34,19 +34,23 @@ def labelled_versions(deals: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def holiday_uptake(deals: DataFrame, holidays: DataFrame, cut_off: date) -> DataFrame:
-    """The ``probability`` of a holiday for versions starting from ``cut_off``, by logistic regression on earlier ones."""
+    """The ``probability`` of a holiday for versions from ``cut_off`` on, by logistic regression on earlier ones."""
     earlier = f"effective_from_date < {literal(cut_off)}"
     versions, history = materialize_measured(
-        labelled_versions(deals, holidays), f"count_if({earlier}) AS seen", f"count_if({earlier} AND took_holiday) AS taken"
+        labelled_versions(deals, holidays),
+        f"count_if({earlier}) AS seen",
+        f"count_if({earlier} AND took_holiday) AS taken",
     )
     result = [*DEALS.key, "took_holiday"]
     if history["taken"] in (0, history["seen"]):
         # With one outcome or none to learn from, the rule of succession is all that can be said.
         prior = literal((history["taken"] + 1) / (history["seen"] + 2))
         return versions.where(f"NOT {earlier}").selectExpr(*result, f"{prior} AS probability")
-    hashed = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS).transform(versions)
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hashed = hasher.transform(versions)
     regression = LogisticRegression(regParam=5 / history["seen"], standardization=False, maxIter=25, tol=1e-4)
     model = regression.fit(hashed.where(earlier).selectExpr("features", "double(took_holiday) AS label"))
+    # A fitted model holds on to its session, which cannot be sent to tasks, so the score is spelled out.
     weights = f"from_json({literal(json.dumps(model.coefficients.toArray().tolist()))}, 'array<double>')"
     terms = f"zip_with(features.indices, features.values, (bucket, value) -> {weights}[bucket] * value)"
     log_odds = f"aggregate({terms}, {literal(model.intercept)}, (sum, term) -> sum + term)"

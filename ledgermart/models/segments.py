@@ -44,7 +44,8 @@ def account_segments(legs: DataFrame, segments: int = 5, seed: int = 1) -> DataF
         return f"(log1p({name}) - {literal(centre)}) / {literal(spread)}" if spread else "0D"
 
     points = behaviour.selectExpr("*", f"array({listed(map(standardised, FEATURES))}) AS features")
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points.select(array_to_vector("features").alias("features")))
+    vectors = points.select(array_to_vector("features").alias("features"))
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors)
     distances = [
         " + ".join(f"pow(features[{axis}] - {literal(float(value))}, 2)" for axis, value in enumerate(centre))
         for centre in model.clusterCenters()

@@ -26,7 +26,10 @@ def upsert(
     given, defaults = given or {}, defaults or {}
     values = [name for name in stored.columns if name not in keys]
     # The struct tells a null that was given from a column that was never given.
-    last_given = [f"max_by(struct({n} AS value), if({given.get(n, 'true')}, {order}, NULL)) AS _new_{n}" for n in values]
+    last_given = [
+        f"max_by(struct({name} AS value), if({given.get(name, 'true')}, {order}, NULL)) AS _new_{name}"
+        for name in values
+    ]
     final_changes = changes.groupBy(*keys).agg(*columns(*last_given))
 
     def merged(name: str) -> str:

@@ -45,7 +45,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         return nodes.selectExpr("node", "0D AS score")
 
     # Every step has the same shape and must keep the links' partitioning, so there is nothing to adapt.
-    session = child_session(edges.sparkSession, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": False})
+    settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": False}
+    session = child_session(edges.sparkSession, settings)
     weights, nodes = reopen(weights, session), reopen(nodes, session)
     key = ["node", "shard"] if graph["sharded"] else ["node"]
     links = _links(weights, nodes).repartition(*key).persist()

@@ -27,9 +27,8 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int =
     """
     hops = edges.where("source <> target").selectExpr("source", "day AS departure", "target", "day AS arrival")
     hops = materialize(hops.distinct())
-    reached = materialize(
-        origins.distinct().selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival", "true AS improved")
-    )
+    starts = origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival", "true AS improved")
+    reached = materialize(starts.distinct())
     shortcuts = None
     for passes in count(1):
         offers = _offers(reached.where("improved"), hops)
@@ -57,7 +56,9 @@ def _accepted(reached: DataFrame, offers: DataFrame) -> DataFrame:
     )
     return candidates.groupBy("node").agg(
         *columns(
-            "bool_or(is_origin) AS is_origin", "min(arrival) AS arrival", "NOT (min(arrival) <=> min(known)) AS improved"
+            "bool_or(is_origin) AS is_origin",
+            "min(arrival) AS arrival",
+            "min(arrival) IS DISTINCT FROM min(known) AS improved",
         )
     )
 

@@ -60,7 +60,8 @@ ACCOUNT_STATEMENT = query("""
 
 AVERAGE_BALANCES = query("""
     SELECT account_rk, month_start, valid_days, active_days,
-        CAST(CAST(sign(units) * ((2 * abs(units) + known) // (2 * known)) AS DECIMAL(28,0)) * 0.00000001 AS DECIMAL(23,8))
+        CAST(CAST(sign(units) * ((2 * abs(units) + known) // (2 * known)) AS DECIMAL(28,0))
+            * 0.00000001 AS DECIMAL(23,8))
             AS avg_balance_rub,
         min_balance_rub, max_balance_rub
     FROM (
@@ -72,7 +73,8 @@ AVERAGE_BALANCES = query("""
 
 CURRENCY_REVALUATION = query(f"""
     SELECT on_date, account_rk, a.currency_rk, balance_out, balance_out_rub, {exact('r.reduced_cource')} AS rate,
-        {times('balance_out', 'rate')} AS revalued_rub, CAST(revalued_rub - balance_out_rub AS DECIMAL(23,8)) AS difference_rub
+        {times('balance_out', 'rate')} AS revalued_rub,
+        CAST(revalued_rub - balance_out_rub AS DECIMAL(23,8)) AS difference_rub
     FROM balances JOIN account_days a USING (on_date, account_rk)
     LEFT JOIN {in_force('md_exchange_rate_d', 'currency_rk', 'a.currency_rk', 'a.on_date')} r ON true
     WHERE on_date = last_day(on_date) AND currency_code NOT IN ('810', '643')""")
@@ -86,7 +88,8 @@ NEGATIVE_BALANCE_SPELLS = query("""
     GROUP BY account_rk, island""")
 
 DORMANT_ACCOUNTS = query("""
-    SELECT account_rk, last_active_date, CAST(on_date - last_active_date AS INT) AS idle_days, balance_out, balance_out_rub
+    SELECT account_rk, last_active_date, CAST(on_date - last_active_date AS INT) AS idle_days,
+        balance_out, balance_out_rub
     FROM balances b, LATERAL (
         SELECT max(t.on_date) AS last_active_date FROM turnover t
         WHERE t.account_rk = b.account_rk AND t.on_date < DATE '2018-03-01')

@@ -16,7 +16,8 @@ def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and inverted intervals in the four versioned dimensions."""
     tables = Snapshot(spark, data_dir)
     versioned = {ACCOUNTS: ACCOUNT_VERSIONS, CURRENCIES: CURRENCY_VERSIONS, RATES: RATE_VERSIONS, CHART: CHART_VERSIONS}
-    return dimensions.interval_audit({table.name: (tables.read(table), versions) for table, versions in versioned.items()})
+    audited = {table.name: (tables.read(table), versions) for table, versions in versioned.items()}
+    return dimensions.interval_audit(audited)
 
 
 def account_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:

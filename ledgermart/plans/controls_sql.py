@@ -50,7 +50,8 @@ ACCOUNT_DICTIONARY_CHECK = """
     WHERE problem IS NOT NULL"""
 
 REPEATED_POSTINGS = f"""
-    SELECT * EXCLUDE (load_date), count(*) AS copies, min(load_date) AS first_load_date, max(load_date) AS last_load_date
+    SELECT * EXCLUDE (load_date), count(*) AS copies, min(load_date) AS first_load_date,
+        max(load_date) AS last_load_date
     FROM {_EXACT_POSTINGS} GROUP BY ALL HAVING copies > 1"""
 
 REVERSAL_MATCHING = f"""
@@ -58,32 +59,37 @@ REVERSAL_MATCHING = f"""
     FROM (SELECT * FROM {_EXACT_POSTINGS} WHERE credit_amount < 0 AND debet_amount < 0) r, LATERAL (
         SELECT count(*) AS candidates, max(o.oper_date) AS original_date FROM {_EXACT_POSTINGS} o
         WHERE o.credit_account_rk = r.credit_account_rk AND o.debet_account_rk = r.debet_account_rk
-            AND o.credit_amount = -r.credit_amount AND o.debet_amount = -r.debet_amount AND o.oper_date <= r.oper_date)"""
+            AND o.credit_amount = -r.credit_amount AND o.debet_amount = -r.debet_amount
+            AND o.oper_date <= r.oper_date)"""
 
 DROPPED_POSTING_LEGS = query(f"""
     SELECT account_rk,
         CASE WHEN versions = 0 THEN 'unknown' WHEN later = versions THEN 'not_yet_open' WHEN later = 0 THEN 'closed'
             ELSE 'between_versions' END AS reason,
         count(*) AS legs, min(oper_date) AS first_date, max(oper_date) AS last_date,
-        {total("if(side = 'debet', amount, 0)")} AS debet_amount, {total("if(side = 'credit', amount, 0)")} AS credit_amount
+        {total("if(side = 'debet', amount, 0)")} AS debet_amount,
+        {total("if(side = 'credit', amount, 0)")} AS credit_amount
     FROM legs l, LATERAL (
         SELECT count(*) AS versions, count(*) FILTER (data_actual_date > l.oper_date) AS later
         FROM md_account_d a WHERE a.account_rk = l.account_rk)
     WHERE NOT booked GROUP BY ALL""")
 
 MISSING_RATES = query(f"""
-    SELECT d.currency_rk, oper_date, if(r.currency_rk IS NULL, 'no_rate_row', 'null_rate') AS reason, legs, accounts, amount,
+    SELECT d.currency_rk, oper_date, if(r.currency_rk IS NULL, 'no_rate_row', 'null_rate') AS reason,
+        legs, accounts, amount,
         (SELECT arg_max({exact('x.reduced_cource')}, x.data_actual_date) FROM md_exchange_rate_d x
             WHERE x.currency_rk = d.currency_rk AND x.data_actual_date <= oper_date
                 AND {exact('x.reduced_cource')} IS NOT NULL) AS last_known_rate
     FROM (
-        SELECT currency_rk, oper_date, count(*) AS legs, count(DISTINCT account_rk) AS accounts, {total('amount')} AS amount
+        SELECT currency_rk, oper_date, count(*) AS legs, count(DISTINCT account_rk) AS accounts,
+            {total('amount')} AS amount
         FROM legs WHERE currency_code NOT IN ('810', '643') GROUP BY ALL) d
     LEFT JOIN {in_force('md_exchange_rate_d', 'currency_rk', 'd.currency_rk', 'd.oper_date')} r ON true
     WHERE {exact('r.reduced_cource')} IS NULL""")
 
 DOUBLE_ENTRY_CHECK = query(f"""
-    SELECT d.oper_date, count(*) AS postings, {total('d.amount_rub')} AS debet_rub, {total('c.amount_rub')} AS credit_rub,
+    SELECT d.oper_date, count(*) AS postings, {total('d.amount_rub')} AS debet_rub,
+        {total('c.amount_rub')} AS credit_rub,
         CAST(debet_rub - credit_rub AS DECIMAL(23,8)) AS difference_rub,
         count(*) FILTER (d.amount IS NULL OR c.amount IS NULL) AS incomplete,
         count(*) FILTER (NOT d.booked OR NOT c.booked) AS unbooked,

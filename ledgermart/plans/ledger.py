@@ -9,7 +9,7 @@ from ledgermart.jobs import account_marts, restatements
 from ledgermart.marts import dimensions
 from ledgermart.marts.ledger import Ledger
 from ledgermart.plans.dates import JANUARY, JANUARY_REPORT_DATE, QUARTER, YEAR_END
-from ledgermart.schemas import ACCOUNTS, BALANCES, CURRENCIES, POSTINGS
+from ledgermart.schemas import ACCOUNTS, BALANCES, CURRENCIES
 from ledgermart.sources.snapshot import Snapshot
 from ledgermart.sources.warehouse import Warehouse
 
@@ -57,8 +57,7 @@ def build_account_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close January as known on its report date, then work in the later arrivals; returns the changed balances."""
     warehouse = Warehouse.rehearsal(spark, data_dir)
-    known = restatements.known_by(warehouse.read(POSTINGS), JANUARY_REPORT_DATE)
-    account_marts.build_account_marts(warehouse, JANUARY, known)
+    account_marts.build_account_marts(warehouse, JANUARY, restatements.known_by(warehouse, JANUARY_REPORT_DATE))
     return restatements.restate_late_postings(warehouse, JANUARY_REPORT_DATE)
 
 

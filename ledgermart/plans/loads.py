@@ -56,13 +56,15 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six detail tables from CSV files and return the outcome of each delivery."""
     input_dir = _restored_files(spark, data_dir, DETAIL_TABLES)
-    return loads.as_report(spark, loads.load_detail_layer(Warehouse.rehearsal(spark, data_dir), input_dir, skip_faulty=True))
+    outcomes = loads.load_detail_layer(Warehouse.rehearsal(spark, data_dir), input_dir, skip_faulty=True)
+    return loads.as_report(spark, outcomes)
 
 
 def reload_loan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load deals and products from CSV files and return the outcome of each delivery."""
     input_dir = _restored_files(spark, data_dir, LOAN_SOURCES)
-    return loads.as_report(spark, loads.reload_loan_sources(Warehouse.rehearsal(spark, data_dir), input_dir, skip_faulty=True))
+    outcomes = loads.reload_loan_sources(Warehouse.rehearsal(spark, data_dir), input_dir, skip_faulty=True)
+    return loads.as_report(spark, outcomes)
 
 
 def import_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def database_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None, table: str = POSTINGS.name) -> DataFrame:
+def database_roundtrip(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = POSTINGS.name
+) -> DataFrame:
     """Append the postings to ``table`` in the database at ``url``, or in an embedded one, and read them back."""
     postings = Snapshot(spark, data_dir).read(POSTINGS).drop("load_date")
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:

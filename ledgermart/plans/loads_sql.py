@@ -19,7 +19,8 @@ _VALUE_COLUMNS = {"string": "as_text", "date": "as_date", "double": "as_double"}
 def _records(table: Table) -> str:
     """The typed records of ``table``'s accepted deliveries."""
     values = ", ".join(
-        f"CAST(max({_VALUE_COLUMNS.get(f.sql_type, 'as_decimal')}) FILTER (name = '{f.name}') AS {f.sql_type}) AS {f.name}"
+        f"CAST(max({_VALUE_COLUMNS.get(f.sql_type, 'as_decimal')}) FILTER (name = '{f.name}') AS {f.sql_type})"
+        f" AS {f.name}"
         for f in table.delivered_fields
     )
     return f"""
@@ -39,7 +40,8 @@ def _loaded(table: Table, stored: str | None = None, delivered: str = "true") ->
             f.name
             if f.name in table.key
             else f"""if(count(*) {last_given.format(f.name)} = 0, {"NULL" if f.default is None else f.default},
-                last({f.name} ORDER BY batch_no NULLS FIRST, file_no, line_no) {last_given.format(f.name)}) AS {f.name}"""
+                last({f.name} ORDER BY batch_no NULLS FIRST, file_no, line_no)
+                    {last_given.format(f.name)}) AS {f.name}"""
             for f in table.fields
         )
         return f"SELECT {values} FROM (SELECT * FROM {stored} UNION ALL BY NAME SELECT * FROM {records}) GROUP BY ALL"
@@ -93,15 +95,18 @@ VIEWS = {
         SELECT {_LINE}, if(regexp_matches(table_name, '^(ft|md)_'), ';', ',') AS separator,
             CASE WHEN encoding = 'utf-8' THEN decode(unhex(content)) ELSE array_to_string(
                 [chr(if(encoding = 'cp1251', {_CP1251_CODES}[code + 1], code))
-                    FOR code IN [CAST('0x' || pair AS INT) FOR pair IN regexp_extract_all(content, '..')]], '') END AS text
-        FROM (SELECT {_LINE}, regexp_replace(hex(line_bytes)[if(has_bom, 7, 1):], '0D$', '') AS content FROM marked_lines)
+                    FOR code IN [CAST('0x' || pair AS INT) FOR pair IN regexp_extract_all(content, '..')]],
+                        '') END AS text
+        FROM (SELECT {_LINE}, regexp_replace(hex(line_bytes)[if(has_bom, 7, 1):], '0D$', '') AS content
+            FROM marked_lines)
         JOIN encodings USING ({_FILE}) WHERE content <> ''""",
     "split_lines": f"""
         SELECT {_LINE}, line_no = min(line_no) OVER (PARTITION BY {_FILE}) AS is_header,
             [replace(parts[1], '""', '"') || parts[2] FOR parts IN list_zip(
                 [coalesce(inside, '') FOR inside IN regexp_extract_all(separator || text, pattern, 1)],
                 regexp_extract_all(separator || text, pattern, 2))] AS texts
-        FROM (SELECT *, separator || '(?:"((?:[^"]|"")*)"?)?([^' || separator || ']*)' AS pattern FROM decoded_lines)""",
+        FROM (SELECT *, separator || '(?:"((?:[^"]|"")*)"?)?([^' || separator || ']*)' AS pattern
+            FROM decoded_lines)""",
     "headers": f"SELECT {_LINE}, [lower(name) FOR name IN texts] AS names FROM split_lines WHERE is_header",
     "text_records": f"""
         SELECT {_FILE}, r.line_no, names, [nullif(text, '') FOR text IN list_resize(texts, len(names))] AS fields,

@@ -45,7 +45,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored against delivered deals and products, per effective period."""
-    return jobs.compare_with_deliveries(Snapshot(spark, data_dir), Deliveries(read_inbox(spark, data_dir, LOAN_SOURCES)))
+    deliveries = Deliveries(read_inbox(spark, data_dir, LOAN_SOURCES))
+    return jobs.compare_with_deliveries(Snapshot(spark, data_dir), deliveries)
 
 
 def deal_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ DEAL_CLIENT_AS_OF = f"""
 HOLIDAY_SPELLS = """
     WITH periods AS (
         SELECT DISTINCT deal_rk, loan_holiday_start_date AS first_day,
-            coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date, loan_holiday_last_possible_date) AS last_day
+            coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date, loan_holiday_last_possible_date)
+                AS last_day
         FROM rd_loan_holiday WHERE deal_rk IS NOT NULL AND first_day <= last_day),
     openers AS (
         SELECT DISTINCT deal_rk, first_day AS from_date FROM periods p
@@ -86,5 +87,6 @@ HOLIDAY_EXPOSURE = f"""
             PARTITION BY on_date, deal_rk
             ORDER BY effective_from_date DESC, deal_sum DESC NULLS LAST, product_rk DESC NULLS LAST) = 1)
     SELECT on_date, product_rk, count(*) AS deals, {total('p.deal_sum', 'DECIMAL(38,8)')} AS deal_sum,
-        count(*) FILTER (resting) AS holiday_deals, {total('if(resting, p.deal_sum, 0)', 'DECIMAL(38,8)')} AS holiday_sum
+        count(*) FILTER (resting) AS holiday_deals,
+        {total('if(resting, p.deal_sum, 0)', 'DECIMAL(38,8)')} AS holiday_sum
     FROM portfolio p GROUP BY on_date, product_rk"""

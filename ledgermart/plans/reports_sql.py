@@ -4,7 +4,11 @@ from ledgermart.plans import ledger_sql
 from ledgermart.plans.ledger_sql import query, total
 from ledgermart.schemas import FORM_101, FORM_101_FIGURES
 
-CURRENCY_CLASSES = {"rub": "currency_code IN ('810', '643')", "val": "currency_code NOT IN ('810', '643')", "total": "true"}
+CURRENCY_CLASSES = {
+    "rub": "currency_code IN ('810', '643')",
+    "val": "currency_code NOT IN ('810', '643')",
+    "total": "true",
+}
 
 _MEASURES = ", ".join(
     f"{total(f'CASE WHEN {covered} THEN {figure} END')} AS {figure}_{ending},"
@@ -15,11 +19,13 @@ _MEASURES = ", ".join(
 
 VIEWS = {
     **ledger_sql.VIEWS,
-    "report_months": "SELECT min(on_date) AS from_date, max(on_date) AS to_date FROM quarter_days GROUP BY month(on_date)",
+    "report_months": """
+        SELECT min(on_date) AS from_date, max(on_date) AS to_date FROM quarter_days GROUP BY month(on_date)""",
     "counted_accounts": """
         SELECT from_date, to_date, account_rk, left(account_number, 5) AS ledger_account,
             char_type AS characteristic, currency_code
-        FROM report_months JOIN md_account_d ON greatest(from_date, data_actual_date) <= least(to_date, data_actual_end_date)
+        FROM report_months JOIN md_account_d
+            ON greatest(from_date, data_actual_date) <= least(to_date, data_actual_end_date)
         QUALIFY row_number() OVER (PARTITION BY from_date, account_rk ORDER BY data_actual_date DESC) = 1""",
     "chart_places": """
         SELECT from_date, CAST(ledger_account AS VARCHAR) AS ledger_account, chapter, section_number

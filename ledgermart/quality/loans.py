@@ -56,7 +56,11 @@ def changed_deal_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
         DEALS.columns,
     )
     versions = copies.groupBy(*DEALS.key).agg(
-        *columns("bool_or(stored_rows <> new_rows) AS differs", "sum(stored_rows) AS stored_rows", "sum(new_rows) AS new_rows")
+        *columns(
+            "bool_or(stored_rows <> new_rows) AS differs",
+            "sum(stored_rows) AS stored_rows",
+            "sum(new_rows) AS new_rows",
+        )
     )
     change_type = "CASE WHEN stored_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"
     return versions.where("differs").selectExpr(*DEALS.key, f"{change_type} AS change_type", "stored_rows", "new_rows")
@@ -82,4 +86,5 @@ def _missing_versions(needing: DataFrame, available: DataFrame, table: Table) ->
 
 
 def _periods(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    return union_all(rows.selectExpr(f"{literal(table.name)} AS table_name", *_PERIOD[1:]) for table, rows in tables.items())
+    named = (rows.selectExpr("*", f"{literal(table.name)} AS table_name") for table, rows in tables.items())
+    return union_all(rows.selectExpr(*_PERIOD) for rows in named)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermart.functions.money import from_double, money, total
 from ledgermart.functions.sql import columns, so_far
@@ -13,7 +14,8 @@ from ledgermart.operators.merge import add_up
 from ledgermart.operators.temporal import covers, date_span, join_dense_timeline, timeline
 from ledgermart.sources.scratch import materialize
 
-_TRANSFER = ["credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
+_ACCOUNTS, _AMOUNTS = ["credit_account_rk", "debet_account_rk"], ["credit_amount", "debet_amount"]
+_TRANSFER = [*_ACCOUNTS, *_AMOUNTS]
 _BOTH_NEGATIVE = "credit_amount < 0 AND debet_amount < 0"
 
 
@@ -30,7 +32,8 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
 def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and reason, the legs that the turnover mart drops because no version is valid on their day."""
     valid = account_timeline(accounts, date_span(postings, "oper_date"))
-    dropped = join_where(daily_sums(postings), valid, ["account_rk"], "left", covers("on_date")).where("valid_from IS NULL")
+    placed = join_where(daily_sums(postings), valid, ["account_rk"], "left", covers("on_date"))
+    dropped = placed.where("valid_from IS NULL")
     starts = accounts.groupBy("account_rk").agg(
         *columns("min(data_actual_date) AS first_start", "max(data_actual_date) AS last_start")
     )
@@ -68,7 +71,10 @@ def missing_rates(postings: DataFrame, accounts: DataFrame, rates: DataFrame) ->
     )
     unquoted = with_rate(currency_days, rates, "oper_date", period).where("quoted_rate IS NULL")
     never_ending_quotes = rates.selectExpr(
-        "currency_rk", "data_actual_date", "date(NULL) AS data_actual_end_date", f"{from_double('reduced_cource')} AS quote"
+        "currency_rk",
+        "data_actual_date",
+        "date(NULL) AS data_actual_end_date",
+        f"{from_double('reduced_cource')} AS quote",
     ).where("quote IS NOT NULL")
     last_quotes = timeline(never_ending_quotes, RATE_VERSIONS, ["quote AS last_known_rate"], period)
     return join_dense_timeline(unquoted, last_quotes, "currency_rk", "oper_date", period).selectExpr(
@@ -110,7 +116,7 @@ def reversal_matching(postings: DataFrame) -> DataFrame:
     reversals = materialize(reversals.where(_BOTH_NEGATIVE))
     reversed_days = reversals.distinct().selectExpr("*", "0 AS originals", "1 AS reversed")
     negated = postings.where("credit_amount > 0 AND debet_amount > 0").selectExpr(
-        "oper_date", *_TRANSFER[:2], *(f"-{name} AS {name}" for name in _TRANSFER[2:])
+        "oper_date", *_ACCOUNTS, *(f"-{name} AS {name}" for name in _AMOUNTS)
     )
     originals = lookup(_with_exact_amounts(negated), reversals.selectExpr(*_TRANSFER).distinct(), _TRANSFER, "inner")
     days = add_up(reversed_days, originals.selectExpr("*", "1 AS originals", "0 AS reversed"), reversals.columns)
@@ -125,5 +131,4 @@ def reversal_matching(postings: DataFrame) -> DataFrame:
 
 
 def _with_exact_amounts(postings: DataFrame) -> DataFrame:
-    amounts = ("credit_amount", "debet_amount")
-    return postings.selectExpr(*(f"{from_double(name)} AS {name}" if name in amounts else name for name in postings.columns))
+    return postings.withColumns({name: F.expr(from_double(name)) for name in _AMOUNTS})

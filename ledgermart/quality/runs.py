@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.sql import columns, literal, one_of
+from ledgermart.functions.sql import columns, one_of
 from ledgermart.operators.frames import constant_rows
 from ledgermart.periods import DAY, Period
 from ledgermart.sources.run_log import BALANCE_TASK, FAILED, OPENING_TASK, SUCCESS, TURNOVER_TASK
@@ -30,9 +30,9 @@ def run_summary(log: DataFrame) -> DataFrame:
 
 def hourly_runs(log: DataFrame) -> DataFrame:
     """Runs, failures and rows per clock hour, with the task that failed last. ``log`` may be a stream."""
-    parts = "year(start_time), month(start_time), day(start_time), hour(start_time)"
+    hour = "make_timestamp_ntz(year(start_time), month(start_time), day(start_time), hour(start_time), 0, 0)"
     last_failed = f"max_by(task_name, if(status = '{FAILED}', struct(start_time, id), NULL)) AS last_failed_task"
-    return log.groupBy(*columns(f"make_timestamp_ntz({parts}, 0, 0) AS hour_start")).agg(*columns(*_RUN_COUNTS, last_failed))
+    return log.groupBy(*columns(f"{hour} AS hour_start")).agg(*columns(*_RUN_COUNTS, last_failed))
 
 
 def stale_mart_days(log: DataFrame, period: Period) -> DataFrame:
@@ -63,7 +63,8 @@ def stale_mart_days(log: DataFrame, period: Period) -> DataFrame:
         .selectExpr("on_date", "turnover.id AS turnover_run", "balance.id AS balance_run", state)
     )
     first_stale = days.where("state <> 'fresh'").selectExpr("min(on_date)").scalar()
-    return days.withColumn("first_stale", first_stale).selectExpr(*days.columns, "(on_date >= first_stale) IS TRUE AS rerun")
+    rerun = "(on_date >= first_stale) IS TRUE AS rerun"
+    return days.withColumn("first_stale", first_stale).selectExpr(*days.columns, rerun)
 
 
 def _tasks_behind(day: date, period: Period) -> dict[str, str]:

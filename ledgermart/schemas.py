@@ -165,7 +165,8 @@ CHART = Table(
         Field("ledger_account", BIGINT, required=True),
         Field("ledger_account_name", TEXT, max_length=153),
         Field("characteristic", TEXT, max_length=1),
-        *_fields("is_resident is_reserve is_reserved is_loan is_reserved_assets is_overdue is_interest", INT, default=0),
+        *_fields("is_resident is_reserve is_reserved is_loan", INT, default=0),
+        *_fields("is_reserved_assets is_overdue is_interest", INT, default=0),
         Field("pair_account", TEXT, max_length=5),
         Field("start_date", DATE, required=True),
         Field("end_date", DATE),

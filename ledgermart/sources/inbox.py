@@ -29,6 +29,7 @@ from ledgermart.sources.snapshot import Snapshot
 
 # The names under which the loan system, and our own export, deliver these tables.
 _OTHER_NAMES = {DEALS: "deal_info", PRODUCTS: "product_info", FORM_101_COPY: FORM_101.name}
+_FILE = ["table_name", "batch_no", "file_no"]
 _SPLIT = ["path", "block_start"]
 
 
@@ -70,9 +71,8 @@ def read_inbox(spark: SparkSession, folder: str, tables: Sequence[Table]) -> Dat
 
 def write_inbox(lines: DataFrame, folder: str) -> None:
     """Restore archived lines as files in a new ``folder``. A long file is written in parts, by several tasks."""
-    *file, line_no = EXTRACT_LINES.key
-    ordered = lines.repartitionByRange(*file, line_no).sortWithinPartitions(*file, line_no)
-    ordered.selectExpr(*file, "string(line_bytes)").write.partitionBy(*file).text(folder, lineSep="\n")
+    ordered = lines.repartitionByRange(*_FILE, "line_no").sortWithinPartitions(*_FILE, "line_no")
+    ordered.selectExpr(*_FILE, "string(line_bytes)").write.partitionBy(*_FILE).text(folder, lineSep="\n")
 
 
 def _entry_names(table: Table) -> list[str]:
@@ -99,9 +99,9 @@ def _numbered_splits(raw: DataFrame, root: str, entries: dict[str, Table]) -> Da
     )
     file_order = r"try_cast(regexp_extract(file_name, r'^(?:file_no=)?(-?\d+)', 1) AS BIGINT), file_name, entry"
     numbered = placed.selectExpr("*", f"bigint(dense_rank() {over(['table_name', 'batch_no'], file_order)}) AS file_no")
-    earlier = before(EXTRACT_LINES.key[:-1], "length(path), path, block_start")
+    earlier = before(_FILE, "length(path), path, block_start")
     # The text reader drops a byte-order mark silently; it shows as two or three bytes missing from the lines.
     lost_bom = f"block_start = 0 AND file_size - sum(bytes) {over(['path'])} IN (2, 3) AS lost_bom"
     return numbered.selectExpr(
-        *_SPLIT, *EXTRACT_LINES.key[:-1], "first_position", f"coalesce(sum(lines) {earlier}, 0) AS lines_before", lost_bom
+        *_SPLIT, *_FILE, "first_position", f"coalesce(sum(lines) {earlier}, 0) AS lines_before", lost_bom
     )

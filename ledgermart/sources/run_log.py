@@ -58,9 +58,8 @@ def record(warehouse: Warehouse, runs: Sequence[Run]) -> None:
     A failure to log is reported but never fails the work it describes.
     """
     try:
-        given_ids = [run.id for run in runs if run.id is not None]
-        logged_rows = warehouse.read(RUN_LOG).where(one_of("id", given_ids)).select("id").collect() if given_ids else []
-        logged_ids = {row.id for row in logged_rows}
+        warehouse.prepare(RUN_LOG)
+        logged_ids = _logged_ids(warehouse, [run.id for run in runs if run.id is not None])
         rows = [_as_row(run) for run in runs if run.id not in logged_ids]
         if rows:
             warehouse.append(RUN_LOG, constant_rows(warehouse.spark, RUN_LOG.schema, rows))
@@ -87,6 +86,12 @@ def logged(warehouse: Warehouse, task_name: str, *done_with_it: str) -> Iterator
         record(warehouse, [run, *others])
 
 
+def _logged_ids(warehouse: Warehouse, ids: Sequence[int]) -> set[int]:
+    if not ids:
+        return set()
+    return {row.id for row in warehouse.read(RUN_LOG).where(one_of("id", ids)).select("id").collect()}
+
+
 def _as_row(run: Run) -> tuple:
     end_time = max(run.start_time, run.end_time or now())
     seconds = int((end_time - run.start_time).total_seconds())

@@ -1,4 +1,4 @@
-"""A read-only folder of tables, each at ``<folder>/<table>.parquet``."""
+"""Read-only sources of tables."""
 
 from __future__ import annotations
 
@@ -12,13 +12,15 @@ from ledgermart.sources.files import Files
 
 
 class TableSource(Protocol):
-    """Anything that tables can be read from: a ``Snapshot`` or a ``Warehouse``."""
+    """Anything that tables can be read from, such as the classes below or a ``Warehouse``."""
 
     def read(self, table: Table) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A folder with each table at ``<folder>/<table>.parquet``."""
+
     spark: SparkSession
     folder: str
 
@@ -30,3 +32,15 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.location(table))
+
+
+@dataclass(frozen=True, eq=False)
+class Substituted:
+    """``source`` with ``rows`` in place of one of its tables."""
+
+    source: TableSource
+    table: Table
+    rows: DataFrame
+
+    def read(self, table: Table) -> DataFrame:
+        return self.rows if table == self.table else self.source.read(table)

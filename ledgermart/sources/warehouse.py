@@ -9,7 +9,6 @@ to them until they are in place; readers follow that pointer and the next writer
 from __future__ import annotations
 
 import json
-import threading
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -38,7 +37,12 @@ class StreamBatch(NamedTuple):
 
 @dataclass
 class _Control:
-    """What is known about a table beyond its rows."""
+    """What is known about a table beyond its rows.
+
+    ``written`` tells that it no longer reads as the snapshot's. While ``first_write_open``, its folder
+    may hold a part of its first rows. ``staged`` is a folder of new rows that are complete but not yet
+    in place. ``streams`` holds the last micro-batch that each streaming query has applied.
+    """
 
     schema: str
     written: bool = False
@@ -77,7 +81,6 @@ class Warehouse:
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self._snapshot = snapshot
-        self._append_lock = threading.Lock()
 
     @classmethod
     def rehearsal(cls, spark: SparkSession, snapshot_dir: str) -> Warehouse:
@@ -88,7 +91,7 @@ class Warehouse:
         return f"{self.root}/{table.namespace}/{table.name}"
 
     def prepare(self, *tables: Table) -> None:
-        """Create missing namespaces and tables and finish interrupted writes. Writers call this first."""
+        """Create missing namespaces and tables and finish interrupted writes. Every write starts with this."""
         for table in tables:
             self._files.make_folder(self.location(table))
             control = self._control(table)
@@ -151,10 +154,16 @@ class Warehouse:
         return self._control(table).streams.get(batch.stream_id, -1) >= batch.batch_id
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        with self._append_lock:
-            self._adopt(table)
-            _writer(table, _laid_out(table, rows)).mode("append").parquet(self.location(table))
-            self._mark_written(table)
+        """Add ``rows`` to an unpartitioned table. They are written aside and moved in, so appends may overlap."""
+        if table.partition_by:
+            raise ValueError(f"{table.name} is partitioned; replace its partitions instead")
+        self._adopt(table)
+        self.prepare(table)
+        folder = self._staging_folder(table)
+        _laid_out(table, rows).write.parquet(f"{folder}/rows")
+        for name in self._files.names(f"{folder}/rows"):
+            self._files.move(f"{folder}/rows/{name}", f"{self.location(table)}/{name}")
+        self._files.remove(folder)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows``, computed from other tables, the whole content of ``table``. Returns their number."""
@@ -175,6 +184,7 @@ class Warehouse:
         """
         if table.partition_by:
             self._adopt(table)
+        self.prepare(table)
         before = self._control(table)
         streams = before.streams | ({batch.stream_id: batch.batch_id} if batch else {})
         after = replace(before, written=True, first_write_open=False, staged=None, streams=streams)
@@ -182,10 +192,10 @@ class Warehouse:
         if before.first_write_open or not (before.written or self._files.names(self.location(table))):
             # There are no rows to lose, so it is enough that readers ignore the folder meanwhile.
             self._save(table, replace(before, first_write_open=True))
-            _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location(table))
+            _overwrite(table, rows, self.location(table), partition_mode="static")
             self._save(table, after)
         else:
-            folder = self._files.new_folder(f"{self.root}/_staging", table.name)
+            folder = self._staging_folder(table)
             after.staged = f"{folder}/rows"
             _writer(table, rows).parquet(after.staged)
             self._save(table, after)
@@ -193,12 +203,16 @@ class Warehouse:
             self._files.remove(folder)
         return observation.get["rows"]
 
+    def _staging_folder(self, table: Table) -> str:
+        return self._files.new_folder(f"{self.root}/_staging", table.name)
+
     def _publish(self, table: Table, control: _Control) -> None:
         _overwrite(table, self._scan(table, control.staged), self.location(table))
         control.staged = None
         self._save(table, control)
 
     def _overwrite_partitions(self, table: Table, rows: DataFrame, named: Iterable[Partition]) -> int:
+        self.prepare(table)
         folders = {_folder(table, partition) for partition in named}
         rows, observation = _observed(table, _laid_out(table, rows, regroup=len(folders) != 1))
         _overwrite(table, rows, self.location(table))
@@ -210,7 +224,8 @@ class Warehouse:
 
     def _store_empty(self, table: Table, folder: str) -> None:
         if self._files.names(folder):
-            constant_rows(self.spark, table.schema, []).drop(*table.partition_by).write.mode("overwrite").parquet(folder)
+            nothing = constant_rows(self.spark, table.schema, []).drop(*table.partition_by)
+            nothing.write.mode("overwrite").parquet(folder)
         else:
             self._files.make_folder(folder)
 
@@ -226,7 +241,8 @@ class Warehouse:
         paths = [folder] if partitions is None else sorted(f"{folder}/{_folder(table, p)}" for p in partitions)
         if not paths:
             return constant_rows(self.spark, table.schema, [])
-        return self.spark.read.schema(table.schema).option("basePath", folder).parquet(*paths).selectExpr(*table.columns)
+        reader = self.spark.read.schema(table.schema).option("basePath", folder)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
     def _partitions(self, table: Table, path: str) -> list[Partition]:
         found: list[tuple[str, Partition]] = [(path, ())]
@@ -294,5 +310,5 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return rows.write.partitionBy(*table.partition_by)
 
 
-def _overwrite(table: Table, rows: DataFrame, path: str) -> None:
-    _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def _overwrite(table: Table, rows: DataFrame, path: str, partition_mode: str = "dynamic") -> None:
+    _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)

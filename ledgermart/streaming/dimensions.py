@@ -12,7 +12,7 @@ from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.jobs.loads import load_table
 from ledgermart.marts.clients import LATEST_END_FIRST
 from ledgermart.operators.dedup import keep_best
-from ledgermart.schemas import CURRENT_CLIENTS, RUN_LOG, Table
+from ledgermart.schemas import CURRENT_CLIENTS, Table
 from ledgermart.sources import run_log
 from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
 from ledgermart.streaming.state import StreamState
@@ -26,11 +26,12 @@ def load_continuously(warehouse: Warehouse, lines: DataFrame, table: Table) -> D
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
         start_time = run_log.now()
-        warehouse.prepare(table, RUN_LOG)
         outcomes = load_table(warehouse, Deliveries(rows), table)
-        run_log.record(warehouse, [outcome.as_run(start_time, _run_id(batch, outcome.batch_no)) for outcome in outcomes])
+        runs = [outcome.as_run(start_time, _run_id(batch, outcome.batch_no)) for outcome in outcomes]
+        run_log.record(warehouse, runs)
 
-    return StreamState(warehouse, f"load_{table.name}").writer(lines.where(f"table_name = {literal(table.name)}"), apply)
+    own_lines = lines.where(f"table_name = {literal(table.name)}")
+    return StreamState(warehouse, f"load_{table.name}").writer(own_lines, apply)
 
 
 def maintain_unique_clients(warehouse: Warehouse, clients: DataFrame) -> DataStreamWriter:
@@ -41,7 +42,6 @@ def maintain_unique_clients(warehouse: Warehouse, clients: DataFrame) -> DataStr
     table = CURRENT_CLIENTS
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        warehouse.prepare(table)
         if warehouse.has_applied(table, batch):
             return
         arrived = rows.selectExpr("*", "1 AS copies", "trunc(effective_from_date, 'quarter') AS from_quarter")

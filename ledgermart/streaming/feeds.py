@@ -31,11 +31,12 @@ def replay(stream: Callable[..., DataStreamWriter], *histories: tuple[DataFrame,
     """
     spark = histories[0][0].sparkSession
     folders = [scratch_folder(spark, "feed") for _ in histories]
-    files = Files(spark, folders[0])
+    files, feeds = Files(spark, folders[0]), []
     for folder, (rows, order) in zip(folders, histories):
         _with_arrival(rows, order, arrivals).write.partitionBy("arrival").parquet(f"{folder}/waiting")
         files.make_folder(f"{folder}/arrived")
-    writer = stream(*(read_feed(spark, f"{folder}/arrived", rows.schema) for folder, (rows, _) in zip(folders, histories)))
+        feeds.append(read_feed(spark, f"{folder}/arrived", rows.schema))
+    writer = stream(*feeds)
     for arrival in range(1, arrivals + 1):
         for folder in folders:
             if files.exists(f"{folder}/waiting/arrival={arrival}"):

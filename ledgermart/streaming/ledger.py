@@ -85,12 +85,10 @@ def _maintain_sums(
         steps = steps_from_postings(none, ledger.reported, ledger.accounts, ledger.rates, period)
         warehouse.replace_partitions(table, from_steps(steps))
 
-    warehouse.prepare(table)
     state.once("opening", store_opening_state)
     versions = state.static("versions", lasting_versions(ledger.accounts, period))
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        warehouse.prepare(table)
         if warehouse.has_applied(table, batch):
             return
         history, days = _remember_sums(state, rows, batch)

@@ -15,7 +15,6 @@ def maintain_hourly_runs(warehouse: Warehouse, log: DataFrame) -> DataStreamWrit
     """Keep the hourly counts current. Spark's state store holds them: one small row per clock hour."""
 
     def apply(hours: DataFrame, batch: StreamBatch) -> None:
-        warehouse.prepare(HOURLY_RUNS)
         warehouse.replace(HOURLY_RUNS, hours.hint("rebalance"))
 
     return StreamState(warehouse, HOURLY_RUNS.name).writer(hourly_runs(log), apply).outputMode("complete")

@@ -46,6 +46,9 @@ class OddBank:
     def maybe(self, value, null_share=0.1):
         return None if self.random.random() < null_share else value
 
+    def number(self, lowest, highest):
+        return self.maybe(self.random.randint(lowest, highest))
+
     def day(self, earliest=-10, latest=100):
         return NEW_YEAR + timedelta(self.random.randint(earliest, latest))
 
@@ -59,19 +62,22 @@ class OddBank:
         """Versions that overlap, nest, adjoin, leave gaps and end before they start."""
         starts = sorted({self.day(-60, -1), *(self.day() for _ in range(count))})[self.pick(0, 0, 0, 1) :]
         for start, following in zip(starts, [*starts[1:], date(2050, 12, 31)]):
-            yield start, self.pick(open_end, open_end, following - timedelta(1), start + timedelta(self.random.randint(-3, 45)))
+            some_end = start + timedelta(self.random.randint(-3, 45))
+            yield start, self.pick(open_end, open_end, following - timedelta(1), some_end)
 
     def postings(self):
         rows = []
         for _ in range(1_200):
             day, amount = self.day(), self.amount()
             credit = self.pick(BUSY_ACCOUNT, *self.random.choices([*ACCOUNT_KEYS[:25], 900], k=2))
-            debit = self.pick(*ACCOUNT_KEYS[:25], *ACCOUNT_KEYS[-2:], 901, *(ACCOUNT_KEYS[25:30] if day.month == 1 else ()))
+            idle_after_january = ACCOUNT_KEYS[25:30] if day.month == 1 else ()
+            debit = self.pick(*ACCOUNT_KEYS[:25], *ACCOUNT_KEYS[-2:], 901, *idle_after_january)
             arrival = self.maybe(day + timedelta(self.pick(0, 0, 1, 40)))
             rows.append((day, credit, debit, amount, self.pick(amount, amount, self.amount()), arrival))
         for day, credit, debit, *amounts, _ in self.random.choices(rows[:60], k=90):
             rows.append((day + timedelta(self.pick(-2, 0, 3)), credit, debit, *(a and -a for a in amounts), None))
-        return [*rows, *rows[::15], *rows[:3] * 20, (date(2011, 5, 5), 1, 2, 1.0, 1.0), (date(2031, 5, 5), 2, 3, 7.0, 7.0)]
+        strays = [(date(2011, 5, 5), 1, 2, 1.0, 1.0), (date(2031, 5, 5), 2, 3, 7.0, 7.0)]
+        return [*rows, *rows[::15], *rows[:3] * 20, *strays]
 
     def reported_balances(self):
         days = [date(2017, 11, 30), date(2017, 12, 31), date(2018, 1, 31), self.day(40, 89), date(2018, 4, 30)]
@@ -100,7 +106,11 @@ class OddBank:
             usual = round(self.random.uniform(0.01, 80), self.pick(2, 8, 10))
             return self.pick(*[usual] * 6, 1.0, 0.5, 0.0, 1_234_567.89012345, None, float("nan"))
 
-        return [(start, end, key, rate(), CURRENCY_CODES[key]) for key in (2, 3, 4, 5) for start, end in self.intervals(key**2, None)]
+        return [
+            (start, end, key, rate(), CURRENCY_CODES[key])
+            for key in (2, 3, 4, 5)
+            for start, end in self.intervals(key**2, None)
+        ]
 
     def chart(self):
         return [
@@ -130,9 +140,9 @@ class OddBank:
                 self.pick("Кредит", 'на "всё", сразу ', None),
                 self.maybe(Decimal(self.pick("100", "0", "0.00000001", "987654321012345.12345678"))),
                 self.maybe(self.pick(-1, self.random.randint(1, 25))),
-                *(self.maybe(self.random.randint(1, 9)) for _ in range(2)),
+                *(self.number(1, 9) for _ in range(2)),
                 self.maybe(self.day(-900, 0)),
-                *(self.maybe(self.random.randint(1, 7)) for _ in range(2)),
+                *(self.number(1, 7) for _ in range(2)),
                 self.maybe(self.pick("A", "B")),
                 *self.version_period(),
             )
@@ -141,14 +151,18 @@ class OddBank:
         return rows + rows[::10]
 
     def products(self):
-        rows = [(self.maybe(self.random.randint(1, 5)), self.maybe(self.pick("Ипотека", "a, b")), *self.version_period()) for _ in range(20)]
+        rows = [
+            (self.number(1, 5), self.maybe(self.pick("Ипотека", "a, b")), *self.version_period())
+            for _ in range(20)
+        ]
         return rows + rows[::5]
 
     def holidays(self):
         rows = []
         for _ in range(150):
             start = self.day(-365, 60).replace(day=self.pick(1, 11))
-            planned, actual, last = (self.maybe(start + timedelta(self.pick(-1, 0, 9, 8, 30, 95)), 0.4) for _ in range(3))
+            ends = (start + timedelta(self.pick(-1, 0, 9, 8, 30, 95)) for _ in range(3))
+            planned, actual, last = (self.maybe(end, 0.4) for end in ends)
             deal = self.maybe(self.pick(1, self.random.randint(1, 50)))
             terms = (self.maybe("X"), self.maybe(start), planned, actual, self.maybe(True), last)
             rows.append((deal, *terms, *self.version_period()))
@@ -178,19 +192,23 @@ class OddBank:
         for task in orderly:
             runs.append((task, clock, clock := clock + timedelta(minutes=7), "SUCCESS"))
         for _ in range(120):
-            task = self.pick(f"fill_account_{self.pick('turnover', 'balance')}_f_{self.day(5, 40)}", "load_table", "x_2018-1-1")
+            daily_task = f"fill_account_{self.pick('turnover', 'balance')}_f_{self.day(5, 40)}"
+            task = self.pick(daily_task, "load_table", "x_2018-1-1")
             start = clock + timedelta(minutes=self.pick(0, 0, 30, 59, 60, 600))
-            runs.append((task, start, self.maybe(start + timedelta(minutes=1)), self.pick("SUCCESS", "FAILED", "success", None)))
+            end = self.maybe(start + timedelta(minutes=1))
+            runs.append((task, start, end, self.pick("SUCCESS", "FAILED", "success", None)))
         ids = self.random.sample(range(10_000), len(runs))
         return [
-            (run_id, *run, self.maybe(self.random.randint(0, 99)), self.maybe("a\nb", 0.7), self.maybe(self.random.randint(0, 9)))
+            (run_id, *run, self.number(0, 99), self.maybe("a\nb", 0.7), self.number(0, 9))
             for run_id, run in zip(ids, runs)
         ]
 
     def report_lines(self):
-        periods = [(date(2017, 8, 1), date(2017, 8, 31)), (date(2017, 8, 1), None), (None, None), (self.day(), NEW_YEAR)]
+        august = date(2017, 8, 1)
+        periods = [(august, august.replace(day=31)), (august, None), (None, None), (self.day(), NEW_YEAR)]
         amounts = [Decimal("0E-8"), Decimal("-12.50000001"), None]
-        return [(*period, "А", "01234", "П", *self.random.choices(amounts, k=24)) for period in self.random.choices(periods, k=3)]
+        chosen = self.random.choices(periods, k=3)
+        return [(*period, "А", "01234", "П", *self.random.choices(amounts, k=24)) for period in chosen]
 
     def extract_lines(self, stored_deals):
         def deals():
@@ -202,7 +220,9 @@ class OddBank:
             schemas.POSTINGS: self.postings,
             schemas.REPORTED_BALANCES: self.reported_balances,
             schemas.ACCOUNTS: lambda: [(date(2017, 12, self.pick(1, 2)), *row[1:]) for row in self.accounts()[::3]],
-            schemas.CURRENCIES: lambda: [(*row[:3], self.pick("643.0", "036", None), " рубль") for row in self.currencies()],
+            schemas.CURRENCIES: lambda: [
+                (*row[:3], self.pick("643.0", "036", None), " рубль") for row in self.currencies()
+            ],
             schemas.RATES: lambda: [(row[0].replace(day=1), *row[1:]) for row in self.rates()[::3]],
             schemas.CHART: lambda: [{**row, "start_date": row["start_date"].replace(day=1)} for row in self.chart()],
             schemas.DEALS: deals,
@@ -222,7 +242,8 @@ class OddBank:
     def file(self, table, rows, faulty):
         """The lines of a CSV file in some encoding, lacking some optional columns."""
         separator = ";" if table.namespace == "ds" else ","
-        names = [f.name for f in table.delivered_fields if f.required or f.name in table.key or self.random.random() < 0.8]
+        needed = {*table.key, *(field.name for field in table.fields if field.required)}
+        names = [field.name for field in table.delivered_fields if field.name in needed or self.random.random() < 0.8]
         self.random.shuffle(names)
         texts = [separator.join(self.pick(str.upper, str.title)(name) for name in names)]
         texts += [separator.join(self.field(row.get(name), separator) for name in names) for row in rows]

@@ -71,13 +71,15 @@ class File:
         self.key, self.n_lines = key, len(numbered_lines)
         numbers, lines = zip(*sorted(numbered_lines))
         self.has_bom = lines[0].startswith(codecs.BOM_UTF8)
-        self.encoding = next(name for name in ("utf-8", "cp1251", "latin1") if all(_reads(line, name) for line in lines))
+        self.encoding = next(name for name in ("utf-8", "cp1251", "latin1") if _reads(b"\n".join(lines), name))
         contents = [line.removesuffix(b"\r") for line in (lines[0].removeprefix(codecs.BOM_UTF8), *lines[1:])]
         separator = ";" if key[0].startswith(("ft_", "md_")) else ","
         rows = [(n, _split(line.decode(self.encoding), separator)) for n, line in zip(numbers, contents) if line]
         self.header_no, self.names = (rows[0][0], [name.lower() for name in rows[0][1]]) if rows else (None, [])
         width = len(self.names)
-        self.records = [(n, [text or None for text in (texts + [""] * width)[:width]], len(texts) > width) for n, texts in rows[1:]]
+        self.records = [
+            (n, [text or None for text in (texts + [""] * width)[:width]], len(texts) > width) for n, texts in rows[1:]
+        ]
         self.faults, self.typed = [], []
         if rows:
             self._judge(TARGETS.get(key[0]))
@@ -139,9 +141,9 @@ def _apply(table, rows, records):
     return kept + [blank | record for record in records]
 
 
-def _reads(line, encoding):
+def _reads(content, encoding):
     try:
-        line.decode(encoding)
+        content.decode(encoding)
     except UnicodeDecodeError:
         return False
     return True
@@ -149,4 +151,5 @@ def _reads(line, encoding):
 
 def _split(text, separator):
     """A carriage return inside a line is text, so it is hidden from the csv module."""
-    return [field.replace("\uffff", "\r") for field in next(csv.reader([text.replace("\r", "\uffff")], delimiter=separator))]
+    (fields,) = csv.reader([text.replace("\r", "\uffff")], delimiter=separator)
+    return [field.replace("\uffff", "\r") for field in fields]

@@ -42,7 +42,8 @@ def test_column_profile(spark, odd_dir):
 
 
 def test_active_accounts(spark, larger_dir):
-    sql = """SELECT grain, CAST(date_trunc(grain, oper_date) AS DATE), ledger_account, count(*), count(DISTINCT account_rk)
+    sql = """SELECT grain, CAST(date_trunc(grain, oper_date) AS DATE), ledger_account,
+        count(*), count(DISTINCT account_rk)
         FROM legs, unnest(['day', 'month', 'quarter']) grains(grain) WHERE booked GROUP BY ALL"""
     expected = {key: (legs, pytest.approx(n, rel=0.05, abs=2)) for key, (legs, n) in exact(sql, larger_dir, 3).items()}
     assert by_key(rows_of(estimates.approx_active_accounts(spark, larger_dir)), 3) == expected
@@ -104,7 +105,8 @@ def test_holiday_uptake_ranks_unseen_versions_without_their_labels(spark, larger
 
 def test_forecast_beats_the_flat_mean_without_seeing_march(spark, larger_dir, tmp_path):
     found = by_key(rows_of(estimates.turnover_forecast(spark, larger_dir)), 2)
-    sql = "SELECT ledger_account, oper_date, coalesce(sum(amount_rub), 0) FROM legs WHERE booked AND side = 'debet' GROUP BY ALL"
+    sql = """SELECT ledger_account, oper_date, coalesce(sum(amount_rub), 0) FROM legs
+        WHERE booked AND side = 'debet' GROUP BY ALL"""
     values, past = exact(sql, larger_dir, 2), Counter()
     for (ledger, when), (value,) in values.items():
         if day("2018-01-01") <= when < day("2018-03-01"):

@@ -18,9 +18,10 @@ DATES = [
     *("2018-01-09 10:00", "0000-01-01", "01.01.0000", "00.01.2018", "01.13.2018", "٢٠١٨-01-09", "12018-01-09"),
 ]
 NUMBERS = [
-    *("810", "810.0", "810.", "+810", "-0", " 810\t", "8.1e2", "81E+1", "0E-8", "0e999999", "0" * 50 + "7", ".5", "810.5"),
-    *("810." + "0" * 50, "810." + "0" * 50 + "1", "0." + "9" * 30, "1e-999999", "1e999999", "1e308", "1e309", "0.000000005"),
-    *("2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "-9223372036854775808.0"),
+    *("810", "810.0", "810.", "+810", "-0", " 810\t", "8.1e2", "81E+1", "0E-8", "0e999999", "0" * 50 + "7"),
+    *(".5", "810.5", "810." + "0" * 50, "810." + "0" * 50 + "1", "0." + "9" * 30, "0.000000005"),
+    *("1e-999999", "1e999999", "1e308", "1e309", "2147483647", "2147483648", "-2147483648"),
+    *("9223372036854775807", "9223372036854775808", "-9223372036854775808.0"),
     *("999999999999999.999999994", "999999999999999.999999995", "1e15", "1,5", "1 000", " ", ".", "-", "e5", "1e"),
     *("NaN", "Infinity", "0x10", "1d", "1f", "٨١٠", "\xa0810", "810\r ", "1_000", "--1"),
 ]

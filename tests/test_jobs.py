@@ -109,7 +109,8 @@ def test_an_export_keeps_any_text_and_replaces_only_the_earlier_export(spark, tm
 def test_a_month_is_closed_from_csv_files_on_the_command_line(spark, tmp_path, capsys):
     # The files are made up for the test.
     delivered = {
-        "md_account_d": "ACCOUNT_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE\n"
+        "md_account_d": "ACCOUNT_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_NUMBER;"
+        "CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE\n"
         "1;01.01.2017;31.12.2050;30102840000000000001;А;3;840\n",
         "md_exchange_rate_d": "data_actual_date;currency_rk;reduced_cource\n2017-12-01;3;57.5\n2018-01-10;3;60\n",
         "ft_balance_f": "on_date;account_rk;balance_out\n31.12.2017;1;10\n",

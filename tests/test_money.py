@@ -23,10 +23,12 @@ def random_decimal(rng, integer_digits):
 
 def test_doubles_are_read_as_their_shortest_decimal(spark):
     rng = random.Random(1)
-    values = [0.1 + 0.2, 5e-9, -5e-9, 4.9e-9, 1.000000005, -0.0, 1e13, 999999999999999.9, 1e15, math.nan, -math.inf, None]
+    values = [0.1 + 0.2, 5e-9, -5e-9, 4.9e-9, 1.000000005, -0.0, 1e13, 999999999999999.9]
+    values += [1e15, math.nan, -math.inf, None]
     values += [round(rng.uniform(-1, 1) * 10 ** rng.randint(-3, 14), rng.choice((2, 2, 9, 20))) for _ in range(3000)]
     both_ways = money.from_double("x"), money.from_integers(*money.to_integers("x"))
-    for value, direct, by_integers in rows_of(spark.createDataFrame(zip(values), "x double").selectExpr("x", *both_ways)):
+    rows = spark.createDataFrame(zip(values), "x double").selectExpr("x", *both_ways)
+    for value, direct, by_integers in rows_of(rows):
         expected = rounded(Decimal(repr(value))) if value is not None and abs(value) < 1e15 else None
         assert (direct, by_integers) == (expected, expected), value
 
@@ -34,7 +36,7 @@ def test_doubles_are_read_as_their_shortest_decimal(spark):
 def test_conversion_is_rounded_once_at_any_size(spark):
     rng = random.Random(2)
     pairs = [(Decimal("0.00000001"), Decimal(rate)) for rate in ("0.5", "0.49999999", "-0.5", "1")]
-    pairs += [(random_decimal(rng, digits), random_decimal(rng, 15 - digits)) for digits in range(16) for _ in range(40)]
+    pairs += [(random_decimal(rng, n), random_decimal(rng, 15 - n)) for n in range(16) for _ in range(40)]
     rows = spark.createDataFrame(pairs, f"amount {money.MONEY}, rate {money.MONEY}")
     for amount, rate, result in rows_of(rows.selectExpr("*", money.converted("amount", "rate"))):
         assert result == rounded(EXACT.multiply(amount, rate))
@@ -48,7 +50,10 @@ def test_wide_products_and_means_lose_no_digit(spark):
         for _ in range(20)
     ]
     rows = spark.createDataFrame(cases, "amount decimal(38,8), factor decimal(28,8), n bigint").selectExpr(
-        "*", money.product("amount", "factor"), money.repeated("amount", "n"), money.mean("factor % 1e15BD", "n % 31 + 1")
+        "*",
+        money.product("amount", "factor"),
+        money.repeated("amount", "n"),
+        money.mean("factor % 1e15BD", "n % 31 + 1"),
     )
     for amount, factor, n, product, repeated, mean in rows_of(rows):
         assert product == rounded(EXACT.multiply(amount, factor))

@@ -27,12 +27,11 @@ def largest_share(rows):
 
 def test_timeline_holds_the_latest_valid_version_of_each_day(spark):
     rng = random.Random(6)
-    versions = [
-        (key, start := PERIOD.first + timedelta(offset), rng.choice([None, *[start + timedelta(rng.randint(-2, span))] * 9]))
-        for key, span in enumerate([1, 3, 8, 20, 60] * 20)
-        for offset in rng.sample(range(-15, 50), rng.randint(1, 20))
-    ]
-    versions += [(None, PERIOD.first, None), (0, None, None)]
+    versions = [(None, PERIOD.first, None), (0, None, None)]
+    for key, span in enumerate([1, 3, 8, 20, 60] * 20):
+        for offset in rng.sample(range(-15, 50), rng.randint(1, 20)):
+            start = PERIOD.first + timedelta(offset)
+            versions.append((key, start, None if rng.random() < 0.1 else start + timedelta(rng.randint(-2, span))))
     expected = [
         (key, today, max(starts))
         for key in range(100)
@@ -76,7 +75,9 @@ def test_a_mass_of_copies_is_cut_into_pieces(spark, as_if_large):
 
 def test_a_busy_key_is_numbered_across_tasks(spark, as_if_large):
     rows = spark.range(6_000).selectExpr(
-        "id", "if(id % 2 = 0, -1, nullif(id DIV 3, 0)) AS key", "date_add('2018-01-01', int(nullif(id % 7, 3))) AS until"
+        "id",
+        "if(id % 2 = 0, -1, nullif(id DIV 3, 0)) AS key",
+        "date_add('2018-01-01', int(nullif(id % 7, 3))) AS until",
     )
     ordered = sorted(rows_of(rows), key=lambda row: (row[2] is not None, row[2] and -row[2].toordinal() or 0, row[0]))
     sizes, seen, expected = Counter(key for _, key, _ in ordered), Counter(), []

@@ -78,7 +78,8 @@ def test_closing_balances(warehouse, odd_dir, run_with_a_crash):
 
 def test_unique_clients(warehouse, odd_dir, run_with_a_crash):
     run_with_a_crash(partial(dimensions.maintain_unique_clients, warehouse), schemas.CLIENTS)
-    assert_matches_sql(warehouse.read(schemas.CURRENT_CLIENTS).drop("from_quarter"), streams_sql.UNIQUE_CLIENTS, odd_dir)
+    stored = warehouse.read(schemas.CURRENT_CLIENTS).drop("from_quarter")
+    assert_matches_sql(stored, streams_sql.UNIQUE_CLIENTS, odd_dir)
 
 
 def test_loan_mart(warehouse, odd_dir, run_with_a_crash):
