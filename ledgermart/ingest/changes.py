@@ -53,18 +53,22 @@ class Upsert(Change):
 
     def row_counts(self, stored: DataFrame) -> list[int]:
         key = self.table.key
-        mentions = stored.selectExpr(*key, "NULL AS batch_no").unionByName(self._records.selectExpr(*key, "batch_no"))
+        known = stored if self._touched is None else stored.where(in_partitions(self.table, self._touched))
+        mentions = known.selectExpr(*key, "NULL AS batch_no").unionByName(self._records.selectExpr(*key, "batch_no"))
         origins = mentions.groupBy(*key).agg(*columns("if(bool_or(batch_no IS NULL), NULL, min(batch_no)) AS origin"))
         added = dict(origins.groupBy("origin").count().collect())
-        return list(accumulate((added.get(v.batch_no, 0) for v in self.accepted), initial=added.get(None, 0)))[1:]
+        at_start = added.get(None, 0) if self._touched is None else stored.count()
+        return [at_start + new for new in accumulate(added.get(verdict.batch_no, 0) for verdict in self.accepted)]
 
     def store(self, warehouse: Warehouse) -> None:
-        table = self.table
-        if warehouse.inherits(table):
-            warehouse.replace(table, self.applied_to(warehouse.read(table)))
+        if warehouse.inherits(self.table):
+            warehouse.replace(self.table, self.applied_to(warehouse.read(self.table)))
         else:
-            touched = partitions_of(table, self._records) if table.partition_by else None
-            warehouse.rewrite(table, self.applied_to(warehouse.read(table, touched)))
+            warehouse.rewrite(self.table, self.applied_to(warehouse.read(self.table, self._touched)))
+
+    @cached_property
+    def _touched(self) -> list[Partition] | None:
+        return partitions_of(self.table, self._records) if self.table.partition_by else None
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -112,8 +116,9 @@ class ReplacePartitions(Change):
         """For each partition, the records of the last delivery in which it occurs."""
         survivors, taken = ["false"], set()
         for batch_no, sizes in sorted(self._sizes.items(), reverse=True):
-            survivors.append(f"batch_no = {batch_no} AND {in_partitions(self.table, sizes.keys() - taken)}")
-            taken |= sizes.keys()
+            if kept := sizes.keys() - taken:
+                survivors.append(f"batch_no = {batch_no} AND {in_partitions(self.table, kept)}")
+                taken |= kept
         return self._records.where(" OR ".join(survivors)).selectExpr(*self.table.columns)
 
     @cached_property

@@ -1 +1 @@
-"""Jobs that change a warehouse. Each writes to the run log and can be repeated after a stop."""
+"""Jobs on a warehouse. Each writes to the run log, and those that change its tables can be repeated after a stop."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.ingest.changes import ReplacePartitions, change_to
 from ledgermart.ingest.deliveries import Deliveries
@@ -24,6 +24,10 @@ def refresh_loan_holiday_info(warehouse: Warehouse) -> None:
         run.rows_processed = warehouse.replace(LOAN_MART, mart)
 
 
+def loan_deliveries(spark: SparkSession, input_dir: str) -> Deliveries:
+    return Deliveries(read_inbox(spark, input_dir, LOAN_SOURCES))
+
+
 def compare_with_deliveries(tables: TableSource, deliveries: Deliveries) -> DataFrame:
     """The stored deals and products against what their accepted deliveries hold, period by period."""
     stored = {table: tables.read(table) for table in LOAN_SOURCES}
@@ -43,7 +47,7 @@ def repair_loan_mart(warehouse: Warehouse, input_dir: str) -> DataFrame:
 
     Returns the periods that were absent or short before the reload.
     """
-    deliveries = Deliveries(read_inbox(warehouse.spark, input_dir, LOAN_SOURCES))
+    deliveries = loan_deliveries(warehouse.spark, input_dir)
     gaps = materialize(compare_with_deliveries(warehouse, deliveries).where("verdict IN ('absent', 'short')"))
     load_tables(warehouse, deliveries, LOAN_SOURCES, skip_faulty=True)
     refresh_loan_holiday_info(warehouse)

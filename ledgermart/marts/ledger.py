@@ -13,7 +13,7 @@ from ledgermart.marts import balances, form_101, legacy, legs, turnover
 from ledgermart.periods import Period
 from ledgermart.schemas import ACCOUNTS, CHART, POSTINGS, RATES, REPORTED_BALANCES
 from ledgermart.sources.scratch import materialize
-from ledgermart.sources.snapshot import Snapshot, TableSource
+from ledgermart.sources.snapshot import Data, TableSource, open_tables
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class DetailLayer:
     tables: TableSource
 
     @classmethod
-    def at(cls, spark: SparkSession, snapshot_dir: str) -> Self:
-        return cls(Snapshot(spark, snapshot_dir))
+    def at(cls, spark: SparkSession, data: Data) -> Self:
+        return cls(open_tables(spark, data))
 
     @property
     def postings(self) -> DataFrame:

@@ -22,12 +22,11 @@ def turnover_forecast(legs: DataFrame, history: Period, horizon: Period) -> Data
     values first; everything after that is bounded by the chart of accounts and the calendar.
     """
     days = _daily_values(legs, history, horizon)
-    past = days.where(within("on_date", history))
-    bank = past.groupBy("on_date", "weekday").agg(*columns("sum(value) AS value", "'all' AS ledger_account"))
-    bank_factors = _weekday_factors(bank).selectExpr("weekday", "factor AS common")
+    factors = _weekday_factors(days.where(within("on_date", history)))
+    bank_factors = factors.where("ledger_account IS NULL").selectExpr("weekday", "factor AS common")
     own_weight = f"known_legs / (known_legs + {_LEGS_FOR_OWN_PATTERN})"
     seasonal = (
-        days.join(_weekday_factors(past), ["ledger_account", "weekday"], "left")
+        days.join(factors, ["ledger_account", "weekday"], "left")
         .join(bank_factors, "weekday", "left")
         .selectExpr("*", f"coalesce(common + {own_weight} * (factor - common), common, 1) AS season")
     )
@@ -60,7 +59,10 @@ def _daily_values(legs: DataFrame, history: Period, horizon: Period) -> DataFram
 
 
 def _weekday_factors(days: DataFrame) -> DataFrame:
-    """Per ledger account and weekday, the median value relative to the mean of the week's medians."""
-    medians = days.groupBy("ledger_account", "weekday").agg(*columns("greatest(median(value), 0) AS typical"))
+    """Each weekday's median value relative to the week's mean, per ledger account and, under null, for the bank."""
+    day = ["on_date", "weekday"]
+    levels = days.groupingSets([[*day, "ledger_account"], day], *day, "ledger_account")
+    values = levels.agg(*columns("sum(value) AS value"))
+    medians = values.groupBy("ledger_account", "weekday").agg(*columns("greatest(median(value), 0) AS typical"))
     factor = f"try_divide(typical, avg(typical) {over(['ledger_account'])}) AS factor"
     return medians.selectExpr("ledger_account", "weekday", factor)

@@ -107,9 +107,10 @@ def timeline(rows: DataFrame, versions: Versions, attributes: Sequence[str], per
     eras = ranked.selectExpr("*", f"count_if(_outlasts_earlier) {so_far([key], start)} AS _era")
     waiting = f"collect_list(if(_may_resume, struct(_to, _attributes), NULL)) {before([key, '_era'], start)}"
     covered_to = "element_at(done, -1).valid_to"
-    intervals = f"""aggregate(
+    own = "array(struct(_from AS valid_from, least(_to, _until) AS valid_to, _attributes))"
+    with_resumed = f"""aggregate(
         reverse(_waiting),
-        array(struct(_from AS valid_from, least(_to, _until) AS valid_to, _attributes)),
+        {own},
         (done, older) -> if(
             least(older._to, _until) > {covered_to},
             array_append(done, struct(
@@ -117,7 +118,8 @@ def timeline(rows: DataFrame, versions: Versions, attributes: Sequence[str], per
             done))"""
     return (
         eras.selectExpr("*", f"{waiting} AS _waiting")
-        .selectExpr(key, f"inline({intervals})")
+        .selectExpr(key, f"if(_to < _until, {with_resumed}, {own}) AS _intervals")
+        .selectExpr(key, "inline_outer(_intervals)")
         .where("valid_from <= valid_to")
         .selectExpr(key, "valid_from", "valid_to", "_attributes.*")
     )

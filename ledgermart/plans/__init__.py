@@ -1,6 +1,6 @@
-"""Ready-made runs: each takes a session and a folder of tables and returns one DataFrame.
+"""Ready-made runs: each takes a session and a folder of tables, which it only reads, and returns a DataFrame.
 
-A plan binds the library's functions to the first quarter of 2018 (see ``dates``). The folder is only
-read; plans that store anything do so in a throw-away warehouse under ``spark.checkpoint.dir``.
-Beside each module, ``*_sql`` restates its results in plain DuckDB SQL, for the tests to compare with.
+Reports also accept an open ``Warehouse``, and those that depend on dates take a ``period``. Plans that
+run a job rehearse it for the ``dates`` of early 2018, in a throw-away warehouse under
+``spark.checkpoint.dir``. The ``*_sql`` modules restate the results in plain DuckDB SQL, for the tests.
 """

@@ -1,4 +1,4 @@
-"""Exact analyses of the quarter's ledger."""
+"""Exact analyses of the ledger."""
 
 from __future__ import annotations
 
@@ -7,58 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.analytics import balance_history, statements, trial_balance
 from ledgermart.functions.sql import literal
 from ledgermart.marts.ledger import Ledger
-from ledgermart.plans.dates import JANUARY, MARCH, MONTHS, QUARTER, YEAR_END
+from ledgermart.periods import Period
+from ledgermart.plans.dates import QUARTER
+from ledgermart.sources.snapshot import Data
 
 
-def ledger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's report subtotalled up the chart of accounts."""
-    return trial_balance.ledger_rollup(Ledger.at(spark, data_dir).ledger_figures([JANUARY]))
+def ledger_rollup(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The first month's report subtotalled up the chart of accounts."""
+    return trial_balance.ledger_rollup(Ledger.at(spark, data).ledger_figures(period.months()[:1]))
 
 
-def daily_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trial_balance(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """Turnover and closing balance per ledger account on every day."""
-    return trial_balance.daily_trial_balance(Ledger.at(spark, data_dir).steps(QUARTER), QUARTER)
+    return trial_balance.daily_trial_balance(Ledger.at(spark, data).steps(period), period)
 
 
-def ledger_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_correspondence(spark: SparkSession, data: Data) -> DataFrame:
     """What was posted each month between each pair of ledger accounts."""
-    return trial_balance.ledger_correspondence(Ledger.at(spark, data_dir).valued_postings())
+    return trial_balance.ledger_correspondence(Ledger.at(spark, data).valued_postings())
 
 
-def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The ten accounts with the largest turnover in each ledger account and month."""
-    return trial_balance.top_accounts(Ledger.at(spark, data_dir).legs())
+    return trial_balance.top_accounts(Ledger.at(spark, data).legs())
 
 
-def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_statement(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """Every account's entries in order, with the running balance."""
-    ledger = Ledger.at(spark, data_dir)
-    return statements.account_statement(ledger.postings, ledger.accounts, ledger.opening(YEAR_END), QUARTER)
+    ledger = Ledger.at(spark, data)
+    return statements.account_statement(ledger.postings, ledger.accounts, ledger.opening(period.eve), period)
 
 
-def average_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_balances(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """The average, lowest and highest rouble balance per account and month."""
-    return balance_history.average_balances(Ledger.at(spark, data_dir).steps(QUARTER))
+    return balance_history.average_balances(Ledger.at(spark, data).steps(period))
 
 
-def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_revaluation(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """Foreign-currency balances revalued at each month end."""
-    ledger = Ledger.at(spark, data_dir)
-    return balance_history.currency_revaluation(ledger.steps(QUARTER), ledger.rates, [month.last for month in MONTHS])
+    ledger = Ledger.at(spark, data)
+    month_ends = [month.last for month in period.months()]
+    return balance_history.currency_revaluation(ledger.steps(period), ledger.rates, month_ends)
 
 
-def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_balance_spells(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """Every stretch of days on which an account's balance was negative."""
-    return balance_history.negative_balance_spells(Ledger.at(spark, data_dir).steps(QUARTER))
+    return balance_history.negative_balance_spells(Ledger.at(spark, data).steps(period))
 
 
-def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open accounts without postings in March."""
-    ledger = Ledger.at(spark, data_dir)
-    earlier = ledger.postings.where(f"oper_date < {literal(QUARTER.first)}")
-    return balance_history.dormant_accounts(ledger.steps(QUARTER), earlier, ledger.accounts, MARCH)
+def dormant_accounts(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """Open accounts without postings in the period's last month."""
+    ledger = Ledger.at(spark, data)
+    earlier = ledger.postings.where(f"oper_date < {literal(period.first)}")
+    return balance_history.dormant_accounts(ledger.steps(period), earlier, ledger.accounts, period.months()[-1])
 
 
-def balance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_intervals(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
     """The daily balances compressed into one interval per unchanged balance."""
-    return balance_history.balance_intervals(Ledger.at(spark, data_dir).steps(QUARTER))
+    return balance_history.balance_intervals(Ledger.at(spark, data).steps(period))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.jobs.clients import remove_duplicate_clients, repair_client_history
 from ledgermart.marts.clients import duplicates
 from ledgermart.schemas import CLIENTS
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.snapshot import Data, open_tables
 from ledgermart.sources.warehouse import Warehouse
 
 
-def client_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_duplicates(spark: SparkSession, data: Data) -> DataFrame:
     """Every client row whose key repeats, numbered from the latest end date."""
-    return duplicates(Snapshot(spark, data_dir).read(CLIENTS))
+    return duplicates(open_tables(spark, data).read(CLIENTS))
 
 
 def client_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,66 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.marts.dimensions import ACCOUNT_VERSIONS, CHART_VERSIONS, CURRENCY_VERSIONS, RATE_VERSIONS
 from ledgermart.marts.ledger import Ledger
-from ledgermart.plans.dates import JANUARY, QUARTER
+from ledgermart.periods import Period
+from ledgermart.plans.dates import QUARTER
 from ledgermart.quality import balances, dimensions, postings, runs
 from ledgermart.schemas import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, RUN_LOG
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.snapshot import Data, open_tables
 
 
-def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_interval_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Gaps, overlaps and inverted intervals in the four versioned dimensions."""
-    tables = Snapshot(spark, data_dir)
+    tables = open_tables(spark, data)
     versioned = {ACCOUNTS: ACCOUNT_VERSIONS, CURRENCIES: CURRENCY_VERSIONS, RATES: RATE_VERSIONS, CHART: CHART_VERSIONS}
     audited = {table.name: (tables.read(table), versions) for table, versions in versioned.items()}
     return dimensions.interval_audit(audited)
 
 
-def account_dictionary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_dictionary_check(spark: SparkSession, data: Data) -> DataFrame:
     """Account versions that disagree with the chart of accounts or the currency dictionary."""
-    return dimensions.account_problems(*map(Snapshot(spark, data_dir).read, (ACCOUNTS, CURRENCIES, CHART)))
+    return dimensions.account_problems(*map(open_tables(spark, data).read, (ACCOUNTS, CURRENCIES, CHART)))
 
 
-def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_postings(spark: SparkSession, data: Data) -> DataFrame:
     """Postings that may have been loaded twice."""
-    return postings.repeated_postings(Snapshot(spark, data_dir).read(POSTINGS))
+    return postings.repeated_postings(open_tables(spark, data).read(POSTINGS))
 
 
-def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversal_matching(spark: SparkSession, data: Data) -> DataFrame:
     """Each reversal with the latest posting that it could cancel."""
-    return postings.reversal_matching(Snapshot(spark, data_dir).read(POSTINGS))
+    return postings.reversal_matching(open_tables(spark, data).read(POSTINGS))
 
 
-def dropped_posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_posting_legs(spark: SparkSession, data: Data) -> DataFrame:
     """The legs that the turnover mart drops, per account and reason."""
-    return postings.dropped_legs(*map(Snapshot(spark, data_dir).read, (POSTINGS, ACCOUNTS)))
+    return postings.dropped_legs(*map(open_tables(spark, data).read, (POSTINGS, ACCOUNTS)))
 
 
-def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Foreign turnover that was converted at 1 for want of a rate."""
-    return postings.missing_rates(*map(Snapshot(spark, data_dir).read, (POSTINGS, ACCOUNTS, RATES)))
+    return postings.missing_rates(*map(open_tables(spark, data).read, (POSTINGS, ACCOUNTS, RATES)))
 
 
-def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_entry_check(spark: SparkSession, data: Data) -> DataFrame:
     """Debits against credits in roubles, day by day."""
-    return postings.double_entry_check(Ledger.at(spark, data_dir).valued_postings())
+    return postings.double_entry_check(Ledger.at(spark, data).valued_postings())
 
 
-def form_101_controls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that keep January's report from adding up."""
-    return balances.form_101_controls(Ledger.at(spark, data_dir).account_figures([JANUARY]))
+def form_101_controls(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The accounts that keep the first month's report from adding up."""
+    return balances.form_101_controls(Ledger.at(spark, data).account_figures(period.months()[:1]))
 
 
-def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balances reported during the quarter against the computed ones."""
-    ledger = Ledger.at(spark, data_dir)
-    return balances.snapshot_reconciliation(ledger.reported, ledger.steps(QUARTER), QUARTER)
+def snapshot_reconciliation(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The balances reported during the period against the computed ones."""
+    ledger = Ledger.at(spark, data)
+    return balances.snapshot_reconciliation(ledger.reported, ledger.steps(period), period)
 
 
-def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the quarter whose balances, by the run log, are missing or older than their inputs."""
-    return runs.stale_mart_days(Snapshot(spark, data_dir).read(RUN_LOG), QUARTER)
+def stale_mart_days(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The days of the period whose balances, by the run log, are missing or older than their inputs."""
+    return runs.stale_mart_days(open_tables(spark, data).read(RUN_LOG), period)
 
 
-def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_run_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The run log per kind of task and day."""
-    return runs.run_summary(Snapshot(spark, data_dir).read(RUN_LOG))
+    return runs.run_summary(open_tables(spark, data).read(RUN_LOG))

@@ -1,12 +1,11 @@
-"""The dates that the plans run for."""
+"""The dates that the plans run for unless they are given others."""
 
 from datetime import date
 
 from ledgermart.periods import DAY, Period
 
 QUARTER = Period(date(2018, 1, 1), date(2018, 3, 31))
-MONTHS = JANUARY, FEBRUARY, MARCH = QUARTER.months()
-YEAR_END = QUARTER.eve
+MONTHS = QUARTER.months()
 REPORT_DATES = [month.last + DAY for month in MONTHS]
-JANUARY_REPORT_DATE = REPORT_DATES[0]
+JANUARY, JANUARY_REPORT_DATE = MONTHS[0], REPORT_DATES[0]
 LOAN_HISTORY = Period(date(2017, 1, 1), QUARTER.last)

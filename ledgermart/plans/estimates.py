@@ -8,47 +8,49 @@ from ledgermart.analytics import estimates
 from ledgermart.marts.ledger import Ledger
 from ledgermart.models import anomalies, forecast, holiday_uptake, segments
 from ledgermart.periods import Period
-from ledgermart.plans.dates import MARCH, QUARTER
+from ledgermart.plans.dates import QUARTER
 from ledgermart.schemas import ACCOUNTS, DEALS, DETAIL_TABLES, HOLIDAYS, POSTINGS
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.snapshot import Data, open_tables
 
 
-def detail_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_layer_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column of the six detail tables."""
-    return estimates.column_profile({table.name: Snapshot(spark, data_dir).read(table) for table in DETAIL_TABLES})
+    return estimates.column_profile({table.name: open_tables(spark, data).read(table) for table in DETAIL_TABLES})
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated accounts with postings per ledger account, by day, month and quarter."""
-    return estimates.active_accounts(*map(Snapshot(spark, data_dir).read, (POSTINGS, ACCOUNTS)))
+    return estimates.active_accounts(*map(open_tables(spark, data).read, (POSTINGS, ACCOUNTS)))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated percentiles of posting sizes per ledger account and side."""
-    return estimates.amount_quantiles(Ledger.at(spark, data_dir).legs())
+    return estimates.amount_quantiles(Ledger.at(spark, data).legs())
 
 
-def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that carry at least 0.2% of all legs."""
-    return estimates.busiest_accounts(Snapshot(spark, data_dir).read(POSTINGS))
+    return estimates.busiest_accounts(open_tables(spark, data).read(POSTINGS))
 
 
-def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Five segments of accounts with similar posting behaviour."""
-    return segments.account_segments(Ledger.at(spark, data_dir).legs())
+    return segments.account_segments(Ledger.at(spark, data).legs())
 
 
-def holiday_uptake_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a holiday for deal versions from 2018 on, learned from the earlier ones."""
-    deals, holidays = map(Snapshot(spark, data_dir).read, (DEALS, HOLIDAYS))
-    return holiday_uptake.holiday_uptake(deals, holidays, QUARTER.first)
+def holiday_uptake_model(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The chance of a holiday for deal versions from the period's start on, learned from the earlier ones."""
+    deals, holidays = map(open_tables(spark, data).read, (DEALS, HOLIDAYS))
+    return holiday_uptake.holiday_uptake(deals, holidays, period.first)
 
 
-def turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """March's daily debit turnover per ledger account, forecast from January and February."""
-    return forecast.turnover_forecast(Ledger.at(spark, data_dir).legs(), Period(QUARTER.first, MARCH.eve), MARCH)
+def turnover_forecast(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The last month's daily debit turnover per ledger account, forecast from the months before."""
+    last_month = period.months()[-1]
+    history = Period(period.first, last_month.eve)
+    return forecast.turnover_forecast(Ledger.at(spark, data).legs(), history, last_month)
 
 
-def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every posting scored by how unusual it is for its debit account."""
-    return anomalies.posting_anomaly_scores(Ledger.at(spark, data_dir).legs())
+    return anomalies.posting_anomaly_scores(Ledger.at(spark, data).legs())

@@ -8,36 +8,37 @@ from ledgermart.functions.sql import literal
 from ledgermart.jobs import account_marts, restatements
 from ledgermart.marts import dimensions
 from ledgermart.marts.ledger import Ledger
-from ledgermart.plans.dates import JANUARY, JANUARY_REPORT_DATE, QUARTER, YEAR_END
+from ledgermart.periods import Period
+from ledgermart.plans.dates import JANUARY, JANUARY_REPORT_DATE, QUARTER
 from ledgermart.schemas import ACCOUNTS, BALANCES, CURRENCIES
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.snapshot import Data, open_tables
 from ledgermart.sources.warehouse import Warehouse
 
 
-def accounts_valid_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account versions valid on the last day of January."""
-    tables = Snapshot(spark, data_dir)
-    return dimensions.accounts_valid_at(tables.read(ACCOUNTS), tables.read(CURRENCIES), JANUARY.last)
+def accounts_valid_at(spark: SparkSession, data: Data, period: Period = JANUARY) -> DataFrame:
+    """The account versions valid on the last day of the period."""
+    tables = open_tables(spark, data)
+    return dimensions.accounts_valid_at(tables.read(ACCOUNTS), tables.read(CURRENCIES), period.last)
 
 
-def posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_legs(spark: SparkSession, data: Data) -> DataFrame:
     """Both legs of every posting, valued in roubles."""
-    return Ledger.at(spark, data_dir).legs()
+    return Ledger.at(spark, data).legs()
 
 
-def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_turnover(spark: SparkSession, data: Data) -> DataFrame:
     """Turnover per account and day, for all dates."""
-    return Ledger.at(spark, data_dir).turnover()
+    return Ledger.at(spark, data).turnover()
 
 
-def opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year-end balances in account currency and roubles."""
-    return Ledger.at(spark, data_dir).opening(YEAR_END)
+def opening_balance(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """The balances reported for the day before the period, in account currency and roubles."""
+    return Ledger.at(spark, data).opening(period.eve)
 
 
-def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid account's closing balance on every day of the quarter."""
-    return Ledger.at(spark, data_dir).daily_balances(QUARTER)
+def daily_balances(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
+    """Every valid account's closing balance on every day of the period."""
+    return Ledger.at(spark, data).daily_balances(period)
 
 
 def balance_for_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.marts.ledger import Ledger, LegacyLedger
-from ledgermart.plans.dates import JANUARY, YEAR_END
+from ledgermart.periods import Period
+from ledgermart.plans.dates import JANUARY
 from ledgermart.quality.balances import compare_with_legacy
+from ledgermart.sources.snapshot import Data
 
 
-def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_turnover(spark: SparkSession, data: Data) -> DataFrame:
     """Its turnover for all dates, inflated by opposite legs and overlapping rates."""
-    return LegacyLedger.at(spark, data_dir).turnover()
+    return LegacyLedger.at(spark, data).turnover()
 
 
-def opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its year-end balances, repeated once per account version."""
-    return LegacyLedger.at(spark, data_dir).opening(YEAR_END)
+def opening_balance(spark: SparkSession, data: Data, period: Period = JANUARY) -> DataFrame:
+    """Its opening balances, repeated once per account version."""
+    return LegacyLedger.at(spark, data).opening(period.eve)
 
 
-def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its January balances."""
-    return LegacyLedger.at(spark, data_dir).daily_balances(JANUARY)
+def daily_balances(spark: SparkSession, data: Data, period: Period = JANUARY) -> DataFrame:
+    """Its daily balances."""
+    return LegacyLedger.at(spark, data).daily_balances(period)
 
 
-def form_101(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its January report."""
-    return LegacyLedger.at(spark, data_dir).form_101(JANUARY)
+def form_101(spark: SparkSession, data: Data, period: Period = JANUARY) -> DataFrame:
+    """Its report for the first month."""
+    return LegacyLedger.at(spark, data).form_101(period.months()[0])
 
 
-def form_101_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much each total of its January report departs from the correct one."""
-    return compare_with_legacy(Ledger.at(spark, data_dir).form_101([JANUARY]), form_101(spark, data_dir))
+def form_101_differences(spark: SparkSession, data: Data, period: Period = JANUARY) -> DataFrame:
+    """By how much each total of the legacy report for the first month departs from the correct one."""
+    correct = Ledger.at(spark, data).form_101(period.months()[:1])
+    return compare_with_legacy(correct, form_101(spark, data, period))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.analytics import loans as studies
-from ledgermart.ingest.deliveries import Deliveries
 from ledgermart.jobs import loans as jobs
 from ledgermart.marts.loans import loan_holiday_info
+from ledgermart.periods import Period
 from ledgermart.plans.dates import LOAN_HISTORY
 from ledgermart.quality import loans as controls
-from ledgermart.schemas import CLIENTS, DEALS, HOLIDAYS, LOAN_MART, LOAN_SOURCES, PRODUCTS
-from ledgermart.sources.inbox import read_inbox
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.schemas import CLIENTS, DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
+from ledgermart.sources.snapshot import Data, open_tables
 from ledgermart.sources.warehouse import Warehouse
 
 _SOURCES = (DEALS, HOLIDAYS, PRODUCTS)
@@ -32,44 +31,43 @@ def repair_loan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOAN_MART).drop("deal_from_date")
 
 
-def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Rows per effective period in the three sources and in the mart built from them."""
-    sources = {table: Snapshot(spark, data_dir).read(table) for table in _SOURCES}
+    sources = {table: open_tables(spark, data).read(table) for table in _SOURCES}
     return controls.period_profile({**sources, LOAN_MART: loan_holiday_info(*sources.values())})
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The holiday and product versions that occur more than once."""
-    return controls.duplicate_keys({table: Snapshot(spark, data_dir).read(table) for table in (HOLIDAYS, PRODUCTS)})
+    return controls.duplicate_keys({table: open_tables(spark, data).read(table) for table in (HOLIDAYS, PRODUCTS)})
 
 
 def compare_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored against delivered deals and products, per effective period."""
-    deliveries = Deliveries(read_inbox(spark, data_dir, LOAN_SOURCES))
-    return jobs.compare_with_deliveries(Snapshot(spark, data_dir), deliveries)
+    return jobs.compare_with_deliveries(open_tables(spark, data_dir), jobs.loan_deliveries(spark, data_dir))
 
 
 def deal_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal versions that loading the deliveries would add, remove or change."""
-    return jobs.preview_deal_reload(Snapshot(spark, data_dir), Deliveries(read_inbox(spark, data_dir, [DEALS])))
+    return jobs.preview_deal_reload(open_tables(spark, data_dir), jobs.loan_deliveries(spark, data_dir))
 
 
-def loan_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_source_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The deal and product versions that are needed but missing."""
-    return controls.source_gaps(*map(Snapshot(spark, data_dir).read, _SOURCES))
+    return controls.source_gaps(*map(open_tables(spark, data).read, _SOURCES))
 
 
-def deal_client_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_client_as_of(spark: SparkSession, data: Data) -> DataFrame:
     """Each deal version with its client as of the day it began."""
-    return studies.deal_client_as_of(*map(Snapshot(spark, data_dir).read, (DEALS, CLIENTS)))
+    return studies.deal_client_as_of(*map(open_tables(spark, data).read, (DEALS, CLIENTS)))
 
 
-def holiday_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_spells(spark: SparkSession, data: Data) -> DataFrame:
     """Each deal's repayment holidays merged into continuous spells."""
-    return studies.holiday_spells(Snapshot(spark, data_dir).read(HOLIDAYS))
+    return studies.holiday_spells(open_tables(spark, data).read(HOLIDAYS))
 
 
-def holiday_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio per product at each month end since 2017, and its part on holiday."""
-    deals, holidays = map(Snapshot(spark, data_dir).read, (DEALS, HOLIDAYS))
-    return studies.holiday_exposure(deals, holidays, [month.last for month in LOAN_HISTORY.months()])
+def holiday_exposure(spark: SparkSession, data: Data, period: Period = LOAN_HISTORY) -> DataFrame:
+    """The portfolio per product at each month end, and its part on holiday."""
+    deals, holidays = map(open_tables(spark, data).read, (DEALS, HOLIDAYS))
+    return studies.holiday_exposure(deals, holidays, [month.last for month in period.months()])

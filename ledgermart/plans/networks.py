@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.analytics import networks
 from ledgermart.marts.ledger import Ledger
 from ledgermart.schemas import CLIENTS, POSTINGS
-from ledgermart.sources.snapshot import Snapshot
+from ledgermart.sources.snapshot import Data, open_tables
 
 
-def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_components(spark: SparkSession, data: Data) -> DataFrame:
     """The circles of accounts that postings connect."""
-    return networks.account_components(Snapshot(spark, data_dir).read(POSTINGS))
+    return networks.account_components(open_tables(spark, data).read(POSTINGS))
 
 
-def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_flow_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's importance in the flow of money."""
-    return networks.account_flow_rank(Ledger.at(spark, data_dir).legs())
+    return networks.account_flow_rank(Ledger.at(spark, data).legs())
 
 
-def blacklist_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_funds_trace(spark: SparkSession, data: Data) -> DataFrame:
     """Where money from blacklisted clients could have gone, and how soon."""
-    return networks.blacklist_funds_trace(*map(Snapshot(spark, data_dir).read, (POSTINGS, CLIENTS)))
+    return networks.blacklist_funds_trace(*map(open_tables(spark, data).read, (POSTINGS, CLIENTS)))
 
 
-def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Clients registered under several keys."""
-    return networks.client_identity_groups(Snapshot(spark, data_dir).read(CLIENTS))
+    return networks.client_identity_groups(open_tables(spark, data).read(CLIENTS))

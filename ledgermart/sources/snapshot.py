@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,6 +18,10 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+# The folder of a snapshot, or tables that are already open.
+Data = str | TableSource
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A folder with each table at ``<folder>/<table>.parquet``."""
@@ -44,3 +49,7 @@ class Substituted:
 
     def read(self, table: Table) -> DataFrame:
         return self.rows if table == self.table else self.source.read(table)
+
+
+def open_tables(spark: SparkSession, data: Data) -> TableSource:
+    return Snapshot(spark, os.fspath(data)) if isinstance(data, str | os.PathLike) else data

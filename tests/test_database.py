@@ -2,8 +2,9 @@
 
 import math
 
+from ledgermart.jobs.database import append_to_database, copy_from_database
 from ledgermart.plans.loads import database_roundtrip
-from ledgermart.schemas import POSTINGS
+from ledgermart.schemas import CLIENTS, POSTINGS
 from ledgermart.sources import database as database_module
 from ledgermart.sources.database import embedded_database
 from tests.helpers import assert_same_rows, day, rows_of, write_tables
@@ -25,4 +26,18 @@ def test_rows_written_twice_by_a_repeated_task_are_read_once(spark, monkeypatch)
         database.append("postings", copies)
         database.append("postings", copies)
         assert_same_rows(database.read("postings"), [(7,)] * 800)
-        assert database.read_split("postings", "account_rk", 100, 200).count() == 1_200
+        assert database.read_split("postings", "account_rk", (100, 200)).count() == 1_200
+
+
+def test_a_table_is_copied_from_a_database_and_appended_to_it(spark, warehouse):
+    # Relational warehouses often keep their keys as unbounded decimals.
+    source = spark.range(50).selectExpr("decimal(nullif(id DIV 2, 3)) AS CLIENT_RK", "true AS BLACK_LIST_FLAG")
+    with embedded_database(spark) as database:
+        source.write.jdbc(database.url, "client")
+        copy_from_database(warehouse, CLIENTS, database, "client", "client_rk")
+        copied = warehouse.read(CLIENTS)
+        assert_same_rows(copied.select(*source.columns), source)
+        assert copied.select("row_no").distinct().count() == 50
+
+        append_to_database(warehouse, CLIENTS, database, "client_copy")
+        assert_same_rows(database.read("client_copy"), copied)

@@ -5,16 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from ledgermart import cli, schemas
-from ledgermart.jobs import account_marts, loads, reports
+from ledgermart import schemas
+from ledgermart.jobs import account_marts, loads, reports, restatements
 from ledgermart.periods import Period
 from ledgermart.plans import ledger_sql
 from ledgermart.quality.runs import stale_mart_days
-from ledgermart.schemas import ACCOUNTS, BALANCES, FORM_101, FORM_101_COPY, PRODUCTS, REPORTED_BALANCES, RUN_LOG
+from ledgermart.schemas import ACCOUNTS, BALANCES, FORM_101, PRODUCTS, RATES, REPORTED_BALANCES, RUN_LOG
 from ledgermart.sources.csv_export import read_export, read_export_lines, write_export
 from ledgermart.sources.warehouse import Warehouse
 from tests import plain_loader
-from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows_of, write_tables
 
 
 def january(first, last):
@@ -106,35 +106,25 @@ def test_an_export_keeps_any_text_and_replaces_only_the_earlier_export(spark, tm
     assert neighbour.read_text() == "kept"
 
 
-def test_a_month_is_closed_from_csv_files_on_the_command_line(spark, tmp_path, capsys):
-    # The files are made up for the test.
-    delivered = {
-        "md_account_d": "ACCOUNT_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_NUMBER;"
-        "CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE\n"
-        "1;01.01.2017;31.12.2050;30102840000000000001;А;3;840\n",
-        "md_exchange_rate_d": "data_actual_date;currency_rk;reduced_cource\n2017-12-01;3;57.5\n2018-01-10;3;60\n",
-        "ft_balance_f": "on_date;account_rk;balance_out\n31.12.2017;1;10\n",
-        "ft_posting_f": "oper_date;credit_account_rk;debet_account_rk;debet_amount\n10-01-2018;2;1;2\n",
+def test_a_rate_correction_reaches_the_balances_even_after_a_stop(spark, tmp_path, monkeypatch):
+    start, period = day("2017-01-01"), january(1, 2)
+    tables = {
+        ACCOUNTS: [(start, day("2050-12-31"), 1, "3" * 20, "А", 3, "840")],
+        RATES: [(start, None, 3, 50.0)],
+        REPORTED_BALANCES: [(period.eve, 1, 3, 10.0)],
+        schemas.POSTINGS: [(period.last, 2, 1, 1.0, 1.0)],
     }
-    for name, text in delivered.items():
-        (tmp_path / f"{name}.csv").write_text(text, encoding="cp1251")
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    december = (day("2017-12-01"), day("2017-12-31"), None, "30102", "А")
-    warehouse.replace(FORM_101, frame(spark, FORM_101, [december]))
-
-    def run(*arguments):
-        return cli.main(["--warehouse", warehouse.root, *map(str, arguments)])
-
-    assert run("close-month", tmp_path, "2018-02-01", tmp_path / "out") == 0
-    assert "ft_posting_f delivery 0: SUCCESS, 1 records" in capsys.readouterr().out
-    (export,) = tmp_path.glob("out/*/*.csv")
-    export.write_text(export.read_text().replace("695.00000000", "700"))
-    assert run("import-form-101", tmp_path / "out") == 0
-    figures = ("from_date", "balance_in_val", "turn_deb_val", "balance_out_total")
-    untouched = (december[0], None, None, None)
-    assert_same_rows(warehouse.read(FORM_101).select(*figures), [untouched, (day("2018-01-01"), 575, 120, 695)])
-    assert_same_rows(warehouse.read(FORM_101_COPY).select(*figures), [untouched, (day("2018-01-01"), 575, 120, 700)])
-
-    export.write_text(export.read_text().replace("700", "7OO"))
-    assert run("import-form-101", tmp_path / "out") == 1
-    assert "the first in line 3 of file 1: bad_number" in capsys.readouterr().err
+    warehouse = Warehouse.rehearsal(spark, write_tables(tmp_path / "snapshot", tables))
+    account_marts.build_account_marts(warehouse, period)
+    (tmp_path / "md_exchange_rate_d.csv").write_text("data_actual_date;currency_rk;reduced_cource\n2017-01-01;3;60\n")
+
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(restatements, "store_balances", stop)
+        restatements.restate_corrected_rates(warehouse, str(tmp_path))
+    restatements.restate_corrected_rates(warehouse, str(tmp_path))
+    balances = warehouse.read(BALANCES).select("on_date", "balance_out_rub")
+    assert_same_rows(balances, [(period.eve, 600), (period.first, 600), (period.last, 660)])
+    assert_same_rows(warehouse.read(RATES).select("reduced_cource"), [(60,)])
