@@ -5,6 +5,7 @@ import pytest
 from ledgermart.session import build_session
 from ledgermart.sources.warehouse import Warehouse
 from tests import odd_bank
+from tests.helpers import run_ahead
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,11 @@ def odd_dir(tmp_path_factory):
     return odd_bank.write(tmp_path_factory.mktemp("odd_bank"))
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    yield from run_ahead(request, spark, odd_dir)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermart import schemas
+from ledgermart.sources.scratch import materialize
 
 SOURCE_TABLES = (
     *schemas.DETAIL_TABLES,
@@ -46,6 +48,22 @@ def read_table(folder, table):
     return pq.read_table(path).to_pylist() if path.exists() else []
 
 
+def run_ahead(request, spark, folder):
+    """For a fixture: futures of the result of every ``plan`` that the module's selected tests will ask it for.
+
+    Jobs this small leave most cores idle, so several run at a time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    plans = [item.callspec.params["plan"] for item in users if item.module is request.module]
+
+    def run(plan):
+        return materialize(plan(spark, folder))
+
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(run, plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 def rows_of(frame):
     table = frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

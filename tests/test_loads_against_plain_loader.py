@@ -29,8 +29,8 @@ def expected_outcomes(folder, tables):
 
 
 @pytest.mark.parametrize("plan", LOADED_TABLES, ids=lambda plan: plan.__name__)
-def test_table_after_its_deliveries(spark, odd_dir, plan):
-    result = plan(spark, odd_dir)
+def test_table_after_its_deliveries(odd_results, odd_dir, plan):
+    result = odd_results[plan].result()
     expected, _ = plain_loader.load(odd_dir, LOADED_TABLES[plan])
     assert_same_rows(result, [row[: len(result.columns)] for row in expected])
     assert_matches_sql(result, statement(plan), odd_dir)
@@ -41,8 +41,8 @@ def test_table_after_its_deliveries(spark, odd_dir, plan):
     [(loads.load_detail_layer, schemas.DETAIL_TABLES), (loads.reload_loan_sources, schemas.LOAN_SOURCES)],
     ids=["detail_layer", "loan_sources"],
 )
-def test_outcome_of_each_delivery(spark, odd_dir, plan, tables):
-    outcomes = assert_matches_sql(plan(spark, odd_dir), statement(plan), odd_dir)
+def test_outcome_of_each_delivery(odd_results, odd_dir, plan, tables):
+    outcomes = assert_matches_sql(odd_results[plan].result(), statement(plan), odd_dir)
     assert_same_rows(outcomes, expected_outcomes(odd_dir, tables))
 
 

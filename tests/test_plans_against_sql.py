@@ -75,8 +75,9 @@ def plan_name(plan):
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=plan_name)
-def test_on_odd_rows(spark, odd_dir, plan):
-    assert assert_matches_sql(plan(spark, odd_dir), STATEMENTS[plan], odd_dir), "the odd rows must exercise the plan"
+def test_on_odd_rows(odd_results, odd_dir, plan):
+    rows = assert_matches_sql(odd_results[plan].result(), STATEMENTS[plan], odd_dir)
+    assert rows, "the odd rows must exercise the plan"
 
 
 @pytest.mark.parametrize("plan", CORE_PLANS, ids=plan_name)
