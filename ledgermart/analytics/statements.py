@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from ledgermart.functions.money import ADDABLE_MONEY, money
 from ledgermart.functions.sql import before, columns, listed, literal, over, so_far, within
 from ledgermart.marts.balances import carrying_versions
-from ledgermart.marts.dimensions import net_movement
+from ledgermart.marts.dimensions import signed
 from ledgermart.marts.legs import split_legs
+from ledgermart.operators.frames import union_all
 from ledgermart.operators.joins import join_where
 from ledgermart.operators.ordering import in_pieces
 from ledgermart.operators.temporal import covers
@@ -16,7 +17,9 @@ from ledgermart.periods import Period
 
 # Within a day: debits before credits, then by counterparty, then by amount with nulls last.
 _ORDER_IN_DAY = ("side = 'credit'", "other_account_rk", "amount IS NULL", "amount")
-_PAGE = ["account_rk", "oper_date", "piece"]
+_DAY = ["account_rk", "oper_date"]
+_PAGE = [*_DAY, "piece"]
+_NET_DEBIT = "if(side = 'debet', amount, -amount)"
 
 
 def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
@@ -25,34 +28,38 @@ def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFra
     A statement is laid out in pages: one per day, more where a day is too long for one task. Only the
     pages' totals are accumulated per account; each page then continues from what is brought forward.
     """
-    legs = split_legs(postings.where(within("oper_date", period)))
-    entries = in_pieces(legs, ["account_rk", "oper_date"], _ORDER_IN_DAY).selectExpr(
-        "*", "coalesce(if(side = 'debet', amount, -amount), 0) AS net_debit"
-    )
+    entries = in_pieces(split_legs(postings.where(within("oper_date", period))), _DAY, _ORDER_IN_DAY)
+    # A page's heading has no side, so it sorts before the entries.
     order = listed(_ORDER_IN_DAY)
-    moved = net_movement("char_type", f"sum(net_debit) {so_far(_PAGE, order)}", "0")
-    # Both sides grow with the postings, and the window needs them partitioned by page anyway.
-    return entries.join(_brought_forward(entries, accounts, opening, period).hint("merge"), _PAGE).selectExpr(
+    on_page = so_far(_PAGE, order)
+    lines = union_all([entries, _page_headings(entries, accounts, opening, period)]).selectExpr(
+        *entries.columns,
+        f"first(entries_before) {on_page} + row_number() {over(_PAGE, order)} - 1 AS entry_no",
+        f"first(char_type) {on_page} AS char_type",
+        f"sum(coalesce(net_debit_before, {_NET_DEBIT})) {on_page} AS net_debit",
+    )
+    return lines.where("side IS NOT NULL AND entry_no IS NOT NULL").selectExpr(
         "account_rk",
-        f"entries_before + row_number() {over(_PAGE, order)} AS entry_no",
+        "entry_no",
         "oper_date",
         "side",
         "other_account_rk",
         "amount",
-        f"{money(f'balance_before + {moved}')} AS balance_after",
+        f"{money(signed('char_type', 'net_debit'))} AS balance_after",
     )
 
 
-def _brought_forward(entries: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
-    """For each page on a day when its account is valid: the entries and the balance before it."""
-    pages = entries.groupBy(*_PAGE).agg(*columns("count(*) AS entries", "sum(net_debit) AS net_debit"))
+def _page_headings(entries: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+    """For each page on a day when its account is valid: the entries before it, and the balance as a net debit."""
+    pages = entries.groupBy(*_PAGE).agg(*columns("count(*) AS entries", f"sum({_NET_DEBIT}) AS net_debit"))
     booked = join_where(pages, carrying_versions(accounts, period), ["account_rk"], "inner", covers("oper_date"))
     order = "oper_date, piece"
     start = f"if(carried_since = {literal(period.first)}, coalesce(opening, 0), 0)"
-    moved = f"sum({net_movement('char_type', 'net_debit', '0')}) {before(['account_rk', 'carried_since'], order)}"
+    moved = f"sum({signed('char_type', 'net_debit')}) {before(['account_rk', 'carried_since'], order)}"
+    balance = f"{start} + coalesce({money(moved, ADDABLE_MONEY)}, 0)"
     return booked.join(opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left").selectExpr(
         *_PAGE,
         "char_type",
         f"coalesce(sum(entries) {before(['account_rk'], order)}, 0) AS entries_before",
-        f"{money(f'{start} + coalesce({money(moved, ADDABLE_MONEY)}, 0)', ADDABLE_MONEY)} AS balance_before",
+        f"{signed('char_type', balance)} AS net_debit_before",
     )

@@ -49,22 +49,24 @@ def total(value: str, result: str = MONEY) -> str:
 def product(amount: str, factor: str) -> str:
     """``amount`` of up to 28 integer digits times ``factor`` of up to 20, rounded once.
 
-    Whole and fractional parts are multiplied separately. All partial products have the same sign
-    and only one has more than eight places, so rounding that one rounds the sum.
+    Of values too wide for one multiplication, whole and fractional parts are multiplied separately. All
+    partial products have the same sign and only one has more than eight places, so rounding it rounds the sum.
     """
+    direct = money(f"try_cast({amount} AS {MONEY}) * try_cast({factor} AS {_NARROW_FACTOR})", ADDABLE_MONEY)
     amount, factor = money(amount, ADDABLE_MONEY), money(factor, "DECIMAL(28,8)")
     amount_fraction, factor_fraction = (money(f"{value} % 1", "DECIMAL(8,8)") for value in (amount, factor))
     amount_whole = money(f"{amount} - {amount_fraction}", "DECIMAL(28,0)")
     factor_whole = money(f"{factor} - {factor_fraction}", "DECIMAL(20,0)")
     parts = (f"{amount_whole} * {factor_whole}", f"{amount_whole} * {factor_fraction}", f"{amount_fraction} * {factor}")
-    return f"if({factor} = 1, {amount}, {_added(parts)})"
+    return f"if({amount} IS NULL, NULL, coalesce({direct}, {_added(parts)}))"
 
 
 def repeated(amount: str, count: str) -> str:
-    """``amount`` of up to 28 integer digits times a whole number."""
+    """``product`` for a whole number, in much less generated code."""
+    direct = money(f"try_cast({amount} AS {MONEY}) * try_cast({count} AS DECIMAL(14,0))", ADDABLE_MONEY)
     amount = money(amount, ADDABLE_MONEY)
     parts = (f"floor({amount}) * {count}", f"CAST({amount} - floor({amount}) AS DECIMAL(8,8)) * {count}")
-    return f"if({count} = 1, {amount}, {_added(parts)})"
+    return f"if({count} = 1 OR {amount} IS NULL, {amount}, coalesce({direct}, {_added(parts)}))"
 
 
 def converted(amount: str, rate: str) -> str:

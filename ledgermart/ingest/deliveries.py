@@ -11,6 +11,7 @@ from ledgermart.functions.parsing import parse_date, to_number
 from ledgermart.functions.sql import columns, literal, one_of
 from ledgermart.ingest.records import DELIVERY, FILE, LINE, split_records
 from ledgermart.ingest.validation import checked_headers, judged_fields, judged_headers, reason
+from ledgermart.operators.frames import fenced
 from ledgermart.schemas import DATE, TEXT, Field, Table
 from ledgermart.sources.scratch import materialize
 
@@ -82,7 +83,7 @@ class Deliveries:
             *(f"nullif(get(texts, at_{name}), '') AS {name}" for name in table.columns),
             *(f"at_{name} >= 0 AS {given(name)}" for name in table.columns),
         )
-        return texts.selectExpr(
+        return fenced(texts).selectExpr(
             *LINE[1:], *(f"{_typed(field)} AS {field.name}" for field in table.fields), *map(given, table.columns)
         )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from ledgermart.functions.parsing import fits, is_number, parse_date
 from ledgermart.functions.sql import array_of, literal
 from ledgermart.ingest.records import FILE, LINE, file_headers, split_records
+from ledgermart.operators.frames import fenced
 from ledgermart.schemas import AMOUNT, BIGINT, DELIVERED_TABLES, DOUBLE, INT
 
 # What can be wrong with a line. Of several, the first is reported.
@@ -60,8 +61,7 @@ def judged_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(rules) AS (position, rule)")
         .selectExpr("*", "nullif(get(texts, position), '') AS text")
     )
-    # As a generator's output, the fault is computed once even if the caller filters on it.
-    return fields.selectExpr(*LINE, "position", f"explode(array({_field_fault()})) AS fault")
+    return fenced(fields.selectExpr(*LINE, "position", f"{_field_fault()} AS fault"))
 
 
 def judged_headers(files: DataFrame) -> DataFrame:

@@ -26,10 +26,14 @@ RATE_VERSIONS = Versions("currency_rk", "data_actual_date", "data_actual_end_dat
 CHART_VERSIONS = Versions("ledger_account", "start_date", "end_date")
 
 
+def signed(account_type: str, net_debit: str) -> str:
+    """What a net debit adds to a balance: it raises an asset and lowers a liability; null for other types."""
+    return f"CASE {account_type} WHEN '{ASSET}' THEN {net_debit} WHEN '{LIABILITY}' THEN -({net_debit}) END"
+
+
 def net_movement(account_type: str, debit: str, credit: str) -> str:
-    """What turnover adds to a balance: debit raises an asset, credit a liability; null for other types."""
-    debit, credit = f"coalesce({debit}, 0)", f"coalesce({credit}, 0)"
-    return f"CASE {account_type} WHEN '{ASSET}' THEN {debit} - {credit} WHEN '{LIABILITY}' THEN {credit} - {debit} END"
+    """What turnover adds to a balance, a null side counting 0."""
+    return signed(account_type, f"coalesce({debit} - {credit}, {debit}, -{credit}, 0)")
 
 
 def account_timeline(accounts: DataFrame, period: Period, *attributes: str) -> DataFrame:

@@ -16,8 +16,9 @@ from ledgermart.functions.sql import columns, literal, over, so_far, within
 from ledgermart.marts import balances
 from ledgermart.marts.dimensions import IS_ROUBLE, LEDGER_ACCOUNT, in_both_units, with_rate
 from ledgermart.marts.form_101 import CURRENCY_CLASSES, in_report_layout
+from ledgermart.marts.legs import SIDES
 from ledgermart.marts.turnover import booked, daily_sums
-from ledgermart.operators.frames import union_all
+from ledgermart.operators.frames import fenced, union_all
 from ledgermart.operators.joins import join_where
 from ledgermart.operators.temporal import date_span, join_dense_timeline
 from ledgermart.periods import Period
@@ -43,12 +44,13 @@ def account_turnover(
         "coalesce(matches, 1) AS matches",
         "coalesce(rate_sum, 1) AS rate_sum",
     )
-    amounts = [
-        f"{money(amount, WIDE_MONEY)} AS {side}_amount{unit}"
-        for side in ("credit", "debet")
-        for unit, amount in (("", repeated(side, "matches")), ("_rub", product(side, "rate_sum")))
-    ]
-    return inflated.selectExpr("on_date", "account_rk", *amounts)
+    for side in SIDES:
+        inflated = fenced(inflated).selectExpr(
+            "*",
+            f"{money(repeated(side, 'matches'), WIDE_MONEY)} AS {side}_amount",
+            f"{money(product(side, 'rate_sum'), WIDE_MONEY)} AS {side}_amount_rub",
+        )
+    return inflated.selectExpr("on_date", "account_rk", *TURNOVER_AMOUNTS)
 
 
 def opening_balance(reported: DataFrame, accounts: DataFrame, rates: DataFrame, day: date) -> DataFrame:

@@ -26,3 +26,12 @@ def constant_rows(spark: SparkSession, schema: StructType | str, rows: Sequence[
 
     structs = listed(map(as_struct, rows or [[None] * len(schema)]))
     return spark.range(1 if rows else 0, numPartitions=1).selectExpr(f"inline(array({structs}))")
+
+
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed before anything that follows.
+
+    Spark otherwise copies expressions into later filters, and fuses wide projections into one generated
+    method that is too long for the JVM to compile. A one-row generator prevents both without a shuffle.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CONCURRENT_JOBS = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -38,6 +40,6 @@ def child_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
 
 
 def side_by_side(spark: SparkSession, work: Sequence[Callable[[], object]]) -> list[Future]:
-    """Run all of ``work`` at once and wait for it. One failure stops no other; each future holds its own outcome."""
-    with ThreadPoolExecutor(max(len(work), 1)) as pool:
+    """Run ``work`` concurrently and wait for all of it. One failure stops no other; each future holds its own outcome."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         return [pool.submit(inheritable_thread_target(spark)(piece)) for piece in work]

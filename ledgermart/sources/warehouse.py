@@ -9,9 +9,10 @@ to them until they are in place; readers follow that pointer and the next writer
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from ledgermart.functions.sql import columns, listed, literal, one_of
 from ledgermart.operators.frames import constant_rows
 from ledgermart.schemas import RUN_LOG, Table
+from ledgermart.session import side_by_side
 from ledgermart.sources.files import Files
 from ledgermart.sources.scratch import scratch_folder
 from ledgermart.sources.snapshot import Snapshot
@@ -168,13 +170,13 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows``, computed from other tables, the whole content of ``table``. Returns their number."""
         if table.partition_by:
-            return self._overwrite_partitions(table, rows, self.partitions(table))
+            return self._overwrite_partitions(table, _laid_out(table, rows), self.partitions(table))
         return self.rewrite(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, named: Iterable[Partition] = ()) -> int:
+    def replace_partitions(self, table: Table, rows: DataFrame, named: Sequence[Partition] = ()) -> int:
         """Replace the partitions that ``rows`` fall into; ``named`` ones that get no rows end up empty."""
         self._adopt(table)
-        return self._overwrite_partitions(table, rows, named)
+        return self._overwrite_partitions(table, _laid_out(table, rows, regroup=len(named) != 1), named)
 
     def rewrite(self, table: Table, rows: DataFrame, batch: StreamBatch | None = None) -> int:
         """Store ``rows`` that may derive from ``table`` itself, all or nothing.
@@ -211,21 +213,24 @@ class Warehouse:
         control.staged = None
         self._save(table, control)
 
-    def _overwrite_partitions(self, table: Table, rows: DataFrame, named: Iterable[Partition]) -> int:
+    def _overwrite_partitions(self, table: Table, laid_out: DataFrame, named: Sequence[Partition]) -> int:
         self.prepare(table)
-        folders = {_folder(table, partition) for partition in named}
-        rows, observation = _observed(table, _laid_out(table, rows, regroup=len(folders) != 1))
+        control = self._control(table)
+        leftovers = self.partitions(table) if control.first_write_open else []
+        rows, observation = _observed(table, laid_out)
         _overwrite(table, rows, self.location(table))
         written = observation.get
-        for folder in folders - set(written["folders"]):
-            self._store_empty(table, f"{self.location(table)}/{folder}")
-        self._mark_written(table)
+        without_rows = {_folder(table, partition) for partition in (*named, *leftovers)} - set(written["folders"])
+        for emptied in side_by_side(self.spark, [partial(self._store_empty, table, name) for name in without_rows]):
+            emptied.result()
+        if not control.written:
+            self._save(table, replace(control, written=True, first_write_open=False))
         return written["rows"]
 
-    def _store_empty(self, table: Table, folder: str) -> None:
+    def _store_empty(self, table: Table, partition_folder: str) -> None:
+        folder = f"{self.location(table)}/{partition_folder}"
         if self._files.names(folder):
-            nothing = constant_rows(self.spark, table.schema, []).drop(*table.partition_by)
-            nothing.write.mode("overwrite").parquet(folder)
+            _overwrite(table, constant_rows(self.spark, table.schema, []), folder, partition_mode="static")
         else:
             self._files.make_folder(folder)
 
@@ -269,12 +274,6 @@ class Warehouse:
     def _save(self, table: Table, control: _Control) -> None:
         self._files.write_text(self._control_path(table), json.dumps(asdict(control)))
 
-    def _mark_written(self, table: Table) -> None:
-        control = self._control(table)
-        if not control.written:
-            control.written, control.first_write_open = True, False
-            self._save(table, control)
-
 
 def _ddl(table: Table) -> str:
     return listed(f"{column.name} {column.sql_type}" for column in table.fields)
