@@ -63,7 +63,7 @@ def snapshot_reconciliation(spark: SparkSession, data: Data, period: Period = QU
 
 
 def stale_mart_days(spark: SparkSession, data: Data, period: Period = QUARTER) -> DataFrame:
-    """The days of the period whose balances, by the run log, are missing or older than their inputs."""
+    """The days since the opening balances whose balances, by the run log, are missing or older than their inputs."""
     return runs.stale_mart_days(open_tables(spark, data).read(RUN_LOG), period)
 
 

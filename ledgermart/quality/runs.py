@@ -38,7 +38,8 @@ def hourly_runs(log: DataFrame) -> DataFrame:
 def stale_mart_days(log: DataFrame, period: Period) -> DataFrame:
     """For each day of ``period``, whether its balances were built after their inputs, and what to ``rerun``.
 
-    A balance feeds all later ones, so everything from the first day that is not fresh must be rebuilt.
+    ``period`` starts on the day after the opening balances. A balance feeds all later ones, so everything
+    from the first day that is not fresh must be rebuilt.
     """
     needs = [(day, role, task) for day in period.days() for role, task in _tasks_behind(day, period).items()]
     wanted = one_of("task_name", sorted({task for _, _, task in needs}))

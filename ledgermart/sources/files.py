@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -40,27 +42,22 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        stream = self._context().open(self._path(path))
-        try:
+        with closing(self._control_system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Set a control file's content in one step: a reader sees the old text or the new."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft)
-        try:
+        with closing(self._control_system.create(draft)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         # A local rename replaces its target; other file systems must be told to.
-        if self._system.getUri().getScheme() == "file" and self._system.rename(draft, self._path(path)):
+        if self._is_local and self._control_system.rename(draft, self._path(path)):
             return
         rename = self._class("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._context().rename(draft, self._path(path), options)
+        context = self._class("FileContext").getFileContext(self._system.getUri(), self._conf)
+        context.rename(draft, self._path(path), options)
 
     def new_folder(self, parent: str, label: str, ends_with_application: bool = False) -> str:
         """A folder with a name of its own, which ``remove`` accepts."""
@@ -80,5 +77,15 @@ class Files:
     def _class(self, name: str):
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _context(self):
-        return self._class("FileContext").getFileContext(self._system.getUri(), self._conf)
+    @cached_property
+    def _is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    @cached_property
+    def _control_system(self):
+        """On a local disk Hadoop keeps a checksum file beside each file, and the two cannot change in one step."""
+        if not self._is_local:
+            return self._system
+        without_checksums = self._class("RawLocalFileSystem")()
+        without_checksums.initialize(self._system.getUri(), self._conf)
+        return without_checksums

@@ -101,7 +101,7 @@ def _numbered_splits(raw: DataFrame, root: str, entries: dict[str, Table]) -> Da
     numbered = placed.selectExpr("*", f"bigint(dense_rank() {over(['table_name', 'batch_no'], file_order)}) AS file_no")
     earlier = before(_FILE, "length(path), path, block_start")
     # The text reader drops a byte-order mark silently; it shows as two or three bytes missing from the lines.
-    lost_bom = f"block_start = 0 AND file_size - sum(bytes) {over(['path'])} IN (2, 3) AS lost_bom"
+    lost_bom = f"block_start = 0 AND file_size - sum(bytes) {over([*_FILE, 'path'])} IN (2, 3) AS lost_bom"
     return numbered.selectExpr(
         *_SPLIT, *_FILE, "first_position", f"coalesce(sum(lines) {earlier}, 0) AS lines_before", lost_bom
     )
