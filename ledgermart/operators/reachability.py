@@ -15,6 +15,7 @@ from ledgermart.sources.scratch import discard, materialize, materialize_measure
 _PLAIN_PASSES = 16
 # By then most edges lead to nodes that were reached sooner, and need not be read again.
 _PASSES_BEFORE_PRUNING = 3
+_LEADS_AWAY = "source <> target"
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int = _PLAIN_PASSES) -> DataFrame:
@@ -25,7 +26,7 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int =
     neighbours. When that goes on for long, known trails are joined into ever longer shortcuts, so that
     a chain takes passes in the logarithm of its length.
     """
-    hops = edges.where("source <> target").selectExpr("source", "day AS departure", "target", "day AS arrival")
+    hops = edges.where(_LEADS_AWAY).selectExpr("source", "day AS departure", "target", "day AS arrival")
     hops = materialize(hops.distinct())
     starts = origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival", "true AS improved")
     reached = materialize(starts.distinct())
@@ -69,20 +70,17 @@ def _still_useful(hops: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _doubled(trails: DataFrame) -> DataFrame:
-    """One trail per target and day, each extended backwards by the last trail that reaches its source in time."""
-    chosen = (
-        trails.groupBy("target", "arrival")
-        .agg(*columns("max(struct(departure, source)) AS start"))
-        .selectExpr("start.source", "start.departure", "target", "arrival")
-    )
+    """Trails extended backwards by those that last reach their source in time.
+
+    Two starts are kept per target and day, enough for both directions of a chain. Shortcuts only save
+    passes: whatever they miss is still found edge by edge.
+    """
+    start = "struct(departure, source)"
+    latest_starts = f"array_distinct(array(max({start}), min_by({start}, struct(-unix_date(departure), source))))"
+    chosen = trails.groupBy("target", "arrival").agg(*columns(f"{latest_starts} AS starts"))
     feeders = chosen.selectExpr(
-        "target AS source",
-        "arrival AS ready",
-        f"lead(arrival) {over(['target'], 'arrival')} AS superseded",
-        "source AS far_source",
-        "departure AS far_departure",
+        "target AS source", "arrival AS ready", f"lead(arrival) {over(['target'], 'arrival')} AS superseded", "starts"
     )
     in_time = "ready <= departure AND (superseded IS NULL OR superseded > departure)"
-    return lookup(chosen, feeders, ["source"], "inner", in_time).selectExpr(
-        "far_source AS source", "far_departure AS departure", "target", "arrival"
-    )
+    extended = lookup(chosen.selectExpr("inline(starts)", "target", "arrival"), feeders, ["source"], "inner", in_time)
+    return extended.drop("departure", "source").selectExpr("inline(starts)", "target", "arrival").where(_LEADS_AWAY)

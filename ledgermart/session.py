@@ -40,6 +40,6 @@ def child_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
 
 
 def side_by_side(spark: SparkSession, work: Sequence[Callable[[], object]]) -> list[Future]:
-    """Run ``work`` concurrently and wait for all of it. One failure stops no other; each future holds its own outcome."""
+    """Run ``work`` concurrently and wait for it. One failure stops no other; each future holds its outcome."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         return [pool.submit(inheritable_thread_target(spark)(piece)) for piece in work]

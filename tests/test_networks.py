@@ -91,13 +91,22 @@ def test_blacklist_funds_trace(spark, odd_dir):
     assert_same_rows(networks.blacklist_funds_trace(spark, odd_dir), arrivals(edges, origins))
 
 
-def test_a_long_trail_is_followed_in_few_passes(spark, monkeypatch):
-    rng, start = random.Random(9), date(2018, 1, 1)
-    chain = rng.sample(range(1000), 140)
+def broken_chain_with_branches(chain, start):
+    rng = random.Random(9)
     edges = [(a, b, start + timedelta(n // 20)) for n, (a, b) in enumerate(zip(chain, chain[1:]))]
     edges[125] = (*edges[125][:2], start)
     edges += [(rng.choice(chain), rng.randint(1000, 1040), start + timedelta(rng.randint(0, 7))) for _ in range(60)]
-    edges += [(a, b, start + timedelta(30)) for a, b, _ in edges[:100:7]]
+    return edges + [(a, b, start + timedelta(30)) for a, b, _ in edges[:100:7]]
+
+
+def chain_in_both_directions(chain, start):
+    return [edge for a, b in zip(chain, chain[1:]) for edge in ((a, b, start), (b, a, start))]
+
+
+@pytest.mark.parametrize("shape", [broken_chain_with_branches, chain_in_both_directions])
+def test_a_long_trail_is_followed_in_few_passes(spark, monkeypatch, shape):
+    chain = random.Random(9).sample(range(1000), 140)
+    edges = shape(chain, date(2018, 1, 1))
     passes, accepted = [], reachability._accepted
     monkeypatch.setattr(reachability, "_accepted", lambda *frames: passes.append(1) or accepted(*frames))
     found = reachability.earliest_arrivals(
