@@ -42,14 +42,20 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._control_system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def write_text(self, path: str, text: str) -> None:
-        """Set a control file's content in one step: a reader sees the old text or the new."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Set a small file's content in one step: a reader sees the old content or the new."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}")
         with closing(self._control_system.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         # A local rename replaces its target; other file systems must be told to.
         if self._is_local and self._control_system.rename(draft, self._path(path)):
             return
