@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import listed
-from ledgermart.operators.frames import constant_rows
+from ledgermart.sources.scratch import materialize_measured
 
 _KEY_SAMPLE = 0.02
 # Tables and sampled keys below these sizes are too small to be worth splitting.
@@ -38,17 +37,17 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a task, by a sample, with the ``_ways`` to split each; None without any.
 
-    There are at most two per shuffle partition, so they are safe to collect and to broadcast.
+    There are at most two per shuffle partition, so they are safe to broadcast.
     """
     if estimated_bytes(rows) < _MIN_BYTES:
         return None
     slots = 2 * shuffle_partitions(rows.sparkSession)
     sampled = rows.selectExpr(*keys).sample(_KEY_SAMPLE, seed=0).selectExpr(f"struct({listed(keys)}) AS key")
-    # The rollup's grand total sorts first.
-    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(slots + 1).collect()
-    shares = [(key, count * slots / counts[0]["count"]) for key, count in counts[1:] if count >= _MIN_SAMPLED_ROWS]
-    busy = [(*key, _OVERSPLIT * math.ceil(share)) for key, share in shares if share > 1]
-    if not busy:
-        return None
-    schema = listed([*(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys), "_ways int"])
-    return constant_rows(rows.sparkSession, schema, busy)
+    # The rollup's grand total, under a null key, is the greatest count.
+    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(slots + 1)
+    shares = counts.selectExpr("collect_list(struct(key, count)) AS top", "max(count) AS total")
+    shares = shares.selectExpr("inline(top)", "total").selectExpr("*", f"count * {slots} / total AS share")
+    busy = shares.where(f"key IS NOT NULL AND count >= {_MIN_SAMPLED_ROWS} AND share > 1")
+    ways = f"int({_OVERSPLIT} * ceil(share)) AS _ways"
+    stored, found = materialize_measured(busy.selectExpr("key.*", ways), "count(*) AS keys")
+    return stored if found["keys"] else None
