@@ -1,9 +1,13 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -57,23 +61,62 @@ def run_ahead(request, spark, folder):
     plans = [item.callspec.params["plan"] for item in users if item.module is request.module]
 
     def run(plan):
-        return materialize(plan(spark, folder))
+        return with_declared_columns(plan, materialize(plan(spark, folder)))
 
     pool = ThreadPoolExecutor(4)
     yield {plan: pool.submit(run, plan) for plan in plans}
     pool.shutdown(cancel_futures=True)
 
 
+def with_declared_columns(plan, result):
+    """``result``, after comparing its columns and their types with those in ``result_columns.txt``, if it has any."""
+    name = f"{plan.__module__.rpartition('.')[2]}.{plan.__name__}"
+    declarations = dict(re.findall(r"(\S+):((?:\n .*)+)", Path(__file__).with_name("result_columns.txt").read_text()))
+    if name in declarations:
+        assert ", ".join(map(" ".join, result.dtypes)) == " ".join(declarations[name].split())
+    return result
+
+
+def files_of(warehouse, table):
+    """The files that a reader of the table opens."""
+    return set(warehouse.read(table).inputFiles())
+
+
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
+@contextmanager
+def spark_jobs(spark):
+    """A list that ends up with the ids of the jobs started in the block."""
+    context, group, ids = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
 def rows_of(frame):
     table = frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def largest_share(rows):
+    """The share of ``rows`` in their fullest partition."""
+    sizes = Counter(task for (task,) in rows_of(rows.selectExpr("spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(sql, folder):
     """The column names and rows of ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

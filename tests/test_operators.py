@@ -15,16 +15,11 @@ from ledgermart.operators.ordering import in_pieces
 from ledgermart.operators.sizes import fits_broadcast
 from ledgermart.operators.temporal import Versions, timeline
 from ledgermart.periods import Period
-from tests.helpers import assert_same_rows, day, frame, rows_of
+from tests.helpers import assert_same_rows, day, frame, largest_share, rows_of
 
 PERIOD = Period(day("2018-01-01"), day("2018-02-10"))
 
 
-def largest_share(rows):
-    sizes = Counter(task for (task,) in rows_of(rows.selectExpr("spark_partition_id()")))
-    return max(sizes.values()) / sizes.total()
-
-
 def test_timeline_holds_the_latest_valid_version_of_each_day(spark):
     rng = random.Random(6)
     versions = [(None, PERIOD.first, None), (0, None, None)]
