@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ def account_timeline(accounts: DataFrame, period: Period, *attributes: str) -> D
     )
 
 
-def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period) -> DataFrame:
+def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the exchange rate of ``currency_rk`` on ``day`` to rows dated within ``period``.
 
     ``has_rate_row`` tells whether any rate is in force, ``quoted_rate`` is its value, and ``rate`` is
@@ -53,7 +54,7 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period) -> Da
     quote = f"{from_double('reduced_cource')} AS quoted_rate"
     quotes = timeline(rates, RATE_VERSIONS, [quote, "true AS _quoted"], period)
     return (
-        join_dense_timeline(rows, quotes, "currency_rk", day, period)
+        join_dense_timeline(rows, quotes, "currency_rk", day, period, spread_by)
         .selectExpr("*", "_quoted IS NOT NULL AS has_rate_row", f"coalesce(quoted_rate, CAST(1 AS {MONEY})) AS rate")
         .drop("_quoted")
     )

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.marts import balances, form_101, legacy, legs, turnover
-from ledgermart.periods import Period
+from ledgermart.periods import ALL_TIME, Period
 from ledgermart.schemas import ACCOUNTS, CHART, POSTINGS, RATES, REPORTED_BALANCES
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.snapshot import Data, TableSource, open_tables
@@ -50,8 +50,8 @@ class DetailLayer:
 class Ledger(DetailLayer):
     """Balances of a period always start from those reported for the day before it."""
 
-    def legs(self) -> DataFrame:
-        return legs.posting_legs(self.postings, self.accounts, self.rates)
+    def legs(self, period: Period = ALL_TIME, sides: Sequence[str] = legs.SIDES) -> DataFrame:
+        return legs.posting_legs(self.postings, self.accounts, self.rates, period, sides)
 
     def valued_postings(self) -> DataFrame:
         return legs.valued_postings(self.postings, self.accounts, self.rates)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.money import converted, from_double
+from ledgermart.functions.sql import array_of, within
 from ledgermart.marts.dimensions import account_timeline, with_rate
 from ledgermart.operators.joins import lookup
-from ledgermart.operators.temporal import covers, date_span
-from ledgermart.periods import Period
+from ledgermart.operators.temporal import covers
+from ledgermart.periods import ALL_TIME, Period
 
 SIDES = ("debet", "credit")
 
 _VALUATION = ("booked", "ledger_account", "currency_rk", "currency_code", "amount", "rate", "amount_rub")
 
 
-def split_legs(postings: DataFrame) -> DataFrame:
-    """Two rows per posting: ``oper_date``, ``side``, ``account_rk``, ``other_account_rk`` and ``amount``."""
-    return postings.selectExpr("*", "explode(array(true, false)) AS is_debit").selectExpr(
+def split_legs(postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+    """A row per posting and side: ``oper_date``, ``side``, ``account_rk``, ``other_account_rk`` and ``amount``."""
+    is_debit = f"explode({array_of(side == 'debet' for side in sides)})" if len(sides) > 1 else sides[0] == "debet"
+    return postings.selectExpr("*", f"{is_debit} AS is_debit").selectExpr(
         "oper_date",
         "if(is_debit, 'debet', 'credit') AS side",
         "if(is_debit, debet_account_rk, credit_account_rk) AS account_rk",
@@ -26,34 +30,36 @@ def split_legs(postings: DataFrame) -> DataFrame:
     )
 
 
-def posting_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every leg with the account version and the rate in force on its day.
+def posting_legs(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period = ALL_TIME, sides: Sequence[str] = SIDES
+) -> DataFrame:
+    """Every leg on ``sides`` and within ``period``, with the account version and the rate in force on its day.
 
     A leg is ``booked`` if its account has a version valid that day. Other legs have no ledger account
     or currency and are converted at 1.
     """
-    valued = _valued(split_legs(postings), accounts, rates, date_span(postings, "oper_date"))
+    legs = split_legs(postings if period == ALL_TIME else postings.where(within("oper_date", period)), sides)
+    valued = _valued(legs, accounts, rates, period, like=legs)
     return valued.selectExpr("oper_date", "side", "account_rk", "other_account_rk", *_VALUATION)
 
 
 def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per posting with both legs of ``posting_legs``, their columns prefixed ``debet_`` and ``credit_``."""
-    period, valued = date_span(postings, "oper_date"), postings
-    for side in SIDES:
-        account = f"{side}_account_rk AS account_rk"
+    valued, all_legs = postings, split_legs(postings)
+    for side, other in SIDES, SIDES[::-1]:
+        own = f"{side}_account_rk AS account_rk", f"{from_double(f'{side}_amount')} AS amount"
         kept = [name for name in valued.columns if name != f"{side}_amount"]
-        leg = valued.selectExpr("*", account, f"{from_double(f'{side}_amount')} AS amount")
-        leg = _valued(leg, accounts, rates, period, like=postings.selectExpr(account))
+        leg = valued.selectExpr("*", *own, f"{other}_account_rk AS other_account_rk")
+        leg = _valued(leg, accounts, rates, ALL_TIME, like=all_legs)
         valued = leg.selectExpr(*kept, *(f"{name} AS {side}_{name}" for name in _VALUATION))
     return valued
 
 
-def _valued(
-    legs: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period, like: DataFrame | None = None
-) -> DataFrame:
+def _valued(legs: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period, like: DataFrame) -> DataFrame:
     versions = account_timeline(accounts, period, "ledger_account", "currency_rk", "currency_code")
-    with_account = lookup(legs, versions, ["account_rk"], "left", covers("oper_date"), like)
+    spread_by = "oper_date", "other_account_rk", "amount"
+    with_account = lookup(legs, versions, ["account_rk"], "left", covers("oper_date"), like, spread_by)
     with_account = with_account.selectExpr("*", "valid_from IS NOT NULL AS booked").drop("valid_from", "valid_to")
-    return with_rate(with_account, rates, "oper_date", period).selectExpr(
+    return with_rate(with_account, rates, "oper_date", period, spread_by).selectExpr(
         "*", f"{converted('amount', 'rate')} AS amount_rub"
     )

@@ -8,8 +8,8 @@ from ledgermart.functions.money import from_integers, to_integers
 from ledgermart.functions.sql import columns, within
 from ledgermart.marts.dimensions import account_timeline, in_both_units, with_rate
 from ledgermart.operators.joins import join_where
-from ledgermart.operators.temporal import covers, date_span
-from ledgermart.periods import Period
+from ledgermart.operators.temporal import covers
+from ledgermart.periods import ALL_TIME, Period
 
 
 def daily_sums(postings: DataFrame) -> DataFrame:
@@ -54,4 +54,4 @@ def account_turnover(
     """
     if period:
         postings = postings.where(within("oper_date", period))
-    return valued_turnover(daily_sums(postings), accounts, rates, period or date_span(postings, "oper_date"))
+    return valued_turnover(daily_sums(postings), accounts, rates, period or ALL_TIME)

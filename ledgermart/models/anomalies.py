@@ -1,4 +1,4 @@
-"""How unusual each posting is for the account that pays it."""
+"""How unusual each posting is for the account that pays it and for the one that receives it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns, listed, literal
+from ledgermart.marts.legs import SIDES
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import materialize, materialize_measured
 
@@ -21,49 +22,56 @@ _HABITS = {
     "sizes": "count(size)",
     "size_sum": "sum(size)",
     "size_squares": "sum(size * size)",
+    "reversals": "count_if(reverses)",
     **{f"on_weekday_{day}": f"count_if(weekday = {day})" for day in _WEEKDAYS},
 }
-_PAIR = ["debet_account_rk", "credit_account_rk"]
-_POSTING = ["oper_date", *_PAIR, "debet_amount", "amount_rub"]
-# How rarely the account pays someone new (the Good-Turing estimate); it fades as the same payee comes back.
-_COUNTERPARTY_SURPRISE = "ln(postings / greatest(one_off_payees, 1)) / pair_postings"
+_ASPECTS = ("amount", "reversal", "weekday", "counterparty")
+_PAIR = [f"{side}_account_rk" for side in SIDES]
+_POSTING = ["oper_date", *_PAIR, *(f"{side}_amount{unit}" for unit in ("", "_rub") for side in SIDES)]
+# How rarely the account deals with someone new (the Good-Turing estimate); it fades as the same one comes back.
+_COUNTERPARTY_SURPRISE = "ln(postings / greatest(one_off_partners, 1)) / pair_postings"
 
 
-def posting_anomaly_scores(legs: DataFrame) -> DataFrame:
-    """One row per posting with its ``anomaly_score``, its three parts and the ``main_reason`` among them.
+def posting_anomaly_scores(valued_postings: DataFrame) -> DataFrame:
+    """One row per posting with its ``anomaly_score``, its parts, and the ``main_side`` and ``main_reason`` among them.
 
-    Each part is a surprise in nats under the debit account's habits: a log-normal amount, a share per
-    weekday, and a rate of new counterparties, so that a new payee is no surprise for an account that
-    always has new ones. A posting's amount and day are left out of the habits they are judged by, so
-    it cannot excuse itself.
+    Each part is a surprise in nats under one account's habits on its side: a log-normal amount, a share of
+    reversals, a share per weekday, and a rate of new counterparties, so that a new one is no surprise for an
+    account that always has new ones. An aspect counts with the greater surprise of the two sides. A posting's
+    amount, sign and day are left out of the habits they are judged by, so it cannot excuse itself.
     """
-    debits = legs.where("side = 'debet'").selectExpr(
-        "oper_date",
-        "account_rk AS debet_account_rk",
-        "other_account_rk AS credit_account_rk",
-        "amount AS debet_amount",
-        "amount_rub",
-        "log1p(abs(double(amount_rub))) AS size",
-        "weekday(oper_date) AS weekday",
+    postings = materialize(valued_postings.selectExpr(*_POSTING, "weekday(oper_date) AS weekday"))
+    pairs = materialize(postings.groupBy(*_PAIR).agg(*columns("count(*) AS pair_postings")))
+    judged = postings = materialize(lookup(postings, pairs, _PAIR))
+    for side in SIDES:
+        judged = _with_surprises(judged, postings, side)
+    parts = [f"greatest(debet_{name}_surprise, credit_{name}_surprise) AS {name}_surprise" for name in _ASPECTS]
+    ranked = listed(
+        f"struct({side}_{aspect}_surprise AS surprise, '{side}' AS side, '{aspect}' AS aspect)"
+        for side in SIDES
+        for aspect in _ASPECTS
     )
-    postings = materialize(debits)
-    pairs = materialize(postings.groupBy(*_PAIR).agg(*columns(*(f"{sql} AS {name}" for name, sql in _HABITS.items()))))
-    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in _HABITS]
-    per_account = pairs.groupBy("debet_account_rk").agg(*columns(*totals, "count_if(postings = 1) AS one_off_payees"))
-    habits, bank = materialize_measured(per_account, *totals)
-
-    surprises = {
-        "amount": _amount_surprise(bank),
-        "weekday": _weekday_surprise(bank),
-        "counterparty": _COUNTERPARTY_SURPRISE,
-    }
-    with_pair = lookup(postings, pairs.selectExpr(*_PAIR, "postings AS pair_postings"), _PAIR)
-    judged = lookup(with_pair, habits, ["debet_account_rk"], like=postings).selectExpr(
-        *_POSTING, *(f"{sql} AS {aspect}_surprise" for aspect, sql in surprises.items())
+    return judged.selectExpr(*_POSTING, *parts, f"greatest({ranked}) AS main").selectExpr(
+        "* EXCEPT (main)",
+        f"{' + '.join(f'{aspect}_surprise' for aspect in _ASPECTS)} AS anomaly_score",
+        "main.side AS main_side",
+        "main.aspect AS main_reason",
+    )
+
+
+def _with_surprises(rows: DataFrame, postings: DataFrame, side: str) -> DataFrame:
+    """Learn the habits of the accounts on one ``side`` of ``postings``, and judge ``rows`` by them."""
+    account = f"{side}_account_rk"
+    features = f"log1p(abs(double({side}_amount_rub))) AS size", f"{side}_amount_rub < 0 AS reverses"
+    sums = [*(f"{sql} AS {name}" for name, sql in _HABITS.items()), "count_if(pair_postings = 1) AS one_off_partners"]
+    habits, bank = materialize_measured(
+        postings.selectExpr("*", *features).groupBy(account).agg(*columns(*sums)),
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in _HABITS),
+    )
+    surprises = _amount_surprise(bank), _reversal_surprise(bank), _weekday_surprise(bank), _COUNTERPARTY_SURPRISE
+    return lookup(rows.selectExpr("*", *features), habits, [account], like=postings).selectExpr(
+        *rows.columns, *(f"{sql} AS {side}_{aspect}_surprise" for aspect, sql in zip(_ASPECTS, surprises))
     )
-    score = " + ".join(f"{aspect}_surprise" for aspect in surprises)
-    ranked = listed(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in surprises)
-    return judged.selectExpr("*", f"{score} AS anomaly_score", f"greatest({ranked}).aspect AS main_reason")
 
 
 def _amount_surprise(bank: Mapping[str, float]) -> str:
@@ -78,6 +86,12 @@ def _amount_surprise(bank: Mapping[str, float]) -> str:
     return f"coalesce(pow(size - {mean}, 2) / (2 * {variance}), 0)"
 
 
+def _reversal_surprise(bank: Mapping[str, float]) -> str:
+    """How rare a negative amount is for the account; 0 for any other."""
+    prior = literal(_PRIOR_POSTINGS * (bank["reversals"] + 1) / (bank["sizes"] + 2))
+    return f"if(reverses, ln((sizes - 1 + {_PRIOR_POSTINGS}) / (reversals - 1 + {prior})), 0)"
+
+
 def _weekday_surprise(bank: Mapping[str, float]) -> str:
     """How much rarer the weekday is for the account than its favourite one."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import listed
-from ledgermart.operators.sizes import busy_keys, fits_broadcast
+from ledgermart.operators.sizes import busy_keys, count_fits_broadcast, fits_broadcast
 
 _EVERY_WAY = "explode(sequence(0, coalesce(_ways, 1) - 1))"
 
@@ -21,12 +21,22 @@ def join_where(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key equals a null key."""
+    """A join in which a null key equals a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is among ``others``, null equalling null. They are not shuffled if those are few."""
+    return join_null_safe(rows, _keys_of(others, keys), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that ``matching`` leaves out."""
+    return join_null_safe(rows, _keys_of(others, keys), keys, "left_anti")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -34,11 +44,26 @@ def lookup(
     how: str = "left",
     condition: str = "true",
     like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with few rows per key: broadcast if it is small, else salted."""
     if fits_broadcast(dimension):
         return join_where(facts, F.broadcast(dimension), keys, how, condition)
-    return salted_join(facts, dimension, keys, how, condition, like)
+    return salted_join(facts, dimension, keys, how, condition, like, spread_by)
+
+
+def counted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    count: int,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in ``count`` rows of fixed width. That sizes them better than their files do, if those are many."""
+    if count_fits_broadcast(dimension, count):
+        return join_where(facts, F.broadcast(dimension), keys, how)
+    return salted_join(facts, dimension, keys, how, like=like)
 
 
 def salted_join(
@@ -48,15 +73,18 @@ def salted_join(
     how: str = "left",
     condition: str = "true",
     like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join that spreads each busy key's facts over tasks and copies its dimension rows to all of them.
 
     Busy keys are looked for in ``like``, if given: rows with the facts' keys that are cheaper to compute.
+    ``spread_by`` names a few columns that vary within a busy key. Salting by them alone lets later filters reach
+    the scan; without them, even identical rows are spread.
     """
     busy = busy_keys(facts if like is None else like, keys)
     if busy is None:
         return join_where(facts, dimension, keys, how, condition)
-    facts, dimension = _spread(facts, keys, busy, "_salt"), _copied(dimension, keys, busy, "_salt")
+    facts, dimension = _spread(facts, keys, busy, "_salt", spread_by), _copied(dimension, keys, busy, "_salt")
     return join_where(facts, dimension, [*keys, "_salt"], how, condition).drop("_salt")
 
 
@@ -80,9 +108,13 @@ def with_ways(rows: DataFrame, keys: Sequence[str], busy: DataFrame) -> DataFram
     return join_null_safe(rows, F.broadcast(busy), keys, "left")
 
 
-def _spread(rows: DataFrame, keys: Sequence[str], busy: DataFrame, salt: str) -> DataFrame:
-    """Salt by content and input partition: that separates even identical rows, and a retried task salts alike."""
-    scatter = f"xxhash64(spark_partition_id(), {listed(rows.columns)})"
+def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return F.broadcast(rows.select(*keys)) if fits_broadcast(rows) else rows.select(*keys)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], busy: DataFrame, salt: str, by: Sequence[str] = ()) -> DataFrame:
+    """Salt by some columns, or else by content and input partition. Either way a retried task salts alike."""
+    scatter = f"xxhash64({listed(by or ['spark_partition_id()', *rows.columns])})"
     return with_ways(rows, keys, busy).selectExpr(*rows.columns, f"int(pmod({scatter}, coalesce(_ways, 1))) AS {salt}")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns, literal, over
+from ledgermart.operators.frames import union_all
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
@@ -15,6 +17,7 @@ from ledgermart.sources.scratch import discard, materialize, materialize_measure
 _PLAIN_PASSES = 16
 # By then most edges lead to nodes that were reached sooner, and need not be read again.
 _PASSES_BEFORE_PRUNING = 3
+_MAX_LAYERS = 8
 _LEADS_AWAY = "source <> target"
 
 
@@ -27,41 +30,49 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int =
     a chain takes passes in the logarithm of its length.
     """
     hops = edges.where(_LEADS_AWAY).selectExpr("source", "day AS departure", "target", "day AS arrival")
-    hops = materialize(hops.distinct())
-    starts = origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival", "true AS improved")
-    reached = materialize(starts.distinct())
-    shortcuts = None
+    hops, shortcuts = _by_source(hops.distinct()), []
+    # Each pass adds a layer with just the nodes that it improves, so a node's arrival is its least in any layer.
+    layers = [materialize(origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival").distinct())]
+    near = "true"
     for passes in count(1):
-        offers = _offers(reached.where("improved"), hops)
-        if shortcuts is not None:
-            offers = offers.unionByName(_offers(reached, shortcuts))
-        advanced, progress = materialize_measured(_accepted(reached, offers), "count_if(improved) AS improved")
-        discard(reached)
-        reached = advanced
-        if not progress["improved"]:
-            return reached.selectExpr("node", "is_origin", "if(is_origin, NULL, arrival) AS arrival")
+        offers = [_offers(layers[-1], hops.where(near), hops), *(_offers(_best(layers), s, s) for s in shortcuts)]
+        improved, span = materialize_measured(_improving(union_all(offers), layers), "min(node) low", "max(node) high")
+        if span["low"] is None:
+            discard(hops, improved, *shortcuts)
+            return _best(layers).selectExpr("node", "is_origin", "if(is_origin, NULL, arrival) AS arrival")
+        if len(layers) == _MAX_LAYERS:
+            layers = [_in_place_of(layers, materialize(_best(layers)))]
+        layers.append(improved)
+        near = f"source BETWEEN {literal(span['low'])} AND {literal(span['high'])}"
         if passes in (_PASSES_BEFORE_PRUNING, plain_passes):
-            hops = materialize(_still_useful(hops, reached))
+            hops = _in_place_of([hops], _by_source(_still_useful(hops, _best(layers))))
         if passes >= plain_passes:
-            shortcuts = materialize(_doubled(hops if shortcuts is None else shortcuts))
+            shortcuts = [_in_place_of(shortcuts, materialize(_doubled(*shortcuts or [hops])))]
 
 
-def _offers(reached: DataFrame, hops: DataFrame) -> DataFrame:
+def _by_source(hops: DataFrame) -> DataFrame:
+    """Stored in order of source, so that a pass skips the row groups in which no node has improved."""
+    return materialize(hops.sortWithinPartitions("source"))
+
+
+def _in_place_of(superseded: Sequence[DataFrame], stored: DataFrame) -> DataFrame:
+    discard(*superseded)
+    return stored
+
+
+def _best(layers: Sequence[DataFrame]) -> DataFrame:
+    return union_all(layers).groupBy("node").agg(*columns("bool_or(is_origin) AS is_origin", "min(arrival) AS arrival"))
+
+
+def _offers(reached: DataFrame, hops: DataFrame, like: DataFrame) -> DataFrame:
     senders = reached.selectExpr("node AS source", "arrival AS ready")
-    return lookup(hops, senders, ["source"], "inner", "ready <= departure").selectExpr("target AS node", "arrival")
+    return lookup(hops, senders, ["source"], "inner", "ready <= departure", like).selectExpr("target AS node", "arrival")
 
 
-def _accepted(reached: DataFrame, offers: DataFrame) -> DataFrame:
-    candidates = reached.selectExpr("node", "is_origin", "arrival", "arrival AS known").unionByName(
-        offers.selectExpr("node", "false AS is_origin", "arrival", "NULL AS known")
-    )
-    return candidates.groupBy("node").agg(
-        *columns(
-            "bool_or(is_origin) AS is_origin",
-            "min(arrival) AS arrival",
-            "min(arrival) IS DISTINCT FROM min(known) AS improved",
-        )
-    )
+def _improving(offers: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:
+    both = union_all([offers, *(layer.selectExpr("node", "arrival AS known") for layer in layers)])
+    best = both.groupBy("node").agg(*columns("min(arrival) AS arrival", "min(known) AS known"))
+    return best.where("known IS NULL OR arrival < known").selectExpr("node", "false AS is_origin", "arrival")
 
 
 def _still_useful(hops: DataFrame, reached: DataFrame) -> DataFrame:

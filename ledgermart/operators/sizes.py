@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _MIN_SAMPLED_ROWS = 20
 # More parts than strictly needed, because several may hash to one task.
 _OVERSPLIT = 4
 
+_busy_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -30,15 +33,31 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether ``copies`` times ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return copies * estimated_bytes(rows) <= threshold
+    return copies * estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def count_fits_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether ``count`` rows with the columns of ``rows`` are within that threshold."""
+    return count * rows._jdf.schema().defaultSize() <= _broadcast_threshold(rows.sparkSession)
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a task, by a sample, with the ``_ways`` to split each; None without any.
 
-    There are at most two per shuffle partition, so they are safe to broadcast.
+    There are at most two per shuffle partition, so they are safe to broadcast. The answer is kept for as long as
+    ``rows`` is, so several joins of the same rows sample them once.
     """
+    answers = _busy_keys.setdefault(rows, {})
+    if tuple(keys) not in answers:
+        answers[tuple(keys)] = _sampled_busy_keys(rows, keys)
+    return answers[tuple(keys)]
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _sampled_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if estimated_bytes(rows) < _MIN_BYTES:
         return None
     slots = 2 * shuffle_partitions(rows.sparkSession)

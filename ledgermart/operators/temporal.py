@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import before, listed, literal, over, so_far
 from ledgermart.operators.joins import join_where, salted_join
-from ledgermart.operators.sizes import fits_broadcast
+from ledgermart.operators.sizes import count_fits_broadcast, fits_broadcast
 from ledgermart.periods import ALL_TIME, Period
 
 _CALENDAR_SLICES = 128
@@ -125,26 +125,34 @@ def timeline(rows: DataFrame, versions: Versions, attributes: Sequence[str], per
     )
 
 
-def join_dense_timeline(facts: DataFrame, intervals: DataFrame, key: str, day: str, period: Period) -> DataFrame:
+def join_dense_timeline(
+    facts: DataFrame, intervals: DataFrame, key: str, day: str, period: Period, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Left-join facts dated within ``period`` to a timeline with many short intervals per key, such as rates.
 
-    The period is cut into slices that become part of the join key, so a fact is compared with the
-    few intervals near its day and not with its key's whole history.
+    Time is cut into slices that become part of the join key, so a fact is compared with the few intervals
+    near its day and not with its key's whole history. A key's intervals are disjoint, so slicing adds at
+    most one row per key and slice. A timeline too large to broadcast takes a ``salted_join``.
     """
+    small = fits_broadcast(intervals, copies=min(period.length, _CALENDAR_SLICES))
+    if period == ALL_TIME or not small:
+        measures = "min(valid_from)", "max(valid_from)", f"count(*) + count(DISTINCT {key}) * {_CALENDAR_SLICES}"
+        first, last, most_rows = intervals.selectExpr(*measures).first()
+        period, small = Period(first, last) if first else period, count_fits_broadcast(intervals, most_rows)
     width = math.ceil(period.length / _CALENDAR_SLICES)
 
     def slice_of(value: str) -> str:
-        return f"datediff({value}, {literal(period.first)}) DIV {width}"
+        return f"datediff(least({value}, {literal(period.last)}), {literal(period.first)}) DIV {width}"
 
     facts = facts.selectExpr("*", f"{slice_of(day)} AS _slice")
     sliced = intervals.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"}).selectExpr(
         "*", f"explode(sequence({slice_of('_from')}, {slice_of('_to')})) AS _slice"
     )
     keys, covered = [key, "_slice"], f"{day} >= _from AND {day} <= _to"
-    if fits_broadcast(intervals, copies=min(period.length, _CALENDAR_SLICES)):
+    if small:
         joined = join_where(facts, F.broadcast(sliced), keys, "left", covered)
     else:
-        joined = salted_join(facts, sliced, keys, "left", covered)
+        joined = salted_join(facts, sliced, keys, "left", covered, spread_by=spread_by)
     return joined.drop("_slice", "_from", "_to")
 
 

@@ -48,9 +48,10 @@ def turnover_forecast(spark: SparkSession, data: Data, period: Period = QUARTER)
     """The last month's daily debit turnover per ledger account, forecast from the months before."""
     last_month = period.months()[-1]
     history = Period(period.first, last_month.eve)
-    return forecast.turnover_forecast(Ledger.at(spark, data).legs(), history, last_month)
+    debits = Ledger.at(spark, data).legs(Period(history.first, last_month.last), ["debet"])
+    return forecast.turnover_forecast(debits, history, last_month)
 
 
 def posting_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
-    """Every posting scored by how unusual it is for its debit account."""
-    return anomalies.posting_anomaly_scores(Ledger.at(spark, data).legs())
+    """Every posting scored by how unusual it is for its debit account and for its credit account."""
+    return anomalies.posting_anomaly_scores(Ledger.at(spark, data).valued_postings())

@@ -17,7 +17,7 @@ def account_components(spark: SparkSession, data: Data) -> DataFrame:
 
 def account_flow_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's importance in the flow of money."""
-    return networks.account_flow_rank(Ledger.at(spark, data).legs())
+    return networks.account_flow_rank(Ledger.at(spark, data).legs(sides=["debet"]))
 
 
 def blacklist_funds_trace(spark: SparkSession, data: Data) -> DataFrame:

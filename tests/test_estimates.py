@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ledgermart import schemas
-from ledgermart.marts.legs import posting_legs
+from ledgermart.marts.legs import valued_postings
 from ledgermart.models.anomalies import posting_anomaly_scores
 from ledgermart.plans import estimates
 from ledgermart.plans.ledger_sql import query
@@ -125,17 +125,18 @@ def test_forecast_beats_the_flat_mean_without_seeing_march(spark, larger_dir, tm
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     monday = day("2018-01-01")
-    habits = [(monday + timedelta(7 * (n % 9) + n % 5), 50 + n % 4, n % 3, 0.0, 100.0 + n % 40) for n in range(900)]
+    habits = [(monday + timedelta(7 * (n % 9) + n % 5), 50 + n % 4, n % 3, *[100.0 + n % 40] * 2) for n in range(900)]
     planted = {
-        "amount": (monday, 50, 0, 0.0, 90_000.0),
-        "weekday": (monday + timedelta(6), 51, 1, 0.0, 120.0),
-        "counterparty": (monday, 999, 2, 0.0, 120.0),
+        (monday, 50, 0, 120.0, 90_000.0): ("amount", "debet"),
+        (monday, 53, 0, 9e9, None): ("amount", "credit"),
+        (monday, 52, 0, -120.0, 120.0): ("reversal", "credit"),
+        (monday + timedelta(6), 51, 1, 120.0, 120.0): ("weekday", "debet"),
+        (monday, 999, 2, 120.0, 120.0): ("counterparty", "debet"),
     }
-    odd = [(monday, 50, 0, None, None), (monday, 50, 1, 0.0, float("nan")), (monday, 77, 77, 0.0, -120.0)]
-    postings = frame(spark, schemas.POSTINGS, [*habits, *planted.values(), *odd])
-    legs = posting_legs(postings, frame(spark, schemas.ACCOUNTS, []), frame(spark, schemas.RATES, []))
-    scored = sorted(posting_anomaly_scores(legs).collect(), key=lambda row: -row.anomaly_score)
+    odd = [(monday, 50, 0, None, None), (monday, 50, 1, 120.0, float("nan")), (monday, 77, 77, 120.0, 120.0)]
+    postings = frame(spark, schemas.POSTINGS, [*habits, *planted, *odd])
+    valued = valued_postings(postings, frame(spark, schemas.ACCOUNTS, []), frame(spark, schemas.RATES, []))
+    scored = sorted(posting_anomaly_scores(valued).collect(), key=lambda row: -row.anomaly_score)
     assert len(scored) == postings.count() and all(0 <= row.anomaly_score < float("inf") for row in scored)
-    assert {row.main_reason: (row.oper_date, row.credit_account_rk, row.debet_account_rk) for row in scored[:3]} == {
-        reason: posting[:3] for reason, posting in planted.items()
-    }
+    found = {(r.oper_date, r.credit_account_rk, r.debet_account_rk): (r.main_reason, r.main_side) for r in scored[:5]}
+    assert found == {posting[:3]: cause for posting, cause in planted.items()} and scored[0].credit_amount == 9e9

@@ -107,8 +107,8 @@ def chain_in_both_directions(chain, start):
 def test_a_long_trail_is_followed_in_few_passes(spark, monkeypatch, shape):
     chain = random.Random(9).sample(range(1000), 140)
     edges = shape(chain, date(2018, 1, 1))
-    passes, accepted = [], reachability._accepted
-    monkeypatch.setattr(reachability, "_accepted", lambda *frames: passes.append(1) or accepted(*frames))
+    passes, improving = [], reachability._improving
+    monkeypatch.setattr(reachability, "_improving", lambda *frames: passes.append(1) or improving(*frames))
     found = reachability.earliest_arrivals(
         spark.createDataFrame(edges, "source int, target int, day date"),
         spark.createDataFrame([(chain[0],)], "node int"),
@@ -116,3 +116,17 @@ def test_a_long_trail_is_followed_in_few_passes(spark, monkeypatch, shape):
     )
     assert_same_rows(found, arrivals(edges, {chain[0]}))
     assert len(passes) <= 10
+
+
+def test_a_pass_writes_only_the_nodes_that_it_improves(spark, monkeypatch):
+    written, store = [], reachability.materialize_measured
+
+    def counting(rows, *aggregates):
+        stored, measures = store(rows, *aggregates, "count(*) AS rows")
+        written.append(measures["rows"])
+        return stored, measures
+
+    monkeypatch.setattr(reachability, "materialize_measured", counting)
+    chain = spark.range(11).selectExpr("id AS source", "id + 1 AS target", "DATE '2018-01-01' AS day")
+    assert reachability.earliest_arrivals(chain, spark.range(1).toDF("node")).count() == 12
+    assert written == [1] * 11 + [0]

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
-from ledgermart.plans import analyses, controls, ledger, legacy, loads, loans, reports
+from ledgermart.marts.dimensions import with_rate
+from ledgermart.models import forecast
+from ledgermart.periods import Period
+from ledgermart.plans import analyses, controls, estimates, ledger, legacy, loads, loans, reports
+from ledgermart.sources.scratch import materialize
+from tests.helpers import day, plan_of
 
 LAZY_PLANS = [
     ledger.posting_legs,
@@ -21,14 +26,9 @@ LAZY_PLANS = [
 
 
 @pytest.fixture
-def physical_plan(spark, sample_dir, capsys, settings):
+def physical_plan(spark, sample_dir, settings):
     settings("spark.sql.maxMetadataStringLength", "2000")
-
-    def explain(plan):
-        plan(spark, sample_dir).explain()
-        return capsys.readouterr().out
-
-    return explain
+    return lambda plan: plan_of(plan(spark, sample_dir))
 
 
 @pytest.mark.parametrize("plan", LAZY_PLANS, ids=lambda plan: plan.__name__)
@@ -49,3 +49,29 @@ def test_daily_balances_are_spread_into_days_after_the_last_shuffle(physical_pla
 
 def test_top_accounts_are_cut_before_their_shuffle(physical_plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", physical_plan(analyses.top_accounts))
+
+
+def test_filters_reach_the_scan_through_a_salted_join(spark, data_root, as_if_large, settings, monkeypatch):
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    settings("spark.sql.shuffle.partitions", "40")
+    plans = [plan_of(ledger.posting_legs(spark, f"{data_root}/sf0.01").where("oper_date <= '2018-03-31'"))]
+    monkeypatch.setattr(forecast, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    estimates.turnover_forecast(spark, f"{data_root}/sf0.01")
+    assert len(plans) == 2 and "_salt" in plans[0]
+    for plan in plans:
+        (scan,) = [line for line in plan.splitlines() if "ft_posting_f" in line]
+        assert "LessThanOrEqual(oper_date,2018-03-31)" in scan and "load_date" not in scan
+    assert "credit_amount" not in scan
+
+
+def test_ten_years_of_daily_rates_are_broadcast_without_a_look_at_the_facts(spark):
+    quoted_on = "date_add('2009-01-01', int(id DIV 30))"
+    rates = spark.range(30 * 3650).selectExpr(
+        f"{quoted_on} AS data_actual_date",
+        f"{quoted_on} AS data_actual_end_date",
+        "id % 30 AS currency_rk",
+        "round(rand(1) * 90, 4) AS reduced_cource",
+    )
+    unreadable = spark.range(10**9).selectExpr("if(id < 0, id, raise_error('read')) AS currency_rk", f"{quoted_on} AS day")
+    plan = plan_of(with_rate(unreadable, materialize(rates), "day", Period(day("2009-01-01"), day("2018-12-31"))))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
