@@ -15,8 +15,8 @@ def copy_from_database(warehouse: Warehouse, table: Table, database: Database, s
     filled in the order in which the rows are read.
     """
     with logged(warehouse, f"copy_from_database_{table.name}") as run:
-        rows = database.read_split(source, split_by)
-        absent = set(table.columns) - {name.lower() for name in rows.columns}
+        rows = database.read(source, split_by)
+        absent = set(table.columns) - set(rows.columns)
         filled = [f"{'monotonically_increasing_id()' if name == 'row_no' else 'NULL'} AS {name}" for name in absent]
         run.rows_processed = warehouse.replace(table, rows.selectExpr("*", *filled))
 
@@ -24,6 +24,4 @@ def copy_from_database(warehouse: Warehouse, table: Table, database: Database, s
 def append_to_database(warehouse: Warehouse, table: Table, database: Database, target: str) -> None:
     """Append all of ``table`` to the database's table ``target``, which is created if it is missing."""
     with logged(warehouse, f"append_to_database_{table.name}") as run:
-        rows = warehouse.read(table)
-        database.append(target, rows)
-        run.rows_processed = rows.count()
+        run.rows_processed = database.append(target, warehouse.read(table))

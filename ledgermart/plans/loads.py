@@ -139,7 +139,7 @@ def database_roundtrip(
     postings = Snapshot(spark, data_dir).read(POSTINGS).drop("load_date")
     with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
         database.append(table, postings)
-        return materialize(database.read(table))
+        return materialize(database.read(table, "debet_account_rk"))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

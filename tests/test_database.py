@@ -5,8 +5,7 @@ import math
 from ledgermart.jobs.database import append_to_database, copy_from_database
 from ledgermart.plans.loads import database_roundtrip
 from ledgermart.schemas import CLIENTS, POSTINGS
-from ledgermart.sources import database as database_module
-from ledgermart.sources.database import embedded_database
+from ledgermart.sources.database import Database, embedded_database
 from tests.helpers import assert_same_rows, day, rows_of, write_tables
 
 
@@ -18,15 +17,32 @@ def test_every_value_comes_back_exactly(spark, tmp_path):
     assert sorted(map(repr, returned)) == sorted(map(repr, postings))
 
 
-def test_rows_written_twice_by_a_repeated_task_are_read_once(spark, monkeypatch):
+def test_postings_are_appended_to_a_table_that_was_declared_beforehand(spark, tmp_path):
+    postings = [(day("2018-01-09"), 7, n // 10, n / 4, None) for n in range(50)] * 2
+    folder = write_tables(tmp_path, {POSTINGS: postings})
+    columns = "debet_amount FLOAT, credit_amount FLOAT, oper_date DATE, credit_account_rk BIGINT, debet_account_rk BIGINT"
+    with embedded_database(spark) as database:
+        with database._connection() as connection:
+            connection.createStatement().execute(f"CREATE TABLE ds.ft_posting_f ({columns})")
+        returned = database_roundtrip(spark, folder, database.url, "ds.ft_posting_f")
+        assert len(returned.columns) == 5
+        assert_same_rows(returned.select(*POSTINGS.columns[:5]), postings)
+        tables = spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'")
+        assert_same_rows(tables.select("tablename"), [("FT_POSTING_F",)])
+
+
+def test_rows_written_twice_by_a_repeated_task_are_stored_once(spark, monkeypatch):
     copies = spark.range(400, numPartitions=2).selectExpr("7L AS account_rk")
+    plain_insert, repeats = Database._insert, [1]
+
+    def insert_and_repeat_a_task(self, table, rows):
+        plain_insert(self, table, rows.union(rows.limit(200)) if repeats and rows.count() and repeats.pop() else rows)
+
+    monkeypatch.setattr(Database, "_insert", insert_and_repeat_a_task)
     with embedded_database(spark) as database:
-        database.append("postings", copies)
-        monkeypatch.setattr(database_module.time, "time_ns", lambda: 2**40)
-        database.append("postings", copies)
-        database.append("postings", copies)
-        assert_same_rows(database.read("postings"), [(7,)] * 800)
-        assert database.read_split("postings", "account_rk", (100, 200)).count() == 1_200
+        assert [database.append("postings", copies) for _ in range(2)] == [400, 400] and not repeats
+        assert_same_rows(database.read("postings", "account_rk"), [(7,)] * 800)
+        assert database.read("postings", "account_rk", (100, 200)).count() == 800
 
 
 def test_a_table_is_copied_from_a_database_and_appended_to_it(spark, warehouse):
@@ -40,4 +56,4 @@ def test_a_table_is_copied_from_a_database_and_appended_to_it(spark, warehouse):
         assert copied.select("row_no").distinct().count() == 50
 
         append_to_database(warehouse, CLIENTS, database, "client_copy")
-        assert_same_rows(database.read("client_copy"), copied)
+        assert_same_rows(database.read("client_copy", "row_no"), copied)
