@@ -16,7 +16,7 @@ from ledgermart.plans import analyses, controls, estimates, legacy, networks
 from ledgermart.plans import loans as loan_plans
 from ledgermart.plans.clients import client_duplicates
 from ledgermart.plans.ledger import accounts_valid_at, posting_legs
-from ledgermart.schemas import Table
+from ledgermart.schemas import RUN_LOG, Table
 from ledgermart.sources.database import Database
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming import dimensions, ledger, monitor
@@ -24,10 +24,16 @@ from ledgermart.streaming.feeds import drain, read_feed
 from ledgermart.streaming.loans import maintain_loan_mart
 
 
-def build_marts(warehouse: Warehouse, period: Period, resume: bool = False) -> None:
-    """Store turnover and balances for a range of days; with --resume, from the first incomplete one."""
-    job = account_marts.resume_account_marts if resume else account_marts.build_account_marts
-    job(warehouse, period)
+def build_marts(warehouse: Warehouse, period: Period, resume: bool = False, reseed: bool = False) -> None:
+    """Store turnover and balances for a range of days.
+
+    With --reseed, the day before is first taken anew from the reported balances. Otherwise --resume starts at
+    the first incomplete day.
+    """
+    if resume and not reseed:
+        account_marts.resume_account_marts(warehouse, period)
+    else:
+        account_marts.build_account_marts(warehouse, period, reseed=reseed)
 
 
 def recompute_turnover(warehouse: Warehouse, *days: date) -> None:
@@ -35,6 +41,11 @@ def recompute_turnover(warehouse: Warehouse, *days: date) -> None:
     account_marts.store_turnover(warehouse, days)
 
 
+def restate_days(warehouse: Warehouse, *days: date) -> DataFrame:
+    """Recompute the named days and all balances that follow from them, and list those that changed."""
+    return restatements.restate_days(warehouse, days)
+
+
 def compare_periods(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Compare the stored deals and products with the delivered ones, period by period."""
     return loans.compare_with_deliveries(warehouse, loans.loan_deliveries(warehouse.spark, input_dir))
@@ -93,10 +104,9 @@ def stream_loan_mart(warehouse: Warehouse, deals_dir: str, holidays_dir: str) ->
 
 def stream_run_log(warehouse: Warehouse) -> None:
     """Bring the hourly counts up to date with the warehouse's own run log."""
-    warehouse.prepare(schemas.RUN_LOG)
-    log = _feed(warehouse, warehouse.location(schemas.RUN_LOG), schemas.RUN_LOG)
-    with monitor.few_state_partitions(warehouse.spark):
-        drain(monitor.maintain_hourly_runs(warehouse, log))
+    warehouse.prepare(RUN_LOG)
+    log = read_feed(monitor.monitor_session(warehouse.spark), warehouse.location(RUN_LOG), RUN_LOG.schema)
+    drain(monitor.maintain_hourly_runs(warehouse, log))
 
 
 def _feed(warehouse: Warehouse, folder: str, table: Table) -> DataFrame:
@@ -141,6 +151,7 @@ COMMANDS: dict[str, Callable] = {
     "advance": account_marts.advance_to,
     "recompute-turnover": recompute_turnover,
     "restate-late-postings": restatements.restate_late_postings,
+    "restate-days": restate_days,
     "restate-rates": restatements.restate_corrected_rates,
     "build-form-101": reports.build_form_101,
     "export-form-101": reports.export_form_101,
@@ -149,6 +160,7 @@ COMMANDS: dict[str, Callable] = {
     "compare-periods": compare_periods,
     "preview-deals": preview_deals,
     "reload-loans": loads.reload_loan_sources,
+    "export-deals": loans.export_deals,
     "refresh-loan-mart": loans.refresh_loan_holiday_info,
     "repair-loan-mart": loans.repair_loan_mart,
     "dedup-clients": clients.remove_duplicate_clients,

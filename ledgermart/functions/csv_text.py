@@ -14,7 +14,8 @@ NOT_CP1251 = "X'98'"
 _HIGH_BYTES = bytes(range(0x80, 0x100))
 # A doubled quote reads as the end of one quoted run and the start of the next, whose opening quote is kept.
 _QUOTED_RUN = '"[^"]*+"?'
-_QUOTES = r'(?:(?<![^\n])"|\G("))([^"\n]*+)"?'
+_QUOTES = r'(?:\A"|\G("))([^"]*+)"?'
+_QUOTES_BY_ROW = r'(?:(?<![^\n])"|\G("))([^"\n]*+)"?'
 
 
 def without_bom(line: str) -> str:
@@ -39,18 +40,28 @@ def decoded(line: str, encoding: str) -> str:
     END"""
 
 
-def split_line(text: str, separator: str) -> str:
-    """The fields of a line, empty ones as empty text.
+def split_line(text: str, separator: str, multiline: bool = False) -> str:
+    """The fields of a record, empty ones as empty text.
 
-    A field that opens with a quote runs to its closing quote or the end of the line; inside, two
-    quotes mean one. Such a line is put on one row per field, which is safe because it holds no line
-    feed, and unquoted in one go. Lines without any quote, the usual case, take a plain split.
+    A field that opens with a quote runs to its closing quote or the end of the record; inside, two
+    quotes mean one. Unless it is ``multiline``, and so may hold line feeds, such a record is put on one row
+    per field and unquoted in one go. Records without any quote, the usual case, take a plain split.
     """
     written = f"regexp_extract_all('{separator}' || {text}, r'{separator}((?:{_QUOTED_RUN})*+[^{separator}]*+)', 1)"
-    unquoted = rf"split(regexp_replace(array_join({written}, '\n'), r'{_QUOTES}', '$1$2'), '\n', -1)"
+    if multiline:
+        unquoted = f"transform({written}, field -> regexp_replace(field, r'{_QUOTES}', '$1$2'))"
+    else:
+        unquoted = rf"split(regexp_replace(array_join({written}, '\n'), r'{_QUOTES_BY_ROW}', '$1$2'), '\n', -1)"
     return f"""if(contains({text}, '"'), {unquoted}, split({text}, '{separator}', -1))"""
 
 
+def ends_in_quotes(text: str, separator: str) -> str:
+    """Whether the last field of a line opens a quote that it does not close."""
+    closed_runs = '(?:"[^"]*+")*+'
+    field = f'{closed_runs}(?:[^"{separator}][^{separator}]*+)?'
+    return rf"""({text} RLIKE r'\A(?:{field}{separator})*+{closed_runs}"[^"]*+\z')"""
+
+
 def lower_case(text: str) -> str:
     """Plain ``lower`` spends seconds on loading Unicode tables, which ASCII text does not need."""
     by_table = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"

@@ -7,18 +7,19 @@ written once per run however many deliveries wait for it.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from ledgermart.functions.sql import columns
+from ledgermart.functions.sql import columns, over
 from ledgermart.ingest.deliveries import RECORD_ORDER, Deliveries, given
+from ledgermart.operators.frames import union_all
+from ledgermart.operators.joins import matching
 from ledgermart.operators.merge import upsert
 from ledgermart.schemas import Load, Table
 from ledgermart.sources.scratch import materialize
-from ledgermart.sources.warehouse import Partition, Warehouse, in_partitions, partitions_of
+from ledgermart.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 
 class Change(ABC):
@@ -41,6 +42,17 @@ class Change(ABC):
     def store(self, warehouse: Warehouse) -> None:
         """Make the change, touching as little of the stored table as possible."""
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        """The typed records of all accepted deliveries, parsed once."""
+        return materialize(self._deliveries.records(self.table, self.accepted))
+
+    def _running_counts(self, stored: DataFrame, changes: DataFrame) -> list[int]:
+        """The size of ``stored`` after each delivery, given the ``growth`` that each ``batch_no`` brings."""
+        steps = union_all([stored.selectExpr("1 AS growth"), changes.select("batch_no", "growth")])
+        growth = dict(steps.groupBy("batch_no").sum("growth").collect())
+        return [growth.get(None, 0) + n for n in accumulate(growth.get(v.batch_no, 0) for v in self.accepted)]
+
 
 class Upsert(Change):
     """Each record adds its key, or overwrites the columns that its file has."""
@@ -52,27 +64,14 @@ class Upsert(Change):
         return upsert(stored, self._records, table.key, RECORD_ORDER, flags, defaults)
 
     def row_counts(self, stored: DataFrame) -> list[int]:
-        key = self.table.key
-        known = stored if self._touched is None else stored.where(in_partitions(self.table, self._touched))
-        mentions = known.selectExpr(*key, "NULL AS batch_no").unionByName(self._records.selectExpr(*key, "batch_no"))
-        origins = mentions.groupBy(*key).agg(*columns("if(bool_or(batch_no IS NULL), NULL, min(batch_no)) AS origin"))
-        added = dict(origins.groupBy("origin").count().collect())
-        at_start = added.get(None, 0) if self._touched is None else stored.count()
-        return [at_start + new for new in accumulate(added.get(verdict.batch_no, 0) for verdict in self.accepted)]
+        key = list(self.table.key)
+        known = matching(stored, self._records, key).selectExpr(*key, "NULL AS batch_no")
+        mentions = known.unionByName(self._records.select(*key, "batch_no")).groupBy(*key)
+        firsts = mentions.agg(*columns("min(batch_no) AS batch_no", "int(bool_and(batch_no IS NOT NULL)) AS growth"))
+        return self._running_counts(stored, firsts)
 
     def store(self, warehouse: Warehouse) -> None:
-        if warehouse.inherits(self.table):
-            warehouse.replace(self.table, self.applied_to(warehouse.read(self.table)))
-        else:
-            warehouse.rewrite(self.table, self.applied_to(warehouse.read(self.table, self._touched)))
-
-    @cached_property
-    def _touched(self) -> list[Partition] | None:
-        return partitions_of(self.table, self._records) if self.table.partition_by else None
-
-    @cached_property
-    def _records(self) -> DataFrame:
-        return self._deliveries.records(self.table, self.accepted)
+        warehouse.amend(self.table, self._records, self.applied_to)
 
 
 class Reload(Change):
@@ -96,44 +95,29 @@ class ReplacePartitions(Change):
     @property
     def replaced(self) -> str:
         """A filter for the stored rows that go."""
-        return in_partitions(self.table, {partition for sizes in self._sizes.values() for partition in sizes})
+        return in_partitions(self.table, partitions_of(self.table, self._sizes))
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         return stored.where(f"{self.replaced} IS NOT TRUE").unionByName(self._surviving_records())
 
     def row_counts(self, stored: DataFrame) -> list[int]:
-        sizes = {tuple(row[:-1]): row[-1] for row in stored.groupBy(*self.table.partition_by).count().collect()}
-        counts = []
-        for verdict in self.accepted:
-            sizes |= self._sizes[verdict.batch_no]
-            counts.append(sum(sizes.values()))
-        return counts
+        partition = self.table.partition_by
+        sizes = union_all([stored.groupBy(*partition).count(), self._sizes])
+        growth = f"count - lag(count, 1, 0) {over(partition, 'batch_no NULLS FIRST')} AS growth"
+        return self._running_counts(stored, sizes.selectExpr("batch_no", growth).where("batch_no IS NOT NULL"))
 
     def store(self, warehouse: Warehouse) -> None:
         warehouse.replace_partitions(self.table, self._surviving_records())
 
     def _surviving_records(self) -> DataFrame:
         """For each partition, the records of the last delivery in which it occurs."""
-        survivors, taken = ["false"], set()
-        for batch_no, sizes in sorted(self._sizes.items(), reverse=True):
-            if kept := sizes.keys() - taken:
-                survivors.append(f"batch_no = {batch_no} AND {in_partitions(self.table, kept)}")
-                taken |= kept
-        return self._records.where(" OR ".join(survivors)).selectExpr(*self.table.columns)
-
-    @cached_property
-    def _records(self) -> DataFrame:
-        records = self._deliveries.records(self.table, self.accepted)
-        return materialize(records.selectExpr("batch_no", *self.table.columns))
+        latest = self._sizes.groupBy(*self.table.partition_by).agg(*columns("max(batch_no) AS batch_no"))
+        return matching(self._records, latest, latest.columns).selectExpr(*self.table.columns)
 
     @cached_property
-    def _sizes(self) -> dict[int, dict[Partition, int]]:
-        """Records per delivery and partition."""
-        sizes = defaultdict(dict)
-        counts = self._records.groupBy("batch_no", *self.table.partition_by).count()
-        for batch_no, *partition, count in counts.collect():
-            sizes[batch_no][tuple(partition)] = count
-        return sizes
+    def _sizes(self) -> DataFrame:
+        """The ``count`` of records per delivery and partition."""
+        return materialize(self._records.groupBy("batch_no", *self.table.partition_by).count())
 
 
 def change_to(table: Table, deliveries: Deliveries) -> Change:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.functions.parsing import parse_date, to_number
 from ledgermart.functions.sql import columns, literal, one_of
+from ledgermart.ingest.multiline import join_quoted_lines
 from ledgermart.ingest.records import DELIVERY, FILE, LINE, split_records
-from ledgermart.ingest.validation import checked_headers, judged_fields, judged_headers, reason
-from ledgermart.operators.frames import fenced
+from ledgermart.ingest.validation import checked_headers, judged_fields, judged_headers, judged_quotes, reason
+from ledgermart.operators.frames import fenced, union_all
 from ledgermart.schemas import DATE, TEXT, Field, Table
+from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.scratch import materialize
 
 RECORD_ORDER = "struct(batch_no, file_no, line_no)"
+# The kinds of verdict. Of several that apply, the first counts.
+ABSENT, EMPTY, FAULTY, LOADED = "absent", "empty", "faulty", "loaded"
 
 
 def given(name: str) -> str:
@@ -25,30 +30,55 @@ def given(name: str) -> str:
 
 @dataclass(frozen=True, order=True)
 class Verdict:
-    """A delivery is accepted if it has no ``error``, which a single faulty line causes."""
+    """A delivery is accepted if it has no ``error``, which a single faulty line causes. ``kind`` sorts the errors."""
 
     table_name: str
     batch_no: int
     records: int
+    kind: str
     error: str | None
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of delivered files, and what is expected of it.
+
+    Each ``required`` table must have a delivery in every batch, with a header in each file. The batches are those
+    found for any table and those named in ``batches``. With ``multiline``, quoted fields may hold line breaks.
+    """
+
+    folder: str
+    required: Collection[Table] = ()
+    batches: Collection[int] = ()
+    multiline: bool = False
+
+    def read(self, spark: SparkSession, tables: Sequence[Table]) -> Deliveries:
+        lines = read_inbox(spark, self.folder, tables)
+        return Deliveries(join_quoted_lines(lines) if self.multiline else lines, self.required, self.batches)
+
+
 class Deliveries:
-    """The deliveries in a table of lines. Their headers are read once, on construction."""
+    """The deliveries in a table of lines; see ``Inbox``. Their headers are read once, on construction."""
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, required: Collection[Table] = (), batches: Collection[int] = ()) -> None:
         self._lines = lines
         self._files = materialize(checked_headers(lines))
+        self._required = [table.name for table in required]
+        self._batches = batches
 
     def faulty_lines(self) -> DataFrame:
         """Every line that makes its delivery fail, with the first ``reason`` that applies."""
         fields = judged_fields(self._lines, self._files).drop("position")
-        faults = fields.unionByName(judged_headers(self._files)).where("fault IS NOT NULL")
-        return faults.groupBy(*LINE).agg(*columns(f"{reason('min(fault)')} AS reason"))
+        faults = union_all([fields, judged_headers(self._files), judged_quotes(self._lines)])
+        return faults.where("fault IS NOT NULL").groupBy(*LINE).agg(*columns(f"{reason('min(fault)')} AS reason"))
 
     def verdicts(self, table: Table) -> list[Verdict]:
         """The verdicts on ``table``'s deliveries, in their order. The first call validates all tables in one scan."""
-        return [verdict for verdict in self._all_verdicts if verdict.table_name == table.name]
+        found = {verdict.batch_no: verdict for verdict in self._all_verdicts if verdict.table_name == table.name}
+        if table.name in self._required:
+            for batch_no in {*self._batches, *(verdict.batch_no for verdict in self._all_verdicts)} or [0]:
+                found.setdefault(batch_no, Verdict(table.name, batch_no, 0, ABSENT, "no file was delivered"))
+        return sorted(found.values())
 
     def accepted(self, table: Table) -> list[Verdict]:
         return [verdict for verdict in self.verdicts(table) if not verdict.error]
@@ -61,16 +91,23 @@ class Deliveries:
             .groupBy(*FILE, "fault")
             .agg(*columns("min(line_no) AS line_no", "count(fault) AS faults", "count_if(position = 0) AS records"))
         )
-        headers = judged_headers(self._files).selectExpr("*", "int(fault IS NOT NULL) AS faults", "0 AS records")
+        whole_lines = judged_headers(self._files).unionByName(judged_quotes(self._lines))
+        is_empty = f"NOT has_bytes OR header_no IS NULL AND {one_of('table_name', self._required)}"
+        findings = [
+            per_file,
+            whole_lines.selectExpr("*", "int(fault IS NOT NULL) AS faults", "0 AS records"),
+            self._files.where(is_empty).selectExpr(*DELIVERY, "file_no AS empty_file"),
+        ]
         first_fault = "min(if(fault IS NULL, NULL, struct(file_no, line_no, fault))) AS first"
-        summaries = (
-            per_file.unionByName(headers)
-            .groupBy(*DELIVERY)
-            .agg(*columns("sum(records) AS records", "sum(faults) AS faults", first_fault))
+        summaries = union_all(findings).groupBy(*DELIVERY).agg(
+            *columns("sum(records) AS records", "sum(faults) AS faults", "min(empty_file) AS empty_file", first_fault)
         )
-        error = f"""concat(faults, ' fault(s), the first in line ', first.line_no, ' of file ', first.file_no, ': ',
-            {reason("first.fault")})"""
-        return sorted(Verdict(*row) for row in summaries.selectExpr(*DELIVERY, "records", error).collect())
+        kind = f"CASE WHEN empty_file IS NOT NULL THEN '{EMPTY}' WHEN faults > 0 THEN '{FAULTY}' ELSE '{LOADED}' END"
+        error = f"""coalesce(
+            concat('file ', empty_file, ' is empty'),
+            concat(faults, ' fault(s), the first in line ', first.line_no, ' of file ', first.file_no, ': ',
+                {reason("first.fault")}))"""
+        return sorted(Verdict(*row) for row in summaries.selectExpr(*DELIVERY, "records", kind, error).collect())
 
     def records(self, table: Table, verdicts: list[Verdict]) -> DataFrame:
         """The records of accepted deliveries in ``table``'s types, with their position and ``given`` flags."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.csv_text import (
@@ -14,9 +16,9 @@ from ledgermart.functions.csv_text import (
     without_carriage_return,
 )
 from ledgermart.functions.parsing import parse_date
-from ledgermart.functions.sql import columns
+from ledgermart.functions.sql import columns, literal
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import materialize, materialize_measured
 
 DELIVERY = ["table_name", "batch_no"]
 FILE = [*DELIVERY, "file_no"]
@@ -40,22 +42,26 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file its ``encoding``, the ``header_no`` of its first non-empty line and that line's lower-cased ``names``.
 
-    The last two are null for a file of empty lines only.
+    The last two are null for a file without such a line; ``has_bytes`` tells whether it holds anything at all.
     """
-    files = lines.selectExpr("*", f"{without_carriage_return('line_bytes')} AS content").groupBy(*FILE).agg(
+    contents = lines.selectExpr(*LINE, "line_bytes", f"{without_carriage_return('line_bytes')} AS content")
+    firsts = contents.groupBy(*FILE).agg(
         *columns(
             _ENCODING,
+            "count(line_bytes) > 0 AS has_bytes",
             "min(line_no) AS first_no",
-            f"min(if(content IN (X'', {BOM}), NULL, struct(line_no, content))) AS first_text",
-            f"min(if(content = {BOM}, struct(line_no, content), NULL)) AS first_lone_mark",
+            f"min(if(content NOT IN (X'', {BOM}), line_no, NULL)) AS first_text",
+            f"min(if(content = {BOM}, line_no, NULL)) AS first_mark",
         )
     )
     # A byte-order mark is dropped only where it opens the file; anywhere else it is text.
-    header = "least(first_text, if(first_lone_mark.line_no > first_no, first_lone_mark, NULL)) AS header"
-    content = f"if(header.line_no = first_no, {without_bom('header.content')}, header.content) AS content"
-    headers = files.selectExpr("*", header).selectExpr(*FILE, "encoding", "header.line_no AS header_no", content)
+    header_no = "least(first_text, if(first_mark > first_no, first_mark, NULL)) AS line_no"
+    files, latest = materialize_measured(firsts.selectExpr("*", header_no), "max(line_no) AS header_no")
+    early = contents.where(f"line_no <= {literal(latest['header_no'])}")
+    content = f"if(line_no = first_no, {without_bom('content')}, content) AS content"
+    headers = files.join(early, LINE, "left").selectExpr(*FILE, "encoding", "has_bytes", "line_no AS header_no", content)
     names = f"transform(texts, name -> {lower_case('name')}) AS names"
-    return _split(headers).selectExpr(*FILE, "encoding", "header_no", names)
+    return _split(headers, is_multiline(lines)).selectExpr(*FILE, "encoding", "has_bytes", "header_no", names)
 
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     contents = lines.where("line_bytes NOT IN (X'', X'0D')").selectExpr(
         *LINE, f"{without_carriage_return('line_bytes')} AS content"
     )
-    return _split(lookup(contents, files, FILE, "inner", "line_no > header_no"))
+    return _split(lookup(contents, files, FILE, "inner", "line_no > header_no"), is_multiline(lines))
 
 
 def text_records(lines: DataFrame) -> DataFrame:
@@ -92,9 +98,19 @@ def normalized_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split(rows: DataFrame) -> DataFrame:
-    """Replace the bytes in ``content`` by their fields in ``texts``."""
+def is_multiline(lines: DataFrame) -> bool:
+    """Whether ``lines`` come from ``join_quoted_lines``, and so may hold line feeds."""
+    return "unclosed" in lines.columns
+
+
+def by_separator(expression: Callable[[str], str]) -> str:
+    """``expression`` for the separator of each row's table."""
     semicolons = " OR ".join(f"startswith(table_name, '{prefix}')" for prefix in _SEMICOLON_PREFIXES)
-    texts = f"if({semicolons}, {split_line('text', ';')}, {split_line('text', ',')}) AS texts"
+    return f"if({semicolons}, {expression(';')}, {expression(',')})"
+
+
+def _split(rows: DataFrame, multiline: bool) -> DataFrame:
+    """Replace the bytes in ``content`` by their fields in ``texts``."""
+    texts = f"{by_separator(lambda separator: split_line('text', separator, multiline))} AS texts"
     as_text = rows.selectExpr("*", f"{decoded('content', 'encoding')} AS text")
     return as_text.selectExpr("* EXCEPT (content, text)", texts)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from ledgermart.functions.parsing import fits, is_number, parse_date
 from ledgermart.functions.sql import array_of, literal
-from ledgermart.ingest.records import FILE, LINE, file_headers, split_records
+from ledgermart.ingest.records import FILE, LINE, file_headers, is_multiline, split_records
 from ledgermart.operators.frames import fenced
 from ledgermart.schemas import AMOUNT, BIGINT, DELIVERED_TABLES, DOUBLE, INT
 
 # What can be wrong with a line. Of several, the first is reported.
-REASONS = ("bad_header", "surplus_fields", "bad_number", "missing_value", "too_long")
+REASONS = ("unclosed_quote", "bad_header", "surplus_fields", "bad_number", "missing_value", "too_long")
 
 _NUMBER_TYPES = [number.simpleString() for number in (BIGINT, DOUBLE, INT, AMOUNT)]
 _RULES_TYPE = "map<string, map<string, struct<type: string, required: boolean, max_length: int>>>"
@@ -69,12 +69,18 @@ def judged_headers(files: DataFrame) -> DataFrame:
     return files.selectExpr(*FILE, "header_no AS line_no", fault)
 
 
+def judged_quotes(lines: DataFrame) -> DataFrame:
+    """The records that are still inside quotes where their file ends."""
+    unclosed = lines.where("unclosed" if is_multiline(lines) else "false")
+    return unclosed.selectExpr(*LINE, f"{REASONS.index('unclosed_quote')} AS fault")
+
+
 def reason(fault: str) -> str:
     return f"get({array_of(REASONS)}, {fault})"
 
 
 def _field_fault() -> str:
-    _, surplus_fields, bad_number, missing_value, too_long = range(len(REASONS))
+    *_, surplus_fields, bad_number, missing_value, too_long = range(len(REASONS))
     return f"""CASE
         WHEN bad_header THEN NULL
         WHEN size(texts) > size(rules) THEN {surplus_fields}

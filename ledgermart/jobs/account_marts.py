@@ -1,7 +1,7 @@
 """Building, resuming and repairing the daily turnover and balance marts.
 
 Both are partitioned by day. A day's partition exists exactly if the day has been stored, also when it
-has no rows, so the marts themselves tell how far a build has come.
+has no rows. Whether its balances are up to date with their inputs is recorded apart, as ``Progress``.
 """
 
 from __future__ import annotations
@@ -13,27 +13,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import one_of
+from ledgermart.jobs.progress import changing_progress, next_run_no, read_progress
 from ledgermart.marts.balances import daily_balances, with_turnover
 from ledgermart.marts.ledger import Ledger
 from ledgermart.marts.turnover import account_turnover
-from ledgermart.periods import Period
+from ledgermart.periods import DAY, Period
 from ledgermart.schemas import ACCOUNTS, BALANCES, TURNOVER, Table
 from ledgermart.session import side_by_side
-from ledgermart.sources.run_log import BALANCE_TASK, OPENING_TASK, TURNOVER_TASK, logged
+from ledgermart.sources.run_log import BALANCE_TASK, OPENING_TASK, TURNOVER_TASK, logged, logged_together
 from ledgermart.sources.snapshot import TableSource
 from ledgermart.sources.warehouse import Warehouse
 
 
-def build_account_marts(warehouse: Warehouse, period: Period, detail: TableSource | None = None) -> None:
+def build_account_marts(
+    warehouse: Warehouse, period: Period, detail: TableSource | None = None, reseed: bool = False
+) -> None:
     """Store turnover and balances for every day of ``period``, in place of what those days held.
 
-    Balances continue from the stored day before. Where that is the mart's first day, or the mart is
-    new, it is taken from the reported balances. ``detail`` stands in for the stored postings and rates.
+    Balances continue from the stored day before. That day is taken from the reported balances only if the mart
+    holds no day so early, or if ``reseed`` asks for it. ``detail`` stands in for the stored postings and rates.
     """
     warehouse.prepare(TURNOVER, BALANCES)
-    run_no = warehouse.next_run_no(BALANCES)
+    run_no = next_run_no(warehouse)
     inputs = [partial(store_turnover, warehouse, period.days(), detail)]
-    if all(day >= period.eve for day in stored_days(warehouse, BALANCES)):
+    if reseed or all(day > period.eve for day in stored_days(warehouse, BALANCES)):
         inputs.append(partial(store_opening_balances, warehouse, period.eve, run_no, detail))
     for stored in side_by_side(warehouse.spark, inputs):
         stored.result()
@@ -41,16 +44,19 @@ def build_account_marts(warehouse: Warehouse, period: Period, detail: TableSourc
 
 
 def advance_to(warehouse: Warehouse, day: date) -> None:
-    """The nightly run: store one day's turnover, and its balances from the stored day before."""
-    build_account_marts(warehouse, Period.of_day(day))
+    """The nightly run: store one day's turnover, and its balances from the day before, which must be stored."""
+    store_turnover(warehouse, [day])
+    store_balances(warehouse, Period.of_day(day))
 
 
 def resume_account_marts(warehouse: Warehouse, period: Period) -> date | None:
-    """Finish an interrupted build of ``period``. Returns the first day built, or None if all were complete."""
-    complete = set(stored_days(warehouse, TURNOVER)) & set(stored_days(warehouse, BALANCES))
+    """Finish an interrupted build or rebuild of ``period``. Returns the first day built, or None if all were complete."""
+    progress = read_progress(warehouse)
+    complete = set(stored_days(warehouse, TURNOVER)) & set(stored_days(warehouse, BALANCES)) - progress.unfinished
     restart = next((day for day in period.days() if day not in complete), None)
     if restart:
-        build_account_marts(warehouse, Period(restart, period.last))
+        seed_was_stopped = restart - DAY in progress.seeded & progress.unfinished
+        build_account_marts(warehouse, Period(restart, period.last), reseed=seed_was_stopped)
     return restart
 
 
@@ -59,33 +65,45 @@ def store_opening_balances(
 ) -> None:
     """Start the balance mart on ``day`` from the balances reported for it."""
     with logged(warehouse, OPENING_TASK) as run:
-        opening = Ledger(detail or warehouse).opening(day)
-        run.rows_processed = _replace_days(warehouse, BALANCES, _stamped(warehouse, opening, run_no), [day])
+        with changing_progress(warehouse) as progress:
+            progress.seeded.add(day)
+            progress.unfinished |= {day, day + DAY}
+        opening = _stamped(warehouse, Ledger(detail or warehouse).opening(day), run_no)
+        run.rows_processed = warehouse.replace_partitions(BALANCES, opening, [(day,)])
+        with changing_progress(warehouse) as progress:
+            progress.unfinished.remove(day)
 
 
 def store_turnover(warehouse: Warehouse, days: Sequence[date], detail: TableSource | None = None) -> None:
     """Recompute the turnover of ``days``; one that no longer has any ends up empty."""
     if not days:
         return
-    with logged(warehouse, *map(TURNOVER_TASK.format, days)) as run:
+    with logged_together(warehouse, {day: TURNOVER_TASK.format(day) for day in days}) as rows_by_day:
         ledger = Ledger(detail or warehouse)
         postings = ledger.postings.where(one_of("oper_date", days))
         turnover = account_turnover(postings, ledger.accounts, ledger.rates, Period.covering(days))
-        run.rows_processed = _replace_days(warehouse, TURNOVER, turnover, days)
+        _outdate_balances(warehouse, days)
+        rows_by_day |= _replace_days(warehouse, TURNOVER, turnover, days)
 
 
 def store_all_turnover(warehouse: Warehouse) -> None:
     """Rebuild the turnover mart for every date that has postings."""
     with logged(warehouse, TURNOVER_TASK.format("all")) as run:
+        _outdate_balances(warehouse, stored_days(warehouse, BALANCES))
         run.rows_processed = warehouse.replace(TURNOVER, Ledger(warehouse).turnover())
 
 
 def store_balances(warehouse: Warehouse, period: Period, run_no: int | None = None) -> None:
     """Advance the balance mart over ``period`` from the stored day before it and the stored turnover."""
-    with logged(warehouse, *map(BALANCE_TASK.format, period.days())) as run:
-        opening, turnover = read_days(warehouse, BALANCES, [period.eve]), read_days(warehouse, TURNOVER, period.days())
+    days = period.days()
+    with logged_together(warehouse, {day: BALANCE_TASK.format(day) for day in days}) as rows_by_day:
+        opening, turnover = read_days(warehouse, BALANCES, [period.eve]), read_days(warehouse, TURNOVER, days)
         balances = daily_balances(warehouse.read(ACCOUNTS), opening, turnover, period)
-        run.rows_processed = _replace_days(warehouse, BALANCES, _stamped(warehouse, balances, run_no), period.days())
+        _outdate_balances(warehouse, [period.last + DAY])
+        rows_by_day |= _replace_days(warehouse, BALANCES, _stamped(warehouse, balances, run_no), days)
+        with changing_progress(warehouse) as progress:
+            progress.seeded -= set(days)
+            progress.unfinished -= set(days)
 
 
 def read_account_marts(warehouse: Warehouse) -> DataFrame:
@@ -105,10 +123,19 @@ def read_days(warehouse: Warehouse, mart: Table, days: Sequence[date]) -> DataFr
     return warehouse.read(mart, [(day,) for day in days])
 
 
-def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date]) -> int:
-    return warehouse.replace_partitions(mart, rows, [(day,) for day in days])
+def _outdate_balances(warehouse: Warehouse, days: Sequence[date]) -> None:
+    with changing_progress(warehouse) as progress:
+        progress.unfinished |= set(days) - progress.seeded
+
+
+def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
+    """Returns the rows per day, which for several days are counted from the new files' footers."""
+    total = warehouse.replace_partitions(mart, rows, [(day,) for day in days])
+    if len(days) == 1:
+        return {days[0]: total}
+    return dict(read_days(warehouse, mart, days).groupBy("on_date").count().collect())
 
 
 def _stamped(warehouse: Warehouse, balances: DataFrame, run_no: int | None) -> DataFrame:
     """``balances`` with the number of the run that stores them, a new one unless given."""
-    return balances.selectExpr("*", f"{run_no or warehouse.next_run_no(BALANCES)} AS run_no")
+    return balances.selectExpr("*", f"{run_no or next_run_no(warehouse)} AS run_no")

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.ingest.changes import change_to
-from ledgermart.ingest.deliveries import Deliveries
+from ledgermart.ingest.deliveries import Deliveries, Inbox
 from ledgermart.operators.frames import constant_rows
-from ledgermart.schemas import DETAIL_TABLES, FORM_101_COPY, LOAN_SOURCES, Table
+from ledgermart.schemas import DETAIL_TABLES, FORM_101_COPY, LOAN_SOURCES, TABLES, Table
 from ledgermart.session import side_by_side
 from ledgermart.sources import run_log
-from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.warehouse import Warehouse
 
+# The kind of outcome of a sound delivery whose table could not be written.
+UNWRITTEN = "unwritten"
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -26,6 +28,7 @@ class Outcome:
     table_name: str
     batch_no: int
     rows_processed: int
+    kind: str
     error: str | None
     rows_after: int | None = None
     end_time: datetime = field(default_factory=run_log.now)
@@ -51,24 +54,38 @@ class DeliveriesRejected(Exception):
         self.outcomes = outcomes
 
 
-def load_detail_layer(warehouse: Warehouse, input_dir: str, skip_faulty: bool = False) -> list[Outcome]:
-    """Load the ledger extracts: postings are replaced whole and the five other tables merged by key."""
-    return load_tables(warehouse, input_dir, DETAIL_TABLES, skip_faulty, count_rows=True)
+def load_detail_layer(
+    warehouse: Warehouse, input_dir: str, skip_faulty: bool = False, require_all: bool = False, multiline: bool = False
+) -> list[Outcome]:
+    """Load the ledger extracts: postings are replaced whole and the five other tables merged by key.
+
+    With ``require_all``, an absent or headerless file fails. With ``multiline``, quoted fields may hold line breaks.
+    """
+    inbox = Inbox(input_dir, DETAIL_TABLES if require_all else (), multiline=multiline)
+    return load_tables(warehouse, inbox, DETAIL_TABLES, skip_faulty, count_rows=True)
+
 
+def reload_loan_sources(
+    warehouse: Warehouse, input_dir: str, skip_faulty: bool = False, require_all: bool = False, multiline: bool = False
+) -> list[Outcome]:
+    """Load the loan extracts: products in full, deals only for the start dates delivered.
 
-def reload_loan_sources(warehouse: Warehouse, input_dir: str, skip_faulty: bool = False) -> list[Outcome]:
-    """Load the loan extracts: products in full, deals only for the start dates delivered."""
-    return load_tables(warehouse, input_dir, LOAN_SOURCES, skip_faulty, count_rows=True)
+    With ``require_all``, an absent or headerless file fails. With ``multiline``, quoted fields may hold line breaks.
+    """
+    inbox = Inbox(input_dir, LOAN_SOURCES if require_all else (), multiline=multiline)
+    return load_tables(warehouse, inbox, LOAN_SOURCES, skip_faulty, count_rows=True)
 
 
-def import_form_101(warehouse: Warehouse, input_dir: str, skip_faulty: bool = False) -> list[Outcome]:
+def import_form_101(
+    warehouse: Warehouse, input_dir: str, skip_faulty: bool = False, multiline: bool = False
+) -> list[Outcome]:
     """Load exported, possibly edited reports into the report's copy, replacing the periods they contain."""
-    return load_tables(warehouse, input_dir, [FORM_101_COPY], skip_faulty)
+    return load_tables(warehouse, Inbox(input_dir, multiline=multiline), [FORM_101_COPY], skip_faulty)
 
 
 def load_tables(
     warehouse: Warehouse,
-    source: str | Deliveries,
+    source: str | Inbox | Deliveries,
     tables: Sequence[Table],
     skip_faulty: bool = False,
     count_rows: bool = False,
@@ -81,8 +98,9 @@ def load_tables(
     """
     start_time = run_log.now()
     warehouse.prepare(*tables)
+    source = Inbox(source) if isinstance(source, str) else source
     try:
-        deliveries = Deliveries(read_inbox(warehouse.spark, source, tables)) if isinstance(source, str) else source
+        deliveries = source.read(warehouse.spark, tables) if isinstance(source, Inbox) else source
         verdicts = {table: deliveries.verdicts(table) for table in tables}
     except Exception as error:
         message = run_log.describe(error)
@@ -95,7 +113,8 @@ def load_tables(
     for table, load in zip(tables, loads):
         if load.exception():
             message = run_log.describe(load.exception())
-            outcomes += [Outcome(table.name, v.batch_no, v.records, v.error or message) for v in verdicts[table]]
+            failed = [v if v.error else replace(v, kind=UNWRITTEN, error=message) for v in verdicts[table]]
+            outcomes += [Outcome(*astuple(verdict)) for verdict in failed]
         else:
             outcomes += load.result()
     run_log.record(warehouse, [outcome.as_run(start_time) for outcome in outcomes])
@@ -114,13 +133,13 @@ def load_table(warehouse: Warehouse, deliveries: Deliveries, table: Table, count
     if count_rows and verdicts:
         stored = warehouse.read(table)
         rows = stored.count() if verdicts[0].error else None
-        rows_after = dict(zip(change.accepted, change.row_counts(stored)))
+        rows_after = dict(zip(change.accepted, change.row_counts(stored))) if change.accepted else {}
     if change.accepted:
         change.store(warehouse)
     outcomes = []
     for verdict in verdicts:
         rows = rows_after.get(verdict, rows)
-        outcomes.append(Outcome(table.name, verdict.batch_no, verdict.records, verdict.error, rows))
+        outcomes.append(Outcome(*astuple(verdict), rows))
     return outcomes
 
 
@@ -132,5 +151,21 @@ def as_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     )
 
 
+def as_completeness_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    """Each outcome, and whether its batch is ``complete``: loaded for every table of the same namespace."""
+
+    def group(outcome: Outcome) -> tuple[int, str]:
+        return outcome.batch_no, TABLES[outcome.table_name].namespace
+
+    failed = {group(outcome) for outcome in outcomes if outcome.error}
+    rows = [(o.batch_no, o.table_name, o.kind, o.status, o.rows_processed, o.rows_after) for o in outcomes]
+    return constant_rows(
+        spark,
+        "batch_no bigint, table_name string, outcome string, status string, rows_processed bigint, rows_after bigint,"
+        " complete boolean",
+        [(*row, group(outcome) not in failed) for row, outcome in zip(rows, outcomes)],
+    )
+
+
 def _task_name(table_name: str) -> str:
     return run_log.IMPORT_TASK if table_name == FORM_101_COPY.name else run_log.LOAD_TASK.format(table_name)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermart.functions.sql import literal
 from ledgermart.ingest.changes import ReplacePartitions, change_to
-from ledgermart.ingest.deliveries import Deliveries
+from ledgermart.ingest.deliveries import Deliveries, Inbox
 from ledgermart.jobs.loads import load_tables
 from ledgermart.marts.loans import loan_holiday_info
+from ledgermart.operators.sizes import shuffle_partitions
 from ledgermart.quality.loans import changed_deal_versions, compare_periods
-from ledgermart.schemas import DEALS, HOLIDAYS, LOAN_MART, LOAN_SOURCES, PRODUCTS
-from ledgermart.sources.inbox import read_inbox
+from ledgermart.schemas import DEALS, HOLIDAYS, LOAN_GAPS, LOAN_MART, LOAN_SOURCES, PRODUCTS
+from ledgermart.sources.csv_export import write_export
 from ledgermart.sources.run_log import logged
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import materialize_measured
 from ledgermart.sources.snapshot import TableSource
 from ledgermart.sources.warehouse import Warehouse
 
@@ -25,7 +27,7 @@ def refresh_loan_holiday_info(warehouse: Warehouse) -> None:
 
 
 def loan_deliveries(spark: SparkSession, input_dir: str) -> Deliveries:
-    return Deliveries(read_inbox(spark, input_dir, LOAN_SOURCES))
+    return Inbox(input_dir).read(spark, LOAN_SOURCES)
 
 
 def compare_with_deliveries(tables: TableSource, deliveries: Deliveries) -> DataFrame:
@@ -45,10 +47,25 @@ def preview_deal_reload(tables: TableSource, deliveries: Deliveries) -> DataFram
 def repair_loan_mart(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Reload deals and products from ``input_dir`` and rebuild the mart.
 
-    Returns the periods that were absent or short before the reload.
+    The periods that are absent or short are first added to ``logs.loan_period_gaps``, because nothing shows them
+    once the sources are reloaded. They are also returned.
     """
-    deliveries = loan_deliveries(warehouse.spark, input_dir)
-    gaps = materialize(compare_with_deliveries(warehouse, deliveries).where("verdict IN ('absent', 'short')"))
+    with logged(warehouse, "report_loan_period_gaps") as run:
+        deliveries = loan_deliveries(warehouse.spark, input_dir)
+        gaps = compare_with_deliveries(warehouse, deliveries).where("verdict IN ('absent', 'short')")
+        gaps, found = materialize_measured(gaps, "count(*) AS periods")
+        warehouse.append(LOAN_GAPS, gaps.selectExpr("*", f"{literal(run.start_time)} AS found_at"))
+        run.rows_processed = found["periods"]
     load_tables(warehouse, deliveries, LOAN_SOURCES, skip_faulty=True)
     refresh_loan_holiday_info(warehouse)
     return gaps
+
+
+def export_deals(warehouse: Warehouse, output_dir: str) -> None:
+    """Write the deals as one delivery that another warehouse can load with ``multiline``, a file per task.
+
+    Deals without a start date are left out, since no delivery may hold them.
+    """
+    with logged(warehouse, "export_deals_to_csv") as run:
+        deals = warehouse.read(DEALS).where("effective_from_date IS NOT NULL")
+        run.rows_processed = write_export(deals, DEALS, output_dir, shuffle_partitions(warehouse.spark))

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from ledgermart.functions.money import from_double
 from ledgermart.functions.sql import literal, one_of
 from ledgermart.ingest.changes import change_to
-from ledgermart.ingest.deliveries import Deliveries
+from ledgermart.ingest.deliveries import Inbox
 from ledgermart.jobs.account_marts import read_days, store_balances, store_opening_balances, store_turnover, stored_days
 from ledgermart.jobs.loads import load_tables
+from ledgermart.jobs.progress import read_progress
 from ledgermart.marts.dimensions import RATE_VERSIONS
 from ledgermart.marts.legs import split_legs
 from ledgermart.marts.turnover import booked
 from ledgermart.operators.merge import add_up
 from ledgermart.operators.temporal import timeline
-from ledgermart.periods import ALL_TIME, Period
+from ledgermart.periods import ALL_TIME, DAY, Period
 from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
-from ledgermart.sources.inbox import read_inbox
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.snapshot import Substituted, TableSource
 from ledgermart.sources.warehouse import Warehouse
@@ -37,18 +37,25 @@ def known_by(detail: TableSource, cut_off: date) -> TableSource:
 def restate_late_postings(warehouse: Warehouse, cut_off: date) -> DataFrame:
     """Work the postings that arrived after ``cut_off`` into the stored days; returns the balances that changed.
 
-    Turnover is recomputed only for the days that got late postings, balances from the first of them on.
+    Postings loaded from CSV files have no arrival day; for those, name the changed days to ``restate_days``.
     """
     on_stored_day = one_of("oper_date", stored_days(warehouse, TURNOVER))
     late = warehouse.read(POSTINGS).where(f"load_date > {literal(cut_off)} AND {on_stored_day}")
-    late_days = _distinct_days(late, "oper_date")
-    stale_days = _balance_days_after(warehouse, late_days)
-    late_accounts = split_legs(late).select("account_rk").distinct()
-    old = materialize(read_days(warehouse, BALANCES, stale_days).join(late_accounts, "account_rk", "left_semi"))
-
-    store_turnover(warehouse, late_days)
-    if stale_days:
-        store_balances(warehouse, Period.covering(stale_days))
+    return restate_days(warehouse, _distinct_days(late, "oper_date"), split_legs(late).select("account_rk").distinct())
+
+
+def restate_days(warehouse: Warehouse, days: Sequence[date], accounts: DataFrame | None = None) -> DataFrame:
+    """Recompute the turnover of ``days`` and the balances from the first of them on; returns those that changed.
+
+    If only some ``accounts`` can have changed, naming them spares comparing the others.
+    """
+    stale_days = _balance_days_after(warehouse, days)
+    old = read_days(warehouse, BALANCES, stale_days)
+    old = materialize(old if accounts is None else old.join(accounts, "account_rk", "left_semi"))
+
+    store_turnover(warehouse, days)
+    for period in Period.runs_of(stale_days):
+        store_balances(warehouse, period)
     return _differences(old, read_days(warehouse, BALANCES, stale_days), ["balance_out", "balance_out_rub"])
 
 
@@ -58,10 +65,10 @@ def restate_corrected_rates(warehouse: Warehouse, input_dir: str) -> DataFrame:
     Stored balances follow from the first such day on. The rates themselves are stored last, so a run
     that is repeated after a stop still sees which days they change.
     """
-    deliveries, old_rates = Deliveries(read_inbox(warehouse.spark, input_dir, [RATES])), warehouse.read(RATES)
+    deliveries, old_rates = Inbox(input_dir).read(warehouse.spark, [RATES]), warehouse.read(RATES)
     new_rates = materialize(change_to(RATES, deliveries).applied_to(old_rates))
     corrected = Substituted(warehouse, RATES, new_rates)
-    turnover_days, opening_days = stored_days(warehouse, TURNOVER), stored_days(warehouse, BALANCES)[:1]
+    turnover_days, opening_days = stored_days(warehouse, TURNOVER), read_progress(warehouse).seeded
     affected = _days_with_other_rates(old_rates, new_rates, [*opening_days, *turnover_days])
     days = sorted(set(affected) & set(turnover_days))
     old = materialize(read_days(warehouse, TURNOVER, days).selectExpr(*TURNOVER.key, *_ROUBLE_TURNOVER))
@@ -69,8 +76,8 @@ def restate_corrected_rates(warehouse: Warehouse, input_dir: str) -> DataFrame:
     store_turnover(warehouse, days, corrected)
     for opening_day in set(affected) & set(opening_days):
         store_opening_balances(warehouse, opening_day, detail=corrected)
-    if stale_days := _balance_days_after(warehouse, affected):
-        store_balances(warehouse, Period.covering(stale_days))
+    for period in Period.runs_of(_balance_days_after(warehouse, affected)):
+        store_balances(warehouse, period)
     load_tables(warehouse, deliveries, [RATES], skip_faulty=True)
 
     changed = _differences(old, read_days(warehouse, TURNOVER, days), _ROUBLE_TURNOVER)
@@ -80,9 +87,12 @@ def restate_corrected_rates(warehouse: Warehouse, input_dir: str) -> DataFrame:
 
 
 def _balance_days_after(warehouse: Warehouse, changes: Sequence[date]) -> list[date]:
-    """The stored days, but for the opening one, whose balances depend on any day in ``changes``."""
-    first_change = min(changes, default=None)
-    return [day for day in stored_days(warehouse, BALANCES)[1:] if first_change and day >= first_change]
+    """The stored days whose balances are carried on from any day in ``changes``. A seeded day ends the chain."""
+    stored, changes, stale = set(stored_days(warehouse, BALANCES)), set(changes), []
+    for day in sorted(stored - read_progress(warehouse).seeded):
+        if day - DAY in stored and (changes & {day, day - DAY} or stale[-1:] == [day - DAY]):
+            stale.append(day)
+    return stale
 
 
 def _days_with_other_rates(old: DataFrame, new: DataFrame, days: Sequence[date]) -> list[date]:

@@ -41,11 +41,11 @@ def account_figures(
         ),
         closings.selectExpr("account_rk", month_start, "balance_out_rub AS balance_out"),
     ]
-    return _per_account(accounts, union_all(contributions), months)
+    return _per_account(counted_accounts(accounts, months), union_all(contributions))
 
 
-def figures_from_steps(accounts: DataFrame, steps: DataFrame, months: Sequence[Period]) -> DataFrame:
-    """``account_figures`` in one pass over balance steps, opening ones included, for when no mart is stored."""
+def figures_from_steps(counted: DataFrame, steps: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """``account_figures`` of ``counted_accounts`` from balance steps, opening ones included, without stored marts."""
     bounds = listed(f"struct({literal(m.eve)} AS eve, {literal(m.last)} AS last_day)" for m in sorted(set(months)))
     contributions = (
         steps.selectExpr("*", f"inline(array({bounds}))")
@@ -59,7 +59,7 @@ def figures_from_steps(accounts: DataFrame, steps: DataFrame, months: Sequence[P
             "if(to_date >= last_day, balance_out_rub, NULL) AS balance_out",
         )
     )
-    return _per_account(accounts, contributions, months)
+    return _per_account(counted, contributions)
 
 
 def ledger_figures(figures: DataFrame, chart: DataFrame, months: Sequence[Period]) -> DataFrame:
@@ -89,18 +89,23 @@ def form_101(
     return in_report_layout(ledger_figures(account_figures(accounts, balances, turnover, months), chart, months))
 
 
-def _per_account(accounts: DataFrame, contributions: DataFrame, months: Sequence[Period]) -> DataFrame:
+def counted_accounts(accounts: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """The report line and the currency class that each account counts under in each month."""
     if any(month != Period.month_of(month.first) for month in months):
         raise ValueError("Form 101 covers whole calendar months")
-    key = ["account_rk", "from_date"]
-    sums = contributions.groupBy(*key).agg(*columns(*(f"sum({name}) AS {name}" for name in FORM_101_FIGURES)))
-    counted = latest_in_periods(accounts, ACCOUNT_VERSIONS, sorted(set(months)))
-    return counted.join(sums, key, "left").selectExpr(
+    return latest_in_periods(accounts, ACCOUNT_VERSIONS, sorted(set(months))).selectExpr(
         "from_date",
         "to_date",
         "account_rk",
         f"{LEDGER_ACCOUNT} AS ledger_account",
         "char_type AS characteristic",
         f"{IS_ROUBLE} AS is_rouble",
-        *(f"{money(f'coalesce({name}, 0)')} AS {name}" for name in FORM_101_FIGURES),
+    )
+
+
+def _per_account(counted: DataFrame, contributions: DataFrame) -> DataFrame:
+    key = ["account_rk", "from_date"]
+    sums = contributions.groupBy(*key).agg(*columns(*(f"sum({name}) AS {name}" for name in FORM_101_FIGURES)))
+    return counted.join(sums, key, "left").selectExpr(
+        *counted.columns, *(f"{money(f'coalesce({name}, 0)')} AS {name}" for name in FORM_101_FIGURES)
     )

@@ -73,7 +73,8 @@ class Ledger(DetailLayer):
 
     def account_figures(self, months: Sequence[Period]) -> DataFrame:
         period = Period(min(months).first, max(months).last)
-        return form_101.figures_from_steps(self.accounts, self.steps_with_opening(period), months)
+        counted = form_101.counted_accounts(self.accounts, months)
+        return form_101.figures_from_steps(counted, self.steps_with_opening(period), months)
 
     def ledger_figures(self, months: Sequence[Period]) -> DataFrame:
         return form_101.ledger_figures(self.account_figures(months), self.chart, months)

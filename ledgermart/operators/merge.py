@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import Scalar, columns, literal
+from ledgermart.operators.joins import not_matching
 
 
 def upsert(
@@ -40,6 +41,11 @@ def upsert(
     return joined.selectExpr(*(name if name in keys else f"{merged(name)} AS {name}" for name in stored.columns))
 
 
+def substitute(stored: DataFrame, changed: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with ``rows`` in place of all those whose key is among the ``changed``, null equalling null."""
+    return not_matching(stored, changed, keys).unionByName(rows)
+
+
 def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, null equalling null, with every other column summed over both inputs."""
     sums = [f"sum({name}) AS {name}" for name in stored.columns if name not in keys]

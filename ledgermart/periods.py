@@ -39,6 +39,13 @@ class Period:
         days = list(days)
         return cls(min(days), max(days))
 
+    @classmethod
+    def runs_of(cls, days: Iterable[date]) -> list[Period]:
+        """The unbroken runs in ``days``, in order."""
+        days = set(days)
+        firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-DAY, DAY))
+        return list(map(cls, firsts, lasts))
+
     @property
     def eve(self) -> date:
         """The day before the period, whose closing balances open it."""

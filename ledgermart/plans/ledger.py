@@ -44,6 +44,7 @@ def daily_balances(spark: SparkSession, data: Data, period: Period = QUARTER) ->
 def balance_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance a mart that holds the year-end balances by one day, and return that day."""
     warehouse = Warehouse.rehearsal(spark, data_dir)
+    account_marts.store_opening_balances(warehouse, QUARTER.eve)
     account_marts.advance_to(warehouse, QUARTER.first)
     return warehouse.read(BALANCES).where(f"on_date = {literal(QUARTER.first)}").drop("run_no")
 

@@ -8,8 +8,9 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.ingest import records
-from ledgermart.ingest.deliveries import Deliveries
+from ledgermart.ingest.deliveries import Deliveries, Inbox
 from ledgermart.jobs import loads
+from ledgermart.jobs.loans import export_deals
 from ledgermart.schemas import (
     ACCOUNTS,
     CHART,
@@ -114,6 +115,14 @@ def replace_deal_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, DEALS)
 
 
+def deal_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals of a new warehouse after it has loaded their CSV export, line breaks in names included."""
+    export_dir, other = scratch_folder(spark, "export"), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    export_deals(Warehouse.rehearsal(spark, data_dir), export_dir)
+    loads.load_tables(other, Inbox(export_dir, required=[DEALS], multiline=True), [DEALS])
+    return other.read(DEALS)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the run log after all ledger and loan deliveries were loaded; their rows are marked ``is_new``."""
     warehouse, earlier = Warehouse.rehearsal(spark, data_dir), Snapshot(spark, data_dir).read(RUN_LOG)

@@ -56,7 +56,8 @@ def _loaded(table: Table, stored: str | None = None, delivered: str = "true") ->
         SELECT {names} FROM {records} r WHERE NOT EXISTS ({replacing} AND later.batch_no > r.batch_no)"""
 
 
-def _outcomes(tables: Sequence[Table]) -> str:
+def outcomes(tables: Sequence[Table], expected: str = "extract_lines") -> str:
+    """A row for each ``table_name`` and ``batch_no`` in ``expected``."""
     return " UNION ALL ".join(
         f"""SELECT table_name, handled AS batch_no,
             if(handled IN (SELECT batch_no FROM accepted WHERE table_name = '{table.name}'), 'SUCCESS', 'FAILED')
@@ -64,7 +65,7 @@ def _outcomes(tables: Sequence[Table]) -> str:
             (SELECT count(*) FROM text_records WHERE table_name = '{table.name}' AND batch_no = handled)
                 AS rows_processed,
             (SELECT count(*) FROM ({_loaded(table, table.name, "batch_no <= handled")})) AS rows_after
-        FROM (SELECT DISTINCT table_name, batch_no AS handled FROM extract_lines WHERE table_name = '{table.name}')"""
+        FROM (SELECT DISTINCT table_name, batch_no AS handled FROM {expected} WHERE table_name = '{table.name}')"""
         for table in tables
     )
 
@@ -169,8 +170,12 @@ UPSERT_CURRENCIES = query("SELECT * FROM loaded_md_currency_d", VIEWS)
 UPSERT_LEDGER_ACCOUNTS = query("SELECT * FROM loaded_md_ledger_account_s", VIEWS)
 RELOAD_PRODUCTS = query("SELECT * FROM loaded_rd_product", VIEWS)
 REPLACE_DEAL_DATES = query("SELECT * FROM loaded_rd_deal_info", VIEWS)
-LOAD_DETAIL_LAYER = query(_outcomes(schemas.DETAIL_TABLES), VIEWS)
-RELOAD_LOAN_SOURCES = query(_outcomes(schemas.LOAN_SOURCES), VIEWS)
+LOAD_DETAIL_LAYER = query(outcomes(schemas.DETAIL_TABLES), VIEWS)
+RELOAD_LOAN_SOURCES = query(outcomes(schemas.LOAN_SOURCES), VIEWS)
+DEAL_CSV_ROUNDTRIP = """
+    SELECT * REPLACE (
+        nullif(deal_num, '') AS deal_num, nullif(deal_name, '') AS deal_name, nullif(deal_type_cd, '') AS deal_type_cd)
+    FROM rd_deal_info WHERE effective_from_date IS NOT NULL"""
 REPAIR_LOAN_MART = query(_after_loading(loans_sql.REFRESH_LOAN_HOLIDAY_INFO), VIEWS)
 
 MONTH_CLOSE = query(

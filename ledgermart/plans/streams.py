@@ -28,7 +28,7 @@ from ledgermart.streaming.dimensions import load_continuously, maintain_unique_c
 from ledgermart.streaming.feeds import replay
 from ledgermart.streaming.ledger import maintain_closing_balances, maintain_form_101, maintain_turnover
 from ledgermart.streaming.loans import maintain_loan_mart
-from ledgermart.streaming.monitor import few_state_partitions, maintain_hourly_runs
+from ledgermart.streaming.monitor import maintain_hourly_runs, monitor_session
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def stream_loan_holiday_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures and rows per hour, from the run log in the order in which it was written."""
     warehouse = Warehouse.rehearsal(spark, data_dir)
-    with few_state_partitions(spark):
-        replay(partial(maintain_hourly_runs, warehouse), (Snapshot(spark, data_dir).read(RUN_LOG), "id"))
+    replay(partial(maintain_hourly_runs, warehouse), (Snapshot(monitor_session(spark), data_dir).read(RUN_LOG), "id"))
     return warehouse.read(HOURLY_RUNS)
 
 

@@ -292,6 +292,7 @@ LOAN_MART = Table(
         *_HOLIDAY_TERMS,
         Field("deal_from_date", DATE),
     ),
+    key=("deal_rk", "deal_from_date"),
     partition_by=("deal_from_date",),
 )
 
@@ -337,6 +338,18 @@ HOURLY_RUNS = Table(
     key=("hour_start",),
 )
 
+LOAN_GAPS = Table(
+    "logs",
+    "loan_period_gaps",
+    (
+        Field("found_at", TIMESTAMP),
+        Field("table_name", TEXT),
+        *_EFFECTIVE_PERIOD,
+        *_fields("stored_rows delivered_rows", BIGINT),
+        Field("verdict", TEXT),
+    ),
+)
+
 EXTRACT_LINES = Table(
     "landing",
     "extract_lines",
@@ -348,4 +361,5 @@ DETAIL_TABLES = (POSTINGS, REPORTED_BALANCES, ACCOUNTS, CURRENCIES, RATES, CHART
 LOAN_SOURCES = (DEALS, PRODUCTS)
 DELIVERED_TABLES = (*DETAIL_TABLES, *LOAN_SOURCES, FORM_101_COPY)
 MARTS = (TURNOVER, BALANCES, FORM_101, LOAN_MART, CLIENT_HISTORY, CURRENT_BALANCES, CURRENT_CLIENTS)
-TABLES = {table.name: table for table in (*DELIVERED_TABLES, HOLIDAYS, CLIENTS, *MARTS, RUN_LOG, HOURLY_RUNS)}
+LOGS = (RUN_LOG, HOURLY_RUNS, LOAN_GAPS)
+TABLES = {table.name: table for table in (*DELIVERED_TABLES, HOLIDAYS, CLIENTS, *MARTS, *LOGS)}

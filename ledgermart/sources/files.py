@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
@@ -34,22 +38,33 @@ class Files:
         if not self.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def empty_files(self, path: str) -> Iterator[str]:
+        """The addresses of the files without any bytes at or under ``path``, but for hidden and control files."""
+        for status in self._system.listStatus(self._path(path)):
+            found = status.getPath()
+            if found.getName().startswith(_HIDDEN):
+                continue
+            if status.isDirectory():
+                yield from self.empty_files(found.toString())
+            elif not status.getLen():
+                yield found.toUri().toString()
 
     def move(self, source: str, target: str) -> None:
         """Give ``source`` a name that is still free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        return self.read_bytes(path).decode()
+    def read_json(self, path: str, default: dict) -> dict:
+        return json.loads(self.read_bytes(path)) if self.exists(path) else default
 
     def read_bytes(self, path: str) -> bytes:
         with closing(self._control_system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def write_text(self, path: str, text: str) -> None:
-        self.write_bytes(path, text.encode())
+    def write_json(self, path: str, content: dict) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Set a small file's content in one step: a reader sees the old content or the new."""

@@ -30,13 +30,14 @@ from ledgermart.sources.snapshot import Snapshot
 # The names under which the loan system, and our own export, deliver these tables.
 _OTHER_NAMES = {DEALS: "deal_info", PRODUCTS: "product_info", FORM_101_COPY: FORM_101.name}
 _FILE = ["table_name", "batch_no", "file_no"]
-_SPLIT = ["path", "block_start"]
+_SPLIT = ["table_name", "path", "block_start"]
 
 
 def read_inbox(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
     """The lines delivered for ``tables``, in the layout of ``EXTRACT_LINES``.
 
-    CSV files are copied as they are read, so that what is validated is also what gets loaded.
+    CSV files are copied as they are read, so that what is validated is also what gets loaded. The copy is
+    partitioned by table. A file without any bytes shows as one line whose ``line_bytes`` are null.
     """
     archive = Snapshot(spark, folder)
     if archive.has(EXTRACT_LINES):
@@ -49,17 +50,19 @@ def read_inbox(spark: SparkSession, folder: str, tables: Sequence[Table]) -> Dat
     if not entries:
         return constant_rows(spark, EXTRACT_LINES.schema, [])
     root = files.qualified(folder)
-    text = spark.read.text([f"{root}/{name}" for name in entries], lineSep="\n", recursiveFileLookup=True)
-    raw = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block_start",
-            "_metadata.file_size AS file_size",
-            "monotonically_increasing_id() AS position",
-            "binary(value) AS line_bytes",
-        )
+    paths = [f"{root}/{name}" for name in entries]
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block_start",
+        "_metadata.file_size AS file_size",
+        "monotonically_increasing_id() AS position",
+        "binary(value) AS line_bytes",
     )
-    splits = materialize(_numbered_splits(raw, root, entries))
+    if empty := [(found, 0, 0, 0, None) for path in paths for found in files.empty_files(path)]:
+        text = text.union(constant_rows(spark, text.schema, empty))
+    table_names = listed(f"{literal(name)}, {literal(table.name)}" for name, table in entries.items())
+    raw = materialize(text.selectExpr("*", f"map({table_names})[{_name_at(root, 0)}] AS table_name"), "table_name")
+    splits = materialize(_numbered_splits(raw, root))
     return lookup(raw, splits, _SPLIT, "inner").selectExpr(
         "table_name",
         "batch_no",
@@ -80,19 +83,22 @@ def _entry_names(table: Table) -> list[str]:
     return [f"table_name={table.name}", *names, *(f"{name}.csv" for name in names)]
 
 
-def _numbered_splits(raw: DataFrame, root: str, entries: dict[str, Table]) -> DataFrame:
+def _name_at(root: str, level: int) -> str:
+    """The name in ``path`` that lies ``level`` folders below those in ``root``; null if there is none."""
+    depth = len(re.split("/+", root.rstrip("/"))) + level
+    return f"nullif(regexp_extract(path, '^(?:[^/]++/++){{{depth}}}([^/]++)', 1), '')"
+
+
+def _numbered_splits(raw: DataFrame, root: str) -> DataFrame:
     """For each block that Spark read on its own: its delivery and file, and the lines before it."""
     splits = raw.groupBy(*_SPLIT, "file_size").agg(
         *columns("min(position) AS first_position", "count(*) AS lines", "sum(length(line_bytes) + 1) AS bytes")
     )
-    depth = len(re.split("/+", root.rstrip("/")))
-    entry, second, third = (f"get(split(path, '/+'), {depth + level})" for level in range(3))
-    table_names = listed(f"{literal(name)}, {literal(table.name)}" for name, table in entries.items())
+    entry, second, third = (_name_at(root, level) for level in range(3))
     batch_no = rf"try_cast(regexp_extract({second}, r'^(?:batch_no=)?(-?\d+)\z', 1) AS BIGINT)"
     misplaced = "raise_error('the folder of a delivery must be named by its number: ' || path)"
     placed = splits.selectExpr(
         "*",
-        f"map({table_names})[{entry}] AS table_name",
         f"if({third} IS NULL, 0, coalesce({batch_no}, {misplaced})) AS batch_no",
         f"coalesce({third}, {second}, {entry}) AS file_name",
         f"{entry} AS entry",
@@ -103,5 +109,5 @@ def _numbered_splits(raw: DataFrame, root: str, entries: dict[str, Table]) -> Da
     # The text reader drops a byte-order mark silently; it shows as two or three bytes missing from the lines.
     lost_bom = f"block_start = 0 AND file_size - sum(bytes) {over([*_FILE, 'path'])} IN (2, 3) AS lost_bom"
     return numbered.selectExpr(
-        *_SPLIT, *_FILE, "first_position", f"coalesce(sum(lines) {earlier}, 0) AS lines_before", lost_bom
+        *_SPLIT, *_FILE[1:], "first_position", f"coalesce(sum(lines) {earlier}, 0) AS lines_before", lost_bom
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
+from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from itertools import accumulate, pairwise
 
 from ledgermart.functions.sql import one_of
 from ledgermart.operators.frames import constant_rows
@@ -58,7 +59,6 @@ def record(warehouse: Warehouse, runs: Sequence[Run]) -> None:
     A failure to log is reported but never fails the work it describes.
     """
     try:
-        warehouse.prepare(RUN_LOG)
         logged_ids = _logged_ids(warehouse, [run.id for run in runs if run.id is not None])
         rows = [_as_row(run) for run in runs if run.id not in logged_ids]
         if rows:
@@ -68,22 +68,44 @@ def record(warehouse: Warehouse, runs: Sequence[Run]) -> None:
 
 
 @contextmanager
-def logged(warehouse: Warehouse, task_name: str, *done_with_it: str) -> Iterator[Run]:
-    """Log the enclosed work, which may set ``rows_processed``. Its error still reaches the caller.
+def logged(warehouse: Warehouse, task_name: str) -> Iterator[Run]:
+    """Log the enclosed work, which may set ``rows_processed``. Its error still reaches the caller."""
+    run = Run(task_name)
+    with _recorded(warehouse, run, lambda: [run]):
+        yield run
+
 
-    ``done_with_it`` names further tasks that the same work completes, such as the later days of a
-    range. They share its outcome and end time; its duration and rows are booked once, on the first.
+@contextmanager
+def logged_together(warehouse: Warehouse, task_names: Mapping[date, str]) -> Iterator[dict[date, int]]:
+    """Log work that completes the tasks of several days at once, and that enters each day's rows in the result.
+
+    The tasks share the outcome. They divide the work's time between them, one after another and in proportion
+    to their rows, so their durations add up to the real one.
     """
-    run = Run(task_name)
+    whole, rows = Run(""), {}
+
+    def shares() -> list[Run]:
+        weights = list(accumulate((1 + rows.get(day, 0) for day in task_names), initial=0))
+        times = [whole.start_time + (whole.end_time - whole.start_time) * (n / weights[-1]) for n in weights]
+        return [
+            Run(name, start, end, None if whole.error else rows.get(day, 0), whole.error)
+            for (day, name), (start, end) in zip(task_names.items(), pairwise(times))
+        ]
+
+    with _recorded(warehouse, whole, shares):
+        yield rows
+
+
+@contextmanager
+def _recorded(warehouse: Warehouse, run: Run, entries: Callable[[], list[Run]]) -> Iterator[None]:
     try:
-        yield run
+        yield
     except BaseException as error:
         run.error = describe(error)
         raise
     finally:
         run.end_time = now()
-        others = [replace(run, task_name=name, start_time=run.end_time, rows_processed=None) for name in done_with_it]
-        record(warehouse, [run, *others])
+        record(warehouse, entries())
 
 
 def _logged_ids(warehouse: Warehouse, ids: Sequence[int]) -> set[int]:

@@ -18,10 +18,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label)[1]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back: the lineage is cut and the optimizer knows their size."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once and read them back: the lineage is cut and the optimizer knows their size.
+
+    A later filter on the ``partition_by`` columns, which come last in the result, reads only its own files.
+    """
     files, folder = _new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(f"{folder}/data")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/data")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
     _folders[stored] = files, folder
     return stored

@@ -1,30 +1,29 @@
-"""The warehouse: plain Parquet tables at ``<root>/<namespace>/<table>``, and safe ways to change them.
+"""The warehouse: Parquet tables at ``<root>/<namespace>/<table>``, and safe ways to change them.
 
-Each table has one writer at a time. Whole partitions are replaced by Spark's dynamic overwrite,
-which touches the old rows only once all new ones are written. Rows that derive from the table
-itself cannot be recomputed after a stop, so they are staged in full first and a control file points
-to them until they are in place; readers follow that pointer and the next writer finishes the copy.
+Each partition has two folders, under ``slot=0`` and ``slot=1``, and a control file tells which one is current.
+A write goes to the other folders and then replaces the control file. So rows are written once, may derive from
+the table itself, and appear all at once or not at all. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgermart.functions.sql import columns, listed, literal, one_of
 from ledgermart.operators.frames import constant_rows
+from ledgermart.operators.joins import matching, not_matching
+from ledgermart.operators.sizes import estimated_bytes
 from ledgermart.schemas import RUN_LOG, Table
-from ledgermart.session import side_by_side
 from ledgermart.sources.files import Files
 from ledgermart.sources.scratch import scratch_folder
 from ledgermart.sources.snapshot import Snapshot
 
+# The values of a table's partition columns. An unpartitioned table is the one partition without values.
 Partition = tuple[date | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -41,32 +40,41 @@ class StreamBatch(NamedTuple):
 class _Control:
     """What is known about a table beyond its rows.
 
-    ``written`` tells that it no longer reads as the snapshot's. While ``first_write_open``, its folder
-    may hold a part of its first rows. ``staged`` is a folder of new rows that are complete but not yet
-    in place. ``streams`` holds the last micro-batch that each streaming query has applied.
+    ``written`` tells that it no longer reads as the snapshot's. ``slots`` has the slot that each partition was
+    last written to, and ``emptied`` those that have since been stored without rows. ``amended`` is the slot of
+    the rows that ``amend`` keeps aside, and ``amend_bytes`` what keeping them there has cost so far. ``streams``
+    holds the last micro-batch that each streaming query has applied.
     """
 
     schema: str
     written: bool = False
-    first_write_open: bool = False
-    staged: str | None = None
-    runs: int = 0
+    slots: dict[str, int] = field(default_factory=dict)
+    emptied: list[str] = field(default_factory=list)
+    amended: int | None = None
+    amend_bytes: int = 0
     streams: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def current(self) -> dict[Partition, int]:
+        """The slot of each partition with rows."""
+        return {_partition(name): self.slots[name] for name in self.slots.keys() - self.emptied}
+
 
 def in_partitions(table: Table, partitions: Iterable[Partition]) -> str:
     """A filter that prunes a scan of ``table`` to ``partitions``."""
     if len(table.partition_by) == 1:
         return one_of(table.partition_by[0], [value for (value,) in partitions])
     matches = [
-        " AND ".join(f"{name} <=> {literal(value)}" for name, value in zip(table.partition_by, partition))
+        " AND ".join(f"{name} <=> {literal(value)}" for name, value in zip(table.partition_by, partition)) or "true"
         for partition in partitions
     ]
     return f"({' OR '.join(matches) or 'false'})"
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list[Partition]:
-    """The partitions of ``table`` that ``rows`` fall into. They are dates, so the calendar bounds them."""
+    """The partitions of ``table`` that ``rows`` may fall into. They are dates, so the calendar bounds them."""
+    if not table.partition_by:
+        return [()]
     return [tuple(row) for row in rows.selectExpr(*table.partition_by).distinct().collect()]
 
 
@@ -93,66 +101,50 @@ class Warehouse:
         return f"{self.root}/{table.namespace}/{table.name}"
 
     def prepare(self, *tables: Table) -> None:
-        """Create missing namespaces and tables and finish interrupted writes. Every write starts with this."""
+        """Create missing namespaces and tables."""
         for table in tables:
             self._files.make_folder(self.location(table))
-            control = self._control(table)
-            if control.staged:
-                self._publish(table, control)
-            elif not self._files.exists(self._control_path(table)):
-                self._save(table, control)
+            if not self._files.exists(self._control_path(table)):
+                self._save(table, self._control(table))
 
     def register(self, *tables: Table) -> None:
-        """Make the rows written here available to SQL as ``<namespace>.<table>``."""
+        """Make the rows written here available to SQL as ``<namespace>.<table>``, until the table next changes."""
         self.prepare(*tables)
         for table in tables:
-            name = f"{table.namespace}.{table.name}"
-            partitioning = f"PARTITIONED BY ({listed(table.partition_by)})" if table.partition_by else ""
+            self.compact(table)
+            name, current = f"{table.namespace}.{table.name}", self._control(table).current
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {table.namespace} LOCATION :path",
                 {"path": f"{self.root}/{table.namespace}"},
             )
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(table)}) USING parquet {partitioning} LOCATION :path",
+                f"CREATE TABLE IF NOT EXISTS {name}_slots ({_ddl(table)}, slot int) USING parquet"
+                f" PARTITIONED BY ({listed(['slot', *table.partition_by])}) LOCATION :path",
                 {"path": self.location(table)},
             )
-            self.spark.sql(f"MSCK REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
+            self.spark.sql(f"MSCK REPAIR TABLE {name}_slots")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {name} AS SELECT {listed(table.columns)} FROM {name}_slots"
+                f" WHERE {in_partitions(table, current)} AND slot <> {_spare_slot(table, current)}"
+            )
 
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of ``table``. Naming ``partitions`` spares listing the files of all others."""
-        control, folder = self._control(table), self.location(table)
-        partitions = None if partitions is None else set(partitions)
-        if control.staged and table.partition_by:
-            staged = set(self._partitions(table, control.staged))
-            kept = self._scan(table, folder, set(self.partitions(table)) - staged)
-            rows = kept.unionByName(self._scan(table, control.staged))
-        elif control.staged:
-            rows = self._scan(table, control.staged)
-        elif self._inherited(table, control):
-            rows = self._snapshot.read(table)
-        elif control.first_write_open or not self._files.exists(folder):
-            return constant_rows(self.spark, table.schema, [])
-        else:
-            return self._scan(table, folder, partitions and partitions.intersection(self.partitions(table)))
-        return rows if partitions is None else rows.where(in_partitions(table, partitions))
+        control, partitions = self._control(table), None if partitions is None else set(partitions)
+        rows = self._settled(table, control, partitions)
+        if control.amended is None:
+            return rows
+        amended = _within(table, self._amended(table, control), partitions)
+        return not_matching(rows, amended, table.key).unionByName(amended)
 
     def partitions(self, table: Table) -> list[Partition]:
         """The partitions written here, including those that were stored without rows."""
-        return self._partitions(table, self.location(table))
-
-    def inherits(self, table: Table) -> bool:
-        """Whether ``table`` still reads as the snapshot's."""
-        return self._inherited(table, self._control(table))
-
-    def next_run_no(self, table: Table) -> int:
-        """Count one more run of the job that builds ``table``, from 1."""
         control = self._control(table)
-        control.runs += 1
-        self._save(table, control)
-        return control.runs
+        aside = [] if control.amended is None else partitions_of(table, self._amended(table, control))
+        return [*map(_partition, sorted({*control.slots, *control.emptied, *map(_name, aside)}))]
 
     def has_applied(self, table: Table, batch: StreamBatch) -> bool:
-        """Whether ``rewrite`` has already put this micro-batch into ``table``."""
+        """Whether a write to ``table`` has already recorded this micro-batch."""
         return self._control(table).streams.get(batch.stream_id, -1) >= batch.batch_id
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -160,154 +152,161 @@ class Warehouse:
         if table.partition_by:
             raise ValueError(f"{table.name} is partitioned; replace its partitions instead")
         self._adopt(table)
-        self.prepare(table)
-        folder = self._staging_folder(table)
-        _laid_out(table, rows).write.parquet(f"{folder}/rows")
+        control = self._control(table)
+        target = self._folder(table, (), control.slots.setdefault(_name(()), 0))
+        self._files.make_folder(target)
+        if not control.written:
+            control.written = True
+            self._save(table, control)
+        folder = self._files.new_folder(f"{self.root}/_staging", table.name)
+        _typed(table, rows).write.parquet(f"{folder}/rows")
         for name in self._files.names(f"{folder}/rows"):
-            self._files.move(f"{folder}/rows/{name}", f"{self.location(table)}/{name}")
+            self._files.move(f"{folder}/rows/{name}", f"{target}/{name}")
         self._files.remove(folder)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make ``rows``, computed from other tables, the whole content of ``table``. Returns their number."""
-        if table.partition_by:
-            return self._overwrite_partitions(table, _laid_out(table, rows), self.partitions(table))
-        return self.rewrite(table, rows)
-
-    def replace_partitions(self, table: Table, rows: DataFrame, named: Sequence[Partition] = ()) -> int:
-        """Replace the partitions that ``rows`` fall into; ``named`` ones that get no rows end up empty."""
-        self._adopt(table)
-        return self._overwrite_partitions(table, _laid_out(table, rows, regroup=len(named) != 1), named)
+        """Make ``rows`` the whole content of ``table``. Returns their number."""
+        control = self._control(table)
+        return self._write(table, control, rows, list(control.current))
 
-    def rewrite(self, table: Table, rows: DataFrame, batch: StreamBatch | None = None) -> int:
-        """Store ``rows`` that may derive from ``table`` itself, all or nothing.
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, named: Sequence[Partition] = (), batch: StreamBatch | None = None
+    ) -> int:
+        """Replace the partitions that ``rows`` fall into; ``named`` ones that get no rows end up empty.
 
-        They replace the partitions they fall into, or the whole of an unpartitioned table.
         ``batch`` is recorded in the same step, so that a stream can tell a replay from new input.
         """
-        if table.partition_by:
-            self._adopt(table)
-        self.prepare(table)
-        before = self._control(table)
-        streams = before.streams | ({batch.stream_id: batch.batch_id} if batch else {})
-        after = replace(before, written=True, first_write_open=False, staged=None, streams=streams)
-        rows, observation = _observed(table, _laid_out(table, rows))
-        if before.first_write_open or not (before.written or self._files.names(self.location(table))):
-            # There are no rows to lose, so it is enough that readers ignore the folder meanwhile.
-            self._save(table, replace(before, first_write_open=True))
-            _overwrite(table, rows, self.location(table), partition_mode="static")
-            self._save(table, after)
-        else:
-            folder = self._staging_folder(table)
-            after.staged = f"{folder}/rows"
-            _writer(table, rows).parquet(after.staged)
-            self._save(table, after)
-            self._publish(table, after)
-            self._files.remove(folder)
-        return observation.get["rows"]
-
-    def _staging_folder(self, table: Table) -> str:
-        return self._files.new_folder(f"{self.root}/_staging", table.name)
-
-    def _publish(self, table: Table, control: _Control) -> None:
-        _overwrite(table, self._scan(table, control.staged), self.location(table))
-        control.staged = None
+        self._adopt(table)
+        self.compact(table)
+        return self._write(table, self._control(table, batch), rows, named, regroup=len(named) != 1)
+
+    def amend(
+        self,
+        table: Table,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        batch: StreamBatch | None = None,
+    ) -> None:
+        """Change the rows with the keys in ``changes``, which should be materialized so that their size is known.
+
+        ``merge`` gets some stored rows, among them all with those keys, and returns them with the changes made.
+        It may add keys but not drop any. A small change leaves the table's files alone: its result joins a set
+        of rows that is kept aside and that readers prefer. Once rewriting that set has cost as much as rewriting
+        the partitions concerned would, they are rewritten and the set starts empty again.
+        """
+        control, partitions = self._control(table, batch), set(partitions_of(table, changes))
+        aside, settled = self._amended(table, control), self._settled(table, control, partitions)
+        if control.amended is not None:
+            partitions.update(partitions_of(table, aside))
+        concerned = None if self._inherited(table, control) else partitions
+        control.amend_bytes += estimated_bytes(aside) + estimated_bytes(changes)
+        if control.amend_bytes >= estimated_bytes(self._settled(table, control, concerned)):
+            self._write(table, control, merge(self.read(table, concerned)))
+            return
+        newly_aside = not_matching(matching(settled, changes, table.key), aside, table.key)
+        control.amended = int(control.amended == 0)
+        rows = _typed(table, merge(aside.unionByName(newly_aside))).hint("rebalance")
+        rows.write.mode("overwrite").parquet(self._amended_folder(table, control))
         self._save(table, control)
 
-    def _overwrite_partitions(self, table: Table, laid_out: DataFrame, named: Sequence[Partition]) -> int:
-        self.prepare(table)
+    def compact(self, table: Table) -> None:
+        """Move the rows that ``amend`` keeps aside into their partitions."""
         control = self._control(table)
-        leftovers = self.partitions(table) if control.first_write_open else []
-        rows, observation = _observed(table, laid_out)
-        _overwrite(table, rows, self.location(table))
-        written = observation.get
-        without_rows = {_folder(table, partition) for partition in (*named, *leftovers)} - set(written["folders"])
-        for emptied in side_by_side(self.spark, [partial(self._store_empty, table, name) for name in without_rows]):
-            emptied.result()
-        if not control.written:
-            self._save(table, replace(control, written=True, first_write_open=False))
-        return written["rows"]
-
-    def _store_empty(self, table: Table, partition_folder: str) -> None:
-        folder = f"{self.location(table)}/{partition_folder}"
-        if self._files.names(folder):
-            _overwrite(table, constant_rows(self.spark, table.schema, []), folder, partition_mode="static")
+        if control.amended is not None:
+            whole = self._inherited(table, control)
+            concerned = None if whole else partitions_of(table, self._amended(table, control))
+            self._write(table, control, self.read(table, concerned))
+
+    def _write(
+        self, table: Table, control: _Control, rows: DataFrame, named: Sequence[Partition] = (), regroup: bool = True
+    ) -> int:
+        """Write to the spare slots and make them current, in place of the ``named`` partitions and any rows aside."""
+        slots, seen = {_partition(name): slot for name, slot in control.slots.items()}, Observation()
+        rows = _typed(table, rows)
+        if table.partition_by:
+            values = listed(f"coalesce(string(p.{name}), '{_NULL_PARTITION}')" for name in table.partition_by)
+            names = f"transform(collect_set(struct({listed(table.partition_by)})), p -> concat_ws('/', {values}))"
+            # Few files per partition, while a busy partition is still split over tasks.
+            rows = rows.hint("rebalance", *table.partition_by) if regroup else rows
+            rows = rows.observe(seen, *columns("count(*) AS rows", f"{names} AS names"))
+            writer = rows.selectExpr("*", f"{_spare_slot(table, slots)} AS slot").write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("slot", *table.partition_by)
+            writer.parquet(self.location(table))
         else:
-            self._files.make_folder(folder)
+            writer = rows.observe(seen, *columns("count(*) AS rows")).write.mode("overwrite")
+            writer.parquet(self._folder(table, (), int(slots.get(()) == 0)))
+        filled = seen.get.get("names", [_name(())])
+        control.slots |= {name: int(control.slots.get(name) == 0) for name in filled}
+        control.emptied = sorted({*control.emptied, *map(_name, named)} - set(filled))
+        control.written, control.amended, control.amend_bytes = True, None, 0
+        self._save(table, control)
+        return seen.get["rows"]
 
     def _adopt(self, table: Table) -> None:
         """Copy a table from the snapshot before a part of it changes."""
-        if self.inherits(table):
-            self.replace(table, self._snapshot.read(table))
+        if self._inherited(table, self._control(table)):
+            self.replace(table, self.read(table))
 
     def _inherited(self, table: Table, control: _Control) -> bool:
         return not control.written and table != RUN_LOG and self._snapshot is not None and self._snapshot.has(table)
 
-    def _scan(self, table: Table, folder: str, partitions: set[Partition] | None = None) -> DataFrame:
-        paths = [folder] if partitions is None else sorted(f"{folder}/{_folder(table, p)}" for p in partitions)
-        if not paths:
-            return constant_rows(self.spark, table.schema, [])
-        reader = self.spark.read.schema(table.schema).option("basePath", folder)
-        return reader.parquet(*paths).selectExpr(*table.columns)
-
-    def _partitions(self, table: Table, path: str) -> list[Partition]:
-        found: list[tuple[str, Partition]] = [(path, ())]
-        for _ in table.partition_by:
-            found = [
-                (f"{folder}/{name}", (*values, _partition_value(name)))
-                for folder, values in found
-                for name in self._files.names(folder)
-            ]
-        return [values for _, values in found]
+    def _settled(self, table: Table, control: _Control, partitions: set[Partition] | None) -> DataFrame:
+        if self._inherited(table, control):
+            return _within(table, self._snapshot.read(table), partitions)
+        wanted = [item for item in control.current.items() if partitions is None or item[0] in partitions]
+        return self._scan(table, sorted(self._folder(table, *item) for item in wanted), self.location(table))
+
+    def _amended(self, table: Table, control: _Control) -> DataFrame:
+        folder = self._amended_folder(table, control)
+        return self._scan(table, [] if control.amended is None else [folder], folder)
+
+    def _scan(self, table: Table, folders: Sequence[str], base: str) -> DataFrame:
+        if not folders:
+            return constant_rows(self.spark, table.schema, []).limit(0)
+        return self.spark.read.schema(table.schema).option("basePath", base).parquet(*folders).select(*table.columns)
+
+    def _folder(self, table: Table, partition: Partition, slot: int) -> str:
+        values = (f"{name}={value or _NULL_PARTITION}" for name, value in zip(table.partition_by, partition))
+        return "/".join([self.location(table), f"slot={slot}", *values])
+
+    def _amended_folder(self, table: Table, control: _Control) -> str:
+        return f"{self.root}/{table.namespace}/_{table.name}.amended/{control.amended}"
 
     def _control_path(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/_{table.name}.json"
 
-    def _control(self, table: Table) -> _Control:
-        path = self._control_path(table)
-        if not self._files.exists(path):
-            return _Control(_ddl(table))
-        control = _Control(**json.loads(self._files.read_text(path)))
+    def _control(self, table: Table, applying: StreamBatch | None = None) -> _Control:
+        control = _Control(**self._files.read_json(self._control_path(table), {"schema": _ddl(table)}))
         if control.schema != _ddl(table):
             raise ValueError(f"{self.location(table)} was created with other columns: {control.schema}")
+        if applying:
+            control.streams[applying.stream_id] = applying.batch_id
         return control
 
     def _save(self, table: Table, control: _Control) -> None:
-        self._files.write_text(self._control_path(table), json.dumps(asdict(control)))
+        self._files.write_json(self._control_path(table), asdict(control))
 
 
 def _ddl(table: Table) -> str:
     return listed(f"{column.name} {column.sql_type}" for column in table.fields)
 
 
-def _folder(table: Table, partition: Partition) -> str:
-    return "/".join(f"{name}={value or _NULL_PARTITION}" for name, value in zip(table.partition_by, partition))
-
-
-def _partition_value(folder_name: str) -> date | None:
-    value = folder_name.partition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({column.name} AS {column.sql_type}) AS {column.name}" for column in table.fields))
 
 
-def _laid_out(table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
-    """The declared columns, grouped into few files per partition; a busy partition is split over tasks."""
-    rows = rows.selectExpr(*(f"CAST({column.name} AS {column.sql_type}) AS {column.name}" for column in table.fields))
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by and regroup else rows
+def _within(table: Table, rows: DataFrame, partitions: set[Partition] | None) -> DataFrame:
+    return rows if partitions is None else rows.where(in_partitions(table, partitions))
 
 
-def _observed(table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows`` with a note, taken while they are written, of their number and partition folders."""
-    measures = ["count(*) AS rows"]
-    if table.partition_by:
-        parts = listed(f"'{name}=' || coalesce(string(p.{name}), '{_NULL_PARTITION}')" for name in table.partition_by)
-        partitions = f"collect_set(struct({listed(table.partition_by)}))"
-        measures.append(f"transform({partitions}, p -> concat_ws('/', {parts})) AS folders")
-    observation = Observation()
-    return rows.observe(observation, *columns(*measures)), observation
+def _spare_slot(table: Table, slots: dict[Partition, int]) -> str:
+    """For each row, the slot that its partition does not use."""
+    return f"if({in_partitions(table, [partition for partition, slot in slots.items() if slot == 0])}, 1, 0)"
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy(*table.partition_by)
+def _name(partition: Partition) -> str:
+    return "/".join(str(value or _NULL_PARTITION) for value in partition)
 
 
-def _overwrite(table: Table, rows: DataFrame, path: str, partition_mode: str = "dynamic") -> None:
-    _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)
+def _partition(name: str) -> Partition:
+    return tuple(None if value == _NULL_PARTITION else date.fromisoformat(value) for value in name.split("/") if value)

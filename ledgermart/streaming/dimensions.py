@@ -14,7 +14,8 @@ from ledgermart.marts.clients import LATEST_END_FIRST
 from ledgermart.operators.dedup import keep_best
 from ledgermart.schemas import CURRENT_CLIENTS, Table
 from ledgermart.sources import run_log
-from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
+from ledgermart.sources.scratch import discard, materialize
+from ledgermart.sources.warehouse import StreamBatch, Warehouse
 from ledgermart.streaming.state import StreamState
 
 
@@ -37,16 +38,21 @@ def load_continuously(warehouse: Warehouse, lines: DataFrame, table: Table) -> D
 def maintain_unique_clients(warehouse: Warehouse, clients: DataFrame) -> DataStreamWriter:
     """Keep one row per client version, the one with the latest end, and count its ``copies``.
 
-    A batch rewrites only the quarters in which its versions start.
+    A batch amends only the versions that occur in it.
     """
     table = CURRENT_CLIENTS
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
         if warehouse.has_applied(table, batch):
             return
-        arrived = rows.selectExpr("*", "1 AS copies", "trunc(effective_from_date, 'quarter') AS from_quarter")
-        stored = warehouse.read(table, partitions_of(table, arrived))
-        warehouse.rewrite(table, keep_best(stored.unionByName(arrived), table.key, LATEST_END_FIRST, ["copies"]), batch)
+        quarter = "trunc(effective_from_date, 'quarter') AS from_quarter"
+        arrived = materialize(rows.selectExpr("*", "1 AS copies", quarter))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return keep_best(stored.unionByName(arrived), table.key, LATEST_END_FIRST, ["copies"])
+
+        warehouse.amend(table, arrived, merge, batch)
+        discard(arrived)
 
     return StreamState(warehouse, table.name).writer(clients, apply)
 

@@ -1,6 +1,6 @@
 """Turnover, balances and Form 101 from a stream of postings in any order.
 
-Each stream remembers its batches' sums per account and day, because a day's rouble amount is rounded
+Each stream remembers its sums so far per account and day, because a day's rouble amount is rounded
 once on the whole sum. Balances and reports are linear in turnover, so a batch's effect on them follows
 from the *change* in turnover alone and is added to what is stored. Accounts and rates are static:
 after a correction to either, start the stream anew in a fresh warehouse folder.
@@ -9,10 +9,11 @@ after a correction to either, start the stream anew in a fresh warehouse folder.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DecimalType
 
 from ledgermart.functions.money import money, total
 from ledgermart.functions.sql import columns, within
@@ -22,102 +23,138 @@ from ledgermart.marts.dimensions import in_both_units, net_movement, with_rate
 from ledgermart.marts.ledger import Ledger
 from ledgermart.marts.legs import SIDES
 from ledgermart.marts.turnover import daily_sums, valued_turnover
-from ledgermart.operators.frames import constant_rows
-from ledgermart.operators.joins import join_where
-from ledgermart.operators.merge import add_up
+from ledgermart.operators.frames import constant_rows, union_all
+from ledgermart.operators.joins import join_where, matching
+from ledgermart.operators.merge import add_up, substitute
 from ledgermart.operators.temporal import covers
 from ledgermart.periods import Period
-from ledgermart.schemas import CURRENT_BALANCES, FORM_101, POSTINGS, TURNOVER, TURNOVER_AMOUNTS, Table
-from ledgermart.sources.warehouse import StreamBatch, Warehouse
+from ledgermart.schemas import CURRENT_BALANCES, FORM_101, POSTINGS, TURNOVER, TURNOVER_AMOUNTS, Field, Table
+from ledgermart.sources.scratch import discard, materialize
+from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
 from ledgermart.streaming.state import StreamState
 
 _AMOUNTS = [f"{side}_amount" for side in SIDES]
+_ACCOUNT = ["account_rk"]
+_SUMS = replace(TURNOVER, name="sums", fields=(*TURNOVER.fields[:2], *(Field(n, DecimalType(38, 8)) for n in _AMOUNTS)))
 
 
 def maintain_turnover(warehouse: Warehouse, postings: DataFrame) -> DataStreamWriter:
-    """Keep the turnover mart current; a batch rewrites only the days that it has postings for."""
-    state, ledger = StreamState(warehouse, TURNOVER.name), Ledger(warehouse)
+    """Keep the turnover mart current; a batch amends only the account-days that it has postings for."""
+    ledger = Ledger(warehouse)
     warehouse.prepare(TURNOVER)
 
-    def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        history, days = _remember_sums(state, rows, batch)
-        if days:
-            sums = history.groupBy(*TURNOVER.key).agg(*columns(*(f"sum({name}) AS {name}" for name in _AMOUNTS)))
-            turnover = valued_turnover(sums, ledger.accounts, ledger.rates, Period.covering(days))
-            warehouse.replace_partitions(TURNOVER, turnover, [(day,) for day in days])
+    def update(added: DataFrame, earlier: DataFrame, days: Period, batch: StreamBatch) -> None:
+        accounts = matching(ledger.accounts, added, _ACCOUNT)
+        turnover = valued_turnover(add_up(earlier, added, _SUMS.key), accounts, ledger.rates, days)
+        warehouse.amend(TURNOVER, added, lambda stored: substitute(stored, added, turnover, TURNOVER.key), batch)
 
-    return state.writer(postings, apply)
+    return _on_sums(warehouse, StreamState(warehouse, TURNOVER.name), postings, TURNOVER, update)
 
 
 def maintain_closing_balances(warehouse: Warehouse, postings: DataFrame, period: Period) -> DataStreamWriter:
-    """Keep every account's balance at the end of ``period`` current, starting from the opening balances."""
+    """Keep every account's balance at the end of ``period`` current, starting from the opening balances.
+
+    A batch amends only the accounts that it has postings for.
+    """
+    table = CURRENT_BALANCES
 
     def closing(steps: DataFrame) -> DataFrame:
         return on_days(steps, [period.last]).selectExpr(*BALANCE_COLUMNS)
 
-    return _maintain_sums(warehouse, postings, period, CURRENT_BALANCES, CURRENT_BALANCES.key, closing)
+    def add(steps: DataFrame, accounts: DataFrame, batch: StreamBatch) -> None:
+        effect = materialize(closing(steps))
+        warehouse.amend(table, effect, lambda stored: add_up(stored, effect, table.key), batch)
+        discard(effect)
+
+    return _on_steps(warehouse, _state(warehouse, table, period), postings, period, table, closing, add)
 
 
 def maintain_form_101(warehouse: Warehouse, postings: DataFrame, months: Sequence[Period]) -> DataStreamWriter:
-    """Keep the reports of ``months`` current; a back-dated posting corrects the later months too."""
+    """Keep the reports of ``months`` current; a back-dated posting corrects the later months too.
+
+    Each account's report line is looked up once, at the first start. A batch rewrites the reports, whose size
+    depends on the chart of accounts alone.
+    """
     ledger, period = Ledger(warehouse), Period(min(months).first, max(months).last)
+    state, partitions = _state(warehouse, FORM_101, period), [(month.first, month.last) for month in months]
+    counted = state.static("counted", form_101.counted_accounts(ledger.accounts, months))
 
-    def report(steps: DataFrame) -> DataFrame:
-        figures = form_101.figures_from_steps(ledger.accounts, steps, months)
+    def report(steps: DataFrame, accounts: DataFrame = counted) -> DataFrame:
+        figures = form_101.figures_from_steps(accounts, steps, months)
         return form_101.in_report_layout(form_101.ledger_figures(figures, ledger.chart, months))
 
-    return _maintain_sums(warehouse, postings, period, FORM_101, (*FORM_101.key, "chapter"), report)
+    def add(steps: DataFrame, accounts: DataFrame, batch: StreamBatch) -> None:
+        effect = report(steps, matching(counted, accounts, _ACCOUNT))
+        totals = add_up(warehouse.read(FORM_101, partitions), effect, (*FORM_101.key, "chapter"))
+        warehouse.replace_partitions(FORM_101, totals, batch=batch)
+
+    return _on_steps(warehouse, state, postings, period, FORM_101, report, add)
+
+
+def _state(warehouse: Warehouse, table: Table, period: Period) -> StreamState:
+    return StreamState(warehouse, f"{table.name}_{period.first}_{period.last}")
+
+
+def _on_sums(
+    warehouse: Warehouse,
+    state: StreamState,
+    postings: DataFrame,
+    table: Table,
+    update: Callable[[DataFrame, DataFrame, Period, StreamBatch], None],
+) -> DataStreamWriter:
+    """Let ``update`` change ``table``, given a batch's sums, the earlier sums of the same keys, and their days."""
+    history = state.table(_SUMS)
+
+    def apply(rows: DataFrame, batch: StreamBatch) -> None:
+        if warehouse.has_applied(history, batch):
+            return
+        added = materialize(daily_sums(rows).selectExpr(*history.columns))
+        if days := partitions_of(history, added):
+            # The history changes last, so a replay that still has to update the table finds it as it was.
+            if not warehouse.has_applied(table, batch):
+                earlier = matching(warehouse.read(history, days), added, history.key)
+                update(added, earlier, Period.covering(day for (day,) in days), batch)
+            warehouse.amend(history, added, lambda stored: add_up(stored, added, history.key), batch)
+        discard(added)
+
+    return state.writer(postings, apply)
 
 
-def _maintain_sums(
+def _on_steps(
     warehouse: Warehouse,
+    state: StreamState,
     postings: DataFrame,
     period: Period,
     table: Table,
-    keys: Sequence[str],
     from_steps: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame, DataFrame, StreamBatch], None],
 ) -> DataStreamWriter:
-    """Keep ``table`` equal to ``from_steps`` of the period's balance steps; outside ``keys`` it must hold sums."""
-    state, ledger = StreamState(warehouse, f"{table.name}_{period.first}_{period.last}"), Ledger(warehouse)
+    """Start ``table`` as ``from_steps`` without postings, then ``add`` each batch's steps, given with their accounts."""
+    ledger = Ledger(warehouse)
 
     def store_opening_state() -> None:
         none = constant_rows(warehouse.spark, POSTINGS.schema, [])
         steps = steps_from_postings(none, ledger.reported, ledger.accounts, ledger.rates, period)
         warehouse.replace_partitions(table, from_steps(steps))
 
+    def update(added: DataFrame, earlier: DataFrame, days: Period, batch: StreamBatch) -> None:
+        add(_added_steps(added, earlier, matching(versions, added, _ACCOUNT), ledger.rates, days), added, batch)
+
     state.once("opening", store_opening_state)
     versions = state.static("versions", lasting_versions(ledger.accounts, period))
-
-    def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        if warehouse.has_applied(table, batch):
-            return
-        history, days = _remember_sums(state, rows, batch)
-        if days:
-            effect = from_steps(_added_steps(history, batch, versions, ledger.rates, period))
-            stored = warehouse.read(table).where(within(table.partition_by[0], period))
-            warehouse.rewrite(table, add_up(stored, effect, keys), batch)
-
-    return state.writer(postings.where(within("oper_date", period)), apply)
-
-
-def _remember_sums(state: StreamState, postings: DataFrame, batch: StreamBatch) -> tuple[DataFrame, list[date]]:
-    return state.remember(daily_sums(postings).selectExpr(*TURNOVER.key, *_AMOUNTS), batch, "on_date")
+    return _on_sums(warehouse, state, postings.where(within("oper_date", period)), table, update)
 
 
-def _added_steps(
-    history: DataFrame, batch: StreamBatch, versions: DataFrame, rates: DataFrame, period: Period
-) -> DataFrame:
-    """What ``batch`` adds to the turnover of each account-day, as a step for as long as the balance carries it."""
-    earlier = f"batch_id < {batch.batch_id}"
-    sums = history.groupBy(*TURNOVER.key).agg(
+def _added_steps(added: DataFrame, earlier: DataFrame, versions: DataFrame, rates: DataFrame, days: Period) -> DataFrame:
+    """What a batch adds to the turnover of each account-day, as a step for as long as the balance carries it."""
+    sums = union_all([added, earlier.selectExpr("*", "true AS is_old")]).groupBy(*_SUMS.key).agg(
         *columns(
-            f"bool_and({earlier}) AS untouched",
             *(f"{total(name)} AS new_{name}" for name in _AMOUNTS),
-            *(f"{total(f'if({earlier}, {name}, NULL)')} AS old_{name}" for name in _AMOUNTS),
+            *(f"{total(f'if(is_old, {name}, NULL)')} AS old_{name}" for name in _AMOUNTS),
         )
     )
-    touched = join_where(sums.where("NOT untouched"), versions, ["account_rk"], "inner", covers("on_date"))
-    valued = with_rate(touched, rates, "on_date", period).selectExpr(
+    touched = join_where(sums, versions, _ACCOUNT, "inner", covers("on_date"))
+    valued = with_rate(touched, rates, "on_date", days).selectExpr(
         "account_rk",
         "on_date AS from_date",
         "greatest(on_date, carried_until) AS to_date",

@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.marts.loans import loan_holiday_info
 from ledgermart.operators.frames import union_all
-from ledgermart.schemas import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
-from ledgermart.sources.warehouse import StreamBatch, Warehouse
+from ledgermart.operators.joins import matching
+from ledgermart.operators.merge import substitute
+from ledgermart.schemas import BOOLEAN, DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, Field
+from ledgermart.sources.scratch import discard, materialize
+from ledgermart.sources.warehouse import StreamBatch, Warehouse, partitions_of
 from ledgermart.streaming.state import StreamState
 
+_HOLIDAY_FIELDS = [field for field in HOLIDAYS.fields if field.name not in DEALS.columns]
+_INPUTS = replace(DEALS, name="inputs", fields=(*DEALS.fields, *_HOLIDAY_FIELDS, Field("is_deal", BOOLEAN)), load=None)
+
 
 def maintain_loan_mart(warehouse: Warehouse, deals: DataFrame, holidays: DataFrame) -> DataStreamWriter:
     """Keep the mart current, whichever side of a match arrives first.
 
     A late holiday must withdraw its deal's row without one, which a stream-stream join cannot do.
-    Rows only match within a start date, so a batch rebuilds just the start dates that occur in it.
+    So the stream keeps both inputs, and a batch rebuilds just the deal versions that occur in it.
     """
     state = StreamState(warehouse, LOAN_MART.name)
+    history = state.table(_INPUTS)
     warehouse.prepare(LOAN_MART)
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        affected, _ = state.remember(rows, batch, "effective_from_date")
+        arrived = materialize(rows)
+        if not warehouse.has_applied(history, batch):
+            warehouse.amend(history, arrived, lambda stored: stored.unionByName(arrived), batch)
+        affected = matching(warehouse.read(history, partitions_of(history, arrived)), arrived, history.key)
         mart = loan_holiday_info(
             affected.where("is_deal").selectExpr(*DEALS.columns),
             affected.where("NOT is_deal").selectExpr(*HOLIDAYS.columns),
             warehouse.read(PRODUCTS),
         )
-        warehouse.replace_partitions(LOAN_MART, mart)
+        changed = arrived.withColumnRenamed("effective_from_date", "deal_from_date")
+        warehouse.amend(LOAN_MART, changed, lambda stored: substitute(stored, changed, mart, LOAN_MART.key))
+        discard(arrived)
 
     both = union_all([deals.selectExpr("*", "true AS is_deal"), holidays.selectExpr("*", "false AS is_deal")])
     return state.writer(both, apply)

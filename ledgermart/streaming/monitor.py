@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.quality.runs import hourly_runs
 from ledgermart.schemas import HOURLY_RUNS
+from ledgermart.session import child_session
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
 from ledgermart.streaming.state import StreamState
 
@@ -19,7 +17,7 @@ _STATE_PARTITIONS = 4
 def maintain_hourly_runs(warehouse: Warehouse, log: DataFrame) -> DataStreamWriter:
     """Keep the hourly counts current. Spark's state store holds them: one small row per clock hour.
 
-    Start the stream inside ``few_state_partitions``.
+    Read ``log`` in a ``monitor_session``.
     """
 
     def apply(hours: DataFrame, batch: StreamBatch) -> None:
@@ -28,13 +26,6 @@ def maintain_hourly_runs(warehouse: Warehouse, log: DataFrame) -> DataStreamWrit
     return StreamState(warehouse, HOURLY_RUNS.name).writer(hourly_runs(log), apply).outputMode("complete")
 
 
-@contextmanager
-def few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream gets one state store per shuffle partition at its first start, far too many for a row per hour."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, _STATE_PARTITIONS)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session of the monitor's own. A stream gets a state store per shuffle partition, and this one needs few."""
+    return child_session(spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS})

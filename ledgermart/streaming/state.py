@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgermart.functions.sql import columns, one_of
+from ledgermart.schemas import Table
 from ledgermart.sources.files import Files
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
 
@@ -19,7 +18,8 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 class StreamState:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self._spark = warehouse.spark
-        self._folder = f"{warehouse.root}/_streams/{name}"
+        self._namespace = f"_streams/{name}"
+        self._folder = f"{warehouse.root}/{self._namespace}"
         self._files = Files(self._spark, self._folder)
 
     def writer(self, stream: DataFrame, apply: Callable[[DataFrame, StreamBatch], None]) -> DataStreamWriter:
@@ -43,16 +43,6 @@ class StreamState:
         self.once(name, lambda: rows.write.mode("overwrite").parquet(path))
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def remember(self, rows: DataFrame, batch: StreamBatch, day: str) -> tuple[DataFrame, list[date | None]]:
-        """Add a micro-batch's ``rows`` to the stream's history; a replayed batch overwrites its own.
-
-        Returns the history, with a ``batch_id``, of just the values of ``day`` that occur in the batch,
-        and those values. Files are sorted by day, so Parquet skips most of the rest.
-        """
-        folder, seen = f"{self._folder}/history", Observation()
-        days_seen = columns(f"collect_set(coalesce(string({day}), '')) AS days")
-        sorted_rows = rows.sortWithinPartitions(day).observe(seen, *days_seen)
-        sorted_rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch.batch_id}")
-        days = [date.fromisoformat(text) if text else None for text in seen.get["days"]]
-        history = self._spark.read.schema(StructType([*rows.schema, StructField("batch_id", LongType())]))
-        return history.parquet(folder).where(one_of(day, days)), days
+    def table(self, layout: Table) -> Table:
+        """A table of the stream's own, which the warehouse reads and amends like any other."""
+        return replace(layout, namespace=self._namespace)

@@ -1,30 +1,25 @@
 """Jobs can be repeated, split, resumed and chained."""
 
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from ledgermart import schemas
-from ledgermart.jobs import account_marts, loads, reports, restatements
+from ledgermart.jobs import account_marts, loads, loans, reports, restatements
 from ledgermart.periods import Period
-from ledgermart.plans import ledger_sql
+from ledgermart.plans import ledger_sql, loads_sql
 from ledgermart.quality.runs import stale_mart_days
 from ledgermart.schemas import ACCOUNTS, BALANCES, FORM_101, PRODUCTS, RATES, REPORTED_BALANCES, RUN_LOG
 from ledgermart.sources.csv_export import read_export, read_export_lines, write_export
 from ledgermart.sources.warehouse import Warehouse
 from tests import plain_loader
-from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, rows_of, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, day, files_of, frame, rows_of, write_tables
 
 
 def january(first, last):
     return Period(day(f"2018-01-{first:02d}"), day(f"2018-01-{last:02d}"))
 
 
-def files_of(warehouse, table):
-    return set(Path(warehouse.location(table).removeprefix("file:")).rglob("*.parquet"))
-
-
 def test_an_interrupted_build_resumes_without_touching_complete_days(spark, odd_dir):
     warehouse, whole = Warehouse.rehearsal(spark, odd_dir), january(1, 9)
     account_marts.build_account_marts(warehouse, january(1, 4))
@@ -94,11 +89,11 @@ def test_an_export_keeps_any_text_and_replaces_only_the_earlier_export(spark, tm
     report, neighbour = frame(spark, FORM_101, rows), tmp_path / "unrelated.txt"
     neighbour.write_text("kept")
 
-    assert write_export(report, FORM_101, str(tmp_path), rows_per_file=4) == len(rows)
+    assert write_export(report, FORM_101, str(tmp_path), n_files=3) == len(rows)
     assert_same_rows(read_export(spark, FORM_101, str(tmp_path)), report)
     lines = rows_of(read_export_lines(spark, FORM_101, str(tmp_path)))
     first = '2018-01-01,,А,"",П,0.00000000,-12.50000000,0.00000001,999999999999999.99999999' + "," * 20
-    assert len(lines) == len(rows) + 1 and (False, first) in lines
+    assert len(lines) == len(rows) + 3 and (False, first) in lines
 
     write_export(report.limit(0), FORM_101, str(tmp_path))
     (only_file,) = tmp_path.glob("*/*.csv")
@@ -128,3 +123,17 @@ def test_a_rate_correction_reaches_the_balances_even_after_a_stop(spark, tmp_pat
     balances = warehouse.read(BALANCES).select("on_date", "balance_out_rub")
     assert_same_rows(balances, [(period.eve, 600), (period.first, 600), (period.last, 660)])
     assert_same_rows(warehouse.read(RATES).select("reduced_cource"), [(60,)])
+
+
+def test_the_gap_report_outlives_a_failed_repair(spark, odd_dir, monkeypatch):
+    def fail(warehouse):
+        raise OSError("no space left")
+
+    warehouse = Warehouse.rehearsal(spark, odd_dir)
+    monkeypatch.setattr(loans, "refresh_loan_holiday_info", fail)
+    with pytest.raises(OSError):
+        loans.repair_loan_mart(warehouse, odd_dir)
+    sql = f"SELECT * FROM ({loads_sql.COMPARE_PERIODS}) WHERE verdict IN ('absent', 'short')"
+    gaps = assert_matches_sql(warehouse.read(schemas.LOAN_GAPS).drop("found_at"), sql, odd_dir)
+    first_run = warehouse.read(RUN_LOG).orderBy("id").first()
+    assert gaps and (first_run.task_name, first_run.rows_processed) == ("report_loan_period_gaps", len(gaps))

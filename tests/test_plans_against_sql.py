@@ -22,7 +22,7 @@ from ledgermart.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
 
 MODULES = {
     ledger: ledger_sql,
@@ -43,6 +43,7 @@ STATEMENTS = {
     loads.extract_records: loads_sql.EXTRACT_RECORDS,
     loads.normalize_dates: loads_sql.NORMALIZE_DATES,
     loads.validate_extracts: loads_sql.VALIDATE_EXTRACTS,
+    loads.deal_csv_roundtrip: loads_sql.DEAL_CSV_ROUNDTRIP,
     ledger.restate_corrected_rates: loads_sql.RESTATE_CORRECTED_RATES,
     loans.repair_loan_mart: loads_sql.REPAIR_LOAN_MART,
     loans.compare_periods: loads_sql.COMPARE_PERIODS,
@@ -83,3 +84,18 @@ def test_on_odd_rows(odd_results, odd_dir, plan):
 @pytest.mark.parametrize("plan", CORE_PLANS, ids=plan_name)
 def test_on_sample_tables_without_broadcasts(spark, sample_dir, as_if_large, plan):
     assert_matches_sql(plan(spark, sample_dir), STATEMENTS[plan], sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("plan", "order"),
+    [
+        (clients.client_duplicates, ["client_rk", "effective_from_date", "dup_num"]),
+        (loans.period_profile, ["table_name", "effective_from_date", "effective_to_date"]),
+    ],
+    ids=["client_duplicates", "period_profile"],
+)
+def test_listings_come_in_order_with_nulls_last(spark, odd_dir, as_if_large, plan, order):
+    listing = plan(spark, odd_dir)
+    places = [listing.columns.index(name) for name in order]
+    keys = [[(row[place] is None, row[place]) for place in places] for row in rows_of(listing)]
+    assert len(keys) > 10 and keys == sorted(keys)

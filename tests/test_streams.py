@@ -1,6 +1,10 @@
-"""A stream that dies after its write, but before Spark records the batch, counts nothing twice."""
+"""A stream that dies after its write, but before Spark records the batch, counts nothing twice.
+
+And a batch costs what it changes.
+"""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from ledgermart import schemas
 from ledgermart.periods import Period
-from ledgermart.plans import ledger_sql, loans_sql, streams_sql
+from ledgermart.plans import ledger_sql, loans_sql, reports_sql, streams_sql
+from ledgermart.plans.dates import MONTHS, QUARTER
 from ledgermart.sources.warehouse import Warehouse
 from ledgermart.streaming import dimensions, ledger, loans, monitor
 from ledgermart.streaming.feeds import drain, read_feed
 from ledgermart.streaming.state import StreamState
 from tests import plain_loader
-from tests.helpers import as_arrow, assert_matches_sql, assert_same_rows, day, read_table
+from tests.helpers import as_arrow, assert_matches_sql, assert_same_rows, day, files_of, read_table
 
 EARLY_JANUARY = Period(day("2018-01-01"), day("2018-01-12"))
 
@@ -76,6 +81,11 @@ def test_closing_balances(warehouse, odd_dir, run_with_a_crash):
     assert_matches_sql(warehouse.read(schemas.CURRENT_BALANCES), sql, odd_dir)
 
 
+def test_form_101(warehouse, odd_dir, run_with_a_crash):
+    run_with_a_crash(partial(ledger.maintain_form_101, warehouse, months=MONTHS), schemas.POSTINGS)
+    assert_matches_sql(warehouse.read(schemas.FORM_101), reports_sql.BACKFILL_FORM_101, odd_dir)
+
+
 def test_unique_clients(warehouse, odd_dir, run_with_a_crash):
     run_with_a_crash(partial(dimensions.maintain_unique_clients, warehouse), schemas.CLIENTS)
     stored = warehouse.read(schemas.CURRENT_CLIENTS).drop("from_quarter")
@@ -99,3 +109,66 @@ def test_deliveries_are_loaded_and_logged_once(warehouse, odd_dir, run_with_a_cr
     rows, outcomes = plain_loader.load(odd_dir, schemas.ACCOUNTS)
     assert_same_rows(warehouse.read(schemas.ACCOUNTS), rows)
     assert_same_rows(warehouse.read(schemas.RUN_LOG).select("status", "rows_processed"), [o[2:4] for o in outcomes])
+
+
+def test_the_monitor_leaves_its_caller_s_session_alone(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert monitor.monitor_session(spark).conf.get("spark.sql.shuffle.partitions") != usual
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def one_row_batch(spark, tmp_path, stream, *tables_and_rows):
+    """Feed all rows but each table's first, and return a function that then feeds that one."""
+
+    def deliver(part):
+        for table, rows in tables_and_rows:
+            (tmp_path / table.name).mkdir(exist_ok=True)
+            pq.write_table(as_arrow(table, rows[part]), tmp_path / table.name / f"{part.start}.parquet")
+        drain(stream(*(read_feed(spark, f"{tmp_path}/{table.name}", table.schema) for table, _ in tables_and_rows)))
+
+    deliver(slice(1, None))
+    return partial(deliver, slice(0, 1))
+
+
+@pytest.mark.parametrize(
+    ("stream", "sources", "target"),
+    [
+        (ledger.maintain_turnover, [schemas.POSTINGS], schemas.TURNOVER),
+        (partial(ledger.maintain_closing_balances, period=QUARTER), [schemas.POSTINGS], schemas.CURRENT_BALANCES),
+        (dimensions.maintain_unique_clients, [schemas.CLIENTS], schemas.CURRENT_CLIENTS),
+        (loans.maintain_loan_mart, [schemas.DEALS, schemas.HOLIDAYS], schemas.LOAN_MART),
+    ],
+    ids=["turnover", "balances", "clients", "loans"],
+)
+def test_a_one_row_batch_rewrites_nothing(spark, data_root, tmp_path, stream, sources, target):
+    warehouse = Warehouse.rehearsal(spark, f"{data_root}/sf0.01")
+    given = {table: read_table(f"{data_root}/sf0.01", table) for table in sources}
+    inputs = [(table, rows[len(rows) // 2 :]) for table, rows in given.items()]
+    feed_one_row = one_row_batch(spark, tmp_path, partial(stream, warehouse), *inputs)
+    before = files_of(warehouse, target)
+    feed_one_row()
+    after = files_of(warehouse, target)
+    assert before < after and spark.read.parquet(*after - before).count() <= 5
+
+
+def test_a_one_row_delivery_rewrites_no_account(spark, data_root, tmp_path):
+    warehouse, table = Warehouse.rehearsal(spark, f"{data_root}/sf0.01"), schemas.ACCOUNTS
+    warehouse.replace(table, warehouse.read(table))
+    before = files_of(warehouse, table)
+    lines = [";".join(table.columns), f"2018-01-01;2018-01-02;-1;{'3' * 20};П;1;810"]
+    delivery = as_arrow(schemas.EXTRACT_LINES, [(table.name, 1, 1, n, line.encode()) for n, line in enumerate(lines)])
+    pq.write_table(delivery, tmp_path / "delivery.parquet")
+    drain(dimensions.load_continuously(warehouse, read_feed(spark, str(tmp_path), schemas.EXTRACT_LINES.schema), table))
+    after = files_of(warehouse, table)
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+
+def test_a_batch_of_the_report_does_not_read_the_accounts(spark, warehouse, odd_dir, tmp_path):
+    postings = sorted(read_table(odd_dir, schemas.POSTINGS), key=lambda row: row["oper_date"] != day("2018-01-10"))
+    stream = partial(ledger.maintain_form_101, warehouse, months=MONTHS[:1])
+    feed_one_row = one_row_batch(spark, tmp_path, stream, (schemas.POSTINGS, postings))
+    warehouse.replace(schemas.ACCOUNTS, warehouse.read(schemas.ACCOUNTS))
+    for path in files_of(warehouse, schemas.ACCOUNTS):
+        Path(path.removeprefix("file://")).write_text("made unreadable for the test")
+    feed_one_row()
+    assert_matches_sql(warehouse.read(schemas.FORM_101), reports_sql.BUILD_FORM_101, odd_dir)

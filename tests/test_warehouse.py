@@ -1,17 +1,19 @@
 """Writes, interrupted writes and the run log."""
 
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from ledgermart.operators.merge import substitute
 from ledgermart.schemas import ACCOUNTS, PRODUCTS, REPORTED_BALANCES, RUN_LOG, Table
-from ledgermart.sources import warehouse as warehouse_module
 from ledgermart.sources.files import Files
 from ledgermart.sources.run_log import logged
 from ledgermart.sources.scratch import discard, materialize
 from ledgermart.sources.snapshot import Snapshot
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
-from tests.helpers import assert_same_rows, day, frame, rows_of, write_tables
+from tests.helpers import assert_same_rows, day, files_of, frame, rows_of, spark_jobs, write_tables
 
 FIRST, SECOND, THIRD = (day(f"2018-01-0{n}") for n in (1, 2, 3))
 
@@ -52,32 +54,62 @@ def test_a_failing_computation_leaves_the_table_alone(spark, warehouse, table):
 
 
 @pytest.mark.parametrize("table", [PRODUCTS, REPORTED_BALANCES], ids=lambda table: table.name)
-def test_a_stop_in_the_middle_of_a_rewrite_loses_nothing(spark, warehouse, monkeypatch, table):
+def test_a_stop_in_the_middle_of_a_rewrite_shows_all_old_rows_or_all_new(spark, warehouse, monkeypatch, table):
     rows = [{"product_rk": n, "on_date": when, "account_rk": n} for n, when in enumerate((FIRST, FIRST, SECOND))]
-    warehouse.replace(table, frame(spark, table, [*rows, rows[0]]))
-    affected = warehouse.read(table).where("on_date = '2018-01-01'" if table.partition_by else "true")
+    old, batch = [tuple(map(row.get, table.columns)) for row in (*rows, rows[0])], StreamBatch("a stream", 4)
+    warehouse.replace(table, frame(spark, table, old))
 
-    def stop_with_the_old_rows_gone(table, rows, path):
-        folder = f"{path}/on_date={FIRST}" if table.partition_by else path
-        rows.limit(0).drop(*table.partition_by).write.mode("overwrite").parquet(folder)
+    def rewrite():
+        kept = warehouse.read(table).where(f"{'account' if table.partition_by else 'product'}_rk < 2").distinct()
+        warehouse.replace_partitions(table, kept, warehouse.partitions(table), batch)
+
+    def stop(*arguments):
         raise KeyboardInterrupt
 
-    batch = StreamBatch("a stream", 4)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(warehouse_module, "_overwrite", stop_with_the_old_rows_gone)
-        warehouse.rewrite(table, affected.distinct(), batch)
-
-    restarted, expected = Warehouse(spark, warehouse.root), [tuple(map(row.get, table.columns)) for row in rows]
+        patch.setattr(Files, "write_json", stop)
+        rewrite()
+    restarted = Warehouse(spark, warehouse.root)
+    assert_same_rows(restarted.read(table), old)
+    assert not restarted.has_applied(table, batch)
+
+    rewrite()
+    assert_same_rows(restarted.read(table), old[:2])
     assert restarted.has_applied(table, batch) and not restarted.has_applied(table, batch._replace(batch_id=5))
-    assert_same_rows(restarted.read(table), expected)
-    restarted.prepare(table)
-    assert_same_rows(spark.read.parquet(restarted.location(table)).select(*table.columns), expected)
+
+
+def test_a_reload_is_one_write_however_many_days_vanish(spark, warehouse):
+    with spark_jobs(spark) as first_load:
+        warehouse.replace(REPORTED_BALANCES, balances(spark, *((FIRST + timedelta(n), n) for n in range(40))))
+    with spark_jobs(spark) as reload:
+        warehouse.replace(REPORTED_BALANCES, balances(spark, (SECOND, 7), (SECOND, 8)))
+    assert 0 < len(reload) <= len(first_load) <= 2 and stored_keys(warehouse) == [(SECOND, 7), (SECOND, 8)]
+    warehouse.replace_partitions(REPORTED_BALANCES, balances(spark, (FIRST, 9)))
+    assert stored_keys(warehouse) == [(FIRST, 9), (SECOND, 7), (SECOND, 8)]
+
+
+@pytest.mark.parametrize("inherited", [False, True])
+def test_small_amendments_leave_the_files_alone_until_they_add_up(spark, tmp_path, inherited):
+    table, expected = REPORTED_BALANCES, {(when, n): n / 7 for when in (FIRST, SECOND) for n in range(600)}
+    rows = [(*key, None, value) for key, value in expected.items()]
+    warehouse = Warehouse.rehearsal(spark, write_tables(tmp_path, {table: rows}))
+    if not inherited:
+        warehouse.replace(table, warehouse.read(table))
+    original, untouched = files_of(warehouse, table), []
+    for n, key in enumerate([(FIRST, 1), (THIRD, 1), (FIRST, 1), (None, None), *((FIRST, n) for n in range(598, 602))]):
+        change, expected[key] = materialize(balances(spark, (*key, None, -n)).coalesce(1)), -n
+        warehouse.amend(table, change, partial(substitute, changed=change, rows=change, keys=table.key))
+        untouched.append(original <= files_of(warehouse, table))
+        assert_same_rows(warehouse.read(table), [(*key, None, value) for key, value in expected.items()])
+    assert untouched[:2] == [True, True] and not untouched[-1]
+    assert set(warehouse.partitions(table)) == {(when,) for when, _ in expected}
 
 
 def test_registered_tables_can_be_queried_with_sql(spark, warehouse):
+    warehouse.replace(REPORTED_BALANCES, balances(spark, (SECOND, 20), (THIRD, 30)))
     warehouse.replace(REPORTED_BALANCES, balances(spark, (FIRST, 1), (SECOND, 2)))
     warehouse.register(REPORTED_BALANCES, ACCOUNTS)
-    assert rows_of(spark.sql("SELECT account_rk FROM ds.ft_balance_f WHERE on_date = '2018-01-02'")) == [(2,)]
+    assert rows_of(spark.sql("SELECT account_rk FROM ds.ft_balance_f WHERE on_date > '2018-01-01'")) == [(2,)]
     assert spark.table("ds.md_account_d").schema == ACCOUNTS.schema
 
 
