@@ -49,7 +49,7 @@ class ScaledSketch:
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\S+"), 0)
         return self._retained(let(F.transform(words, lambda word: F.xxhash64(word)), shingles))
 
-    def merge(self, *sketches: Column) -> Column:
+    def merge(self, *sketches: Column | str) -> Column:
         """The sketch of all shingles of several texts. Sketches of a larger fraction are scaled down to this one."""
         return self._retained(F.concat(*sketches))
 
@@ -62,7 +62,7 @@ class ScaledSketch:
         exploded = rows.select(*keys, F.explode(sketch).alias(hashes)).where(F.col(hashes) <= self.threshold)
         return exploded.distinct().withColumnRenamed(hashes, sketch)
 
-    def containment(self, part: Column, whole: Column) -> Column:
+    def containment(self, part: Column | str, whole: Column | str) -> Column:
         """The estimated share of the shingles of ``part`` that ``whole`` has too, however unequal their sizes.
 
         An empty sketch is taken to be contained in another empty one and in no other.
@@ -70,7 +70,7 @@ class ScaledSketch:
         shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
         return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
 
-    def resemblance(self, one: Column, other: Column) -> Column:
+    def resemblance(self, one: Column | str, other: Column | str) -> Column:
         """The estimated Jaccard similarity of two texts; 1 if both are empty."""
         shared = F.size(F.array_intersect(one, other))
         return F.coalesce(F.try_divide(shared, F.size(self.merge(one, other))), F.lit(1.0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 from ledgermart.llm.batches import over_texts, ship_library, text_slices
 from ledgermart.llm.html_blocks import Block, read_blocks
 
-# How many words of certain content make up for one tag that is certainly not content.
-TAG_COST = 3.25
+# How many words of certain content make up for one nat of surprise at finding a tag in the main text.
+TAG_COST = 2.0
 _LEAST_WEIGHT = 0.001
 # What is assumed of a token counts as much as this many labelled ones.
 _PRIOR_TOKENS = 20
 _LONG_BLOCK_WORDS = 12
 _MARKED, _OUTSIDE, _UNMARKED = "marked", "outside", "unmarked"
+_ANY_BOUNDARY = (_UNMARKED, "boundary", "any")
 # Other tags share one weight, which bounds the number of weights.
 _WEIGHED_TAGS = frozenset(
-    "a article b blockquote br div em furniture h1 h2 h3 i img li main ol p pre section span strong table td tr ul".split()
+    "a article b blockquote br div em furniture h1 h2 h3 i img li main p section span strong table td tr ul".split()
 )
 
 # A kind of token: its zone of the page, "word" or the tag's place, and the sort of word or the tag's name.
@@ -36,10 +38,17 @@ class TokenWeights:
 
     shares: Mapping[Token, float] = field(default_factory=dict)
 
+    @classmethod
+    def from_counts(cls, counts: Mapping[Token, tuple[int, int]]) -> TokenWeights:
+        """From each token's count in main text and in all. A rare tag between containers leans on the others there."""
+        boundaries = [count for token, count in counts.items() if token[:2] == _ANY_BOUNDARY[:2]]
+        pooled = cls({_ANY_BOUNDARY: cls()._smoothed(_ANY_BOUNDARY, *map(sum, zip((0, 0), *boundaries)))})
+        return cls({**pooled.shares, **{token: pooled._smoothed(token, *count) for token, count in counts.items()}})
+
     def score(self, token: Token) -> float:
         """Above zero for a word and below zero for a tag."""
-        share = self.shares.get(token) or _assumed_share(token)
-        return max(share, _LEAST_WEIGHT) if token[1] == "word" else -max(TAG_COST * (1 - share), _LEAST_WEIGHT)
+        share = self._share(token)
+        return max(share, _LEAST_WEIGHT) if token[1] == "word" else min(TAG_COST * math.log(share), -_LEAST_WEIGHT)
 
     def main_text(self, page: str | None) -> str:
         blocks = read_blocks(page or "")
@@ -48,6 +57,12 @@ class TokenWeights:
         # Scores alternate between the tags before a block and the block.
         return "\n".join(block.text for block in blocks[region.start // 2 : region.stop // 2])
 
+    def _share(self, token: Token) -> float:
+        return self.shares.get(token) or self.shares.get((*token[:2], _ANY_BOUNDARY[2])) or _assumed_share(token)
+
+    def _smoothed(self, token: Token, inside: int, total: int) -> float:
+        return (inside + _PRIOR_TOKENS * self._share(token)) / (total + _PRIOR_TOKENS)
+
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html", text: str = "text") -> DataFrame:
     """Every row of ``pages`` with its main ``text``, replacing a column of that name. Nothing is shuffled.
@@ -86,12 +101,7 @@ def fit_token_weights(pages: DataFrame, html: str = "html", main_text: str | Non
     label = F.col(main_text) if main_text else F.lit(None)
     labelled = pages.select(F.col(html).cast("string").alias("html"), label.cast("string").alias("label"))
     counts = labelled.mapInArrow(count, "token array<string>, inside long, total long").groupBy("token").sum()
-    return TokenWeights(
-        {
-            tuple(token): (inside + _PRIOR_TOKENS * _assumed_share(token)) / (total + _PRIOR_TOKENS)
-            for token, inside, total in counts.collect()
-        }
-    )
+    return TokenWeights.from_counts({tuple(token): (inside, total) for token, inside, total in counts.collect()})
 
 
 def best_run(scores: Iterable[float]) -> range:
