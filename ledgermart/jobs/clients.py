@@ -16,7 +16,7 @@ def remove_duplicate_clients(warehouse: Warehouse, keep: str = "latest") -> None
     """Leave one row per client version: the physically ``"first"``, or the one with the ``"latest"`` end."""
     survivors = SURVIVOR_RULES[keep]
     with logged(warehouse, f"dedup_client_keep_{keep}") as run:
-        run.rows_processed = warehouse.rewrite(CLIENTS, survivors(warehouse.read(CLIENTS)))
+        run.rows_processed = warehouse.replace(CLIENTS, survivors(warehouse.read(CLIENTS)))
 
 
 def repair_client_history(warehouse: Warehouse) -> DataFrame:
