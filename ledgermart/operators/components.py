@@ -1,53 +1,47 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by hooking and shortcutting (algorithm A of Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.sql import columns
-from ledgermart.operators.joins import lookup
-from ledgermart.operators.sizes import fits_broadcast
+from ledgermart.operators.joins import counted_lookup, lookup
 from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` of the undirected edges (``a``, ``b``), its ``component``'s least node and its ``size``.
+    """``least_reachable`` with each component's ``size``."""
+    labels = least_reachable(edges)
+    return lookup(labels, materialize(labels.groupBy("component").agg(*columns("count(*) AS size"))), ["component"])
+
+
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """For every integer ``node`` of the undirected edges (``a``, ``b``), the least node of its ``component``.
 
-    Each pass merges every node into the neighbour with the least hash and drops the edges that become
-    loops. That removes a constant share of the nodes whatever the graph's shape, so the passes grow
-    with the logarithm of its size, even for chains, and each works on less data than the one before.
+    In each pass a node takes its least neighbour as parent and then skips to that one's parent, and its other
+    edges move up to the parents of their ends. Edges never grow in number, and even a chain takes passes in the
+    logarithm of its length. It ends when every component is a star.
     """
-    edges = materialize(_distinct_edges(edges))
-    labels = None
-    for seed in count():
-        leaders = materialize(_leaders(edges, seed))
-        labels = leaders if labels is None else _relabelled(labels, "leader", leaders)
-        if seed and not fits_broadcast(leaders):
-            labels = materialize(labels)
-        merged = _relabelled(_relabelled(edges, "a", leaders), "b", leaders, like=edges).where("a <> b")
-        remaining, left = materialize_measured(_distinct_edges(merged), "count(*) AS edges")
-        discard(edges)
-        edges = remaining
-        if not left["edges"]:
-            break
-    summary = materialize(labels.groupBy("leader").agg(*columns("min(node) AS component", "count(*) AS size")))
-    return lookup(labels, summary, ["leader"]).drop("leader")
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among it and its neighbours with the least hash."""
-    lesser = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS candidate"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lesser)
-    return offers.groupBy("node").agg(*columns(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
-
-
-def _relabelled(rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by its leader, if it has one."""
-    joined = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _merged_into"), [column], like=like)
-    return joined.selectExpr(*(f"coalesce(_merged_into, {n}) AS {n}" if n == column else n for n in rows.columns))
+    edges = _downward(edges)
+    while True:
+        parents, found = materialize_measured(_parents(edges), "count(*) AS nodes", "count_if(unsettled) AS unsettled")
+        if not found["unsettled"]:
+            discard(edges)
+            return parents.selectExpr("node", "parent AS component")
+        lifted = edges
+        for end in "ab":
+            above = parents.selectExpr(f"node AS {end}", f"parent AS above_{end}")
+            lifted = counted_lookup(lifted, above, found["nodes"], [end], like=edges)
+        earlier, edges = edges, _downward(lifted.selectExpr("if(b = above_a, a, above_a) AS a", "above_b AS b"))
+        discard(earlier, parents)
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    return materialize(edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """A node is ``unsettled`` if it has a lesser neighbour and any other."""
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "b AS lesser", "a <> b AS leads_away")
+    unsettled = "min(lesser) < node AND count_if(leads_away) > 1 AS unsettled"
+    return ends.groupBy("node").agg(*columns("min(lesser) AS parent", unsettled))
