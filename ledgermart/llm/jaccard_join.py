@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,16 @@ from ledgermart.llm.expressions import free_name
 from ledgermart.llm.jaccard_candidates import candidate_groups, signatures
 from ledgermart.llm.prefix_filter import PrefixFilter
 from ledgermart.llm.words import shingle_sets
-from ledgermart.operators.components import connected_components
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.components import least_reachable
+from ledgermart.operators.frames import union_all
+from ledgermart.operators.joins import counted_lookup, lookup
 from ledgermart.sources.scratch import discard, materialize, materialize_measured
 
 # Up to this many ids, 32 MB, are broadcast to spare whole texts a shuffle.
 MAX_BROADCAST_IDS = 4_000_000
 # A block holds about this many documents at most, however short they are.
 _BLOCK_DOCUMENTS = 1024
+_PIVOTS = 12
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,9 @@ class JaccardJoin:
 
         copied = sets.where("copies > 1").selectExpr("digest", "id AS b")
         copies = lookup(sizes.where(linkable).selectExpr("id AS a", "digest"), copied, ["digest"], "inner")
-        labels = self._connected(rows, groups, copies.select("a", "b"))
-        component = F.coalesce("label", "id").alias("component_id")
-        return lookup(sizes, labels, ["id"]).select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component)
+        edges = union_all([copies.select("a", "b"), *self._links(rows, groups)]).where("a <> b")
+        labelled = lookup(sizes, least_reachable(edges).toDF("id", "label"), ["id"])
+        return labelled.select("id", "size", F.coalesce("label", "id")).toDF(key, "n_shingles", "component_id")
 
     def deduplicate(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row of each component, the one with the least key, and all rows without a key. Columns are kept.
@@ -87,58 +91,52 @@ class JaccardJoin:
     def _prefixes(self) -> PrefixFilter:
         return PrefixFilter(Fraction(self.threshold).limit_denominator(), self.orders)
 
-    def _connected(self, rows: DataFrame, groups: DataFrame, copies: DataFrame) -> DataFrame:
-        """The ``label`` of each linked ``id``.
+    def _links(self, rows: DataFrame, groups: DataFrame) -> Iterator[DataFrame]:
+        """Edges (``a``, ``b``) that connect what the similar pairs connect, at most one per member of a tile.
 
-        First each block is joined within itself and with its group's anchor. That connects a group of close
-        copies in linear time, however large. Only the members left over are then compared with the other blocks.
+        First each block is joined within itself and with a few pivots, which all blocks of its group share. That
+        connects a group of close copies in linear time, however large. Only the members left over are then
+        compared with the other blocks.
         """
         texts = materialize(_with_ids(rows, "id", groups, "left_semi").distinct())
-        members = groups.selectExpr("anchor", "id", f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS})")
-        members = members.toDF("anchor", "id", "weight")
-        blocks, most = materialize_measured(
-            members.groupBy("anchor").agg(*columns("ceil(sum(weight)) AS blocks")), "max(blocks) AS blocks"
+        weight = f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}) AS weight"
+        members = groups.selectExpr("anchor", "id", "id AS label", weight)
+        sizes = members.groupBy("anchor").agg(*columns("ceil(sum(weight)) AS blocks", "count(*) AS members"))
+        split, found = materialize_measured(sizes.where("blocks > 1"), "count(*) AS groups")
+        pivot = f"(pmod(xxhash64(0, id), members) < {_PIVOTS}) IS TRUE"
+        blocks = f"if({pivot}, sequence(0, blocks - 1), array(pmod(xxhash64(1, id), blocks)))"
+        tiles = counted_lookup(members, split, found["groups"], ["anchor"]).selectExpr(
+            *members.columns, f"{pivot} AS pivot", f"explode({blocks}) AS tile"
         )
-        own_block = "explode(if(id = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(1, id), blocks)))) AS low"
-        tiles = lookup(members, blocks, ["anchor"]).selectExpr("anchor", "id", "id AS label", own_block, "0 AS high")
-        labels = _labels(copies.union(self._links(tiles, texts)))
-        if (most["blocks"] or 0) <= 1:
-            return labels
-        split = lookup(members, blocks.where("blocks > 1").select("anchor"), ["anchor"], "inner")
-        split = split.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        links, found = materialize_measured(self._links(_stray_tiles(materialize(split)), texts), "count(*) AS links")
-        return _labels(labels.toDF("a", "b").union(links)) if found["links"] else labels
-
-    def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pairs of labels (``a``, ``b``) that a tile (``anchor``, ``low``, ``high``) connects; one per member at most."""
+        joined = materialize(self._joined(tiles, texts))
+        yield joined.selectExpr("id AS a", "label AS b")
+        if found["groups"]:
+            strays = _stray_tiles(joined.where("tile IS NOT NULL").select(*members.columns))
+            yield self._joined(strays, texts).selectExpr("id AS a", "label AS b")
 
-        def join_tile(tile: pa.Table) -> pa.Table:
-            sets = shingle_sets(tile["text"].combine_chunks(), self.width)
-            filled = [n for n, shingles in enumerate(sets) if len(shingles)]
-            before = tile["label"].to_numpy()[filled]
-            after = self._prefixes.connect([sets[n] for n in filled], before)
-            return pa.table({"a": before[before != after], "b": after[before != after]})
-
-        return tiles.join(texts, "id").groupBy("anchor", "low", "high").applyInArrow(join_tile, "a long, b long")
+    def _joined(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """``tiles`` with one ``label`` for all that is connected within a tile: a pivot's, if there is one."""
 
+        def join_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("pivot", "descending"), ("label", "ascending")])
+            _, firsts, numbers = np.unique(tile["label"], return_index=True, return_inverse=True)
+            leaders = self._prefixes.connect(shingle_sets(tile["text"].combine_chunks(), self.width), firsts[numbers])
+            return tile.drop_columns(["text", "label"]).append_column("label", tile["label"].take(leaders))
 
-def _labels(edges: DataFrame) -> DataFrame:
-    return materialize(connected_components(edges).selectExpr("node AS id", "component AS label"))
+        return tiles.join(texts, "id").groupBy("anchor", "tile").applyInArrow(join_tile, tiles.schema.toNullable())
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """Pair each block of strays, the members outside their group's heaviest component, with every block."""
     weights = members.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"))
     shape = "max_by(label, weight) AS core", "ceil(sum(weight) - max(weight)) AS strays", "ceil(max(weight)) AS cores"
-    shapes = materialize(weights.groupBy("anchor").agg(*columns(*shape)).where("strays > 0"))
-    placed = lookup(members, shapes, ["anchor"], "inner").selectExpr(
-        "anchor",
-        "id",
-        "label",
+    shapes, found = materialize_measured(weights.groupBy("anchor").agg(*columns(*shape)), "count(*) AS groups")
+    placed = counted_lookup(members.distinct(), shapes.where("strays > 0"), found["groups"], ["anchor"], "inner")
+    return placed.selectExpr(
+        "*",
         "if(label = core, strays + pmod(xxhash64(2, id), cores), pmod(xxhash64(2, id), strays)) AS own",
         "explode(sequence(0, if(label = core, strays, strays + cores) - 1)) AS other",
-    )
-    return placed.selectExpr("anchor", "id", "label", "least(own, other) AS low", "greatest(own, other) AS high")
+    ).selectExpr(*members.columns, "false AS pivot", "greatest(own, other) * strays + least(own, other) AS tile")
 
 
 def _with_ids(rows: DataFrame, key: str, stored: DataFrame, how: str) -> DataFrame:

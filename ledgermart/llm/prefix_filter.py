@@ -10,6 +10,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 import numpy as np
 
@@ -31,7 +33,7 @@ class PrefixFilter:
         return size - self.least_overlap(size) + 1
 
     def connect(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """For each non-empty set, the least label that it reaches through similar sets and equal labels.
+        """For each set, the least label that it reaches through similar sets and equal labels.
 
         A pair is verified only if its prefixes meet in every order and it is not connected already.
         """
@@ -41,9 +43,8 @@ class PrefixFilter:
         indexes = [_PrefixIndex(ranks) for ranks in self._ranks(vocabulary, frequency)]
         present = np.zeros(len(vocabulary), bool)
         for one, tokens in enumerate(sets):
-            sharing = -1
-            for index in indexes:
-                sharing &= index.probe_and_add(one, tokens, self.prefix_length(len(tokens)))
+            length = self.prefix_length(len(tokens))
+            sharing = len(tokens) and reduce(and_, (index.probe_and_add(one, tokens, length) for index in indexes))
             if not sharing:
                 continue
             others = _members(sharing)
