@@ -7,7 +7,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -123,19 +123,19 @@ def fit_language_model(
 
     frequencies = count_cells(rows.select("text"), features_of, grams.features)
     idf = 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies), dtype=np.float32)
-    shared_idf = spark.sparkContext.broadcast(idf)
+    shared_idf, quota = spark.sparkContext.broadcast(idf), max_examples // len(sizes)
 
     def vectorize(texts: pa.Array) -> pa.StructArray:
         features, values = zip(*grams.vectors(texts, shared_idf.value))
         return structs(features=pa.array(map(bytes, features)), values=pa.array(map(bytes, values)))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, temperature = _train(batches, learner, grams.features, len(sizes))
+        weights, temperature = _train(batches, quota, learner, grams.features, len(sizes))
         used = np.flatnonzero(weights.any(axis=1))
         yield pa.record_batch(dict(used=[used.tobytes()], weights=[weights[used].tobytes()], temperature=[temperature]))
 
     vector = over_texts(vectorize, "features binary, values binary", F.col("text"))
-    examples = with_fields(_sample(rows, sizes, max_examples), vector).select("label", "place", "features", "values")
+    examples = with_fields(_drawn(rows, sizes, quota), vector).select("label", "draw", "features", "values")
     [fitted] = examples.repartition(1).mapInArrow(train, "used binary, weights binary, temperature double").collect()
     weights = np.frombuffer(fitted.weights, np.float32).reshape(-1, len(sizes))
     return LanguageModel(tuple(sizes), grams, idf, np.frombuffer(fitted.used, np.int64), weights, fitted.temperature)
@@ -166,22 +166,23 @@ def _folded() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _sample(rows: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
-    """Each language's rows with the least draws, numbered by ``place``. Few others get as far as the shuffle."""
-    quota = max_examples // max(len(sizes), 1)
-    drawn = quota + 5 * quota**0.5 + 10
-    rates = [(language, label, drawn / size) for label, (language, size) in enumerate(sizes.items())]
+def _drawn(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
+    """Of each language a few more than ``quota`` rows, those with the least draws, with its number as ``label``."""
+    expected = quota + 5 * quota**0.5 + 10
+    rates = [(language, label, expected / size) for label, (language, size) in enumerate(sizes.items())]
     rated = F.broadcast(constant_rows(rows.sparkSession, "language string, label int, rate double", rates))
-    near = rows.join(rated, "language").where("draw / power(2, 64) + 0.5 <= rate")
-    numbered = near.selectExpr("label", "text", "row_number() OVER (PARTITION BY label ORDER BY draw) AS place")
-    return numbered.where(F.col("place") <= quota)
+    return rows.join(rated, "language").where("draw / power(2, 64) + 0.5 <= rate").dropDuplicates(["label", "draw"])
 
 
-def _train(batches: Iterator[pa.RecordBatch], learner: Ftrl, features: int, classes: int) -> tuple[np.ndarray, float]:
+def _train(
+    batches: Iterator[pa.RecordBatch], quota: int, learner: Ftrl, features: int, classes: int
+) -> tuple[np.ndarray, float]:
     fitting, held_back = [], []
-    for label, place, active, values in sorted(row for batch in batches for row in zip(*batch.to_pydict().values())):
-        example = Example(label, np.frombuffer(active, np.uint32), np.frombuffer(values, np.float32))
-        (fitting if place % _CALIBRATION_EVERY else held_back).append(example)
+    rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for label, of_language in groupby(rows, lambda row: row[0]):
+        for place, (_, _, active, values) in enumerate(islice(of_language, quota), start=1):
+            example = Example(label, np.frombuffer(active, np.uint32), np.frombuffer(values, np.float32))
+            (fitting if place % _CALIBRATION_EVERY else held_back).append(example)
     weights = learner.fit(fitting, features, classes)
     logits = np.array([example.values @ weights[example.features] for example in held_back], np.float64)
     return weights, fit_temperature(logits, np.array([example.label for example in held_back]))
