@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from ledgermart.functions.sql import columns
-from ledgermart.llm.arrays import GOLDEN
+from ledgermart.llm.arrays import GOLDEN, ranges, run_starts
 from ledgermart.llm.batches import text_slices
 from ledgermart.llm.counting import count_cells
 from ledgermart.llm.prefix_filter import PrefixFilter
@@ -24,9 +24,9 @@ from ledgermart.sources.scratch import discard, materialize
 _SIGNATURES = pa.schema(
     {"id": pa.int64(), "size": pa.int64(), "needed": pa.int32(), "digest": pa.binary(), "keys": pa.list_(pa.int64())}
 )
-# A shingle is crowded if its counter exceeds twice the usual one by this much. Keys of such shingles are odd.
+# A shingle is crowded if its counter exceeds twice the usual one by this much. A key of two such is odd.
 _CROWD = 256
-# A class of sizes spans this many times the range of sizes that can be similar to one set.
+# A class of sizes spans at least this many times the range of sizes that can be similar to one set.
 _CLASS_WIDTH = 4
 
 
@@ -34,8 +34,8 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
     """For each row (``id``, ``text``), the ``size`` and ``digest`` of its shingle set and the ``keys`` of its prefix.
 
     The order is rarest first, by document frequencies of the whole corpus hashed into ``counters`` counters.
-    The prefix is a little longer than it must be, so that a document shares not one but ``needed`` keys with any
-    similar one. A key also names a class of sizes, which keeps very unequal sets apart.
+    A document shares at least ``needed`` keys with any similar one. In a large corpus even rare shingles recur by
+    chance, so a key stands for a pair of them and for a class of sizes.
     """
 
     def counters_of(texts: pa.Array) -> np.ndarray:
@@ -51,11 +51,9 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
             return 0, 0, None, []
         # The level takes the place of a shingle's top byte; that only makes false matches a little more likely.
         ranked = levels.value.take(shingles.view(np.int64) & (counters - 1)).astype(np.uint64) << 56 | shingles >> 8
-        length = prefixes.prefix_length(size) + _needed(size, prefixes) - 1
-        prefix = np.partition(ranked, length - 1)[:length]
-        marks = prefix >> 56 > crowded
+        ranked.sort()
         classes = {_size_class(n, prefixes) for n in (size, prefixes.least_overlap(size))}
-        keys = np.concatenate([(prefix + number * GOLDEN % (1 << 64)) << 1 | marks for number in classes])
+        keys = np.concatenate([_keys(ranked, number, crowded, prefixes) for number in classes])
         return size, _needed(prefixes.least_overlap(size), prefixes), xxh3_128_digest(shingles), keys.view(np.int64)
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +91,36 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(6 * np.log2(counts + 1, dtype=np.float32), 255).astype(np.uint8)
 
 
+def _keys(ranked: np.ndarray, size_class: int, crowded: int, prefixes: PrefixFilter) -> np.ndarray:
+    """The keys of a sorted set in one class of sizes (after Wang and others, 2016).
+
+    Shingles are hashed into bins, and every two in one bin make a key. A bin loses its last key only with all
+    its shingles but one, so the prefix goes on until a similar set cannot lack enough to lose them all.
+    """
+    length = prefixes.prefix_length(len(ranked)) + _needed(len(ranked), prefixes) - 1
+    least, middle = (math.floor(_class_ratio(prefixes) ** (size_class + part)) for part in (-0.001, 0.5))
+    bins = min(prefixes.prefix_length(middle), prefixes.least_overlap(least) // 2)
+    rarer = other = ranked[:length]
+    if bins:
+        bin_of = ranked[: length + bins] % bins
+        by_bin = bin_of.astype(np.min_scalar_type(bins)).argsort(kind="stable")
+        opens_bin = run_starts(bin_of[by_bin])
+        followers = np.flatnonzero(~opens_bin)
+        followers = followers[by_bin[followers].argpartition(length - 1)[:length]]
+        openers = np.flatnonzero(opens_bin)[opens_bin.cumsum()[followers] - 1]
+        binned, earlier = ranked[by_bin], followers - openers
+        rarer, other = binned[ranges(openers, earlier)], binned[followers].repeat(earlier)
+    return (rarer * GOLDEN + (other >> 1) + size_class) << 1 | (rarer >> 56 > crowded)
+
+
 def _needed(size: int, prefixes: PrefixFilter) -> int:
-    """How many common keys to ask for. It never falls as the size grows, nor exceeds the least overlap."""
-    return min(prefixes.least_overlap(size), 2 + prefixes.prefix_length(size) // 12)
+    """How many common keys to ask for. It never falls as the size grows, and leaves half the overlap for bins."""
+    return min((prefixes.least_overlap(size) + 1) // 2, 1 + prefixes.prefix_length(size) // 16)
 
 
 def _size_class(size: int, prefixes: PrefixFilter) -> int:
-    return size if prefixes.threshold == 1 else int(math.log(size) / (-_CLASS_WIDTH * math.log(prefixes.threshold)))
+    return int(math.log(size, _class_ratio(prefixes)))
+
+
+def _class_ratio(prefixes: PrefixFilter) -> float:
+    return max(float(prefixes.threshold) ** -_CLASS_WIDTH, 2.0)
