@@ -85,7 +85,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     own, is_revisit = F.struct(*columns), F.col("record_type").eqNullSafe("revisit")
     records = records.drop("original")
     responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
-    revisits = lookup(records.where(is_revisit), responses.agg(F.first(own).alias("original")), ["refers_to"])
+    originals = responses.agg(F.first(own).alias("original"))
+    revisits = lookup(records.where(is_revisit), originals, ["refers_to"], spread_by=["record_id"])
     return records.where(~is_revisit).withColumn("original", own).unionByName(revisits)
 
 

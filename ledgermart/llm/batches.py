@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -39,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-modules.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
         files = Files(spark, path)
         files.write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(path))

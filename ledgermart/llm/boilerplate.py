@@ -30,14 +30,14 @@ def drop_boilerplate_lines(
     1 / ``max_ratio`` times as many such lines as its average page has lines, so they fit one row. Those rows are
     broadcast if they are few; otherwise the pages are joined to them with busy hosts salted.
     """
-    site, frequent = free_name(pages, "site"), free_name(pages, "frequent")
-    pages = pages.withColumn(site, F.xxhash64(host))
-    lines = _frequent_lines(pages.select(F.col(site).alias("site"), F.col(text).alias("text")), max_ratio, min_pages)
+    keyed = pages.select(F.xxhash64(host).alias("site"), F.struct("*").alias("page"))
+    lines = _frequent_lines(keyed.select("site", F.col("page")[text].alias("text")), max_ratio, min_pages)
     buckets = lines.groupBy("site", F.pmod("line", _BUCKETS).alias("bucket")).agg(F.collect_list("line").alias("lines"))
     by_site = buckets.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))))
-    joined = lookup(pages, materialize(by_site.toDF(site, frequent)), [site])
+    frequent, varying = free_name(pages, "frequent"), ["spark_partition_id()", f"page.`{text}`"]
+    joined = lookup(keyed, materialize(by_site.toDF("site", frequent)), ["site"], spread_by=varying)
     cleaned = let(F.split(text, "\n"), lambda all_lines: _without(all_lines, F.col(frequent), text))
-    return with_fields(joined, cleaned).drop(site, frequent)
+    return with_fields(joined.select("page.*", frequent), cleaned).drop(frequent)
 
 
 def host_of(url: Column | str) -> Column:

@@ -84,12 +84,13 @@ class Block:
     link_words: int = 0
 
     def continues(self, earlier: Block) -> bool:
-        """Whether both blocks share a container, or are alike and in sibling containers that are alike."""
+        """Whether both share a container, are in sibling sections, or are alike and in sibling containers alike."""
         return self.element.container is earlier.element.container or self._setting() == earlier._setting()
 
     def _setting(self) -> tuple:
         container = self.element.container
-        return self.element.name, container.name, container.look, container.parent
+        kind = "" if container.name == "section" else self.element.name
+        return kind, container.name, container.look, container.parent
 
 
 def read_blocks(page: str) -> list[Block]:

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
@@ -22,7 +21,7 @@ from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import discard, materialize
 
 _SIGNATURES = pa.schema(
-    {"id": pa.int64(), "size": pa.int64(), "needed": pa.int32(), "digest": pa.binary(), "keys": pa.list_(pa.int64())}
+    {"id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "needed": pa.int32(), "keys": pa.list_(pa.int64())}
 )
 # A shingle is crowded if its counter exceeds twice the usual one by this much. A key of two such is odd.
 _CROWD = 256
@@ -46,15 +45,11 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
     levels = documents.sparkSession.sparkContext.broadcast(_level(counts - counts.min()))
 
     def sign(shingles: np.ndarray) -> tuple:
-        size = len(shingles)
-        if not size:
-            return 0, 0, None, []
+        if not len(shingles):
+            return 0, None, 0, []
         # The level takes the place of a shingle's top byte; that only makes false matches a little more likely.
         ranked = levels.value.take(shingles.view(np.int64) & (counters - 1)).astype(np.uint64) << 56 | shingles >> 8
-        ranked.sort()
-        classes = {_size_class(n, prefixes) for n in (size, prefixes.least_overlap(size))}
-        keys = np.concatenate([_keys(ranked, number, crowded, prefixes) for number in classes])
-        return size, _needed(prefixes.least_overlap(size), prefixes), xxh3_128_digest(shingles), keys.view(np.int64)
+        return len(shingles), xxh3_128_digest(shingles), *prefix_keys(np.sort(ranked), prefixes, crowded)
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,6 +60,14 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
     return documents.mapInArrow(sign_all, from_arrow_schema(_SIGNATURES))
 
 
+def prefix_keys(ranked: np.ndarray, prefixes: PrefixFilter, crowded: int) -> tuple[int, np.ndarray]:
+    """How many keys a sorted set shares with any similar one, and its keys. Those are odd beyond level ``crowded``."""
+    smallest = prefixes.least_overlap(len(ranked))
+    classes = {_size_class(size, prefixes) for size in (len(ranked), smallest)}
+    keys = np.concatenate([_keys(ranked, number, crowded, prefixes) for number in classes])
+    return _needed(smallest, prefixes), keys.view(np.int64)
+
+
 def candidate_groups(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """Stored rows (``anchor``, ``id``, ``size``) that put any two similar ``sets`` under one anchor at least.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermart.functions.sql import columns
 from ledgermart.llm.expressions import free_name
@@ -26,6 +28,19 @@ MAX_BROADCAST_IDS = 4_000_000
 # A block holds about this many documents at most, however short they are.
 _BLOCK_DOCUMENTS = 1024
 _PIVOTS = 12
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+
+
+class _Candidates(NamedTuple):
+    """All set sizes, the edges between equal sets, and the members of candidate groups with their texts.
+
+    A member's ``weight`` is its share of a block. A *tile* is the one or two blocks that a task joins at a time.
+    """
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    texts: DataFrame
 
 
 @dataclass(frozen=True)
@@ -38,7 +53,7 @@ class JaccardJoin:
     Equal sets collapse first. The others are grouped by their rarest shingles (see ``jaccard_candidates``), and
     within a group a pair must share a prefix token in each of ``orders`` token orders before it is verified.
     A group beyond ``block_shingles`` is cut into blocks for different tasks. No setting but ``width`` and
-    ``threshold`` changes the result, and pairs never leave a task.
+    ``threshold`` changes the result.
     """
 
     width: int = 5
@@ -57,21 +72,31 @@ class JaccardJoin:
         Rows with one key are one document, even if their texts differ. A row without a key links to nothing
         and has no component. Other columns are ignored.
         """
-        rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-        signed = materialize(signatures(rows, self.width, self._prefixes, 1 << self.counter_bits))
-        sizes = materialize(signed.select("id", "size", "digest"))
-        linkable = "id IS NOT NULL AND size > 0"
-        firsts = columns("min(id) AS id", "max(size) AS size", "max(needed) AS needed", "count(*) AS copies")
-        sets = materialize(signed.where(linkable).groupBy("digest").agg(*firsts))
-        groups = candidate_groups(signed.where(linkable), sets)
-        discard(signed)
-
-        copied = sets.where("copies > 1").selectExpr("digest", "id AS b")
-        copies = lookup(sizes.where(linkable).selectExpr("id AS a", "digest"), copied, ["digest"], "inner")
-        edges = union_all([copies.select("a", "b"), *self._links(rows, groups)]).where("a <> b")
-        labelled = lookup(sizes, least_reachable(edges).toDF("id", "label"), ["id"])
+        found = self._candidates(documents, key, text)
+        edges = union_all([found.copies, *self._spanning_edges(found)]).where("a <> b")
+        labelled = lookup(found.sizes, least_reachable(edges).toDF("id", "label"), ["id"])
         return labelled.select("id", "size", F.coalesce("label", "id")).toDF(key, "n_shingles", "component_id")
 
+    def links(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Every link as keys ``a`` below ``b`` and their ``similarity``, without expanding copies into all pairs.
+
+        Of documents with equal sets, the least key stands for the others, which are linked to it alone. The result
+        still grows with the square of a group of different texts that are all similar; ``components`` does not.
+        """
+
+        def link_tile(tile: pa.Table) -> pa.Table:
+            ids, sets = tile["id"].to_numpy(), shingle_sets(tile["text"].combine_chunks(), self.width)
+            parts = [
+                pa.record_batch([np.minimum(ids[others], ids[one]), np.maximum(ids[others], ids[one]), values], _LINKS)
+                for one, others, values in self._prefixes.matches(sets, ids)
+            ]
+            return pa.Table.from_batches(parts, _LINKS).combine_chunks()
+
+        found = self._candidates(documents, key, text)
+        tiles = _stray_tiles(found.members).join(found.texts, "id").groupBy("anchor", "tile")
+        copies = found.copies.where("a <> b").selectExpr("a", "b", "1D AS similarity")
+        return tiles.applyInArrow(link_tile, from_arrow_schema(_LINKS)).union(copies).distinct()
+
     def deduplicate(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row of each component, the one with the least key, and all rows without a key. Columns are kept.
 
@@ -91,16 +116,31 @@ class JaccardJoin:
     def _prefixes(self) -> PrefixFilter:
         return PrefixFilter(Fraction(self.threshold).limit_denominator(), self.orders)
 
-    def _links(self, rows: DataFrame, groups: DataFrame) -> Iterator[DataFrame]:
+    def _candidates(self, documents: DataFrame, key: str, text: str) -> _Candidates:
+        rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+        signed = materialize(signatures(rows, self.width, self._prefixes, 1 << self.counter_bits))
+        sizes = materialize(signed.select("id", "size", "digest"))
+        linkable = "id IS NOT NULL AND size > 0"
+        firsts = columns("min(id) AS id", "max(size) AS size", "max(needed) AS needed", "count(*) AS copies")
+        sets = materialize(signed.where(linkable).groupBy("digest").agg(*firsts))
+        groups = candidate_groups(signed.where(linkable), sets)
+        discard(signed)
+
+        copied = sets.where("copies > 1").selectExpr("digest", "id AS a")
+        copies = lookup(sizes.where(linkable).selectExpr("id AS b", "digest"), copied, ["digest"], "inner")
+        weight = f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}) AS weight"
+        texts = materialize(_with_ids(rows, "id", groups, "left_semi").distinct())
+        members = groups.selectExpr("anchor", "id", "id AS label", weight)
+        return _Candidates(sizes, copies.drop("digest"), members, texts)
+
+    def _spanning_edges(self, candidates: _Candidates) -> Iterator[DataFrame]:
         """Edges (``a``, ``b``) that connect what the similar pairs connect, at most one per member of a tile.
 
         First each block is joined within itself and with a few pivots, which all blocks of its group share. That
         connects a group of close copies in linear time, however large. Only the members left over are then
         compared with the other blocks.
         """
-        texts = materialize(_with_ids(rows, "id", groups, "left_semi").distinct())
-        weight = f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}) AS weight"
-        members = groups.selectExpr("anchor", "id", "id AS label", weight)
+        members, texts = candidates.members, candidates.texts
         sizes = members.groupBy("anchor").agg(*columns("ceil(sum(weight)) AS blocks", "count(*) AS members"))
         split, found = materialize_measured(sizes.where("blocks > 1"), "count(*) AS groups")
         pivot = f"(pmod(xxhash64(0, id), members) < {_PIVOTS}) IS TRUE"

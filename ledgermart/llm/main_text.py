@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -140,15 +140,29 @@ def _zones(blocks: Sequence[Block]) -> list[str]:
     return [_MARKED if inside else _OUTSIDE for inside in marked] if any(marked) else [_UNMARKED] * len(blocks)
 
 
+def _joints(blocks: Sequence[Block]) -> list[bool]:
+    """Whether each block carries on from the one before, or lies in a box that interrupts a longer text."""
+    offsets, places = list(accumulate((block.words for block in blocks), initial=0)), defaultdict(list)
+    for place, block in enumerate(blocks):
+        places[block.element.container].append(place)
+    changes = [0] * (len(blocks) + 1)
+    for own in places.values():
+        if 2 * sum(blocks[place].words for place in own) > offsets[own[-1] + 1] - offsets[own[0]]:
+            changes[own[0] + 1] += 1
+            changes[own[-1] + 1] -= 1
+    carried_on = [False, *(block.continues(earlier) for earlier, block in pairwise(blocks))]
+    return [enclosed > 0 or carried for enclosed, carried in zip(accumulate(changes), carried_on)]
+
+
 def _tokens(blocks: Sequence[Block], zones: Sequence[str]) -> Iterator[list[tuple[Token, int]]]:
     """For each block, the counted tokens before it and then those in it."""
 
     def tags(names: Sequence[str], zone: str, place: str) -> list[tuple[Token, int]]:
         return [((zone, place, name if name in _WEIGHED_TAGS else "other"), 1) for name in names]
 
-    for (earlier, earlier_zone), (block, zone) in pairwise([(None, None), *zip(blocks, zones)]):
-        place = "joint" if earlier and block.continues(earlier) else "boundary"
-        yield tags(block.leading, _OUTSIDE if zone == _MARKED != earlier_zone else zone, place)
+    for block, joined, (earlier_zone, zone) in zip(blocks, _joints(blocks), pairwise([None, *zones])):
+        enters_landmark = zone == _MARKED != earlier_zone
+        yield tags(block.leading, _OUTSIDE if enters_landmark else zone, "joint" if joined else "boundary")
         plain = (zone, "word", "long" if block.words >= _LONG_BLOCK_WORDS else "short"), block.words - block.link_words
         yield [plain, ((zone, "word", "link"), block.link_words), *tags(block.inner, zone, "inner")]
 

@@ -33,11 +33,20 @@ class PrefixFilter:
         return size - self.least_overlap(size) + 1
 
     def connect(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """For each set, the least label that it reaches through similar sets and equal labels.
+        """For each set, the least label that it reaches through similar sets and equal labels."""
+        labels = labels.copy()
+        for one, others, _ in self.matches(sets, labels):
+            least, *absorbed = sorted({labels[one], *labels[others].tolist()})
+            for label in absorbed:
+                labels[labels == label] = least
+        return labels
+
+    def matches(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set's number, with the earlier similar sets that have another label, and their similarities.
 
-        A pair is verified only if its prefixes meet in every order and it is not connected already.
+        A pair is verified only if its prefixes meet in every order. The caller may merge labels meanwhile.
         """
-        sizes, labels = np.array([len(tokens) for tokens in sets]), labels.copy()
+        sizes = np.array([len(tokens) for tokens in sets])
         vocabulary, numbers, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         sets = np.split(numbers, sizes.cumsum()[:-1])
         indexes = [_PrefixIndex(ranks) for ranks in self._ranks(vocabulary, frequency)]
@@ -56,11 +65,9 @@ class PrefixFilter:
             hits = present.take(np.concatenate([sets[other] for other in others.tolist()]))
             present[tokens] = False
             overlaps = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            similar = others[self._similar(overlaps, sizes[others] + len(tokens))]
-            least, *absorbed = sorted({labels[one], *labels[similar].tolist()})
-            for label in absorbed:
-                labels[labels == label] = least
-        return labels
+            size_sums = sizes[others] + len(tokens)
+            similar = self._similar(overlaps, size_sums)
+            yield one, others[similar], (overlaps / (size_sums - overlaps))[similar]
 
     def _similar(self, overlaps: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
         return self.threshold.denominator * overlaps >= self.threshold.numerator * (size_sums - overlaps)

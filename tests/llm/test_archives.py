@@ -54,14 +54,30 @@ def test_the_directory_agrees_with_the_standard_library(monkeypatch, zip64):
     assert list(packed.lines(file)) == [b"a", b"bc", *[b"c"] * 899_999]
 
 
-def test_a_member_beyond_four_gigabytes_is_found(tmp_path):
-    with open(tmp_path / "sparse.zip", "wb") as file:
-        file.seek(5 << 30)
-        with zipfile.ZipFile(file, "w") as package:
-            package.writestr("far", b"away")
-    with pa.OSFile(f"{tmp_path}/sparse.zip") as file:
-        [member] = read_members(file)
-        assert member.header == 5 << 30 and list(member.lines(file)) == [b"away"]
+class FarFile(io.BytesIO):
+    """The end of a file whose first five gigabytes are left out."""
+
+    START = 5 << 30
+
+    def tell(self):
+        return self.START + super().tell()
+
+    def seek(self, position):
+        return super().seek(position - self.START)
+
+    def size(self):
+        return self.START + len(self.getvalue())
+
+    def read_at(self, length, position):
+        return self.getvalue()[max(position - self.START, 0) : position + length - self.START].rjust(length)
+
+
+def test_a_member_beyond_four_gigabytes_is_found():
+    file = FarFile()
+    with zipfile.ZipFile(file, "w") as package:
+        package.writestr("far", b"away")
+    [member] = read_members(file)
+    assert member.header == FarFile.START and list(member.lines(file)) == [b"away"]
 
 
 @pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"not a package" * 10])
@@ -73,8 +89,8 @@ def test_a_file_without_a_directory_is_refused(content):
 def test_a_selection_is_read_without_touching_other_records(spark, tmp_path):
     records = [plain_record("urn:0", b"zero\r\n\r\nbytes \xff"), b"damaged", plain_record("urn:2", b"")]
     foreign_package(tmp_path / "my crawl.wacz", records)
-    wanted = read_index(spark, str(tmp_path)).where("url <> 'urn:1'")
-    assert_same_rows(read_records(wanted).select("url", "payload"), [("urn:0", b"zero\r\n\r\nbytes \xff"), ("urn:2", b"")])
+    wanted = read_records(read_index(spark, str(tmp_path)).where("url <> 'urn:1'"))
+    assert_same_rows(wanted.select("url", "payload"), [("urn:0", b"zero\r\n\r\nbytes \xff"), ("urn:2", b"")])
 
 
 @pytest.mark.parametrize("fault", [{"warc_method": zipfile.ZIP_DEFLATED}, {"shift": 1}, {"shift": 1000}], ids=str)

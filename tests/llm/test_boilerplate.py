@@ -43,7 +43,7 @@ def test_a_busy_host_is_spread_over_tasks(spark, as_if_large):
     pages = spark.range(30_000, numPartitions=10).selectExpr(
         "id", "if(id % 2 = 0, 'busy', string(id % 100)) AS source", "'page ' || id || '\\nfooter' AS text"
     )
-    cleaned = drop_boilerplate_lines(pages)
+    cleaned = drop_boilerplate_lines(pages.selectExpr("*", "0 AS _salt", "0 AS site", "map(1, 2) AS `odd name`"))
     assert_same_rows(cleaned.select("id", "text"), [(n, f"page {n}") for n in range(30_000)])
     assert largest_share(cleaned.where("n_dropped = 1")) < 0.3
 

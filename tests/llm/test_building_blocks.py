@@ -36,7 +36,8 @@ def test_slices_cover_all_texts_once(texts, size):
 def test_counts_add_up_over_tasks(spark):
     texts = spark.range(100_000, numPartitions=5).selectExpr("string(if(id % 4 = 0, id % 2048, 7)) AS text")
     counts = count_cells(texts, lambda some: some.cast(pa.int64()).to_numpy(), 2048)
-    assert counts.tolist() == np.bincount([n % 2048 if n % 4 == 0 else 7 for n in range(100_000)], minlength=2048).tolist()
+    expected = np.bincount([n % 2048 if n % 4 == 0 else 7 for n in range(100_000)], minlength=2048)
+    assert counts.tolist() == expected.tolist()
 
 
 def test_running_sums_cross_their_blocks(spark):
@@ -47,8 +48,8 @@ def test_running_sums_cross_their_blocks(spark):
 
 def test_spans_are_replaced_by_code_points_even_where_they_overlap(spark):
     cases = {
-        ("😀a﻿bc", ((1, 2),)): "😀*﻿bc",
-        ("﻿abcdefgh", ((1, 7), (2, 3), (4, 5))): "﻿***gh",
+        ("😀a\ufeffbc", ((1, 2),)): "😀*\ufeffbc",
+        ("\ufeffabcdefgh", ((1, 7), (2, 3), (4, 5))): "\ufeff***gh",
         ("abc", ((0, 1), (1, 3))): "**",
         ("abc", ()): "abc",
         (None, ()): None,

@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows, largest_share
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "narrator"}
-TRICKY = st.lists(st.sampled_from([*INSTRUCT.controls, "\\", "[", "<", "INST]", "/s>", "{role}", "\n", "é"])).map("".join)
+PIECES = [*INSTRUCT.controls, "\\", "[", "<", "INST]", "/s>", "{role}", "\n", "é"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @given(st.lists(st.tuples(st.sampled_from(list(ROLES.values())) | TRICKY, TRICKY)))
@@ -41,7 +42,8 @@ def test_a_template_that_could_not_be_read_back_is_refused(change):
 def test_segments_follow_the_template(spark):
     stopping = replace(INSTRUCT, roles={**INSTRUCT.roles, "assistant": RoleFormat("[REPLY]", "</s>", True, True)})
     turns = spark.createDataFrame([(1, 10, "assistant", "no </s>"), (1, 9, "user", "hi")], TURNS)
-    assert [sum(map(list, row.segments), []) for row in format_turns(turns, stopping).orderBy("position").collect()] == [
+    formatted = format_turns(turns, stopping).orderBy("position").collect()
+    assert [sum(map(list, row.segments), []) for row in formatted] == [
         ["<s>[INST]", False, "hi", False, "[/INST]", False],
         ["[REPLY]", False, r"no <\/s>", True, "</s>", True],
     ]
@@ -60,7 +62,7 @@ def test_the_state_machine_finds_the_first_turn_out_of_order(spark):
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "x" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     turns = spark.createDataFrame([*rows, (None, 0, "user", long)], TURNS).selectExpr("*", "1 AS piece", "2 AS state")
     formatted = format_turns(turns).selectExpr("conv_id", "position", "role", "segments[1].text")
     in_order = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]

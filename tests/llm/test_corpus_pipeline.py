@@ -15,7 +15,7 @@ from tests.llm.helpers import sample_rows
 @pytest.fixture(scope="module")
 def planted(sample_dir):
     """Texts by name, made of the sample's English words in a new order."""
-    words = [word for row in sample_rows(sample_dir, "documents") if row["lang"] == "en" for word in row["text"].split()]
+    words = " ".join(row["text"] for row in sample_rows(sample_dir, "documents") if row["lang"] == "en").split()
     rng, question = random.Random(7), sample_rows(sample_dir, "benchmark")[0]["text"]
 
     def text(length=200):
@@ -59,6 +59,7 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir, planted):
 @pytest.mark.parametrize("rows", [0, 20])
 def test_a_whole_run_without_documents_or_without_labels(spark, sample_dir, tmp_path, rows):
     nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
-    spark.range(rows).selectExpr("id AS doc_id", "'text ' || id AS text", *nulls).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.range(rows).selectExpr("id AS doc_id", "'text ' || id AS text", *nulls)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     read_table(spark, sample_dir, "benchmark").limit(rows).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"), zip(range(rows)))

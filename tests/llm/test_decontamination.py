@@ -67,7 +67,8 @@ def test_random_texts_with_many_overlapping_hits(spark, sizes):
     rng = random.Random(1)
 
     def text(words):
-        return "".join(rng.choice(["a", "A", "é", "É", "😀b", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(words))
+        vocabulary, gaps = ["a", "A", "é", "É", "😀b", "7"], [" ", ", ", "_", "\n"]
+        return "".join(rng.choice(vocabulary) + rng.choice(gaps) for _ in range(words))
 
     items = [*((n % 12, text(rng.randint(2, 7))) for n in range(15)), (None, "7 7"), (20, None), (21, " - ")]
     texts = [*(text(rng.randint(0, 40)) for _ in range(150)), None, "", "..."]

@@ -40,7 +40,8 @@ def test_containment_holds_between_very_unequal_texts(spark):
 
 def test_keeping_every_hash_gives_exact_measures(spark):
     pair = sketched(spark, [(passage(0, 104), passage(50, 254))], EXACT)
-    assert pair.select(EXACT.containment(A, B), EXACT.containment(B, A), EXACT.resemblance(A, B)).first() == (0.5, 0.25, 0.2)
+    measures = pair.select(EXACT.containment(A, B), EXACT.containment(B, A), EXACT.resemblance(A, B))
+    assert measures.first() == (0.5, 0.25, 0.2)
 
 
 def test_merged_sketches_equal_the_sketch_of_the_joined_text(spark):
@@ -53,14 +54,15 @@ def test_merged_sketches_equal_the_sketch_of_the_joined_text(spark):
 
 
 def test_short_empty_and_null_texts(spark):
-    cases = {("Two  Wörds", "two\nWÖRDS"): 1, ("two words", "words two"): 0, (None, " "): 1, ("", "x"): 0, ("x", None): 0}
+    cases = {("Two  Wörds", "two\nWÖRDS"): 1, ("a b", "b a"): 0, (None, " "): 1, ("", "x"): 0, ("x", None): 0}
     measures = sketched(spark, cases).select("id", SKETCHES.containment(A, B), SKETCHES.resemblance(A, B))
     assert [row[1:] for row in by_id(measures)] == [(value, value) for value in cases.values()]
     assert sketched(spark, []).count() == 0
 
 
 def test_the_text_form_is_reversible_and_no_python_runs(spark):
-    rows = spark.range(50).select(SKETCHES.of(F.expr("array_join(slice(sequence(1, 500), 1, 10 * id), ' ')")).alias("a"))
+    text = F.expr("array_join(slice(sequence(1, 500), 1, 10 * id), ' ')")
+    rows = spark.range(50).select(SKETCHES.of(text).alias("a"))
     returned = rows.select(from_text(as_text(A)))
     assert_same_rows(returned, rows)
     assert not PYTHON_STEP.search(plan_of(returned))

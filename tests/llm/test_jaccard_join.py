@@ -10,6 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgermart.llm import jaccard_join, plans
+from ledgermart.llm.arrays import mix
+from ledgermart.llm.jaccard_candidates import prefix_keys
 from ledgermart.llm.jaccard_join import JaccardJoin
 from ledgermart.llm.prefix_filter import PrefixFilter
 from tests.helpers import assert_same_rows
@@ -25,12 +27,13 @@ def plain_labels(sets, threshold):
     return labels
 
 
-def plain_components(texts, width, threshold):
-    def shingles(text):
-        words = tuple((text or "").encode().lower().split())
-        return {words[n : n + width] for n in range(max(len(words) - width, 0) + 1)} - {()}
+def shingles(text, width):
+    words = tuple((text or "").encode().lower().split())
+    return {words[n : n + width] for n in range(max(len(words) - width, 0) + 1)} - {()}
+
 
-    sets = [shingles(text) for text in texts]
+def plain_components(texts, width, threshold):
+    sets = [shingles(text, width) for text in texts]
     return list(zip(range(len(sets)), map(len, sets), plain_labels(sets, Fraction(str(threshold)))))
 
 
@@ -55,7 +58,8 @@ def families(rng):
 )
 def test_no_order_filters_out_a_similar_pair(sets, threshold, orders):
     arrays = [np.array(sorted(tokens), np.uint64) for tokens in sets]
-    assert PrefixFilter(threshold, orders).connect(arrays, np.arange(len(sets))).tolist() == plain_labels(sets, threshold)
+    labels = PrefixFilter(threshold, orders).connect(arrays, np.arange(len(sets)))
+    assert labels.tolist() == plain_labels(sets, threshold)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +72,25 @@ def test_families_of_edited_texts(spark, join):
     assert_same_rows(join.components(documents(spark, texts)), plain_components(texts, join.width, join.threshold))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = families(random.Random(8))
+    sets = [shingles(text, 5) for text in texts]
+    firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    pairs = [(a, b) for a, b in combinations(sorted(set(firsts)), 2) if sets[a] & sets[b]]
+    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    expected = [link for link in links if link[2] >= 0.8] + [(a, b, 1.0) for b, a in enumerate(firsts) if a != b]
+    assert_same_rows(JaccardJoin(block_shingles=2000).links(documents(spark, texts)), expected)
+
+
+@given(st.integers(1, 3000), st.fractions(Fraction(1, 10), 1, max_denominator=20), st.floats(0, 1))
+def test_sets_at_the_threshold_share_enough_keys_even_if_they_differ_in_their_rarest_tokens(union, threshold, part):
+    prefixes, tokens = PrefixFilter(threshold, 1), np.sort(mix(np.arange(union, dtype=np.uint64) + union))
+    apart = union - prefixes.least_overlap(union)
+    pair = tokens[int(part * apart) :], np.delete(tokens, range(int(part * apart), apart))
+    (needed, keys), (other_needed, other_keys) = (prefix_keys(ranked, prefixes, crowded=100) for ranked in pair)
+    assert len(np.intersect1d(keys, other_keys)) >= max(needed, other_needed) >= 1
+
+
 def test_pairs_exactly_at_the_threshold_link_at_every_size(spark):
     rng, texts = random.Random(4), []
     for size in range(10, 400, 10):
@@ -96,7 +119,8 @@ def test_a_mass_of_close_copies_is_connected_without_pairing_its_blocks(spark, a
 def test_odd_rows(spark):
     long = prose(random.Random(6), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two WORDS"), (5, "two\twords"), (6, "É"), (7, "é"), (None, "é")]
-    rows += [(8, "twice"), (8, "twice"), (9, "é"), (9, "other"), (10, "other"), (11, " ".join(long)), (12, " ".join(long[9:]))]
+    rows += [(8, "twice"), (8, "twice"), (9, "é"), (9, "other"), (10, "other")]
+    rows += [(11, " ".join(long)), (12, " ".join(long[9:]))]
     texts = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 AS id", "0 AS _id_0", "map(1, 2) AS label")
     sizes, labels = [0] * 3 + [1] * 10 + [199_996, 199_987], [1, 2, 3, 4, 4, 6, 7, None, 8, 8, 7, 7, 7, 11, 11]
     assert_same_rows(JaccardJoin().components(texts), zip([row[0] for row in rows], sizes, labels))

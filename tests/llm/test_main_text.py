@@ -26,8 +26,9 @@ LAYOUTS = {
     f'<div class="sidebar">{ASIDE}</div>{COMMENTS}',
     "nameless_boxes": f"<div><div>{LINKS}</div><div>{STORY.format('')}</div><div>{LINKS}</div><div>© Site</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY.format('')}<tr><td><a href=/>Home</a> | <a href=/>Contact</a></table>",
-    "boxes_as_paragraphs": f"{LINKS}<div>" + "".join(f"<div class=t>{t}</div>" for t in ("Title", FIRST, SECOND, "End.")),
+    "boxed_lines": f"{LINKS}<div>" + "".join(f"<div class=t>{t}</div>" for t in ("Title", FIRST, SECOND, "End.")),
     "wrapped_in_a_form": f"<form><div>Log in</div><main>{STORY.format('<input><button>Go</button>')}</main></form>",
+    "sections": f"{LINKS}<section><h2>Title</h2><p>{FIRST}</section><section><h2>{SECOND}</h2><p>End.</section>",
     "teasers": f"<div>{STORY.format('')}</div>" + "<article><h2><a href=/>Another story</a></h2></article>" * 3,
 }
 
@@ -49,6 +50,11 @@ def test_the_story_is_found_in_layouts_that_were_not_learned_from(learned, layou
     assert TokenWeights().main_text(LAYOUTS[layout]) == f"Title\n{FIRST}\n{SECOND}\nEnd."
 
 
+def test_a_table_in_a_story_does_not_end_it(learned):
+    table = "<table>" + "<tr><td>cell</td></tr>" * 5 + "</table>"
+    assert learned.main_text(f"{LINKS}<div>{STORY.format(table)}</div>").count("\n") == 8
+
+
 def test_words_score_above_zero_and_tags_below(learned):
     assert learned.shares and all((learned.score(token) > 0) == (token[1] == "word") for token in learned.shares)
 
@@ -59,7 +65,7 @@ def test_words_score_above_zero_and_tags_below(learned):
         ("<P> a\n\t b&nbsp;c </P>d<br/>e", ["a b c", "d", "e"]),
         ("un<b>brok</b>en <i>and</i> <i>apart</i>", ["unbroken and apart"]),
         ("&lt;p&gt; &amp;amp; &#x1F600; &copy &nothing; 1 < 2", ["<p> &amp; 😀 © ¬hing; 1 < 2"]),
-        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A �"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ('<script>x = "</p><p>"</SCRIPT >a<!-- <p>b --><style>c</style><title>d</title>', ["a"]),
         ('<p title="a > b" class=it\'s>c</p><p hidden>d</p><p style="display: none">e', ["c"]),
         ("<svg><path/><text>icon</text></svg>a</span></div>b<script>never closed", ["a", "b"]),
@@ -76,7 +82,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert TokenWeights().main_text(f"<p>{FIRST}</p><div>" + piece * 100_000)
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<article>", "</div>", "<li>", "<a>", "<nav>", "<", "x", " ", "&#32;"])))
+@given(st.lists(st.sampled_from([*"<p> </p> <article> </div> <li> <a> <nav> < x &#32;".split(), " "])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = TokenWeights().main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

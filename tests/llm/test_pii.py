@@ -41,8 +41,8 @@ def spans_of(spark, texts, **options):
 
 
 def test_random_texts_against_plain_patterns(spark):
-    pieces = [CARD, "4242424242424242", "a@b.c", "1.2.3.4", "255.0255.0.1", "+1 (555) 010-0000", "256", "00", "0000 0000"]
-    pieces += [*"@.+- ()_17aé😀\n"] * 2
+    pieces = [CARD, "4242424242424242", "a@b.c", "1.2.3.4", "255.0255.0.1", "+1 (555) 010-0000", "256"]
+    pieces += ["00", "0000 0000", *"@.+- ()_17aé😀\n"] * 2
     rng = random.Random(2)
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(3000)]
     found = [[span[:3] for span in spans if span.kind in PLAIN_RULES] for spans in spans_of(spark, texts)]

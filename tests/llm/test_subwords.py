@@ -14,7 +14,8 @@ from ledgermart.llm.subwords import DEFAULT_MODEL, decode_pieces, sample_segment
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.helpers import DOCUMENTS, by_id, documents, sample_rows
 
-ODD_TEXTS = ["", " ", "  two  spaces ", "a\nb\r\n\t\0", "<s></s><0x41>", "𐍈 ∰ 😀 漢字", "a▁b", "x" * 20_000, "word " * 100_000]
+ODD_TEXTS = ["", " ", "  two  spaces ", "a\nb\r\n\t\0", "<s></s><0x41>", "𐍈 ∰ 😀 漢字", "a▁b"]
+ODD_TEXTS += ["x" * 20_000, "word " * 100_000]
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +65,14 @@ def test_every_sample_decodes_to_its_text(spark, processor):
     cuts = sampled.selectExpr("text AS original", "inline(segmentations)")
     decoded = decode_pieces(cuts).toArrow().to_pylist()
     assert {cut["original"] for cut in decoded} == set(ODD_TEXTS)
-    assert all(cut["decodes_back"] and cut["text"] == cut["original"] == processor.decode(cut["ids"]) for cut in decoded)
+    assert all(cut["decodes_back"] for cut in decoded)
+    assert all(cut["text"] == cut["original"] == processor.decode(cut["ids"]) for cut in decoded)
     assert all(np.isfinite(cut["log_prob"]) and -np.inf < cut["log_inclusion"] <= 0 for cut in decoded)
 
 
 def test_decoding_the_library_s_own_ids_and_odd_ones(spark, processor):
     cases = [(processor.encode(text, add_bos=True, add_eos=True), text) for text in ODD_TEXTS[:6]]
-    cases += [(None, None), ([None, processor.piece_to_id("<0xFF>")], "�")]
+    cases += [(None, None), ([None, processor.piece_to_id("<0xFF>")], "\ufffd")]
     decoded = decode_pieces(spark.createDataFrame(cases, "ids array<long>, expected string"))
     assert [row.text for row in decoded.collect()] == [text for _, text in cases]
 
