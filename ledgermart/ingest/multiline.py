@@ -19,8 +19,12 @@ from ledgermart.sources.scratch import discard, materialize
 CHUNK_LINES = 100_000
 
 _CHUNK = [*FILE, "chunk"]
-# Whether quotes are open after a run of lines, for each state in which the run may begin.
-_OPEN_AFTER = {"outside": "coalesce(sets, flips)", "inside": "coalesce(sets, NOT flips)"}
+# The last line of a run that closes a record, for each state in which the run may begin.
+_LAST_CLOSING = {
+    "closed_outside": "max(if(coalesce(sets, flips), NULL, line_no))",
+    "closed_inside": "max(if(coalesce(sets, NOT flips), NULL, line_no))",
+}
+_CLOSED = "if(inside, closed_inside, closed_outside)"
 
 
 def join_quoted_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -28,44 +32,47 @@ def join_quoted_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
 
     If a file ends inside quotes, its last record is cut to its first line and marked ``unclosed``.
     """
+    earlier = (f"{closing} {before(_CHUNK, 'line_no')} AS {name}" for name, closing in _LAST_CLOSING.items())
+    scanned = materialize(_composed(_effects(lines, chunk_lines), _CHUNK, "line_no").selectExpr("*", *earlier))
+    # A record is known by the line that closed the one before it.
+    placed = scanned.join(_entries(scanned), _CHUNK).selectExpr(
+        *lines.columns, f"coalesce({_CLOSED}, closed_before) AS follows", "(line_no <= last) IS NOT TRUE AS unclosed"
+    )
+    parts = "sort_array(collect_list(if(unclosed, NULL, struct(line_no, line_bytes)))) AS parts"
+    gathered = placed.groupBy(*FILE, "follows", "unclosed").agg(
+        *columns("min(line_no) AS line_no", "min_by(line_bytes, line_no) AS first_line", parts)
+    )
+    whole = r"binary(array_join(transform(parts, part -> string(part.line_bytes)), '\n'))"
+    content = f"if(size(parts) > 1, {whole}, first_line) AS line_bytes"
+    joined = materialize(gathered.selectExpr(*LINE, content, "unclosed"))
+    discard(scanned)
+    return joined
+
 
-    def ends_open(text: str) -> str:
+def _effects(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Each line with its ``chunk``, and whether it ``flips`` the state or what it ``sets`` it to."""
+
+    def ends_open(prefix: str) -> str:
+        # Latin-1 reads any bytes, and quotes and separators are the same in all encodings.
+        text = f"concat('{prefix}', decode(coalesce(line_bytes, X''), 'ISO-8859-1'))"
         return by_separator(lambda separator: ends_in_quotes(text, separator))
 
-    # Latin-1 reads any bytes, and quotes and separators are the same in all encodings.
-    text = "decode(coalesce(line_bytes, X''), 'ISO-8859-1')"
-    ends = lines.selectExpr("*", f"{ends_open(text)} AS opens", f"""{ends_open(f"concat('\"', {text})")} AS stays""")
-    effects = ends.selectExpr(
+    ends = lines.selectExpr("*", f"{ends_open('')} AS opens", ends_open('"') + " AS stays")
+    return ends.selectExpr(
         *lines.columns,
         f"line_no DIV {chunk_lines} AS chunk",
         "opens AND NOT stays AS flips",
         "if(opens = stays, opens, NULL) AS sets",
     )
-    closings = {start: f"max(if({is_open}, NULL, line_no))" for start, is_open in _OPEN_AFTER.items()}
-    earlier = (f"{closing} {before(_CHUNK, 'line_no')} AS closed_{start}" for start, closing in closings.items())
-    scanned = materialize(_composed(effects, _CHUNK, "line_no").selectExpr("*", *earlier))
 
+
+def _entries(scanned: DataFrame) -> DataFrame:
+    """Per chunk, whether it starts ``inside`` quotes, and the last line to close a record before it and in the file."""
     totals = [f"max_by({name}, line_no) AS {name}" for name in ("flips", "sets")]
-    chunks = scanned.groupBy(*_CHUNK).agg(*columns(*totals, *(f"{c} AS closed_{start}" for start, c in closings.items())))
-    inside = f"lag({_OPEN_AFTER['outside']}, 1, false) {over(FILE, 'chunk')} AS inside"
-    closed = "if(inside, closed_inside, closed_outside)"
-    entries = _composed(chunks, FILE, "chunk").selectExpr("*", inside).selectExpr(
-        *_CHUNK, "inside", f"max({closed}) {before(FILE, 'chunk')} AS closed_before", f"max({closed}) {over(FILE)} AS last"
-    )
-    # A record is known by the line that closed the one before it.
-    placed = scanned.join(entries, _CHUNK).selectExpr(
-        *lines.columns,
-        f"coalesce({closed}, closed_before) AS follows",
-        "(line_no <= last) IS NOT TRUE AS unclosed",
-    )
-    kept = "sort_array(collect_list(if(unclosed, NULL, struct(line_no, line_bytes))))"
-    gathered = placed.groupBy(*FILE, "follows", "unclosed").agg(
-        *columns("min(line_no) AS line_no", "min_by(line_bytes, line_no) AS first_line", f"{kept} AS parts")
-    )
-    whole = r"binary(array_join(transform(parts, part -> string(part.line_bytes)), '\n'))"
-    joined = materialize(gathered.selectExpr(*LINE, f"if(size(parts) > 1, {whole}, first_line) AS line_bytes", "unclosed"))
-    discard(scanned)
-    return joined
+    chunks = scanned.groupBy(*_CHUNK).agg(*columns(*totals, *(f"{c} AS {name}" for name, c in _LAST_CLOSING.items())))
+    inside = f"lag(coalesce(sets, flips), 1, false) {over(FILE, 'chunk')} AS inside"
+    closings = f"max({_CLOSED}) {before(FILE, 'chunk')} AS closed_before", f"max({_CLOSED}) {over(FILE)} AS last"
+    return _composed(chunks, FILE, "chunk").selectExpr("*", inside).selectExpr(*_CHUNK, "inside", *closings)
 
 
 def _composed(effects: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -59,9 +59,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     files, latest = materialize_measured(firsts.selectExpr("*", header_no), "max(line_no) AS header_no")
     early = contents.where(f"line_no <= {literal(latest['header_no'])}")
     content = f"if(line_no = first_no, {without_bom('content')}, content) AS content"
-    headers = files.join(early, LINE, "left").selectExpr(*FILE, "encoding", "has_bytes", "line_no AS header_no", content)
+    described = *FILE, "encoding", "has_bytes"
+    headers = files.join(early, LINE, "left").selectExpr(*described, "line_no AS header_no", content)
     names = f"transform(texts, name -> {lower_case('name')}) AS names"
-    return _split(headers, is_multiline(lines)).selectExpr(*FILE, "encoding", "has_bytes", "header_no", names)
+    return _split(headers, is_multiline(lines)).selectExpr(*described, "header_no", names)
 
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:

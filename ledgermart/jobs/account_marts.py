@@ -50,7 +50,7 @@ def advance_to(warehouse: Warehouse, day: date) -> None:
 
 
 def resume_account_marts(warehouse: Warehouse, period: Period) -> date | None:
-    """Finish an interrupted build or rebuild of ``period``. Returns the first day built, or None if all were complete."""
+    """Finish a stopped build or rebuild of ``period``. Returns the first day built, or None if all were complete."""
     progress = read_progress(warehouse)
     complete = set(stored_days(warehouse, TURNOVER)) & set(stored_days(warehouse, BALANCES)) - progress.unfinished
     restart = next((day for day in period.days() if day not in complete), None)

@@ -31,9 +31,9 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, plain_passes: int =
     """
     hops = edges.where(_LEADS_AWAY).selectExpr("source", "day AS departure", "target", "day AS arrival")
     hops, shortcuts = _by_source(hops.distinct()), []
+    starts = origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival")
     # Each pass adds a layer with just the nodes that it improves, so a node's arrival is its least in any layer.
-    layers = [materialize(origins.selectExpr("node", "true AS is_origin", f"{literal(date.min)} AS arrival").distinct())]
-    near = "true"
+    layers, near = [materialize(starts.distinct())], "true"
     for passes in count(1):
         offers = [_offers(layers[-1], hops.where(near), hops), *(_offers(_best(layers), s, s) for s in shortcuts)]
         improved, span = materialize_measured(_improving(union_all(offers), layers), "min(node) low", "max(node) high")
@@ -66,7 +66,8 @@ def _best(layers: Sequence[DataFrame]) -> DataFrame:
 
 def _offers(reached: DataFrame, hops: DataFrame, like: DataFrame) -> DataFrame:
     senders = reached.selectExpr("node AS source", "arrival AS ready")
-    return lookup(hops, senders, ["source"], "inner", "ready <= departure", like).selectExpr("target AS node", "arrival")
+    usable = lookup(hops, senders, ["source"], "inner", "ready <= departure", like)
+    return usable.selectExpr("target AS node", "arrival")
 
 
 def _improving(offers: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:

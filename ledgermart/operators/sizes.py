@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import listed
-from ledgermart.sources.scratch import materialize_measured
+from ledgermart.sources.scratch import discard, materialize_measured
 
 _KEY_SAMPLE = 0.02
 # Tables and sampled keys below these sizes are too small to be worth splitting.
@@ -69,4 +69,7 @@ def _sampled_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None
     busy = shares.where(f"key IS NOT NULL AND count >= {_MIN_SAMPLED_ROWS} AND share > 1")
     ways = f"int({_OVERSPLIT} * ceil(share)) AS _ways"
     stored, found = materialize_measured(busy.selectExpr("key.*", ways), "count(*) AS keys")
-    return stored if found["keys"] else None
+    if found["keys"]:
+        return stored
+    discard(stored)
+    return None

@@ -129,7 +129,7 @@ def _on_steps(
     from_steps: Callable[[DataFrame], DataFrame],
     add: Callable[[DataFrame, DataFrame, StreamBatch], None],
 ) -> DataStreamWriter:
-    """Start ``table`` as ``from_steps`` without postings, then ``add`` each batch's steps, given with their accounts."""
+    """Start ``table`` as ``from_steps`` without postings, then ``add`` each batch's steps and their accounts."""
     ledger = Ledger(warehouse)
 
     def store_opening_state() -> None:
@@ -145,7 +145,9 @@ def _on_steps(
     return _on_sums(warehouse, state, postings.where(within("oper_date", period)), table, update)
 
 
-def _added_steps(added: DataFrame, earlier: DataFrame, versions: DataFrame, rates: DataFrame, days: Period) -> DataFrame:
+def _added_steps(
+    added: DataFrame, earlier: DataFrame, versions: DataFrame, rates: DataFrame, days: Period
+) -> DataFrame:
     """What a batch adds to the turnover of each account-day, as a step for as long as the balance carries it."""
     sums = union_all([added, earlier.selectExpr("*", "true AS is_old")]).groupBy(*_SUMS.key).agg(
         *columns(

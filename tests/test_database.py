@@ -20,7 +20,8 @@ def test_every_value_comes_back_exactly(spark, tmp_path):
 def test_postings_are_appended_to_a_table_that_was_declared_beforehand(spark, tmp_path):
     postings = [(day("2018-01-09"), 7, n // 10, n / 4, None) for n in range(50)] * 2
     folder = write_tables(tmp_path, {POSTINGS: postings})
-    columns = "debet_amount FLOAT, credit_amount FLOAT, oper_date DATE, credit_account_rk BIGINT, debet_account_rk BIGINT"
+    keys = "credit_account_rk BIGINT NOT NULL, debet_account_rk BIGINT NOT NULL"
+    columns = f"debet_amount FLOAT, credit_amount FLOAT, oper_date DATE NOT NULL, {keys}"
     with embedded_database(spark) as database:
         with database._connection() as connection:
             connection.createStatement().execute(f"CREATE TABLE ds.ft_posting_f ({columns})")

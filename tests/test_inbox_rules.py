@@ -38,7 +38,7 @@ def test_line_breaks_load_on_request_and_an_open_quote_fails_the_delivery(wareho
 
 
 def test_any_text_survives_export_and_load(spark, tmp_path):
-    texts = ["", None, " a ", '"', '",\n"', "\n", "\r", "a\r\n\r\nb\r", "﻿П\t😀", "\\"]
+    texts = ["", None, " a ", '"', '",\n"', "\n", "\r", "a\r\n\r\nb\r", "\ufeffП\t😀", "\\"]
     deals = [{"deal_num": a, "deal_type_cd": b, "effective_from_date": day("2018-01-01")} for a in texts for b in texts]
     folder = write_tables(tmp_path, {DEALS: [*deals, *deals[:9], {"deal_rk": 1}]})
     assert len(assert_matches_sql(deal_csv_roundtrip(spark, folder), loads_sql.DEAL_CSV_ROUNDTRIP, folder)) == 109

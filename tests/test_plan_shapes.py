@@ -72,6 +72,7 @@ def test_ten_years_of_daily_rates_are_broadcast_without_a_look_at_the_facts(spar
         "id % 30 AS currency_rk",
         "round(rand(1) * 90, 4) AS reduced_cource",
     )
-    unreadable = spark.range(10**9).selectExpr("if(id < 0, id, raise_error('read')) AS currency_rk", f"{quoted_on} AS day")
+    failing = "if(id < 0, id, raise_error('read')) AS currency_rk"
+    unreadable = spark.range(10**9).selectExpr(failing, f"{quoted_on} AS day")
     plan = plan_of(with_rate(unreadable, materialize(rates), "day", Period(day("2009-01-01"), day("2018-12-31"))))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
