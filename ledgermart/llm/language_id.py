@@ -33,7 +33,7 @@ _SPACE = ord(" ")
 class CharacterGrams:
     """Runs of 1 to ``longest`` characters, hashed to ``2 ** bits`` features.
 
-    Letters are lower-cased, and everything but letters and combining marks counts as a space.
+    Letters are lower-cased, and a run of anything but letters and combining marks counts as one space.
     """
 
     longest: int = 3
@@ -45,14 +45,13 @@ class CharacterGrams:
 
     def counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The distinct features of each whole text, and how often each occurs."""
-        padded = [f" {text or ''}".ljust(len(text or "") + self.longest) for text in texts.to_pylist()]
-        characters = _folded().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+        characters, offsets = self._spelled(texts)
         grams = np.empty((self.longest, len(characters) - self.longest + 1), np.uint32)
         running = np.ones(grams.shape[1], np.uint32)
         for n in range(self.longest):
             running = ((running ^ running >> 15) + characters[n : n + len(running)]) * _MULTIPLIER
             grams[n] = running >> (32 - self.bits)
-        for start, end in pairwise(offsets_of([len(text) for text in padded]).tolist()):
+        for start, end in pairwise(offsets.tolist()):
             features = np.sort(grams[:, start : end - self.longest + 1], axis=None)
             firsts = np.flatnonzero(run_starts(features))
             yield features[firsts], np.diff(firsts, append=len(features))
@@ -63,6 +62,15 @@ class CharacterGrams:
             values = np.sqrt(counts, dtype=np.float32) * idf.take(features)
             yield features, values / np.sqrt(values @ values)
 
+    def _spelled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The folded characters of all texts, and where each text's begin. Padding keeps grams within their text."""
+        padded = [f" {text or ''}{' ' * self.longest}" for text in texts.to_pylist()]
+        offsets = offsets_of([len(text) for text in padded])
+        characters = _folded().take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+        repeated = (characters == _SPACE) & ~run_starts(characters)
+        repeated[offsets[:-1, None] - np.arange(self.longest)] = False
+        return characters[~repeated], offsets - np.searchsorted(np.flatnonzero(repeated), offsets)
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:

@@ -17,9 +17,9 @@ LABELLED = "doc_id long, text string, lang string"
 
 def test_features_are_the_character_grams_of_each_text_alone():
     texts = ["Abab, É!", None, "x", "😀 a"]
-    folded = ["abab  é ", "", "x", "  a"]
+    folded = [" abab é ", " ", " x ", " a "]
     for text, (_, counts) in zip(folded, CharacterGrams(bits=24).counts(pa.array(texts)), strict=True):
-        grams = Counter(f" {text}  "[at : at + n] for at in range(len(text) + 1) for n in (1, 2, 3))
+        grams = Counter(f"{text}  "[at : at + n] for at in range(len(text)) for n in (1, 2, 3))
         assert sorted(counts) == sorted(grams.values())
 
 
