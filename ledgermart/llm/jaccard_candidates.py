@@ -21,7 +21,14 @@ from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import discard, materialize
 
 _SIGNATURES = pa.schema(
-    {"id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "needed": pa.int32(), "keys": pa.list_(pa.int64())}
+    {
+        "id": pa.int64(),
+        "size": pa.int64(),
+        "digest": pa.binary(),
+        "commonness": pa.float32(),
+        "needed": pa.int32(),
+        "keys": pa.list_(pa.int64()),
+    }
 )
 # A shingle is crowded if its counter exceeds twice the usual one by this much. A key of two such is odd.
 _CROWD = 256
@@ -34,7 +41,8 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
 
     The order is rarest first, by document frequencies of the whole corpus hashed into ``counters`` counters.
     A document shares at least ``needed`` keys with any similar one. In a large corpus even rare shingles recur by
-    chance, so a key stands for a pair of them and for a class of sizes.
+    chance, so a key stands for a pair of them and for a class of sizes. The ``commonness`` of its rarest shingles
+    is highest for the original among edited copies.
     """
 
     def counters_of(texts: pa.Array) -> np.ndarray:
@@ -46,10 +54,12 @@ def signatures(documents: DataFrame, width: int, prefixes: PrefixFilter, counter
 
     def sign(shingles: np.ndarray) -> tuple:
         if not len(shingles):
-            return 0, None, 0, []
+            return 0, None, 0, 0, []
         # The level takes the place of a shingle's top byte; that only makes false matches a little more likely.
         ranked = levels.value.take(shingles.view(np.int64) & (counters - 1)).astype(np.uint64) << 56 | shingles >> 8
-        return len(shingles), xxh3_128_digest(shingles), *prefix_keys(np.sort(ranked), prefixes, crowded)
+        ranked.sort()
+        commonness = (ranked[: prefixes.prefix_length(len(ranked))] >> 56).mean()
+        return len(shingles), xxh3_128_digest(shingles), commonness, *prefix_keys(ranked, prefixes, crowded)
 
     def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +79,7 @@ def prefix_keys(ranked: np.ndarray, prefixes: PrefixFilter, crowded: int) -> tup
 
 
 def candidate_groups(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Stored rows (``anchor``, ``id``, ``size``) that put any two similar ``sets`` under one anchor at least.
+    """Stored rows (``anchor``, ``id``, ``size``, ``commonness``) that put any two similar ``sets`` under one anchor.
 
     A document stays a candidate only if it shares enough of its keys. The documents with a key then join the
     group of the one among them with the least hash. Near copies have most keys in common and so mostly the same
@@ -79,12 +89,12 @@ def candidate_groups(signed: DataFrame, sets: DataFrame) -> DataFrame:
     # Most keys occur once and go here. A crowded one would overfill a task, so it is scattered and simply kept.
     counted = postings.selectExpr("*", "count(*) OVER (PARTITION BY key + (key & 1) * 2 * pmod(id, 1048576)) AS n")
     repeated = materialize(counted.where("n > 1 OR key & 1 = 1").drop("n"))
-    sharing = repeated.groupBy("id").count().join(sets.select("id", "size", "needed"), "id")
-    candidates = materialize(sharing.where("count >= needed").select("id", "size"))
+    sharing = repeated.groupBy("id").count().join(sets, "id")
+    candidates = materialize(sharing.where("count >= needed").select("id", "size", "commonness"))
     kept = materialize(lookup(repeated, candidates, ["id"], "inner"))
     leaders = kept.groupBy("key").agg(*columns("min_by(id, xxhash64(id)) AS anchor", "count(*) AS n"))
     anchors = materialize(leaders.where("n > 1").drop("n"))
-    groups = materialize(lookup(kept, anchors, ["key"], "inner").select("anchor", "id", "size").distinct())
+    groups = materialize(lookup(kept, anchors, ["key"], "inner").drop("key").distinct())
     discard(repeated, candidates, kept, anchors)
     return groups
 

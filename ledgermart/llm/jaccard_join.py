@@ -121,7 +121,7 @@ class JaccardJoin:
         signed = materialize(signatures(rows, self.width, self._prefixes, 1 << self.counter_bits))
         sizes = materialize(signed.select("id", "size", "digest"))
         linkable = "id IS NOT NULL AND size > 0"
-        firsts = columns("min(id) AS id", "max(size) AS size", "max(needed) AS needed", "count(*) AS copies")
+        firsts = columns(*(f"min({n}) AS {n}" for n in ("id", "size", "commonness", "needed")), "count(*) AS copies")
         sets = materialize(signed.where(linkable).groupBy("digest").agg(*firsts))
         groups = candidate_groups(signed.where(linkable), sets)
         discard(signed)
@@ -130,20 +130,21 @@ class JaccardJoin:
         copies = lookup(sizes.where(linkable).selectExpr("id AS b", "digest"), copied, ["digest"], "inner")
         weight = f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}) AS weight"
         texts = materialize(_with_ids(rows, "id", groups, "left_semi").distinct())
-        members = groups.selectExpr("anchor", "id", "id AS label", weight)
+        members = groups.selectExpr("anchor", "id", "id AS label", "commonness", weight)
         return _Candidates(sizes, copies.drop("digest"), members, texts)
 
     def _spanning_edges(self, candidates: _Candidates) -> Iterator[DataFrame]:
         """Edges (``a``, ``b``) that connect what the similar pairs connect, at most one per member of a tile.
 
-        First each block is joined within itself and with a few pivots, which all blocks of its group share. That
-        connects a group of close copies in linear time, however large. Only the members left over are then
-        compared with the other blocks.
+        First each block is joined within itself and with the pivots that all blocks of its group share: its likely
+        original and a few members at random. That connects a group of close copies in linear time, however large.
+        Only the members left over are then compared with the other blocks.
         """
         members, texts = candidates.members, candidates.texts
-        sizes = members.groupBy("anchor").agg(*columns("ceil(sum(weight)) AS blocks", "count(*) AS members"))
-        split, found = materialize_measured(sizes.where("blocks > 1"), "count(*) AS groups")
-        pivot = f"(pmod(xxhash64(0, id), members) < {_PIVOTS}) IS TRUE"
+        shape = "ceil(sum(weight)) AS blocks", "count(*) AS members", "max_by(id, commonness) AS original"
+        shapes = members.groupBy("anchor").agg(*columns(*shape)).where("blocks > 1")
+        split, found = materialize_measured(shapes, "count(*) AS groups")
+        pivot = f"(id = original OR pmod(xxhash64(0, id), members) < {_PIVOTS}) IS TRUE"
         blocks = f"if({pivot}, sequence(0, blocks - 1), array(pmod(xxhash64(1, id), blocks)))"
         tiles = counted_lookup(members, split, found["groups"], ["anchor"]).selectExpr(
             *members.columns, f"{pivot} AS pivot", f"explode({blocks}) AS tile"

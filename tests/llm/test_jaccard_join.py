@@ -100,20 +100,36 @@ def test_pairs_exactly_at_the_threshold_link_at_every_size(spark):
     assert_same_rows(found, [(n, n - (n % 4 == 1)) for n in range(len(texts))])
 
 
-def test_a_mass_of_close_copies_is_connected_without_pairing_its_blocks(spark, as_if_large, monkeypatch):
-    memberships, plain_join = [], JaccardJoin._joined
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """For each set of tiles, how many documents it handles."""
+    counts, plain_join = [], JaccardJoin._joined
 
     def counted_join(self, tiles, texts):
-        memberships.append(tiles.count())
+        counts.append(tiles.count())
         return plain_join(self, tiles, texts)
 
     monkeypatch.setattr(JaccardJoin, "_joined", counted_join)
+    return counts
+
+
+def test_a_mass_of_close_copies_is_connected_without_pairing_its_blocks(spark, as_if_large, monkeypatch, tile_rows):
     monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_IDS", 0)
     shared = " ".join(prose(random.Random(5), 60))
     text = f"CASE id % 3 WHEN 0 THEN '{shared}' WHEN 1 THEN '{shared} ' || id ELSE 'only ' || id END AS text"
     found = JaccardJoin().components(spark.range(15_000).selectExpr("id AS doc_id", text)).drop("n_shingles")
     assert_same_rows(found, [(n, n if n % 3 == 2 else 0) for n in range(15_000)])
-    assert sum(memberships) < 15_000
+    assert sum(tile_rows) < 15_000
+
+
+def test_copies_that_resemble_only_their_original_need_no_pairing_either(spark, tile_rows):
+    rng = random.Random(9)
+    original = prose(rng, 150)
+    edits = [(rng.randint(2, 70), rng.randint(80, 147)) for _ in range(4000)]
+    texts = [" ".join(str(n) if at in own else word for at, word in enumerate(original)) for n, own in enumerate(edits)]
+    found = JaccardJoin(3, 0.9).components(documents(spark, [*texts, " ".join(original)]))
+    assert_same_rows(found.select("component_id"), [(0,)] * 4001)
+    assert tile_rows[1] == 0
 
 
 def test_odd_rows(spark):
