@@ -22,6 +22,10 @@ def copy_from_database(warehouse: Warehouse, table: Table, database: Database, s
 
 
 def append_to_database(warehouse: Warehouse, table: Table, database: Database, target: str) -> None:
-    """Append all of ``table`` to the database's table ``target``, which is created if it is missing."""
+    """Append all of ``table`` to the database's table ``target``, which is created if it is missing.
+
+    Columns that only the warehouse keeps, such as a posting's arrival day, are left out.
+    """
     with logged(warehouse, f"append_to_database_{table.name}") as run:
-        run.rows_processed = database.append(target, warehouse.read(table))
+        rows = warehouse.read(table).select(*(field.name for field in table.delivered_fields))
+        run.rows_processed = database.append(target, rows)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.sql import listed
-from ledgermart.sources.scratch import discard, materialize_measured
+from ledgermart.sources.scratch import discard, is_stored, materialize_measured
 
 _KEY_SAMPLE = 0.02
 # Tables and sampled keys below these sizes are too small to be worth splitting.
@@ -47,10 +47,10 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There are at most two per shuffle partition, so they are safe to broadcast. The answer is kept for as long as
     ``rows`` is, so several joins of the same rows sample them once.
     """
-    answers = _busy_keys.setdefault(rows, {})
-    if tuple(keys) not in answers:
-        answers[tuple(keys)] = _sampled_busy_keys(rows, keys)
-    return answers[tuple(keys)]
+    answers, keys = _busy_keys.setdefault(rows, {}), tuple(keys)
+    if keys not in answers or not (answers[keys] is None or is_stored(answers[keys])):
+        answers[keys] = _sampled_busy_keys(rows, keys)
+    return answers[keys]
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from ledgermart.functions.sql import columns
 from ledgermart.sources.files import Files
 
 _folders: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -27,6 +31,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(f"{folder}/data")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
     _folders[stored] = files, folder
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -42,6 +47,23 @@ def discard(*materialized: DataFrame) -> None:
         files.remove(folder)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` came from ``materialize`` and have not been discarded."""
+    return rows in _folders
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Discard what this thread materializes in the block, but for what the block takes off the list."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(token)
+        discard(*filter(is_stored, made))
+
+
 def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict]:
     """``materialize``, also returning named aggregates taken in the same pass."""
     observation = Observation()

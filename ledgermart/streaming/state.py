@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermart.schemas import Table
 from ledgermart.sources.files import Files
+from ledgermart.sources.scratch import scratch_scope
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -26,7 +27,8 @@ class StreamState:
         """Hand each micro-batch to ``apply``. After a stop the last one may come again, with the same rows."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            apply(rows, StreamBatch(self._spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), batch_id))
+            with scratch_scope():
+                apply(rows, StreamBatch(self._spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), batch_id))
 
         return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self._folder}/checkpoint")
 

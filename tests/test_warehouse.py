@@ -10,7 +10,7 @@ from ledgermart.operators.merge import substitute
 from ledgermart.schemas import ACCOUNTS, PRODUCTS, REPORTED_BALANCES, RUN_LOG, Table
 from ledgermart.sources.files import Files
 from ledgermart.sources.run_log import logged
-from ledgermart.sources.scratch import discard, materialize
+from ledgermart.sources.scratch import discard, is_stored, materialize, scratch_scope
 from ledgermart.sources.snapshot import Snapshot
 from ledgermart.sources.warehouse import StreamBatch, Warehouse
 from tests.helpers import assert_same_rows, day, files_of, frame, rows_of, spark_jobs, write_tables
@@ -144,6 +144,13 @@ def test_intermediate_rows_live_in_the_checkpoint_folder_until_discarded(spark):
     assert not any(path.exists() for path in paths)
 
 
+def test_a_scope_discards_what_it_is_not_told_to_keep(spark):
+    with scratch_scope() as made:
+        passing, kept = materialize(spark.range(1)), materialize(spark.range(2))
+        made.remove(kept)
+    assert not is_stored(passing) and kept.count() == 2
+
+
 def test_folders_made_by_others_are_never_removed(spark, tmp_path):
     with pytest.raises(KeyError):
         Files(spark, str(tmp_path)).remove(str(tmp_path))
