@@ -16,7 +16,7 @@ from ledgermart.llm.jaccard_join import JaccardJoin
 from ledgermart.llm.language_id import fit_language_model, has_letter, identify_languages
 from ledgermart.llm.plans import read_table
 from ledgermart.llm.subwords import sample_segmentations
-from ledgermart.sources.scratch import discard, materialize
+from ledgermart.sources.scratch import materialize, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -68,11 +68,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read by the next."""
-    docs, stored = read_table(spark, sf_dir, "documents"), []
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        discard(*stored)
-        stored = [docs]
+        with scratch_scope() as intermediate:
+            intermediate.append(docs)
+            docs = materialize(stage(spark, docs, sf_dir))
+            intermediate.remove(docs)
     return docs
 
 
