@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermart.llm import warc
 from ledgermart.llm.archive_files import INDEX_FOLDER, SUFFIX, WARC_FOLDER, open_archive
-from ledgermart.llm.batches import ship_library
+from ledgermart.llm.batches import prepare_workers
 from ledgermart.llm.zip_directory import STORED, DamagedArchive, read_members
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.sizes import shuffle_partitions
@@ -48,7 +48,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         for some in batched(rows, _INDEX_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=_INDEX)
 
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     return files.select("path").mapInArrow(entries, from_arrow_schema(_INDEX))
 
@@ -69,7 +69,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield _read_stretch(file, [(row["offset"], row["offset"] + row["length"]) for row in near])
 
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ranges = index.selectExpr("archive", "offset", "length", f"offset div {_STRETCH_BYTES} AS stretch")
     # The number is given because Spark would merge partitions by the size of the index, not of the records.
     dealt = ranges.repartition(shuffle_partitions(spark), "archive", "stretch")

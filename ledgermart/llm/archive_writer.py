@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm import warc
 from ledgermart.llm.archive_files import INDEX_FOLDER, SUFFIX, WARC_FOLDER, resolve
-from ledgermart.llm.batches import ship_library, text_slices
+from ledgermart.llm.batches import prepare_workers, text_slices
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.files import Files
 from ledgermart.sources.scratch import discard, materialize
@@ -45,7 +45,7 @@ def write_archives(
     under a hidden name and renames at the end, so a lost or repeated task leaves no partial or second copy.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     files = Files(spark, folder)
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")

@@ -23,14 +23,21 @@ from ledgermart.sources.files import Files
 from ledgermart.sources.scratch import scratch_folder
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that fits the processor's cache.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library even where it is not installed.
+
+    Unless the session has its own limit, Arrow batches also get one that suits long texts: every task holds a
+    batch several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     with _shipping:
         # A library that was itself imported from an archive came with the application.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgermart.llm.batches import ship_library, text_slices
+from ledgermart.llm.batches import prepare_workers, text_slices
 from ledgermart.llm.chat_template import INSTRUCT, INVALID, ChatTemplate, TurnOrder
 from ledgermart.operators.joins import join_null_safe
 from ledgermart.operators.ordering import in_pieces
@@ -37,7 +37,7 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = INSTRUCT) ->
     Turns stream through their task. A conversation too long for one task is cut into pieces. Each piece first
     reports where it would take the machine from every state, which tells the state that the next one starts in.
     """
-    ship_library(conversations.sparkSession)
+    prepare_workers(conversations.sparkSession)
     turns = conversations.selectExpr(
         "string(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )

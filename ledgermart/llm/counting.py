@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgermart.llm.batches import SLICE_BYTES, ship_library, text_slices
+from ledgermart.llm.batches import SLICE_BYTES, prepare_workers, text_slices
 
 _STRIPES = 1024
 _SCHEMA = "stripe long, width long, counts binary"
@@ -36,7 +36,7 @@ def count_cells(
         table = np.zeros(cells, np.int64).reshape(shape)
         yield from _packed(table, _add_stripes(table, batches))
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     stripes = texts.mapInArrow(count, _SCHEMA).repartition("stripe").mapInArrow(add, _SCHEMA)
     total = np.zeros(cells, np.int64)
     _add_stripes(total.reshape(shape), stripes.toArrow().to_batches())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import distinct, offsets_of, owners, ranges, true_runs
-from ledgermart.llm.batches import lists, over_texts, ship_library, structs
+from ledgermart.llm.batches import lists, over_texts, prepare_workers, structs
 from ledgermart.llm.expressions import free_name, replace_spans, with_fields
 from ledgermart.llm.fm_index import FmIndex
 from ledgermart.llm.words import ASCII_NON_ALPHANUMERIC, Words
@@ -52,7 +52,7 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     hits, more = free_name(documents, "hits"), free_name(documents, "more")
 
     def searched(items: pa.Table) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import GOLDEN, offsets_of, run_starts
-from ledgermart.llm.batches import over_texts, ship_library, structs
+from ledgermart.llm.batches import over_texts, prepare_workers, structs
 from ledgermart.llm.counting import count_cells
 from ledgermart.llm.expressions import with_fields
 from ledgermart.llm.ftrl import Example, Ftrl, fit_temperature, softmax
@@ -156,7 +156,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     languages get ``und`` and 0. A tie goes to the language that sorts first. Nothing is shuffled, and the
     broadcast model has at most one weight per feature and language.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     predicted = over_texts(lambda texts: shared.value.predict(texts), "lang_pred string, score double", F.col(text))
     return with_fields(documents, predicted)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.batches import over_texts, ship_library, text_slices
+from ledgermart.llm.batches import over_texts, prepare_workers, text_slices
 from ledgermart.llm.html_blocks import Block, read_blocks
 
 # How many words of certain content make up for one nat of surprise at finding a tag in the main text.
@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html
     def extract(some: pa.Array) -> pa.Array:
         return pa.array(map(weights.main_text, some.to_pylist()), pa.string())
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.withColumn(text, over_texts(extract, "string", F.col(html)))
 
 
@@ -97,7 +97,7 @@ def fit_token_weights(pages: DataFrame, html: str = "html", main_text: str | Non
         if total:
             yield pa.record_batch(dict(token=list(total), inside=list(inside.values()), total=list(total.values())))
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     label = F.col(main_text) if main_text else F.lit(None)
     labelled = pages.select(F.col(html).cast("string").alias("html"), label.cast("string").alias("label"))
     counts = labelled.mapInArrow(count, "token array<string>, inside long, total long").groupBy("token").sum()

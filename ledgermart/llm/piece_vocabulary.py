@@ -38,7 +38,7 @@ class PieceVocabulary:
         states, at = deepest.take(walking), positions.take(walking)
         while len(walking):
             at += 1
-            states = self._children.take(states.astype(np.int32) << 8 | data.take(at))
+            states = self._children.take(states.astype(np.int32) << 8 | data.take(at), mode="clip")
             alive = np.flatnonzero(states)
             walking, states, at = walking.take(alive), states.take(alive), at.take(alive)
             deepest[walking] = states
@@ -99,10 +99,14 @@ def _log_probs(processor: SentencePieceProcessor, ordinary: list[int]) -> np.nda
 
 
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The state after ``256 * state + byte``, and the longest piece on the way to each state."""
-    prefixes = sorted({surface[:n] for surface in pieces for n in range(len(surface) + 1)})
+    """The state after ``256 * state + byte``, and the longest piece on the way to each state.
+
+    Leaves are numbered last and get no row: a look beyond the table's end finds the dead state.
+    """
+    inner = {surface[:n] for surface in pieces for n in range(len(surface))}
+    prefixes = [*sorted(inner), *sorted(pieces.keys() - inner)]
     states = {prefix: state for state, prefix in enumerate(prefixes, _ROOT)}
-    children = np.full(256 * (len(states) + 1), _DEAD, np.min_scalar_type(len(states)))
+    children = np.full(256 * (len(inner) + 1) + 1, _DEAD, np.min_scalar_type(len(states)))
     longest = np.full(len(states) + 1, _NO_PIECE, np.int32)
     for prefix in prefixes[1:]:
         parent = states[prefix[:-1]]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
-from ledgermart.llm.batches import lists, over_texts, ship_library, structs, utf8
+from ledgermart.llm.batches import lists, over_texts, prepare_workers, structs, utf8
 from ledgermart.llm.lattice import Lattice
 from ledgermart.llm.piece_vocabulary import PieceVocabulary, load_vocabulary
 from ledgermart.sources.files import Files
@@ -31,7 +31,6 @@ from ledgermart.sources.files import Files
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SAMPLES = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double, decodes_back: boolean>>"
-_BATCH_BYTES = 1 << 20
 # Branches this far below their parent's log-probability together hold less of it than a double can tell from none.
 _HORIZON = 40.0
 
@@ -63,7 +62,7 @@ def sample_segmentations(
         return _sample_batch(texts, seeds.to_numpy().view(np.uint64), load_vocabulary(model.value), samples, alpha)
 
     row_seed = F.xxhash64(F.lit(seed), F.col(key))
-    return documents.withColumn("segmentations", over_texts(sample, _SAMPLES, F.col(text), row_seed, size=_BATCH_BYTES))
+    return documents.withColumn("segmentations", over_texts(sample, _SAMPLES, F.col(text), row_seed))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -84,7 +83,7 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None, ids: str = "id
 def _shared_model(spark: SparkSession, path: str | None) -> Broadcast[bytes]:
     """The model file, whose size depends on the vocabulary alone."""
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Files(spark, path).read_bytes(path))
 
 
