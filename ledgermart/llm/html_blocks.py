@@ -35,12 +35,12 @@ _FURNITURE_WORDS = _names(
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot "
     "footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
     "promo related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget"
+    "topbar"
 )
 # Class names that start like these describe a page or its topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING = ("category-", "has-", "no-", "tag-", "with-", "without-")
-# Furniture that pages leave open, or wrap around everything; an article inside is still the article.
-_WRAPPERS = _names("form header nav")
+# Furniture with less text of its own than this is never taken for a wrapper around the story.
+_LEAST_STORY_CHARS = 200
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -52,11 +52,20 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z][a-z]++|(?<![A-Za-z])[a-z]++|[A-Z]++)(?![0-9][0-9a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9]{9})")
 
 
+@dataclass(eq=False, slots=True)
+class Furniture:
+    """An element whose text is left out: where its tag starts, the furniture around it, and its own text's length."""
+
+    position: int
+    outer: Furniture | None
+    length: int = 0
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, with what it inherits from those around it."""
@@ -68,8 +77,7 @@ class Element:
     article: Element | None = None
     in_main: bool = False
     in_link: bool = False
-    wrapped: bool = False
-    furniture: bool = False
+    furniture: Furniture | None = None
 
 
 @dataclass(slots=True)
@@ -98,46 +106,66 @@ def read_blocks(page: str) -> list[Block]:
 
     Scripts, styles, comments and hidden elements have no text. Neither has furniture: navigation, headers,
     footers, forms and whatever is named as an advert, notice or reader comment. Each counts as a single tag.
+    But furniture with a headline and more text than the rest of the page only wraps the story, and is read.
     """
-    reader, at = _Reader(), 0
-    while markup := _MARKUP.search(page, at):
-        if markup.start() > at:
-            reader.add_text(page[at : markup.start()])
-        at = markup.end()
-        closing, name, attributes = markup.groups()
-        if not name:
-            continue
-        name = name.lower()
-        if closing:
-            reader.close(name)
-        elif name not in _RAW_TEXT:
-            reader.open(name, attributes)
-        elif not attributes.endswith("/"):
-            at = _RAW_TEXT_END[name].search(page, at).end()
-    reader.add_text(page[at:])
-    reader.end_block()
-    return reader.blocks
+    reader = _Reader(page, wrappers=set())
+    fullest = max(reader.with_headline, key=lambda furniture: furniture.length, default=None)
+    if not fullest or fullest.length < max(_LEAST_STORY_CHARS, sum(len(block.text) for block in reader.blocks)):
+        return reader.blocks
+    wrappers = set()
+    while fullest:
+        wrappers.add(fullest.position)
+        fullest = fullest.outer
+    return _Reader(page, wrappers).blocks
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """One pass over a page. The tags that start at the positions in ``wrappers`` are not furniture."""
+
+    def __init__(self, page: str, wrappers: set[int]) -> None:
         root = Element("")
         root.container = root
         self.blocks: list[Block] = []
+        self.with_headline: list[Furniture] = []
+        self._wrappers = wrappers
         self._top = root
         self._open: Counter[str] = Counter()
         self._block: Block | None = None
         self._pieces: list[str] = []
         self._tags: list[str] = []
-
-    def open(self, name: str, attributes: str) -> None:
+        self._read(page)
+
+    def _read(self, page: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(page, at):
+            if markup.start() > at:
+                self._add_text(page[at : markup.start()])
+            at = markup.end()
+            closing, name, attributes = markup.groups()
+            if not name:
+                continue
+            name = name.lower()
+            if closing:
+                self._close_tag(name)
+            elif name not in _RAW_TEXT:
+                self._open_tag(name, attributes, markup.start())
+            elif not attributes.endswith("/"):
+                at = _RAW_TEXT_END[name].search(page, at).end()
+        self._add_text(page[at:])
+        self._end_block()
+
+    def _open_tag(self, name: str, attributes: str, position: int) -> None:
         self._close_implied(name)
         parent = self._top
         look, landmark, furniture = _describe(name, attributes)
         element = Element(name, look, parent, parent.container, parent.article, parent.in_main)
         element.in_link = name == "a" or parent.in_link
-        element.wrapped = name in _WRAPPERS or (parent.wrapped and not landmark)
-        element.furniture = (furniture and name not in _WRAPPERS) or (parent.furniture and landmark != "main")
+        if furniture and position not in self._wrappers:
+            element.furniture = Furniture(position, parent.furniture)
+        elif landmark != "main":
+            element.furniture = parent.furniture
+        if name == "h1" and parent.furniture:
+            self.with_headline.append(parent.furniture)
         if name in _CONTAINERS:
             element.container = element
         if landmark == "main":
@@ -149,7 +177,7 @@ class _Reader:
             self._top = element
             self._open[name] += 1
 
-    def close(self, name: str) -> None:
+    def _close_tag(self, name: str) -> None:
         element = self._top
         if self._open[name]:
             while element.name != name:
@@ -159,9 +187,10 @@ class _Reader:
             self._top = element.parent
         self._add_tag(name, name, element)
 
-    def add_text(self, text: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._top
-        if element.furniture or element.wrapped:
+        if element.furniture:
+            element.furniture.length += len(text.strip())
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
@@ -173,7 +202,7 @@ class _Reader:
         if element.in_link:
             self._block.link_words += len(text.split())
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if block := self._block:
             words = "".join(self._pieces).split()
             block.text, block.words, block.link_words = " ".join(words), len(words), min(block.link_words, len(words))
@@ -181,18 +210,18 @@ class _Reader:
             self._block, self._pieces = None, []
 
     def _add_tag(self, name: str, label: str, within: Element) -> None:
-        if within.furniture or within.wrapped:
+        if within.furniture:
             return
         if name in _PARAGRAPHS or name in _CONTAINERS:
-            self.end_block()
+            self._end_block()
         (self._block.inner if self._block else self._tags).append(label)
 
     def _close_implied(self, name: str) -> None:
         """Close the elements whose end tag may be left out before ``name``."""
         while name in _ENDED_BY.get(self._top.name, ()):
-            self.close(self._top.name)
+            self._close_tag(self._top.name)
         if self._open["p"] and name in _ENDED_BY["p"]:
-            self.close("p")
+            self._close_tag("p")
 
 
 def _describe(name: str, attributes: str) -> tuple[str, str, bool]:

@@ -126,14 +126,15 @@ def _assumed_share(token: Token) -> float:
 
 
 def _zones(blocks: Sequence[Block]) -> list[str]:
-    """Whether each block is in the page's main landmark. Several small articles are teasers, not a landmark."""
+    """Whether each block is in the page's main landmark. A small article with rivals is a teaser, not a landmark."""
     articles = Counter()
     for block in blocks:
         articles[block.element.article] += block.words
     words = articles.total()
     del articles[None]
     largest = max(articles, key=articles.get, default=None)
-    if largest and (len(articles) == 1 or 3 * articles[largest] > words):
+    headline_elsewhere = any(block.element.name == "h1" and not block.element.article for block in blocks)
+    if largest and ((len(articles) == 1 and not headline_elsewhere) or 3 * articles[largest] > words):
         marked = [block.element.article is largest for block in blocks]
     else:
         marked = [block.element.in_main for block in blocks]

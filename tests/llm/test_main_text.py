@@ -28,6 +28,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY.format('')}<tr><td><a href=/>Home</a> | <a href=/>Contact</a></table>",
     "boxed_lines": f"{LINKS}<div>" + "".join(f"<div class=t>{t}</div>" for t in ("Title", FIRST, SECOND, "End.")),
     "wrapped_in_a_form": f"<form><div>Log in</div><main>{STORY.format('<input><button>Go</button>')}</main></form>",
+    "wrappers": f'<form><div class="layout sidebar-left"><div class=c4ad1f>{STORY.format(ADVERT)}</div>{ADVERT}',
+    "one_teaser": f"<div>{STORY.format('')}</div><article><a href=/>Another story</a></article>",
     "sections": f"{LINKS}<section><h2>Title</h2><p>{FIRST}</section><section><h2>{SECOND}</h2><p>End.</section>",
     "teasers": f"<div>{STORY.format('')}</div>" + "<article><h2><a href=/>Another story</a></h2></article>" * 3,
 }
