@@ -87,7 +87,7 @@ def candidate_groups(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """
     postings = signed.selectExpr("id", "explode(keys) AS key")
     # Most keys occur once and go here. A crowded one would overfill a task, so it is scattered and simply kept.
-    counted = postings.selectExpr("*", "count(*) OVER (PARTITION BY key + (key & 1) * 2 * pmod(id, 1048576)) AS n")
+    counted = postings.selectExpr("*", "count(*) OVER (PARTITION BY key ^ shiftleft((key & 1) * id, 1)) AS n")
     repeated = materialize(counted.where("n > 1 OR key & 1 = 1").drop("n"))
     sharing = repeated.groupBy("id").count().join(sets, "id")
     candidates = materialize(sharing.where("count >= needed").select("id", "size", "commonness"))

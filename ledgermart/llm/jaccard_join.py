@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermart.functions.sql import columns
+from ledgermart.llm.batches import over_texts
 from ledgermart.llm.expressions import free_name
 from ledgermart.llm.jaccard_candidates import candidate_groups, signatures
 from ledgermart.llm.prefix_filter import PrefixFilter
@@ -93,9 +94,9 @@ class JaccardJoin:
             return pa.Table.from_batches(parts, _LINKS).combine_chunks()
 
         found = self._candidates(documents, key, text)
-        tiles = _stray_tiles(found.members).join(found.texts, "id").groupBy("anchor", "tile")
-        copies = found.copies.where("a <> b").selectExpr("a", "b", "1D AS similarity")
-        return tiles.applyInArrow(link_tile, from_arrow_schema(_LINKS)).union(copies).distinct()
+        tiles = _stray_tiles(self._linkable(found.members, found.texts)).join(found.texts, "id")
+        similar = tiles.groupBy("anchor", "tile").applyInArrow(link_tile, from_arrow_schema(_LINKS))
+        return similar.union(found.copies.where("a <> b").selectExpr("a", "b", "1D")).distinct()
 
     def deduplicate(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row of each component, the one with the least key, and all rows without a key. Columns are kept.
@@ -128,9 +129,9 @@ class JaccardJoin:
 
         copied = sets.where("copies > 1").selectExpr("digest", "id AS a")
         copies = lookup(sizes.where(linkable).selectExpr("id AS b", "digest"), copied, ["digest"], "inner")
-        weight = f"greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}) AS weight"
+        weight = f"least(greatest(size / {self.block_shingles}, 1 / {_BLOCK_DOCUMENTS}), 0.5) AS weight"
         texts = materialize(_with_ids(rows, "id", groups, "left_semi").distinct())
-        members = groups.selectExpr("anchor", "id", "id AS label", "commonness", weight)
+        members = groups.selectExpr("*", "id AS label", weight)
         return _Candidates(sizes, copies.drop("digest"), members, texts)
 
     def _spanning_edges(self, candidates: _Candidates) -> Iterator[DataFrame]:
@@ -144,7 +145,7 @@ class JaccardJoin:
         shape = "ceil(sum(weight)) AS blocks", "count(*) AS members", "max_by(id, commonness) AS original"
         shapes = members.groupBy("anchor").agg(*columns(*shape)).where("blocks > 1")
         split, found = materialize_measured(shapes, "count(*) AS groups")
-        pivot = f"(id = original OR pmod(xxhash64(0, id), members) < {_PIVOTS}) IS TRUE"
+        pivot = f"(id = original OR pmod(xxhash64(0, id), members) < least({_PIVOTS}, members DIV blocks)) IS TRUE"
         blocks = f"if({pivot}, sequence(0, blocks - 1), array(pmod(xxhash64(1, id), blocks)))"
         tiles = counted_lookup(members, split, found["groups"], ["anchor"]).selectExpr(
             *members.columns, f"{pivot} AS pivot", f"explode({blocks}) AS tile"
@@ -152,8 +153,30 @@ class JaccardJoin:
         joined = materialize(self._joined(tiles, texts))
         yield joined.selectExpr("id AS a", "label AS b")
         if found["groups"]:
-            strays = _stray_tiles(joined.where("tile IS NOT NULL").select(*members.columns))
-            yield self._joined(strays, texts).selectExpr("id AS a", "label AS b")
+            in_blocks = self._linkable(joined.where("tile IS NOT NULL").select(*members.columns), texts)
+            yield self._joined(_stray_tiles(in_blocks), texts).selectExpr("id AS a", "label AS b")
+
+    def _linkable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """``members`` without those that have too many shingles of their ``own`` to resemble any in their group.
+
+        That spares pairing a mass of documents which share a long passage and nothing else.
+        """
+
+        def shingle(some: pa.Array) -> pa.Array:
+            return pa.array([shingles.view(np.int64) for shingles in shingle_sets(some, self.width)])
+
+        texts = _with_ids(texts, "id", members, "left_semi")
+        held = texts.select("id", over_texts(shingle, "array<long>", F.col("text")).alias("shingles"))
+        holders = held.selectExpr("id", "explode(shingles)").groupBy("col").agg(*columns("min(id) id", "count(*) n"))
+        marks = union_all([holders.where("n = 1").select("id", "n"), texts.select("id")])
+        # An id with several texts is never ruled out.
+        own = marks.groupBy("id").agg(*columns("if(count_if(n IS NULL) = 1, count(n), 0) AS own"))
+        counted = materialize(members.join(own, "id").distinct())
+        fewest = counted.groupBy("anchor").agg(F.min("own").alias("fewest"))
+        fewest, found = materialize_measured(fewest, "count(*) AS groups")
+        ratio = self._prefixes.threshold
+        possible = f"{ratio.denominator} * (size - own) >= {ratio.numerator} * (size + fewest)"
+        return counted_lookup(counted, fewest, found["groups"], ["anchor"]).where(possible).select(*members.columns)
 
     def _joined(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """``tiles`` with one ``label`` for all that is connected within a tile: a pivot's, if there is one."""
@@ -172,7 +195,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
     weights = members.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"))
     shape = "max_by(label, weight) AS core", "ceil(sum(weight) - max(weight)) AS strays", "ceil(max(weight)) AS cores"
     shapes, found = materialize_measured(weights.groupBy("anchor").agg(*columns(*shape)), "count(*) AS groups")
-    placed = counted_lookup(members.distinct(), shapes.where("strays > 0"), found["groups"], ["anchor"], "inner")
+    placed = counted_lookup(members, shapes.where("strays > 0"), found["groups"], ["anchor"], "inner")
     return placed.selectExpr(
         "*",
         "if(label = core, strays + pmod(xxhash64(2, id), cores), pmod(xxhash64(2, id), strays)) AS own",

@@ -132,6 +132,14 @@ def test_copies_that_resemble_only_their_original_need_no_pairing_either(spark,
     assert tile_rows[1] == 0
 
 
+def test_documents_that_only_share_a_long_passage_are_not_paired(spark, tile_rows):
+    rng = random.Random(10)
+    passage = prose(rng, 200)
+    texts = [" ".join(passage + prose(rng, rng.randint(30, 100))) for _ in range(4000)]
+    assert JaccardJoin().components(documents(spark, texts)).where("doc_id <> component_id").isEmpty()
+    assert tile_rows[1] == 0
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(6), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two WORDS"), (5, "two\twords"), (6, "É"), (7, "é"), (None, "é")]
