@@ -31,6 +31,8 @@ from ledgermart.sources.files import Files
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SAMPLES = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double, decodes_back: boolean>>"
+# The more text shares a lattice, the more of its words repeat.
+_SLICE_BYTES = 1 << 19
 # Branches this far below their parent's log-probability together hold less of it than a double can tell from none.
 _HORIZON = 40.0
 
@@ -62,7 +64,7 @@ def sample_segmentations(
         return _sample_batch(texts, seeds.to_numpy().view(np.uint64), load_vocabulary(model.value), samples, alpha)
 
     row_seed = F.xxhash64(F.lit(seed), F.col(key))
-    return documents.withColumn("segmentations", over_texts(sample, _SAMPLES, F.col(text), row_seed))
+    return documents.withColumn("segmentations", over_texts(sample, _SAMPLES, F.col(text), row_seed, size=_SLICE_BYTES))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
