@@ -25,6 +25,8 @@ _HITS = """struct<
     spans: array<struct<first_word: int, end_word: int, start: int, end: int>>
 >"""
 _END_OF_SHARD, _END_OF_TEXT, _FIRST_WORD = range(3)
+# All runs are skimmed side by side, so a long item is cut into many.
+_RUN_WINDOWS = 32
 
 
 def find_contamination(
@@ -47,7 +49,8 @@ def find_contamination(
       (``start``, ``end``), with exclusive ends.
 
     Documents are never shuffled: each task builds an FM-index per ``shard_bytes`` of its texts and searches
-    all windows in it. The benchmark is broadcast in blocks of about ``block_bytes``, one pass per block.
+    the windows in it, skipping those that an earlier search has proved absent. The benchmark is broadcast in blocks
+    of about ``block_bytes``, one pass per block.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -77,10 +80,15 @@ def remove_contamination(marked: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class _Windows:
-    """Window ``n`` is ``lengths[n]`` of the ``words`` up to ``ends[n]``, from the item ``item_ids[items[n]]``."""
+    """Runs of windows, each one word further into ``words`` than the one before.
+
+    Run ``n`` has ``counts[n]`` windows of ``lengths[n]`` words from the item ``item_ids[items[n]]``, and the first
+    of them reaches up to ``ends[n]``.
+    """
 
     words: pa.DictionaryArray
     ends: np.ndarray
+    counts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
@@ -90,12 +98,29 @@ class _Windows:
         words = Words.split(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
         sizes = np.diff(words.offsets)
         lengths = np.minimum(sizes, window)
-        counts = np.where(sizes > 0, sizes - lengths + 1, 0)
+        runs = np.where(sizes > 0, (sizes - lengths) // _RUN_WINDOWS + 1, 0)
+        ends = (words.offsets[:-1] + lengths).repeat(runs) + ranges(0, runs) * _RUN_WINDOWS
+        counts = np.minimum(words.offsets[1:].repeat(runs) - ends + 1, _RUN_WINDOWS)
         item_ids = pc.unique(items["item_id"]).drop_null().sort()
         numbers = pc.index_in(items["item_id"], item_ids).fill_null(-1).to_numpy()
-        ends = ranges(words.offsets[:-1] + lengths, counts)
         encoded = pa.array(words.hashes()).dictionary_encode()
-        return cls(encoded, ends, lengths.repeat(counts), numbers.repeat(counts), item_ids)
+        return cls(encoded, ends, counts, lengths.repeat(runs), numbers.repeat(runs), item_ids)
+
+    def possible_in(self, index: FmIndex, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run and the end of each window, from the first of its run that occurs in ``index`` on.
+
+        A backward search mostly fails within a few words. The following windows that hold those words cannot occur
+        either, so the next search is that of the first window without them.
+        """
+        ends, limits = self.ends.copy(), self.ends + self.counts
+        skimming = np.arange(len(ends))
+        while len(skimming):
+            lengths = self.lengths[skimming]
+            absent = lengths - index.search(symbols, ends[skimming], lengths).matched
+            ends[skimming] += absent
+            skimming = skimming[(absent > 0) & (ends[skimming] < limits[skimming])]
+        left = np.maximum(limits - ends, 0)
+        return owners(left), ranges(ends, left)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -113,20 +138,23 @@ def _search_shard(texts: pa.Array, windows: _Windows) -> pa.StructArray:
     index = FmIndex(np.append(symbols, np.int32(_END_OF_SHARD)))
 
     known = pc.add(pc.index_in(windows.words.dictionary, encoded.dictionary), _FIRST_WORD).fill_null(-1)
-    rows, counts = index.search(known.take(windows.words.indices).to_numpy(), windows.ends, windows.lengths)
+    wanted = known.take(windows.words.indices).to_numpy()
+    runs, ends = windows.possible_in(index, wanted)
+    lengths = windows.lengths[runs]
+    rows, counts, _ = index.search(wanted, ends, lengths)
     found = np.flatnonzero(counts)
     # Windows with the same words have the same rows, so each such phrase is located once.
-    _, firsts, phrase_of = np.unique(rows[found] << 32 | windows.lengths[found], return_index=True, return_inverse=True)
+    _, firsts, phrase_of = np.unique(rows[found] << 32 | lengths[found], return_index=True, return_inverse=True)
     phrases = found[firsts]
     positions, phrase_at = index.locate(ranges(rows[phrases], counts[phrases])), owners(counts[phrases])
 
     text_starts = words.offsets + np.arange(len(words.offsets))
     text_at = np.searchsorted(text_starts, positions, side="right") - 1
-    text_of, items = _items_by_text(text_at, phrase_at, phrase_of, windows.items[found])
+    text_of, items = _items_by_text(text_at, phrase_at, phrase_of, windows.items[runs[found]])
     return structs(
         n_words=np.diff(words.offsets),
         item_ids=lists(np.bincount(text_of, minlength=len(texts)), windows.item_ids.take(items)),
-        spans=_merged_spans(words, text_starts, positions, windows.lengths[phrases][phrase_at]),
+        spans=_merged_spans(words, text_starts, positions, lengths[phrases][phrase_at]),
     )
 
 

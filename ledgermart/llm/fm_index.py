@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from ledgermart.llm.arrays import offsets_of, run_starts
 
 
+class Matches(NamedTuple):
+    """For each phrase, its first row, its number of occurrences, and the length of its longest ending that occurs."""
+
+    rows: np.ndarray
+    counts: np.ndarray
+    matched: np.ndarray
+
+
 class FmIndex:
     """Counts and locates phrases in ``symbols``, which are small integers and end with the only 0.
 
@@ -21,22 +31,26 @@ class FmIndex:
         sampled = suffixes % sample_rate == 0
         self._sampled, self._samples = RankedBits(sampled), suffixes[sampled]
 
-    def search(self, phrases: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first row and the number of occurrences of each ``phrases[end - length:end]``, by backward search.
+    def search(self, phrases: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> Matches:
+        """Look for each non-empty ``phrases[end - length:end]`` by backward search.
 
         A negative symbol stands for one that the shard lacks.
         """
-        rows = np.tile([[0], [self._first_row[-1]]], len(ends))
-        unfinished, matched = np.arange(len(ends)), 0
+        rows, matched = np.zeros((2, len(ends)), np.int64), np.zeros(len(ends), np.int64)
+        unfinished, step = np.arange(len(ends)), 0
         while len(unfinished):
-            matched += 1
-            symbols = phrases[ends[unfinished] - matched]
-            rows[:, unfinished[symbols < 0]] = 0
+            step += 1
+            symbols = phrases[ends[unfinished] - step]
             unfinished, symbols = unfinished[symbols >= 0], symbols[symbols >= 0]
-            narrowed = self._first_row[symbols] + self._transform.rank(symbols, rows[:, unfinished])
+            if step == 1:
+                narrowed = self._first_row.take([symbols, symbols + 1])
+            else:
+                narrowed = self._first_row[symbols] + self._transform.rank(symbols, rows.take(unfinished, axis=1))
             rows[:, unfinished] = narrowed
-            unfinished = unfinished[(narrowed[0] < narrowed[1]) & (lengths[unfinished] > matched)]
-        return rows[0], rows[1] - rows[0]
+            unfinished = unfinished[narrowed[0] < narrowed[1]]
+            matched[unfinished] = step
+            unfinished = unfinished[lengths[unfinished] > step]
+        return Matches(rows[0], np.where(matched == lengths, rows[1] - rows[0], 0), matched)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """The position of each row's suffix, found by stepping back to a sampled one."""

@@ -15,7 +15,7 @@ from ledgermart.llm import plans
 from ledgermart.llm.decontamination import find_contamination, remove_contamination
 from ledgermart.llm.fm_index import FmIndex, suffix_array
 from tests.helpers import assert_same_rows, plan_of
-from tests.llm.helpers import DOCUMENTS, by_id, documents, sample_rows
+from tests.llm.helpers import DOCUMENTS, by_id, documents, prose, sample_rows
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 ITEMS = "item_id long, text string"
@@ -57,9 +57,10 @@ def test_suffix_array(symbols):
 def test_the_index_locates_every_occurrence(symbols, phrase, sample_rate):
     index = FmIndex(np.array([*symbols, 0]), sample_rate)
     known, length = np.array([symbol if symbol in symbols else -1 for symbol in phrase]), np.array([len(phrase)])
-    [row], [count] = index.search(known, length, length)
+    [row], [count], [matched] = index.search(known, length, length)
     expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(row, row + count))) == expected
+    assert matched == sum(bytes(phrase[at:]) in bytes(symbols) for at in range(len(phrase)))
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 150}], ids=["whole", "in_blocks"])
@@ -76,6 +77,17 @@ def test_random_texts_with_many_overlapping_hits(spark, sizes):
     assert found(marked) == [plain_hits(text, items, window=3) for text in texts]
 
 
+@pytest.mark.parametrize("window", [1, 4, 10])
+def test_skipping_misses_no_window_at_any_place_of_a_long_item(spark, window):
+    rng, items, texts = random.Random(3), [], []
+    for at in range(100):
+        words, near_miss = prose(rng, 99 + window), rng.randrange(100)
+        items.append((at, " ".join(words)))
+        texts.append(" ".join([*words[near_miss : near_miss + window - 1], "and", *words[at : at + window]]))
+    marked = find_contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS), window=window)
+    assert found(marked) == [plain_hits(text, items, window) for text in texts]
+
+
 def test_a_window_never_spans_two_documents(spark):
     halves = documents(spark, ["one two", "three four"]).coalesce(1)
     assert found(find_contamination(halves, spark.createDataFrame([(1, "two three")], ITEMS))) == [(2, 0, [], [])] * 2
