@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,14 @@ class PieceVocabulary:
     choices: np.ndarray
     n_choices: np.ndarray
     _byte_pieces: np.ndarray
+    _byte_pairs: np.ndarray
     _children: np.ndarray
     _longest_at: np.ndarray
 
+    def always_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes of ``data``, whether no piece holds them side by side."""
+        return ~self._byte_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def longest_pieces(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The longest piece at each position of ``data``, which ends in a byte that UTF-8 never uses."""
         deepest = self._children.take(data.take(positions) + np.int32(_ROOT << 8))
@@ -57,7 +62,7 @@ class PieceVocabulary:
 
 @lru_cache(maxsize=2)
 def load_vocabulary(model: bytes) -> PieceVocabulary:
-    """Read a lossless model: one with byte fallback that only adds a space in front and keeps pieces within words.
+    """Read a lossless model: one with byte fallback that changes a text only by adding a space in front.
 
     A unigram model's scores are log-probabilities already. A BPE model's are merge ranks, so its pieces get
     probabilities by Zipf's law from their order.
@@ -69,8 +74,8 @@ def load_vocabulary(model: bytes) -> PieceVocabulary:
     ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in kinds)]
     pieces = {processor.id_to_piece(piece).replace(_SPACE_MARK, " ").encode(): piece for piece in ordinary}
     keeps_text = processor.normalize(_PROBE) == f" {_PROBE}".replace(" ", _SPACE_MARK)
-    if not keeps_text or len(set(byte_pieces)) < 256 or any(re.search(b"[^ ] ", surface) for surface in pieces):
-        raise ValueError("the model must have byte fallback, no normalisation and no pieces that span words")
+    if not keeps_text or len(set(byte_pieces)) < 256:
+        raise ValueError("the model must have byte fallback and no normalisation")
 
     surfaces, fitting = [b""] * len(ids), [[piece] for piece in ids]
     for byte, piece in enumerate(byte_pieces):
@@ -84,8 +89,8 @@ def load_vocabulary(model: bytes) -> PieceVocabulary:
     choices = np.zeros((len(ids), n_choices.max()), np.int32)
     choices[np.arange(choices.shape[1]) < n_choices[:, None]] = np.concatenate(fitting)
     lengths = np.array([len(surface) for surface in surfaces], np.int32)
-    log_probs = _log_probs(processor, ordinary)
-    return PieceVocabulary(pa.array(surfaces), lengths, log_probs, choices, n_choices, byte_pieces, *_trie(pieces))
+    lookups = byte_pieces, _byte_pairs(pieces), *_trie(pieces)
+    return PieceVocabulary(pa.array(surfaces), lengths, _log_probs(processor, ordinary), choices, n_choices, *lookups)
 
 
 def _log_probs(processor: SentencePieceProcessor, ordinary: list[int]) -> np.ndarray:
@@ -98,6 +103,13 @@ def _log_probs(processor: SentencePieceProcessor, ordinary: list[int]) -> np.nda
     return log_probs
 
 
+def _byte_pairs(pieces: dict[bytes, int]) -> np.ndarray:
+    """Whether any piece holds the bytes ``256 * first + second``."""
+    held = np.zeros(1 << 16, bool)
+    held[[first << 8 | second for surface in pieces for first, second in pairwise(surface)]] = True
+    return held
+
+
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """The state after ``256 * state + byte``, and the longest piece on the way to each state.
 

@@ -100,7 +100,7 @@ def _sample_batch(
     texts: pa.Array, seeds: np.ndarray, vocabulary: PieceVocabulary, samples: int, alpha: float
 ) -> pa.ListArray:
     """No piece spans words, so a text's lattice is a chain of word lattices, and equal words share one."""
-    words, n_words = _split(texts)
+    words, n_words = _split(texts, vocabulary)
     lattice, first_word = Lattice(words.dictionary, vocabulary, alpha), offsets_of(n_words)
     starts = lattice.starts.take(words.indices.to_numpy())
     word_seeds = mix(seeds.repeat(n_words) + ranges(0, n_words).view(np.uint64) * GOLDEN)
@@ -119,13 +119,15 @@ def _sample_batch(
     return lists(counts, structs(ids=ids, **scores, decodes_back=same))
 
 
-def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and how many each text has. A text gets a space in front."""
+def _split(texts: pa.Array, vocabulary: PieceVocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words and how many each text has. A text gets a space in front.
+
+    A word ends wherever no piece can go on, so words are short even in scripts that are written without spaces.
+    """
     spaced = [b" " + text if text else b"" for text in utf8(texts)]
     data, text_starts = b"".join(spaced), offsets_of([len(text) for text in spaced])
-    spaces = np.frombuffer(data, np.uint8) == ord(" ")
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = spaces[1:] & ~spaces[:-1]
+    begins[1:-1] = vocabulary.always_cuts(np.frombuffer(data, np.uint8))
     begins[text_starts] = True
     offsets = np.flatnonzero(begins).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -5,10 +5,11 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from ledgermart.llm import plans
+from ledgermart.llm import plans, subwords
 from ledgermart.llm.piece_vocabulary import load_vocabulary
 from ledgermart.llm.subwords import DEFAULT_MODEL, decode_pieces, sample_segmentations
 from tests.helpers import assert_same_rows, plan_of
@@ -35,14 +36,20 @@ def distribution(processor, text, alpha):
     return {cut: weight / sum(weights.values()) for cut, weight in weights.items()}
 
 
-def test_asking_for_more_than_exist_enumerates_the_lattice(spark, processor):
-    expected = distribution(processor, "the  cat", alpha=0.5)
-    [row] = sample_segmentations(documents(spark, ["the  cat"]), samples=len(expected) + 5).collect()
+@pytest.mark.parametrize("text", ["the  cat", "in中文the,12cat..."])
+def test_asking_for_more_than_exist_enumerates_the_lattice(spark, processor, text):
+    expected = distribution(processor, text, alpha=0.5)
+    [row] = sample_segmentations(documents(spark, [text]), samples=len(expected) + 5).collect()
     assert len(row.segmentations) == len(expected) > 50
     assert {tuple(cut.ids): math.exp(cut.log_prob) for cut in row.segmentations} == pytest.approx(expected)
     assert {cut.log_inclusion for cut in row.segmentations} == {0.0}
 
 
+def test_text_without_spaces_falls_into_short_words(processor):
+    words, counts = subwords._split(pa.array(["中文" * 1000]), load_vocabulary(processor.serialized_model_proto()))
+    assert words.dictionary.cast(pa.string()).to_pylist() == [" ", "中", "文"] and counts.tolist() == [2001]
+
+
 def test_draws_are_without_replacement_and_inclusion_weights_are_unbiased(spark, processor):
     chances, rows = distribution(processor, "in it", alpha=0.1), 20_000
     copies = spark.range(rows).selectExpr("id AS doc_id", "'in it' AS text")
