@@ -1,5 +1,6 @@
 """Near-duplicate components against comparing all pairs."""
 
+import math
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -122,6 +123,11 @@ def test_a_mass_of_close_copies_is_connected_without_pairing_its_blocks(spark, a
     assert sum(tile_rows) < 15_000
 
 
+def test_groups_of_exact_copies_of_every_size_stay_whole(spark, as_if_large):
+    copies = spark.range(2500).selectExpr("id AS doc_id", "'copy of ' || floor(sqrt(id)) AS text")
+    assert_same_rows(JaccardJoin().components(copies), [(n, 1, math.isqrt(n) ** 2) for n in range(2500)])
+
+
 def test_copies_that_resemble_only_their_original_need_no_pairing_either(spark, tile_rows):
     rng = random.Random(9)
     original = prose(rng, 150)
