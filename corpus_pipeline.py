@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are common in a document's source, and the documents that consist of nothing else."""
+    """Remove the lines that are common in a document's source, and short documents that consist of nothing else."""
     others = F.struct("*").dropFields("text").alias("others")
     cleaned = drop_boilerplate_lines(docs.select("text", "source", others))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

@@ -6,36 +6,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.expressions import free_name, let, with_fields
+from ledgermart.llm.fingerprints import ScaledSketch
 from ledgermart.operators.joins import lookup
-from ledgermart.sources.scratch import materialize
+from ledgermart.sources.scratch import materialize, scratch_scope
 
 # Spark searches maps and arrays linearly, so a host's lines are kept as a map of short arrays.
 _BUCKETS = 256
 _PADDING = " \t\r"
+_ALL_SHINGLES = ScaledSketch(fraction=1, width=5)
+# Two texts with a Jaccard similarity of 0.8 each share at least this much with the other.
+_COPIED_PERCENT = 80
+# A text of this length may be an article that other pages quote in full.
+_LEAST_ARTICLE_CHARS = 500
 
 
 def drop_boilerplate_lines(
     pages: DataFrame, host: Column | str = "source", text: str = "text", max_ratio: float = 0.02, min_pages: int = 5
 ) -> DataFrame:
-    """Remove from each text the lines that are on more than ``max_ratio`` of its host's pages.
+    """Remove from each text the lines that are on more than ``max_ratio`` of its host's different pages.
 
     A line must also be on ``min_pages`` pages, since on a small site every line has a high ratio. Lines end at
     line feeds and are compared by a 64-bit hash, without surrounding spaces, tabs and carriage returns. Blank
-    lines stay. Every row is a page, even a repeated one or one without text, and null is a host like any other.
+    lines stay. Null is a text and a host like any other.
+
+    A repeated article is not boilerplate. So a host's equal texts are one page, and a line must still pass both
+    limits when near copies share one vote: a text with four fifths of its five-word shingles in ``n`` texts counts
+    as 1 / ``n`` of a page. A template is therefore found only if enough pages add over a fifth of their own to it.
+    A text of 500 characters or more that would be left blank stays whole.
 
     All rows and columns come back, with the shortened text (null stays null), its former ``n_lines`` and
     ``n_dropped``. Those two replace columns of the same names. For addresses, pass ``host_of(url)``.
 
-    Only hashes are shuffled for counting, and they are summed in each task first. A host has at most
-    1 / ``max_ratio`` times as many such lines as its average page has lines, so they fit one row. Those rows are
-    broadcast if they are few; otherwise the pages are joined to them with busy hosts salted.
+    Counts are taken of hashes and summed in each task first. Only the texts with a frequent line are shuffled and
+    cut into shingles for them. A host has at most 1 / ``max_ratio`` times as many such lines as its average page has
+    lines, so they fit one row. Those rows are broadcast if they are few; otherwise the pages are joined to them
+    with busy hosts salted.
     """
     keyed = pages.select(F.xxhash64(host).alias("site"), F.struct("*").alias("page"))
-    lines = _frequent_lines(keyed.select("site", F.col("page")[text].alias("text")), max_ratio, min_pages)
-    buckets = lines.groupBy("site", F.pmod("line", _BUCKETS).alias("bucket")).agg(F.collect_list("line").alias("lines"))
-    by_site = buckets.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))))
+    with scratch_scope() as intermediate:
+        texts = keyed.select("site", F.col("page")[text].alias("text"))
+        by_site = _by_site(_boilerplate_lines(texts, max_ratio, min_pages))
+        intermediate.remove(by_site)
     frequent, varying = free_name(pages, "frequent"), ["spark_partition_id()", f"page.`{text}`"]
-    joined = lookup(keyed, materialize(by_site.toDF("site", frequent)), ["site"], spread_by=varying)
+    joined = lookup(keyed, by_site.toDF("site", frequent), ["site"], spread_by=varying)
     cleaned = let(F.split(text, "\n"), lambda all_lines: _without(all_lines, F.col(frequent), text))
     return with_fields(joined.select("page.*", frequent), cleaned).drop(frequent)
 
@@ -50,18 +63,60 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
+def _boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The lines that are frequent among a site's distinct texts, and still so when near copies share one vote."""
+    digest, lines = F.xxhash64("text").alias("digest"), F.split("text", "\n")
+    hashes = F.array_distinct(F.transform(lines, _line_hash)).alias("lines")
+    distinct = materialize(pages.select("site", digest, hashes).distinct())
+    candidates = materialize(_frequent_lines(distinct.withColumn("vote", F.lit(1)), max_ratio, min_pages))
+    if candidates.isEmpty():
+        return candidates
+
+    listed = lookup(pages, _by_site(candidates), ["site"], "inner", spread_by=["spark_partition_id()", "text"])
+    affected = listed.where(F.exists(lines, lambda line: _is_listed(line, F.col("frequent")))).select("site", "text")
+    shingled = materialize(affected.distinct().select("site", digest, _ALL_SHINGLES.of("text").alias("shingles")))
+    # Half of what makes a line frequent, because edits take each shingle from some of the copies.
+    floors = materialize(candidates.select("site", (F.col("total") * max_ratio / 2).alias("floor")).distinct())
+    voters = lookup(distinct, materialize(_near_copies(shingled, floors)), ["site", "digest"])
+    confirmed = _frequent_lines(voters.withColumn("vote", 1 / F.coalesce("copies", F.lit(1))), max_ratio, min_pages)
+    return confirmed.join(candidates, ["site", "line"], "left_semi")
+
+
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    lines = pages.select("site", F.explode_outer(hashes).alias("line")).where(F.col("line") != F.xxhash64(F.lit("")))
-    counts = materialize(lines.groupBy("site", "line").count().where(F.col("count") >= min_pages))
-    totals = materialize(pages.groupBy("site").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
+    # Rounded, so that the order of summing cannot decide a tie.
+    votes = F.round(F.sum("vote"), 6)
+    lines = pages.selectExpr("site", "vote", "explode(lines) AS line").where(F.col("line") != F.xxhash64(F.lit("")))
+    counts = materialize(lines.groupBy("site", "line").agg(votes.alias("count")).where(F.col("count") >= min_pages))
+    totals = materialize(pages.groupBy("site").agg(votes.alias("total")).where(F.col("total") >= min_pages))
     return lookup(counts, totals, ["site"], "inner").where(F.col("count") / F.col("total") > max_ratio)
 
 
+def _near_copies(texts: DataFrame, floors: DataFrame) -> DataFrame:
+    """The texts that nearly all recur in more ``copies`` than their site's ``floor``, themselves included."""
+    shingles = texts.selectExpr("site", "digest", "size(shingles) AS size", "shingles")
+    shingles = shingles.selectExpr("site", "digest", "size", "explode(shingles) AS shingle")
+    shared = materialize(shingles.groupBy("site", "shingle").count().where("count > 1"))
+    common = materialize(lookup(shared, floors, ["site"], "inner", "count > floor").drop("floor"))
+    held = lookup(shingles, common, ["site", "shingle"], "inner").groupBy("site", "digest", "size")
+    copies = F.expr(f"get(sort_array(collect_list(count), false), int(({_COPIED_PERCENT}L * size - 1) DIV 100))")
+    return held.agg(copies.alias("copies")).where("copies IS NOT NULL").drop("size")
+
+
+def _by_site(lines: DataFrame) -> DataFrame:
+    buckets = lines.groupBy("site", F.pmod("line", _BUCKETS).alias("bucket")).agg(F.collect_list("line").alias("lines"))
+    frequent = F.map_from_entries(F.collect_list(F.struct("bucket", "lines")))
+    return materialize(buckets.groupBy("site").agg(frequent.alias("frequent")))
+
+
+def _is_listed(line: Column, frequent: Column) -> Column:
+    listed = let(_line_hash(line), lambda key: F.array_contains(frequent[F.pmod(key, _BUCKETS)], key))
+    return F.coalesce(listed, F.lit(False))
+
+
 def _without(lines: Column, frequent: Column, text: str) -> Column:
-    def stays(line: Column) -> Column:
-        listed = let(_line_hash(line), lambda key: F.array_contains(frequent[F.pmod(key, _BUCKETS)], key))
-        return ~F.coalesce(listed, F.lit(False))
+    def unless_emptied(kept: Column) -> Column:
+        blank = ~F.exists(kept, lambda line: line.rlike(r"\S"))
+        return F.when(blank & (F.length(text) >= _LEAST_ARTICLE_CHARS), lines).otherwise(kept)
 
     def described(kept: Column) -> Column:
         return F.struct(
@@ -70,4 +125,4 @@ def _without(lines: Column, frequent: Column, text: str) -> Column:
             F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("long").alias("n_dropped"),
         )
 
-    return let(F.filter(lines, stays), described)
+    return let(let(F.filter(lines, lambda line: ~_is_listed(line, frequent)), unless_emptied), described)

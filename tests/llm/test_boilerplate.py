@@ -1,11 +1,13 @@
-"""Lines that a site repeats."""
+"""Lines that a site repeats, on pages that are made up for the tests."""
+
+import random
 
 import pyarrow.parquet as pq
 
 from ledgermart.llm import plans, plans_sql
 from ledgermart.llm.boilerplate import drop_boilerplate_lines, host_of
 from tests.helpers import assert_matches_sql, assert_same_rows, largest_share, plan_of
-from tests.llm.helpers import PYTHON_STEP, by_id
+from tests.llm.helpers import PYTHON_STEP, by_id, prose
 
 PAGES = "doc_id long, source string, text string"
 
@@ -51,9 +53,34 @@ def test_a_busy_host_is_spread_over_tasks(spark, as_if_large):
 def test_repeated_rows_and_a_very_long_page(spark, tmp_path):
     long = "\n".join(f"line {n}" for n in range(20_000))
     rows = [*[(1, "a", long)] * 5, (None, "a", f"own\n{long}\nend"), (2, "b", long)]
+    stories = {n: " ".join(prose(random.Random(n), 20_000)) for n in range(3, 8)}
+    rows += [(n, "c", f"{story}\n{long}\nend {n}") for n, story in stories.items()]
     pq.write_table(spark.createDataFrame(rows, PAGES).toArrow(), tmp_path / "documents.parquet")
     cleaned = plans.documents_without_boilerplate(spark, str(tmp_path)).select("doc_id", "text")
-    assert_same_rows(cleaned, [*[(1, "")] * 5, (None, "own\nend"), (2, long)])
+    stripped = [(n, f"{story}\nend {n}") for n, story in stories.items()]
+    assert_same_rows(cleaned, [*[(1, long)] * 5, (None, f"own\n{long}\nend"), (2, long), *stripped])
+
+
+def test_copies_keep_their_article_and_lose_what_the_site_puts_around_it(spark, tmp_path):
+    rng = random.Random(1)
+
+    def text(words):
+        return " ".join(prose(rng, words))
+
+    title, body, footer, terms = text(4), text(100), text(12), text(100)
+    articles = {
+        "exact": ["Short news"] * 30 + [text(50) for _ in range(6)],
+        "near": [f"{title}\n{body} {n}" for n in range(30)] + [text(50) for _ in range(6)],
+        "revised": [f"{story}\n{text(1)}" for story in map(text, [60] * 6) for _ in range(7)],
+    }
+    cases = [(host, f"{article}\n{footer}", article) for host, some in articles.items() for article in some]
+    cases += [("wordy", f"{own}\n{terms}", own) for own in map(text, [100] * 5 + [3] * 20)]
+    cases += [("wordy", terms, terms), ("near", footer, "")]
+    rows = [(n, host, given) for n, (host, given, _) in enumerate(cases)]
+    pq.write_table(spark.createDataFrame(rows, PAGES).toArrow(), tmp_path / "documents.parquet")
+    cleaned = plans.documents_without_boilerplate(spark, str(tmp_path))
+    assert [row.text for row in by_id(cleaned)] == [wanted for _, _, wanted in cases]
+    assert_matches_sql(cleaned, plans_sql.DOCUMENTS_WITHOUT_BOILERPLATE, str(tmp_path))
 
 
 def test_on_the_sample_tables(spark, data_root):

@@ -9,7 +9,7 @@ from ledgermart.llm.plans import read_table
 from ledgermart.llm.subwords import decode_pieces
 from ledgermart.sources.scratch import materialize
 from tests.helpers import assert_same_rows
-from tests.llm.helpers import sample_rows
+from tests.llm.helpers import prose, sample_rows
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,25 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir, planted):
     assert_same_rows(decode_pieces(encoded).drop("ids"), docs.select("doc_id", "text"))
 
 
+def test_large_groups_of_exact_and_near_copies_each_leave_one_whole_document(spark):
+    # The articles and their edits are made up for the test.
+    rng, size = random.Random(5), 120
+
+    def article():
+        return "\n".join(" ".join(prose(rng, words)) for words in (6, 150, 70, 20))
+
+    def edited(text):
+        return text.replace(rng.choice(text.split()), *prose(rng, 1))
+
+    copied, varied = article(), article()
+    texts = [*(article() for _ in range(size)), *[copied] * size, *(edited(varied) for _ in range(size))]
+    rows = [(n, f"{text}\nAll about site {n % 4}", f"site {n % 4}") for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, docs, ""))
+    kept = corpus_pipeline.drop_near_duplicates(spark, stripped, "")
+    assert_same_rows(kept.select("doc_id", "text"), [(n, texts[n]) for n in (*range(size), size, 2 * size)])
+
+
 @pytest.mark.parametrize("rows", [0, 20])
 def test_a_whole_run_without_documents_or_without_labels(spark, sample_dir, tmp_path, rows):
     nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
