@@ -39,6 +39,8 @@ _FURNITURE_WORDS = _names(
 )
 # Class names that start like these describe a page or its topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING = ("category-", "has-", "no-", "tag-", "with-", "without-")
+# Names of the story's own box, as in "entry-content" or "articleBody".
+_STORY_NAME = re.compile(r"(?:article|entry|main|page|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
 # Furniture with less text of its own than this is never taken for a wrapper around the story.
 _LEAST_STORY_CHARS = 200
 
@@ -107,6 +109,8 @@ def read_blocks(page: str) -> list[Block]:
     Scripts, styles, comments and hidden elements have no text. Neither has furniture: navigation, headers,
     footers, forms and whatever is named as an advert, notice or reader comment. Each counts as a single tag.
     But furniture with a headline and more text than the rest of the page only wraps the story, and is read.
+    So are a header within an article or the main landmark, and a box that is also named as the story. Their
+    opening tag is called ``doubtful``, which leaves it to the scores whether their text belongs.
     """
     reader = _Reader(page, wrappers=set())
     fullest = max(reader.with_headline, key=lambda furniture: furniture.length, default=None)
@@ -157,10 +161,10 @@ class _Reader:
     def _open_tag(self, name: str, attributes: str, position: int) -> None:
         self._close_implied(name)
         parent = self._top
-        look, landmark, furniture = _describe(name, attributes)
+        look, landmark, kind = _describe(name, attributes, parent.in_main or parent.article is not None)
         element = Element(name, look, parent, parent.container, parent.article, parent.in_main)
         element.in_link = name == "a" or parent.in_link
-        if furniture and position not in self._wrappers:
+        if kind == "furniture" and position not in self._wrappers:
             element.furniture = Furniture(position, parent.furniture)
         elif landmark != "main":
             element.furniture = parent.furniture
@@ -172,7 +176,7 @@ class _Reader:
             element.in_main = True
         elif landmark and not parent.article:
             element.article = element
-        self._add_tag(name, "furniture" if furniture else name, parent)
+        self._add_tag(name, kind or name, parent)
         if name not in _VOID and not (attributes.endswith(("\"/", "'/", " /")) or attributes == "/"):
             self._top = element
             self._open[name] += 1
@@ -224,25 +228,31 @@ class _Reader:
             self._close_tag("p")
 
 
-def _describe(name: str, attributes: str) -> tuple[str, str, bool]:
-    """An element's class, the landmark that it is (``article``, ``main`` or none), and whether it is furniture."""
-    if not attributes:
-        return "", name if name in ("article", "main") else "", name in _FURNITURE
+def _describe(name: str, attributes: str, in_landmark: bool) -> tuple[str, str, str]:
+    """An element's class, its landmark (``article``, ``main`` or none) and kind (``furniture``, ``doubtful``, none)."""
+    if not attributes and name != "header":
+        return "", name if name in ("article", "main") else "", "furniture" if name in _FURNITURE else ""
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
     look, role = values.get("class", ""), values.get("role", "")
     if name in ("html", "body"):
-        return look, "", False
+        return look, "", ""
     if "main" in (name, role):
-        return look, "main", False
+        return look, "main", ""
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    if hidden or (name in _FURNITURE and not (name == "header" and in_landmark)):
+        return look, "", "furniture"
     # The id of a heading or a paragraph is an anchor named after its subject.
     anchor = values.get("id", "") if name in _CONTAINERS or name in ("ul", "ol") else ""
-    if name in _FURNITURE or hidden or any(map(_names_furniture, f"{look} {anchor} {role}".split())):
-        return look, "", True
-    return look, "article" if "article" in (name, role) or values.get("itemprop") == "articleBody" else "", False
+    names, is_body = f"{look} {anchor} {role}".split(), values.get("itemprop") == "articleBody"
+    hints = frozenset().union(*map(_furniture_words, names))
+    if hints and not (is_body or any(map(_STORY_NAME.fullmatch, names)) or (in_landmark and hints == {"header"})):
+        return look, "", "furniture"
+    landmark = "article" if "article" in (name, role) or is_body else ""
+    return look, landmark, "doubtful" if hints or name == "header" else ""
 
 
 @lru_cache(maxsize=4096)
-def _names_furniture(name: str) -> bool:
-    words = map(str.lower, _NAME_WORD.findall(name))
-    return not any(f"-{prefix}" in f"-{name}" for prefix in _DESCRIBING) and not _FURNITURE_WORDS.isdisjoint(words)
+def _furniture_words(name: str) -> frozenset[str]:
+    if any(f"-{prefix}" in f"-{name}" for prefix in _DESCRIBING):
+        return frozenset()
+    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(name)))

@@ -25,7 +25,8 @@ _MARKED, _OUTSIDE, _UNMARKED = "marked", "outside", "unmarked"
 _ANY_BOUNDARY = (_UNMARKED, "boundary", "any")
 # Other tags share one weight, which bounds the number of weights.
 _WEIGHED_TAGS = frozenset(
-    "a article b blockquote br div em furniture h1 h2 h3 i img li main p section span strong table td tr ul".split()
+    "a article b blockquote br div doubtful em furniture h1 h2 h3 i img li main p section span strong table td tr "
+    "ul".split()
 )
 
 # A kind of token: its zone of the page, "word" or the tag's place, and the sort of word or the tag's name.

@@ -52,6 +52,21 @@ def test_the_story_is_found_in_layouts_that_were_not_learned_from(learned, layou
     assert TokenWeights().main_text(LAYOUTS[layout]) == f"Title\n{FIRST}\n{SECOND}\nEnd."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><header><h1>Title</h1><p>{FIRST}</header><p>{SECOND} {ASIDE}</article>",
+        f'<main><div class="entry-header"><h1>Title</h1><p>{FIRST}</div><p>{SECOND} {ASIDE}</main>',
+        f'<article><h1>Title</h1><div class="entry-content share-enabled"><p>{FIRST}{ADVERT}<p>{SECOND} {ASIDE}</div>',
+        f'<div class="post-body comments-open"><h2>Title</h2><p>{FIRST}<p>{SECOND} {ASIDE}</div>',
+    ],
+    ids=range(4),
+)
+def test_parts_of_a_story_that_look_like_furniture_reach_the_scan(page):
+    framed = f'<header>{ASIDE}</header>{page}<div class="comment-body">{ASIDE}</div>'
+    assert TokenWeights().main_text(framed) == f"Title\n{FIRST}\n{SECOND} {ASIDE}"
+
+
 def test_a_table_in_a_story_does_not_end_it(learned):
     table = "<table>" + "<tr><td>cell</td></tr>" * 5 + "</table>"
     assert learned.main_text(f"{LINKS}<div>{STORY.format(table)}</div>").count("\n") == 8
