@@ -1,7 +1,11 @@
 """Threshold-scaled sketches of texts (FracMinHash; Irber and others, 2022). Everything runs in the JVM.
 
 A sketch is the sorted array of all shingle hashes in the lowest ``fraction`` of the hash range. It grows with
-its text, so a short text's sketch stays a subset of the sketch of any text that contains it.
+its text, so those hashes of a passage of at least ``width`` words are in the sketch of any text that contains it.
+
+A text of ``n`` distinct shingles has no such hash with probability (1 - ``fraction``) ** ``n``: by default 45% of
+texts of 10 words, 12% at 20 words and 0.2% at 50. It then keeps its least hash, which a long text does not retain,
+so its containment there is 0 even if it is wholly contained. ``fraction=1`` is exact from ``width`` words on.
 """
 
 from __future__ import annotations
