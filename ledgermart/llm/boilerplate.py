@@ -12,6 +12,9 @@ from ledgermart.sources.scratch import materialize, scratch_scope
 
 # Spark searches maps and arrays linearly, so a host's lines are kept as a map of short arrays.
 _BUCKETS = 256
+# Its common shingles are far more, so their buckets grow in number and are found by position.
+_SHINGLES_PER_BUCKET = 64
+_BUCKETS_PER_ROW = 1024
 _PADDING = " \t\r"
 _ALL_SHINGLES = ScaledSketch(fraction=1, width=5)
 # Two texts with a Jaccard similarity of 0.8 each share at least this much with the other.
@@ -93,13 +96,33 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
 
 def _near_copies(texts: DataFrame, floors: DataFrame) -> DataFrame:
     """The texts that nearly all recur in more ``copies`` than their site's ``floor``, themselves included."""
-    shingles = texts.selectExpr("site", "digest", "size(shingles) AS size", "shingles")
-    shingles = shingles.selectExpr("site", "digest", "size", "explode(shingles) AS shingle")
+    shingles = texts.selectExpr("site", "explode(shingles) AS shingle")
     shared = materialize(shingles.groupBy("site", "shingle").count().where("count > 1"))
-    common = materialize(lookup(shared, floors, ["site"], "inner", "count > floor").drop("floor"))
-    held = lookup(shingles, common, ["site", "shingle"], "inner").groupBy("site", "digest", "size")
-    copies = F.expr(f"get(sort_array(collect_list(count), false), int(({_COPIED_PERCENT}L * size - 1) DIV 100))")
-    return held.agg(copies.alias("copies")).where("copies IS NOT NULL").drop("size")
+    common = _count_tables(lookup(shared, floors, ["site"], "inner", "count > floor"))
+    counts = "transform(shingles, shingle -> get(counts, int(pmod(shingle, buckets) - first_bucket))[shingle])"
+    held = lookup(texts, common, ["site"], "inner", spread_by=["digest"]).selectExpr(
+        "site", "digest", "size(shingles) AS size", f"array_compact({counts}) AS found"
+    )
+    copies = f"get(sort_array(flatten(collect_list(found)), false), int(({_COPIED_PERCENT}L * size - 1) DIV 100))"
+    ranked = held.groupBy("site", "digest", "size").agg(F.expr(copies).alias("copies"))
+    return ranked.where("copies IS NOT NULL").drop("size")
+
+
+def _count_tables(common: DataFrame) -> DataFrame:
+    """Each site's shingle ``counts`` in hash ``buckets``, cut into rows of about a megabyte from ``first_bucket`` on.
+
+    A text is joined to these rows whole, not shingle by shingle. The floor leaves a site at most 2 / ``max_ratio``
+    times the shingles of its average page, however many pages it has, so one row is the rule.
+    """
+    sized = common.selectExpr("*", f"ceil(count(*) OVER (PARTITION BY site) / {_SHINGLES_PER_BUCKET}) AS buckets")
+    buckets = sized.groupBy("site", "buckets", F.pmod("shingle", "buckets").alias("bucket")).agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "count"))).alias("counts")
+    )
+    rows = buckets.groupBy("site", "buckets", F.expr(f"bucket - bucket % {_BUCKETS_PER_ROW} AS first_bucket")).agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "counts"))).alias("counts")
+    )
+    places = f"sequence(first_bucket, least(first_bucket + {_BUCKETS_PER_ROW}, buckets) - 1)"
+    return materialize(rows.withColumn("counts", F.expr(f"transform({places}, bucket -> counts[bucket])")))
 
 
 def _by_site(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from ledgermart.llm import plans, plans_sql
+from ledgermart.llm import boilerplate, plans, plans_sql
 from ledgermart.llm.boilerplate import drop_boilerplate_lines, host_of
 from tests.helpers import assert_matches_sql, assert_same_rows, largest_share, plan_of
 from tests.llm.helpers import PYTHON_STEP, by_id, prose
@@ -83,6 +83,30 @@ def test_copies_keep_their_article_and_lose_what_the_site_puts_around_it(spark,
     assert_matches_sql(cleaned, plans_sql.DOCUMENTS_WITHOUT_BOILERPLATE, str(tmp_path))
 
 
+def test_no_join_multiplies_a_group_of_near_copies(spark, monkeypatch):
+    body, plain_lookup, joined = " ".join(prose(random.Random(2), 100)), boilerplate.lookup, []
+
+    def counting_lookup(*arguments, **options):
+        rows = plain_lookup(*arguments, **options)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(boilerplate, "lookup", counting_lookup)
+    pages = spark.createDataFrame([(n, "a", f"{body}\nedit {n}") for n in range(300)], PAGES)
+    assert_same_rows(drop_boilerplate_lines(pages).select(*pages.columns), pages)
+    assert max(joined) == 300
+
+
+def test_common_shingles_that_fill_several_rows_all_count(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(boilerplate, "_SHINGLES_PER_BUCKET", 1)
+    monkeypatch.setattr(boilerplate, "_BUCKETS_PER_ROW", 7)
+    shingles = {1: range(-50, 50), 2: range(-50, 50), 3: range(-30, 70), 4: range(-29, 71), 5: range(-71, 29), 6: []}
+    texts = [(0, digest, list(held)) for digest, held in shingles.items()]
+    texts = spark.createDataFrame(texts, "site long, digest long, shingles array<long>")
+    copies = boilerplate._near_copies(texts, spark.range(1).selectExpr("id AS site", "1D AS floor"))
+    assert_same_rows(copies, [(0, 1, 4), (0, 2, 4), (0, 3, 4), (0, 4, 2)])
+
+
 def test_on_the_sample_tables(spark, data_root):
     cleaned = plans.documents_without_boilerplate(spark, f"{data_root}/sf0.01")
     rows = assert_matches_sql(cleaned, plans_sql.DOCUMENTS_WITHOUT_BOILERPLATE, f"{data_root}/sf0.01")
