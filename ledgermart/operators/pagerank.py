@@ -11,18 +11,19 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.functions.sql import columns, listed, literal
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.sizes import shuffle_partitions
 from ledgermart.session import child_session
-from ledgermart.sources.scratch import discard, materialize_measured, reopen
+from ledgermart.sources.scratch import discard, materialize, materialize_measured, reopen
 
 _STEPS_PER_CYCLE = 8
 # Later cycles take plain steps only, which are certain to converge.
 _EXTRAPOLATED_CYCLES = 6
 _MIN_LINKS_PER_TASK = 40_000
+_FULL_TASK_LINKS = 500_000
 _NODE = ("node", "is_sink", "shards")
 
 
@@ -34,7 +35,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     weights = edges.groupBy("source", "target").agg(*columns("double(sum(weight)) AS weight"))
     weights, size = materialize_measured(weights, "count(*) AS links")
-    tasks = max(1, min(shuffle_partitions(edges.sparkSession), size["links"] // _MIN_LINKS_PER_TASK))
+    tasks = _tasks_per_step(edges.sparkSession, size["links"])
     nodes, graph = materialize_measured(
         _nodes(weights, links_per_shard=max(_MIN_LINKS_PER_TASK, size["links"] // (2 * tasks))),
         "count(*) AS nodes",
@@ -71,6 +72,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         links.unpersist()
 
 
+def _tasks_per_step(spark: SparkSession, links: int) -> int:
+    """Every task of every step reports to the application, so tasks outnumber the cores only once they are full."""
+    one_wave = min(spark.sparkContext.defaultParallelism, links // _MIN_LINKS_PER_TASK)
+    return min(shuffle_partitions(spark), max(1, one_wave, links // _FULL_TASK_LINKS))
+
+
 def _nodes(weights: DataFrame, links_per_shard: int) -> DataFrame:
     """Each node with what it has ``sent`` and the number of ``shards`` over which its links are spread."""
     ends = weights.selectExpr("stack(2, source, weight, 1, target, 0D, 0) AS (node, sent, links)")
@@ -111,8 +118,9 @@ def _extrapolated(scores: DataFrame, plain: bool) -> tuple[DataFrame, str, str]:
     """
     moves = [name for name in scores.columns if name.startswith("move_")]
     products = listed(f"array({listed(f'sum({min(a, b)} * {max(a, b)})' for b in moves)})" for a in moves)
-    trail, found = materialize_measured(scores, f"array({products}) AS products")
-    products = np.array(found["products"])
+    trail = materialize(scores)
+    # Observing these sums during the write would have each task send back all their expressions too.
+    products = np.array(trail.selectExpr(f"array({products})").first()[0])
     weights = np.identity(len(moves))[-1]
     if not plain and products[-1, -1] > 0:
         weights = np.linalg.solve(products + 1e-12 * np.diag(products.diagonal()), np.ones(len(moves)))

@@ -81,6 +81,21 @@ def test_pagerank_with_a_busy_sender_closed_cycles_and_a_chain(spark, monkeypatc
     assert_is_pagerank(pagerank.pagerank(spark.createDataFrame(edges, "source int, target int, weight double")), edges)
 
 
+def test_pagerank_starts_no_more_small_tasks_than_there_are_cores(spark, settings, monkeypatch):
+    cores, plain_step, tasks = spark.sparkContext.defaultParallelism, pagerank._step, set()
+
+    def counting_step(scores, links, *arguments):
+        tasks.add(links.rdd.getNumPartitions())
+        return plain_step(scores, links, *arguments)
+
+    settings("spark.sql.shuffle.partitions", str(3 * cores))
+    monkeypatch.setattr(pagerank, "_MIN_LINKS_PER_TASK", 1)
+    monkeypatch.setattr(pagerank, "_step", counting_step)
+    edges = [(0, leaf, float(leaf)) for leaf in range(1, 4 * cores)]
+    assert_is_pagerank(pagerank.pagerank(spark.createDataFrame(edges, "source int, target int, weight double")), edges)
+    assert tasks == {cores}
+
+
 def test_blacklist_funds_trace(spark, odd_dir):
     edges = [
         (row["debet_account_rk"], row["credit_account_rk"], row["oper_date"])
