@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgermart.functions.sql import columns, listed, literal
+from ledgermart.functions.sql import columns, listed, literal, over
 from ledgermart.marts.legs import SIDES
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import grouped_lookup, join_where
+from ledgermart.operators.sizes import shuffle_partitions
 from ledgermart.sources.scratch import materialize, materialize_measured
 
 # An account's habits start as the bank's, which are worth this many of its own postings.
@@ -28,8 +30,9 @@ _HABITS = {
 _ASPECTS = ("amount", "reversal", "weekday", "counterparty")
 _PAIR = [f"{side}_account_rk" for side in SIDES]
 _POSTING = ["oper_date", *_PAIR, *(f"{side}_amount{unit}" for unit in ("", "_rub") for side in SIDES)]
-# How rarely the account deals with someone new (the Good-Turing estimate); it fades as the same one comes back.
-_COUNTERPARTY_SURPRISE = "ln(postings / greatest(one_off_partners, 1)) / pair_postings"
+# How rarely the account deals with someone new (the Good-Turing estimate).
+_NOVELTY = "ln(postings / greatest(one_off_partners, 1))"
+_SCATTER = "xxhash64(spark_partition_id(), oper_date, debet_amount, credit_amount)"
 
 
 def posting_anomaly_scores(valued_postings: DataFrame) -> DataFrame:
@@ -40,11 +43,21 @@ def posting_anomaly_scores(valued_postings: DataFrame) -> DataFrame:
     account that always has new ones. An aspect counts with the greater surprise of the two sides. A posting's
     amount, sign and day are left out of the habits they are judged by, so it cannot excuse itself.
     """
-    postings = materialize(valued_postings.selectExpr(*_POSTING, "weekday(oper_date) AS weekday"))
-    pairs = materialize(postings.groupBy(*_PAIR).agg(*columns("count(*) AS pair_postings")))
-    judged = postings = materialize(lookup(postings, pairs, _PAIR))
-    for side in SIDES:
-        judged = _with_surprises(judged, postings, side)
+    postings, size = materialize_measured(valued_postings.selectExpr(*_POSTING), "count(*) AS postings")
+    half_a_task = max(1, size["postings"] // (2 * shuffle_partitions(postings.sparkSession)))
+    counts = postings.dropna(subset=_PAIR).groupBy(*_PAIR).count()
+    pairs = materialize(counts.where(f"count = 1 OR count > {half_a_task}"))
+    one_offs, busy_pairs = pairs.where("count = 1"), pairs.where("count > 1").toDF(*_PAIR, "busy_postings")
+
+    # The second side's shuffle brings each pair's postings together to be counted. Only the few busy pairs stay spread.
+    judged = _with_surprises(postings, postings, one_offs, "debet", _SCATTER).drop("_salt")
+    judged = join_where(judged, F.broadcast(busy_pairs), _PAIR, "left")
+    judged = _with_surprises(judged, postings, one_offs, "credit", f"if(busy_postings IS NULL, 0, {_SCATTER})")
+    known = " AND ".join(f"{account} IS NOT NULL" for account in _PAIR)
+    together = f"coalesce(busy_postings, sum(if({known}, 1, NULL)) {over([*_PAIR, '_salt'])})"
+    judged = judged.selectExpr("*", f"{together} AS pair_postings").selectExpr(
+        "*", *(f"{side}_novelty / pair_postings AS {side}_counterparty_surprise" for side in SIDES)
+    )
     parts = [f"greatest(debet_{name}_surprise, credit_{name}_surprise) AS {name}_surprise" for name in _ASPECTS]
     ranked = listed(
         f"struct({side}_{aspect}_surprise AS surprise, '{side}' AS side, '{aspect}' AS aspect)"
@@ -59,18 +72,26 @@ def posting_anomaly_scores(valued_postings: DataFrame) -> DataFrame:
     )
 
 
-def _with_surprises(rows: DataFrame, postings: DataFrame, side: str) -> DataFrame:
-    """Learn the habits of the accounts on one ``side`` of ``postings``, and judge ``rows`` by them."""
-    account = f"{side}_account_rk"
-    features = f"log1p(abs(double({side}_amount_rub))) AS size", f"{side}_amount_rub < 0 AS reverses"
-    sums = [*(f"{sql} AS {name}" for name, sql in _HABITS.items()), "count_if(pair_postings = 1) AS one_off_partners"]
+def _with_surprises(rows: DataFrame, postings: DataFrame, one_offs: DataFrame, side: str, scatter: str) -> DataFrame:
+    """Learn the habits of the accounts on one ``side`` of ``postings``, and judge ``rows`` by them.
+
+    A busy account's rows are spread over tasks by their counterparty and by ``scatter``.
+    """
+    account, amount = f"{side}_account_rk", f"{side}_amount_rub"
+    features = f"log1p(abs(double({amount}))) AS size", f"{amount} < 0 AS reverses", "weekday(oper_date) AS weekday"
+    sums = [f"{sql} AS {name}" for name, sql in _HABITS.items()]
+    partners = one_offs.groupBy(account).agg(*columns("count(*) AS one_off_partners"))
     habits, bank = materialize_measured(
-        postings.selectExpr("*", *features).groupBy(account).agg(*columns(*sums)),
+        postings.selectExpr("*", *features).groupBy(account).agg(*columns(*sums)).join(partners, account, "left"),
         *(f"coalesce(sum({name}), 0) AS {name}" for name in _HABITS),
     )
-    surprises = _amount_surprise(bank), _reversal_surprise(bank), _weekday_surprise(bank), _COUNTERPARTY_SURPRISE
-    return lookup(rows.selectExpr("*", *features), habits, [account], like=postings).selectExpr(
-        *rows.columns, *(f"{sql} AS {side}_{aspect}_surprise" for aspect, sql in zip(_ASPECTS, surprises))
+    surprises = _amount_surprise(bank), _reversal_surprise(bank), _weekday_surprise(bank)
+    joined = grouped_lookup(rows, habits, [account], postings, [*_PAIR, scatter])
+    return joined.selectExpr("*", *features).selectExpr(
+        *rows.columns,
+        "_salt",
+        *(f"{sql} AS {side}_{aspect}_surprise" for aspect, sql in zip(_ASPECTS, surprises)),
+        f"{_NOVELTY} AS {side}_novelty",
     )
 
 

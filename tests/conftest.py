@@ -1,11 +1,13 @@
 import os
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgermart.session import build_session
 from ledgermart.sources.warehouse import Warehouse
 from tests import odd_bank
-from tests.helpers import run_ahead
+from tests.helpers import plan_of, run_ahead
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +67,16 @@ def as_if_large(settings):
     """Make Spark treat small tables as it treats huge ones: no broadcasts and no merging of partitions."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The ``path``, ``columns`` and ``plan`` of everything that the test writes as Parquet through Spark."""
+    plain_write, seen = DataFrameWriter.parquet, []
+
+    def noting_write(writer, path, **options):
+        seen.append(SimpleNamespace(path=path, columns=writer._df.columns, plan=plan_of(writer._df)))
+        plain_write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return seen

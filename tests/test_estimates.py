@@ -12,7 +12,7 @@ from ledgermart.marts.legs import valued_postings
 from ledgermart.models.anomalies import posting_anomaly_scores
 from ledgermart.plans import estimates
 from ledgermart.plans.ledger_sql import query
-from tests.helpers import day, frame, read_table, rows_of, run_sql, write_tables
+from tests.helpers import day, frame, largest_share, read_table, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +140,19 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert len(scored) == postings.count() and all(0 <= row.anomaly_score < float("inf") for row in scored)
     found = {(r.oper_date, r.credit_account_rk, r.debet_account_rk): (r.main_reason, r.main_side) for r in scored[:5]}
     assert found == {posting[:3]: cause for posting, cause in planted.items()} and scored[0].credit_amount == 9e9
+
+
+def test_scoring_stores_the_postings_once_and_counts_a_busy_pair_across_tasks(spark, as_if_large, writes, tmp_path):
+    pairs = [(1, 2)] * 6_000 + [(1, n % 700) for n in range(1_000)] + [(n % 31, n % 97) for n in range(4_000)]
+    rows = [(day("2018-01-01") + timedelta(n % 60), *pair, n / 4, n / 4) for n, pair in enumerate(pairs)]
+    scored = estimates.posting_anomaly_scores(spark, write_tables(tmp_path, {schemas.POSTINGS: rows}))
+    assert sum("oper_date" in write.columns for write in writes) == 1
+
+    counts, novelty = Counter(pairs), {}
+    for side in (0, 1):
+        one_offs = Counter(pair[side] for pair, count in counts.items() if count == 1)
+        postings = Counter(pair[side] for pair in pairs)
+        novelty |= {(side, account): np.log(n / max(one_offs[account], 1)) for account, n in postings.items()}
+    found = sorted(rows_of(scored.select("credit_account_rk", "debet_account_rk", "counterparty_surprise")))
+    assert found == [(a, b, pytest.approx(max(novelty[0, a], novelty[1, b]) / counts[a, b])) for a, b in sorted(pairs)]
+    assert largest_share(scored.where("anomaly_score >= 0")) < 0.4
