@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgermart.operators import sizes
 from ledgermart.session import build_session
 from ledgermart.sources.warehouse import Warehouse
 from tests import odd_bank
@@ -80,3 +81,9 @@ def writes(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     return seen
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Let two kilobytes of files fill a task."""
+    monkeypatch.setattr(sizes, "_FILE_BYTES_PER_TASK", 2048)
