@@ -12,6 +12,7 @@ from ledgermart.marts.legs import split_legs
 from ledgermart.operators.frames import union_all
 from ledgermart.operators.joins import join_where
 from ledgermart.operators.ordering import in_pieces
+from ledgermart.operators.sizes import in_tasks, tasks_for
 from ledgermart.operators.temporal import covers
 from ledgermart.periods import Period
 
@@ -32,7 +33,8 @@ def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFra
     # A page's heading has no side, so it sorts before the entries.
     order = listed(_ORDER_IN_DAY)
     on_page = so_far(_PAGE, order)
-    lines = union_all([entries, _page_headings(entries, accounts, opening, period)]).selectExpr(
+    lines = union_all([entries, _page_headings(entries, accounts, opening, period)])
+    lines = in_tasks(lines, _PAGE, tasks_for(lines)).selectExpr(
         *entries.columns,
         f"first(entries_before) {on_page} + row_number() {over(_PAGE, order)} - 1 AS entry_no",
         f"first(char_type) {on_page} AS char_type",
@@ -52,7 +54,10 @@ def account_statement(postings: DataFrame, accounts: DataFrame, opening: DataFra
 def _page_headings(entries: DataFrame, accounts: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
     """For each page on a day when its account is valid: the entries before it, and the balance as a net debit."""
     pages = entries.groupBy(*_PAGE).agg(*columns("count(*) AS entries", f"sum({_NET_DEBIT}) AS net_debit"))
-    booked = join_where(pages, carrying_versions(accounts, period), ["account_rk"], "inner", covers("oper_date"))
+    by_account = pages, carrying_versions(accounts, period), opening
+    tasks = max(map(tasks_for, by_account))
+    pages, versions, opening = (in_tasks(rows, ["account_rk"], tasks) for rows in by_account)
+    booked = join_where(pages, versions, ["account_rk"], "inner", covers("oper_date"))
     order = "oper_date, piece"
     start = f"if(carried_since = {literal(period.first)}, coalesce(opening, 0), 0)"
     moved = f"sum({signed('char_type', 'net_debit')}) {before(['account_rk', 'carried_since'], order)}"

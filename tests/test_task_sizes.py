@@ -34,3 +34,7 @@ def assert_tasks_stay_small(spark, bank, plan, sql):
 
 def test_balance_intervals(spark, bank):
     assert_tasks_stay_small(spark, bank, analyses.balance_intervals, analyses_sql.BALANCE_INTERVALS)
+
+
+def test_account_statement(spark, bank):
+    assert_tasks_stay_small(spark, bank, analyses.account_statement, analyses_sql.ACCOUNT_STATEMENT)
