@@ -130,7 +130,7 @@ def _outdate_balances(warehouse: Warehouse, days: Sequence[date]) -> None:
 
 def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
     """Returns the rows per day, which for several days are counted from the new files' footers."""
-    total = warehouse.replace_partitions(mart, rows, [(day,) for day in days])
+    total = warehouse.replace_partitions(mart, rows, [(day,) for day in days], balanced=True)
     if len(days) == 1:
         return {days[0]: total}
     return dict(read_days(warehouse, mart, days).groupBy("on_date").count().collect())

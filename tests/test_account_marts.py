@@ -6,7 +6,7 @@ import pytest
 
 from ledgermart.jobs import account_marts, reports, restatements
 from ledgermart.periods import Period
-from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, REPORTED_BALANCES, RUN_LOG
+from ledgermart.schemas import ACCOUNTS, BALANCES, POSTINGS, REPORTED_BALANCES, RUN_LOG, TURNOVER
 from ledgermart.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, files_of, frame, rows_of, write_tables
 
@@ -95,3 +95,12 @@ def test_each_day_of_a_range_is_logged_with_its_own_rows_and_time(warehouse):
     runs = warehouse.read(RUN_LOG).orderBy("task_name").collect()
     assert [run.rows_processed for run in runs] == [0, 1, 0]
     assert all(one.start_time < one.end_time == next_one.start_time for one, next_one in pairwise(runs))
+
+
+def test_large_marts_are_not_shuffled_again_to_be_written(warehouse, tiny_tasks, writes):
+    account_marts.store_opening_balances(warehouse, DAYS.eve)
+    assert account_marts.resume_account_marts(warehouse, DAYS) == DAYS.first
+    assert balances(warehouse) == [1000, 1000, 1005, 1005]
+    for mart in TURNOVER, BALANCES:
+        plans = [write.plan for write in writes if write.path == warehouse.location(mart)]
+        assert plans and all("Exchange" in plan and "REBALANCE" not in plan for plan in plans)
