@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
-from ledgermart.functions.money import money, total
+from ledgermart.functions.money import money
 from ledgermart.functions.sql import columns, within
 from ledgermart.marts import form_101
 from ledgermart.marts.balances import BALANCE_COLUMNS, lasting_versions, on_days, steps_from_postings
@@ -26,6 +26,7 @@ from ledgermart.marts.turnover import daily_sums, valued_turnover
 from ledgermart.operators.frames import constant_rows, union_all
 from ledgermart.operators.joins import join_where, matching
 from ledgermart.operators.merge import add_up, substitute
+from ledgermart.operators.sizes import fits_broadcast, in_tasks, tasks_for
 from ledgermart.operators.temporal import covers
 from ledgermart.periods import Period
 from ledgermart.schemas import CURRENT_BALANCES, FORM_101, POSTINGS, TURNOVER, TURNOVER_AMOUNTS, Field, Table
@@ -43,10 +44,13 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame) -> DataStreamWr
     ledger = Ledger(warehouse)
     warehouse.prepare(TURNOVER)
 
-    def update(added: DataFrame, earlier: DataFrame, days: Period, batch: StreamBatch) -> None:
+    def update(added: DataFrame, sums: DataFrame, days: Period, batch: StreamBatch) -> None:
         accounts = matching(ledger.accounts, added, _ACCOUNT)
-        turnover = valued_turnover(add_up(earlier, added, _SUMS.key), accounts, ledger.rates, days)
-        warehouse.amend(TURNOVER, added, lambda stored: substitute(stored, added, turnover, TURNOVER.key), batch)
+        current = sums.selectExpr(*_SUMS.key, *(f"new_{name} AS {name}" for name in _AMOUNTS))
+        turnover = valued_turnover(current, accounts, ledger.rates, days)
+        warehouse.amend(
+            TURNOVER, added, lambda stored: substitute(stored, added, turnover, TURNOVER.key), batch, balanced=True
+        )
 
     return _on_sums(warehouse, StreamState(warehouse, TURNOVER.name), postings, TURNOVER, update)
 
@@ -101,7 +105,7 @@ def _on_sums(
     table: Table,
     update: Callable[[DataFrame, DataFrame, Period, StreamBatch], None],
 ) -> DataStreamWriter:
-    """Let ``update`` change ``table``, given a batch's sums, the earlier sums of the same keys, and their days."""
+    """Let ``update`` change ``table``, given a batch's sums, its keys' sums before and after it, and their days."""
     history = state.table(_SUMS)
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
@@ -111,13 +115,28 @@ def _on_sums(
         if days := partitions_of(history, added):
             # The history changes last, so a replay that still has to update the table finds it as it was.
             if not warehouse.has_applied(table, batch):
-                earlier = matching(warehouse.read(history, days), added, history.key)
-                update(added, earlier, Period.covering(day for (day,) in days), batch)
-            warehouse.amend(history, added, lambda stored: add_up(stored, added, history.key), batch)
+                sums = _old_and_new(warehouse.read(history, days), added)
+                update(added, sums, Period.covering(day for (day,) in days), batch)
+            warehouse.amend(history, added, lambda stored: add_up(stored, added, history.key), batch, balanced=True)
 
     return state.writer(postings, apply)
 
 
+def _old_and_new(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The ``old_`` and ``new_`` sums of the keys in ``added``, from a shuffle that also serves a join by account."""
+    earlier = matching(stored, added, _SUMS.key) if fits_broadcast(added) else stored
+    both = union_all([added, earlier.selectExpr("*", "true AS is_old")]).repartition(*_ACCOUNT)
+    tasks = tasks_for(both if earlier is stored else added)
+    sums = in_tasks(both, _ACCOUNT, tasks).groupBy(*_SUMS.key).agg(
+        *columns(
+            *(f"sum({name}) AS new_{name}" for name in _AMOUNTS),
+            *(f"sum(if(is_old, {name}, NULL)) AS old_{name}" for name in _AMOUNTS),
+            "any(is_old IS NULL) AS touched",
+        )
+    )
+    return sums.where("touched").drop("touched")
+
+
 def _on_steps(
     warehouse: Warehouse,
     state: StreamState,
@@ -135,31 +154,25 @@ def _on_steps(
         steps = steps_from_postings(none, ledger.reported, ledger.accounts, ledger.rates, period)
         warehouse.replace_partitions(table, from_steps(steps))
 
-    def update(added: DataFrame, earlier: DataFrame, days: Period, batch: StreamBatch) -> None:
-        add(_added_steps(added, earlier, matching(versions, added, _ACCOUNT), ledger.rates, days), added, batch)
+    def update(added: DataFrame, sums: DataFrame, days: Period, batch: StreamBatch) -> None:
+        add(_added_steps(sums, matching(versions, added, _ACCOUNT), ledger.rates, days), added, batch)
 
     state.once("opening", store_opening_state)
     versions = state.static("versions", lasting_versions(ledger.accounts, period))
     return _on_sums(warehouse, state, postings.where(within("oper_date", period)), table, update)
 
 
-def _added_steps(
-    added: DataFrame, earlier: DataFrame, versions: DataFrame, rates: DataFrame, days: Period
-) -> DataFrame:
+def _added_steps(sums: DataFrame, versions: DataFrame, rates: DataFrame, days: Period) -> DataFrame:
     """What a batch adds to the turnover of each account-day, as a step for as long as the balance carries it."""
-    sums = union_all([added, earlier.selectExpr("*", "true AS is_old")]).groupBy(*_SUMS.key).agg(
-        *columns(
-            *(f"{total(name)} AS new_{name}" for name in _AMOUNTS),
-            *(f"{total(f'if(is_old, {name}, NULL)')} AS old_{name}" for name in _AMOUNTS),
-        )
-    )
+    amounts = [f"{age}_{name}" for age in ("new", "old") for name in _AMOUNTS]
+    sums = sums.selectExpr(*_SUMS.key, *(f"{money(f'coalesce({name}, 0)')} AS {name}" for name in amounts))
     touched = join_where(sums, versions, _ACCOUNT, "inner", covers("on_date"))
     valued = with_rate(touched, rates, "on_date", days).selectExpr(
         "account_rk",
         "on_date AS from_date",
         "greatest(on_date, carried_until) AS to_date",
         "char_type",
-        *in_both_units(*(f"{age}_{name}" for age in ("new", "old") for name in _AMOUNTS)),
+        *in_both_units(*amounts),
     )
     changes = valued.selectExpr("*", *(f"{money(f'new_{name} - old_{name}')} AS {name}" for name in TURNOVER_AMOUNTS))
     balances = [

@@ -75,6 +75,14 @@ def test_turnover(warehouse, odd_dir, run_with_a_crash):
     assert_matches_sql(warehouse.read(schemas.TURNOVER), sql, odd_dir)
 
 
+def test_large_batches_are_not_shuffled_again_to_be_written(
+    warehouse, odd_dir, run_with_a_crash, as_if_large, tiny_tasks, writes
+):
+    test_turnover(warehouse, odd_dir, run_with_a_crash)
+    plans = [write.plan for write in writes if "slot" in write.columns]
+    assert plans and all("Exchange" in plan and "REBALANCE" not in plan for plan in plans)
+
+
 def test_closing_balances(warehouse, odd_dir, run_with_a_crash):
     run_with_a_crash(partial(ledger.maintain_closing_balances, warehouse, period=EARLY_JANUARY), schemas.POSTINGS)
     sql = ledger_sql.query(f"SELECT * FROM balances WHERE on_date = '{EARLY_JANUARY.last}'")
