@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgermart.functions.money import converted, mean, money
-from ledgermart.functions.sql import columns, literal, over
+from ledgermart.functions.sql import columns, literal
 from ledgermart.marts.balances import on_days
 from ledgermart.marts.dimensions import IS_ROUBLE, with_rate
 from ledgermart.marts.turnover import booked, daily_sums
@@ -83,10 +83,17 @@ def dormant_accounts(steps: DataFrame, earlier_postings: DataFrame, accounts: Da
     ``earlier_postings`` are those before the steps begin; they date the activity of accounts idle since then.
     """
     last_day = literal(quiet.last)
+    is_last = f"to_date >= {last_day}"
+    summary = columns(
+        "max(if(active, from_date, NULL)) AS recent_activity",
+        f"any({is_last}) AS is_open",
+        *(f"max(if({is_last}, {name}, NULL)) AS {name}" for name in ("balance_out", "balance_out_rub")),
+    )
     idle = (
         steps.where(f"from_date <= {last_day}")
-        .selectExpr("*", f"max(if(active, from_date, NULL)) {over(['account_rk'])} AS recent_activity")
-        .where(f"to_date >= {last_day} AND (recent_activity >= {literal(quiet.first)}) IS NOT TRUE")
+        .groupBy("account_rk")
+        .agg(*summary)
+        .where(f"is_open AND (recent_activity >= {literal(quiet.first)}) IS NOT TRUE")
     )
     earlier_days = booked(daily_sums(earlier_postings), accounts, Period(date.min, quiet.last))
     earlier = earlier_days.groupBy("account_rk").agg(*columns("max(on_date) AS earlier_activity"))

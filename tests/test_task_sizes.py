@@ -6,7 +6,7 @@ import pytest
 
 from ledgermart import schemas
 from ledgermart.plans import analyses, analyses_sql
-from tests.helpers import assert_matches_sql, day, largest_share, write_tables
+from tests.helpers import assert_matches_sql, day, largest_share, plan_of, write_tables
 
 
 @pytest.fixture
@@ -38,3 +38,12 @@ def test_balance_intervals(spark, bank):
 
 def test_account_statement(spark, bank):
     assert_tasks_stay_small(spark, bank, analyses.account_statement, analyses_sql.ACCOUNT_STATEMENT)
+
+
+def test_dormant_accounts_are_summed_up_without_holding_their_steps(spark, bank):
+    folder = bank(100)
+    dormant = analyses.dormant_accounts(spark, folder)
+    plan = plan_of(dormant)
+    assert "REPARTITION_BY_NUM" in plan
+    assert not any("Window" in line and "recent_activity" in line for line in plan.splitlines())
+    assert len(assert_matches_sql(dormant, analyses_sql.DORMANT_ACCOUNTS, folder)) == 100
